@@ -1,0 +1,313 @@
+"""The statistics that a database keeps about tables and columns, computed over all rows.
+
+Each function handles all its columns in one scan, and counts equal values before it shuffles them.
+"""
+
+from __future__ import annotations
+
+import itertools
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tablehaul.definitions import LEAF, TableDef
+from tablehaul.functions.charsets import unstorable_characters
+from tablehaul.functions.columns import column, columns
+from tablehaul.functions.digests import row_hash
+from tablehaul.functions.text import to_text
+from tablehaul.scale.ordering import number_rows, sort_in_slices
+from tablehaul.scale.scratch import materialize
+from tablehaul.sources.frames import local_frame, union_all
+from tablehaul.sources.table import Table
+
+ROOT = "root"
+
+# The bytes that a database counts for a value of each fixed-width type.
+FIXED_WIDTHS = {
+    T.BooleanType: 1,
+    T.ByteType: 1,
+    T.ShortType: 2,
+    T.DateType: 4,
+    T.FloatType: 4,
+    T.IntegerType: 4,
+    T.DecimalType: 8,
+    T.DoubleType: 8,
+    T.LongType: 8,
+    T.TimestampNTZType: 8,
+    T.TimestampType: 8,
+}
+
+# Longer values are told apart by their SHA-256 digest, so that whole documents are never shuffled.
+_LONGEST_KEY = 64
+
+# 2**14 registers give a standard error of 0.8 percent.
+_SKETCH_BITS = 14
+
+
+class _Cells:
+    """A table turned into one row per row and column, so that several columns can share one sort or aggregation.
+
+    ``_column`` is the column's number. Its value lies in the slot for its type and keeps its order; other slots are null.
+    """
+
+    def __init__(self, rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()):
+        self.names = list(names)
+        types = [rows.schema[name].dataType for name in names]
+        self._slot_types = {f"_slot_{number}": kind for number, kind in enumerate(dict.fromkeys(types))}
+        self.slots = list(self._slot_types)
+
+        def cell(number: int, name: str) -> list[Column]:
+            values = (column(name) if kind == types[number] else F.lit(None) for kind in self._slot_types.values())
+            return [F.lit(number), *values]
+
+        cells = itertools.chain.from_iterable(itertools.starmap(cell, enumerate(names)))
+        self.all = rows.select(*columns(keep), F.stack(F.lit(len(names)), *cells).alias("_column", *self.slots))
+        self.filled = self.all.where(F.coalesce(*(F.when(F.isnotnull(slot), True) for slot in self.slots)))
+
+    def name(self) -> Column:
+        return F.lit(self.names)[F.col("_column")].alias("col_name")
+
+    def text(self) -> Column:
+        return F.coalesce(*(to_text(F.col(slot), kind) for slot, kind in self._slot_types.items()))
+
+    def value_counts(self) -> DataFrame:
+        return self.filled.groupBy("_column", *self.slots).agg(F.count("*").alias("row_count"))
+
+    def with_every_column(self, rows: DataFrame) -> DataFrame:
+        """Add a row of nulls for each column, so that grouping by ``_column`` loses none, even of an empty table."""
+        return union_all([rows, local_frame(rows.sparkSession, zip(range(len(self.names))), "_column int")])
+
+
+def table_sizes(tables: Iterable[Table]) -> DataFrame:
+    """``row_count``, ``file_count`` and ``byte_size`` of each table and each of its leaves, from the files."""
+    tables = list(tables)
+
+    def in_files(table: Table) -> DataFrame:
+        rows = table.scan(LEAF, "_metadata.file_path", "_metadata.file_size")
+        files = rows.groupBy(LEAF, "file_path", "file_size").agg(F.count("*").alias("row_count"))
+        names = [F.lit(table.name.table), F.lit(table.definition.kind)]
+        if table.definition.partitioning:
+            names += [F.col(LEAF), F.lit("leaf")]
+        owners = F.stack(F.lit(len(names) // 2), *names).alias("table_name", "kind")
+        return files.select(F.lit(str(table.name)).alias("relation"), owners, "row_count", "file_size")
+
+    declared = [(str(table.name), table.name.table, table.definition.kind) for table in tables]
+    declared += [(str(t.name), leaf, "leaf") for t in tables if t.definition.partitioning for leaf in t.leaves()]
+    everything = local_frame(tables[0].spark, declared, "relation string, table_name string, kind string")
+    return (
+        union_all([everything, *map(in_files, tables)])
+        .groupBy("relation", "table_name", "kind")
+        .agg(
+            F.zeroifnull(F.sum("row_count")).alias("row_count"),
+            F.count("file_size").alias("file_count"),
+            F.zeroifnull(F.sum("file_size")).alias("byte_size"),
+        )
+    )
+
+
+def column_profile(rows: DataFrame) -> DataFrame:
+    """Each column's ``null_frac``, ``avg_width`` and exact ``distinct_count``.
+
+    ``n_distinct`` is that count if it is at most a tenth of the rows. Otherwise it is likely to grow with the table,
+    and is given as a negated share of the rows, so that -1 means unique.
+    """
+
+    def key(field: T.StructField) -> Column:
+        if type(field.dataType) in FIXED_WIDTHS:
+            return column(field.name)
+        is_binary = isinstance(field.dataType, T.BinaryType)
+        data = column(field.name) if is_binary else to_text(column(field.name), field.dataType).cast("binary")
+        short = F.when(F.length(data) <= _LONGEST_KEY, data).otherwise(F.unhex(F.sha2(data, 256)))
+        return F.when(data.isNotNull(), F.struct(F.length(data).alias("width"), short.alias("key"))).alias(field.name)
+
+    cells = _Cells(rows.select(*map(key, rows.schema)), rows.columns)
+    widths = (
+        F.when(F.isnotnull(field.name), FIXED_WIDTHS.get(type(field.dataType)) or F.col(f"{field.name}.width"))
+        for field in cells.all.select(*cells.slots).schema
+    )
+    values = cells.all.groupBy("_column", *cells.slots).count().select("_column", "count", F.coalesce(*widths).alias("width"))
+
+    total, filled, distinct = F.sum("count"), F.sum(F.when(F.isnotnull("width"), F.col("count"))), F.count("width")
+    return (
+        cells.with_every_column(values)
+        .groupBy(cells.name())
+        .agg(
+            F.zeroifnull(F.try_divide(total - F.zeroifnull(filled), total)).alias("null_frac"),
+            F.try_divide(F.sum(F.col("width") * F.col("count")), filled).alias("avg_width"),
+            distinct.alias("distinct_count"),
+            F.when(distinct * 10 > total, -distinct / total).otherwise(distinct).alias("n_distinct"),
+        )
+    )
+
+
+def common_values(rows: DataFrame, names: Sequence[str], top: int = 100) -> DataFrame:
+    """Each column's ``top`` values among those that occur at least twice, by count and then by text.
+
+    Every task keeps only its own best values before the last shuffle, so no task ranks a whole column.
+    """
+    cells = _Cells(rows, names)
+    repeated = cells.value_counts().where("row_count > 1").select(cells.name(), cells.text().alias("value_text"), "row_count")
+    rank = F.row_number().over(Window.partitionBy("col_name").orderBy(F.desc("row_count"), "value_text"))
+    frequency = F.col("row_count") / rows.agg(F.count("*")).scalar()
+    ranked = repeated.withColumn("value_rank", rank).where(F.col("value_rank") <= top)
+    return ranked.select("col_name", "value_rank", "value_text", "row_count", frequency.alias("frequency"))
+
+
+def histogram(rows: DataFrame, names: Sequence[str], buckets: int = 100) -> DataFrame:
+    """Exact equal-depth bounds: bound b of n values is the one at place b * (n - 1) // buckets, counted from 0.
+
+    The counted values are sorted into slices, whose sizes tell which slice holds each bound. Only those slices, at
+    most one per bound however large the table, are read again and walked through.
+    """
+    cells = _Cells(rows, names)
+    sliced = sort_in_slices(cells.value_counts(), ["_column", *cells.slots]).withColumn("_slice", F.spark_partition_id())
+    sliced = materialize(sliced)
+    sizes = sorted(sliced.groupBy("_column", "_slice").sum("row_count").collect())
+
+    totals, passed, wanted = Counter(), Counter(), []
+    for number, _, size in sizes:
+        totals[number] += size
+    for number, slice_no, size in sizes:
+        start, last = passed[number], totals[number] - 1
+        if any(start <= bound * last // buckets < start + size for bound in range(buckets + 1)):
+            wanted.append((number, slice_no, start, last))
+        passed[number] += size
+    slices = local_frame(rows.sparkSession, wanted, "_column int, _slice int, _start bigint, _last bigint")
+
+    def bounds_before(place: Column) -> Column:
+        rounded_up = F.call_function("div", place * buckets + F.col("_last") - 1, F.col("_last"))
+        return F.when(place == 0, 0).when(place > F.col("_last"), buckets + 1).otherwise(rounded_up).cast("int")
+
+    in_order = Window.partitionBy("_column", "_slice").orderBy(*cells.slots).rowsBetween(Window.unboundedPreceding, 0)
+    first, beyond = bounds_before(F.col("_end") - F.col("row_count")), bounds_before(F.col("_end"))
+    return (
+        sliced.where(F.col("_slice").isin(list({slice_no for _, slice_no, _, _ in wanted})))
+        .join(F.broadcast(slices), ["_column", "_slice"])
+        .withColumn("_end", F.col("_start") + F.sum("row_count").over(in_order))
+        .where(first < beyond)
+        .select(cells.name(), F.explode(F.sequence(first, beyond - 1)).alias("bound_no"), cells.text().alias("bound_text"))
+    )
+
+
+def order_correlation(rows: DataFrame, names: Sequence[str], stored_by: Sequence[str]) -> DataFrame:
+    """How closely each column's order follows the order in which rows were stored, from -1 to 1.
+
+    The non-null values are numbered in both orders, and the correlation of two numberings follows exactly from their
+    squared differences. All columns are numbered in one run, as a column starts at the same number in both.
+    """
+    cells = _Cells(rows, names, keep=stored_by)
+    stored, _ = number_rows(cells.filled, ["_column", *columns(stored_by), *cells.slots], "_stored")
+    both, _ = number_rows(stored.drop(*stored_by), ["_column", *cells.slots, "_stored"], "_sorted")
+    gaps = both.select("_column", (F.col("_stored") - F.col("_sorted")).cast("decimal(18,0)").alias("gap"))
+
+    count, squares = F.count("gap"), F.sum(F.col("gap") * F.col("gap")).cast("double")
+    correlation = F.when(count > 1, 1 - 6 * squares / (F.pow(count, 3) - count))
+    return cells.with_every_column(gaps).groupBy(cells.name()).agg(count.alias("value_count"), correlation.alias("correlation"))
+
+
+def dependencies(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """For each ordered pair of columns, the ``joint_distinct`` values and the ``degree`` to which a determines b.
+
+    The degree is the share of rows whose value of a occurs with only one value of b. Null is a value like any other.
+    """
+    combinations = rows.groupBy(*columns(names)).agg(F.count("*").alias("_rows"))
+    texts = {name: to_text(column(name), rows.schema[name].dataType) for name in names}
+    pairs = list(itertools.combinations(names, 2))
+    cells = [cell for a, b in pairs for cell in (F.lit(a), F.lit(b), texts[a], texts[b])]
+    joint = (
+        combinations.select(F.stack(F.lit(len(pairs)), *cells).alias("left", "right", "left_value", "right_value"), "_rows")
+        .groupBy("left", "right", "left_value", "right_value")
+        .agg(F.sum("_rows").alias("_rows"))
+    )
+    both_ways = F.stack(F.lit(2), "left", "right", "left_value", "right", "left", "right_value")
+    per_value = (
+        joint.select(both_ways.alias("col_a", "col_b", "value"), "_rows")
+        .groupBy("col_a", "col_b", "value")
+        .agg(F.count("*").alias("partners"), F.sum("_rows").alias("_rows"))
+    )
+    every_pair = local_frame(rows.sparkSession, itertools.permutations(names, 2), "col_a string, col_b string")
+    determined = F.sum(F.when(F.col("partners") == 1, F.col("_rows")).otherwise(0))
+    return (
+        union_all([per_value, every_pair])
+        .groupBy("col_a", "col_b")
+        .agg(F.zeroifnull(F.sum("partners")).alias("joint_distinct"), (determined / F.sum("_rows")).alias("degree"))
+    )
+
+
+def distinct_by_partition(rows: DataFrame, definition: TableDef, names: Sequence[str]) -> DataFrame:
+    """``non_null`` and an estimate of distinct values, for each column and each partition with rows, up to `ROOT`.
+
+    Every leaf gets a sketch per column. The levels above merge those sketches and never see the rows.
+    """
+
+    def summary(name: str) -> Column:
+        # Sketches pass over empty text, so they are given hashes.
+        value = F.when(column(name).isNotNull(), row_hash([rows.schema[name]]))
+        sketch = F.hll_sketch_agg(value, _SKETCH_BITS)
+        return F.struct(F.lit(name).alias("col_name"), F.count(column(name)).alias("non_null"), sketch.alias("sketch"))
+
+    above = defaultdict(lambda: [ROOT])
+    for node in definition.tree.nodes():
+        for below in node.walk():
+            above[below.name].append(node.name)
+    lineage = local_frame(rows.sparkSession, above.items(), f"{LEAF} string, nodes array<string>")
+    leaves = rows.groupBy(definition.leaf().alias(LEAF)).agg(F.array(*map(summary, names)).alias("columns"))
+    return (
+        leaves.join(F.broadcast(lineage), LEAF)
+        .select(F.explode("nodes").alias("node_name"), "columns")
+        .select("node_name", F.inline("columns"))
+        .groupBy("node_name", "col_name")
+        .agg(F.sum("non_null").alias("non_null"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"))
+    )
+
+
+def quantiles_by_partition(
+    rows: DataFrame, definition: TableDef, name: str, parts: int = 10, accuracy: int = 1000
+) -> DataFrame:
+    """The values that cut a column into equal ``parts``, for each leaf and for `ROOT`.
+
+    Each ``bound`` occurs in the data, at most ``value_count / accuracy`` places from where the exact one lies.
+    """
+    values = rows.where(column(name).isNotNull()).select(F.stack(F.lit(2), definition.leaf(), F.lit(ROOT)).alias("node_name"), column(name))
+    bounds = F.percentile_approx(column(name), [part / parts for part in range(1, parts)], accuracy)
+    return (
+        values.groupBy("node_name")
+        .agg(F.count("*").alias("value_count"), bounds.alias("bounds"))
+        .select("node_name", "value_count", F.posexplode("bounds").alias("place", "bound"))
+        .select("node_name", (F.col("place") + 1).alias("bound_no"), "value_count", "bound")
+    )
+
+
+def shard_skew(rows: DataFrame, shard: str, key: str, shards: int) -> DataFrame:
+    """Per shard: its rows, distinct and null keys, its ``skew`` against an even share, and its most frequent key."""
+    per_key = rows.groupBy(column(shard), column(key).alias("_key")).agg(F.count("*").alias("_rows"))
+    count, has_key = F.col("_rows"), F.col("_key").isNotNull()
+    top = F.min(F.when(has_key, F.struct((-count).alias("fewer"), "_key")))
+    per_shard = per_key.groupBy(column(shard)).agg(
+        F.sum(count).alias("row_count"),
+        F.count("_key").alias("keys"),
+        F.sum(F.when(has_key, 0).otherwise(count)).alias("null_key_rows"),
+        top["_key"].alias("top_key"),
+        F.zeroifnull(-top["fewer"]).alias("top_rows"),
+    )
+    skew = F.col("row_count") * shards / rows.agg(F.count("*")).scalar()
+    return per_shard.select(column(shard), "row_count", "keys", "null_key_rows", skew.alias("skew"), "top_key", "top_rows")
+
+
+def unstorable_code_points(rows: DataFrame, names: Sequence[str], charset: str) -> DataFrame:
+    """For each text column, the characters that a character set lacks, with their rows and all their occurrences."""
+    cells = _Cells(rows, names)
+    found = cells.all.select(cells.name(), unstorable_characters(cells.text(), charset).alias("found"))
+    # Each row lists its characters once for its row count, then with their repeats for the occurrences.
+    once = found.withColumn("once", F.array_distinct("found"))
+    listed = once.select("col_name", F.size("once").alias("kinds"), F.concat("once", "found").alias("listed"))
+    characters = listed.select("col_name", "kinds", F.posexplode_outer("listed").alias("place", "character"))
+    is_first = F.col("place") < F.col("kinds")
+    return (
+        characters.where(F.col("character").isNotNull())
+        .groupBy("col_name", F.ascii("character").alias("code_point"))
+        .agg(F.count_if(is_first).alias("row_count"), F.count_if(~is_first).alias("occurrences"))
+    )
