@@ -41,4 +41,6 @@ def require_sound(rows: DataFrame) -> DataFrame:
     if FAULT not in rows.columns:
         return rows
     message = F.concat_ws(" ", F.lit("faulty row:"), f"{FAULT}.reason", f"{FAULT}.detail")
-    return rows.where(F.assert_true(F.col(FAULT).isNull(), message).isNull()).drop(FAULT, RAW)
+    # The optimizer would drop an unused column and copy a filter into the parsing below it. It leaves a generator be.
+    verdict = F.explode(F.array(F.when(F.col(FAULT).isNotNull(), F.raise_error(message)).otherwise(True)))
+    return rows.withColumn(FAULT, verdict).drop(FAULT, RAW)

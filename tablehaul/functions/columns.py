@@ -74,6 +74,12 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"(?s)\A(?:{pattern})\z")
 
 
+def groups(text: Column, pattern: str, count: int) -> Column:
+    """The groups of a pattern that matches the whole text, or null. No group may be able to hold a ``|``."""
+    listed = F.regexp_replace(text, rf"\A(?:{pattern})\z", "|".join(f"${number}" for number in range(1, count + 1)))
+    return F.when(matches(text, pattern), F.split(listed, r"\|"))
+
+
 def regex_literal(text: str) -> str:
     """A pattern that matches exactly this text, inside or outside a character class."""
     return "".join("\\" + c if c.isascii() and not c.isalnum() else c for c in text)

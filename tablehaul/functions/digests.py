@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from tablehaul.functions.text import texts_of, to_text
 _NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType)
 
 
-def delimited_line(texts: Sequence[Column], delimiter: str, null: str) -> Column:
+def delimited_line(texts: Iterable[Column], delimiter: str, null: str) -> Column:
     """Texts joined without any quoting."""
     return F.concat_ws(delimiter, *(F.coalesce(text, F.lit(null)) for text in texts))
 
@@ -22,7 +22,7 @@ def delimited_line(texts: Sequence[Column], delimiter: str, null: str) -> Column
 def framed_row(schema: T.StructType | Sequence[T.StructField]) -> Column:
     """A row's text that no other row has: ``N`` for a null, else the value's length in bytes, a colon and the value."""
     framed = (F.concat(F.octet_length(text).cast("string"), F.lit(":"), text) for text in texts_of(schema))
-    return delimited_line(list(framed), "", "N")
+    return delimited_line(framed, "", "N")
 
 
 def row_hash(schema: T.StructType | Sequence[T.StructField], seed: int = 0) -> Column:

@@ -9,14 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablehaul.functions.columns import bind, groups
+
 _MICROS_PER_SECOND = 1_000_000
 
 # Matches the text with a space appended, so that each optional piece brings its own separator.
 _INTERVAL = (
-    r"\A(?:([+-]?\d{1,6}) years? )?"
+    r"(?:([+-]?\d{1,6}) years? )?"
     r"(?:([+-]?\d{1,6}) mons? )?"
     r"(?:([+-]?\d{1,6}) days? )?"
-    r"(?:([+-]?)(\d{1,6}):([0-5]\d):([0-5]\d)(?:\.(\d{1,6}))? )?\z"
+    r"(?:([+-]?)(\d{1,6}):([0-5]\d):([0-5]\d)(?:\.(\d{1,6}))? )?"
 )
 
 
@@ -35,19 +37,15 @@ def interval_to_text(interval: Column) -> Column:
 
 def interval_from_text(text: Column) -> Column:
     """Read text like ``1 year -2 days +03:00:00``, where each sign holds for its own piece. Null if not valid."""
-    padded = F.concat(text, F.lit(" "))
-    years, months, days, sign, hours, minutes, seconds, fraction = (
-        F.regexp_extract(padded, _INTERVAL, group) for group in range(1, 9)
-    )
-
-    def number(digits: Column) -> Column:
-        return F.when(digits == "", 0).otherwise(digits.try_cast("bigint"))
-
-    whole_seconds = number(hours) * 3600 + number(minutes) * 60 + number(seconds)
-    micros = whole_seconds * _MICROS_PER_SECOND + number(F.rpad(fraction, 6, "0"))
-    interval = F.struct(
-        (number(years) * 12 + number(months)).cast("int").alias("months"),
-        number(days).cast("int").alias("days"),
-        (micros * F.when(sign == "-", -1).otherwise(1)).alias("micros"),
-    )
-    return F.when(padded.rlike(_INTERVAL), interval)
+
+    def interval(pieces: Column) -> Column:
+        years, months, days, hours, minutes, seconds = (
+            F.when(pieces[n] == "", 0).otherwise(pieces[n].cast("int")) for n in (0, 1, 2, 4, 5, 6)
+        )
+        whole_seconds = hours.cast("bigint") * 3600 + minutes * 60 + seconds
+        micros = whole_seconds * _MICROS_PER_SECOND + F.rpad(pieces[7], 6, "0").cast("int")
+        signed = micros * F.when(pieces[3] == "-", -1).otherwise(1)
+        fields = F.struct((years * 12 + months).alias("months"), days.alias("days"), signed.alias("micros"))
+        return F.when(pieces.isNotNull(), fields)
+
+    return bind(groups(F.concat(text, F.lit(" ")), _INTERVAL, 8), interval)

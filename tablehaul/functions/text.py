@@ -22,7 +22,7 @@ _FLOAT = rf"{_NUMBER}(?:e[+-]?\d++)?"
 _FLOAT_WORDS = ("NaN", "Infinity", "-Infinity")
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
-_TIMESTAMP = rf"\A({_DATE} {_TIME})(?:([+-])(0\d|1[0-5])(?::([0-5]\d))?)?\z"
+_OFFSET = r"[+-](?:0\d|1[0-5])(?::[0-5]\d)?"
 _BYTES = r"\\x(?:\p{XDigit}{2})*+"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -41,8 +41,7 @@ def to_text(value: Column, data_type: T.DataType) -> Column:
             point = F.instr(text, ".")
             return F.when(point > 0, F.rpad(text, point + 6, "0")).otherwise(F.concat(text, F.lit(".000000")))
         case T.TimestampType():
-            in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(value), F.expr(_EPOCH))
-            return F.concat(to_text(in_utc, T.TimestampNTZType()), F.lit("+00"))
+            return F.concat(to_text(_clock_in_utc(value), T.TimestampNTZType()), F.lit("+00"))
         case T.BinaryType():
             return F.concat(F.lit("\\x"), F.lower(F.hex(value)))
         case T.ArrayType(elementType=element_type):
@@ -107,10 +106,14 @@ def enum_rank(text: Column, labels: Sequence[str]) -> Column:
 
 
 def _timestamp_in_utc(text: Column) -> Column:
-    local, sign, hours, minutes = (F.regexp_extract(text, _TIMESTAMP, group) for group in (1, 2, 3, 4))
-    offset = hours.try_cast("int") * 60 + F.coalesce(minutes.try_cast("int"), F.lit(0))
-    back_to_utc = F.when(local == text, 0).when(sign == "-", offset).otherwise(-offset)
-    return F.timestamp_add("MINUTE", back_to_utc, local.try_cast("timestamp_ntz"))
+    """A time without an offset is taken to be in UTC already."""
+    return F.when(matches(text, f"{_DATE} {_TIME}"), text.try_cast("timestamp_ntz")).when(
+        matches(text, f"{_DATE} {_TIME}{_OFFSET}"), _clock_in_utc(text.try_cast("timestamp_ltz"))
+    )
+
+
+def _clock_in_utc(instant: Column) -> Column:
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
 
 
 def _array_of(texts: Column, element_type: T.DataType) -> Column:

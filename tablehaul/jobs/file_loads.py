@@ -100,10 +100,8 @@ def load_legacy_encodings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def merge_compressed_shards(spark: SparkSession, sf_dir: str, receivers: int = 6) -> DataFrame:
     """Unpack the segments' gzip files and merge their records into one output for each of fewer receivers."""
-    files = _feed(spark, sf_dir, "packed", "segment_no").withColumn("receiver", F.pmod("segment_no", F.lit(receivers)))
-    # Gathering the files before they are unpacked shuffles only the compressed bytes.
-    parsed = _parsed(files.hint("rebalance", "receiver"), CsvFormat(), compression="gzip")
-    placed = parsed.withColumn(SHARD, F.col("receiver"))
+    parsed = _parsed(_feed(spark, sf_dir, "packed", "segment_no"), CsvFormat(), compression="gzip")
+    placed = parsed.withColumn(SHARD, F.pmod("segment_no", F.lit(receivers)))
     table = _loaded(placed, FIELD_COLUMNS, distribution=Distribution(shards=receivers))
     return table.scan(F.col(SHARD).alias("receiver"))
 

@@ -9,13 +9,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablehaul.definitions import LEAF, SHARD, TableDef
+from tablehaul.definitions import LEAF, SHARD, WHOLE, TableDef
 from tablehaul.errors import InvalidRequest
 from tablehaul.functions.columns import column, columns
 from tablehaul.scale.ordering import sort_in_slices
+from tablehaul.scale.sizing import task_count
 from tablehaul.sources.frames import local_frame
 from tablehaul.sources.table import Table
 
+_SLOTS = 4096
+
+# Without a shuffle every task writes a file for each leaf and shard that it meets. Up to this many times more files
+# than a shuffle would leave are cheaper than moving all rows across the network.
+_FILES_WORTH_A_SHUFFLE = 8
+
 
 def hash_shard(keys: Sequence[T.StructField], shards: int) -> Column:
     """A key's shard. It is the same in every table with that many shards, whatever the width of its integers."""
@@ -32,30 +39,75 @@ def dealt_shard(shards: int) -> Column:
     return F.pmod(F.monotonically_increasing_id() + start, F.lit(shards)).cast("int")
 
 
-def arrange(rows: DataFrame, definition: TableDef, regroup: bool) -> DataFrame:
-    """Give rows their `SHARD`, and bring together those that should share files.
+class Census:
+    """How many rows each leaf and shard gets, and from how many tasks. It reads only the columns that place a row.
+
+    Combinations of leaf and shard are hashed into `_SLOTS` slots, which bounds what is fetched and broadcast.
+    """
 
-    Rows that already know their leaf and shard are not shuffled. Others, or all with ``regroup``, are rebalanced:
-    adaptive execution splits a hot leaf or shard among many tasks and merges small ones, so files have a good size.
+    def __init__(self, rows: DataFrame):
+        self._slot = F.pmod(F.hash(*labels_of(rows)), F.lit(_SLOTS)).alias("_slot")
+        leaf = F.col(LEAF) if LEAF in rows.columns else F.lit(WHOLE).alias(LEAF)
+        pieces = rows.select(leaf, self._slot, F.spark_partition_id().alias("task"))
+        totals = (
+            pieces.groupBy(*pieces.columns)
+            .count()
+            .groupingSets([[LEAF], ["_slot"]], LEAF, "_slot")
+            .agg(F.sum("count"), F.count("*"))
+            .collect()
+        )
+        self.by_leaf = {leaf: count for leaf, slot, count, _ in totals if slot is None}
+        self._slots = sorted(((count, tasks, slot) for _, slot, count, tasks in totals if slot is not None), reverse=True)
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows to evenly loaded writers, if that saves many files or puts idle cores to work.
+
+        Small leaves and shards share a writer. A hot one is salted over as many as its share of the rows calls for.
+        """
+        if not self._slots:
+            return rows
+        counts, tasks, _ = zip(*self._slots, strict=True)
+        writers = task_count(rows)
+        if sum(tasks) <= _FILES_WORTH_A_SHUFFLE * (writers + len(counts)) and 2 * max(tasks) >= writers:
+            return rows
+
+        quota, placed, shares = sum(counts) / writers, 0, []
+        for count, _, slot in self._slots:
+            shares.append((slot, int(placed / quota), max(round(count / quota), 1)))
+            placed += count
+        assignment = local_frame(rows.sparkSession, shares, "_slot int, _first int, _ways int")
+        writer = (F.col("_first") + F.spark_partition_id() % F.col("_ways")).alias("_writer")
+        assigned = rows.select("*", self._slot).join(F.broadcast(assignment), "_slot", "left")
+        return assigned.select(*columns(rows.columns), writer).repartitionById(writers, "_writer").drop("_writer")
+
+
+def labels_of(rows: DataFrame) -> list[str]:
+    return [name for name in (LEAF, SHARD) if name in rows.columns]
+
+
+def arrange(rows: DataFrame, definition: TableDef, newly_routed: bool) -> tuple[DataFrame, Census | None]:
+    """Give rows their `SHARD`, and bring them into the tasks and the order in which they are to be written.
+
+    Rows that came with their leaf and shard stay in their tasks, unless the table is clustered.
     """
     distribution = definition.distribution
     unplaced = bool(distribution.shards) and SHARD not in rows.columns
     if unplaced and distribution.keys:
         keys = [definition.schema[name] for name in distribution.keys]
-        rows, regroup = rows.withColumn(SHARD, hash_shard(keys, distribution.shards)), True
+        rows, newly_routed = rows.withColumn(SHARD, hash_shard(keys, distribution.shards)), True
 
-    labels = [name for name in (LEAF, SHARD) if name in rows.columns]
+    census = Census(rows) if newly_routed or definition.partitioning else None
     order = [column(name).asc_nulls_last() for name in definition.cluster_by]
     if order:
-        rows = sort_in_slices(rows, [*labels, *order])
-    elif regroup:
-        rows = rows.hint("rebalance", *labels)
+        rows = sort_in_slices(rows, [*labels_of(rows), *order])
+    elif newly_routed:
+        rows = census.gather(rows)
 
     if unplaced and not distribution.keys:
         # Dealing comes after any shuffle, so a task that is run again cannot send rows another way.
         rows = rows.withColumn(SHARD, dealt_shard(distribution.shards))
-        return rows.sortWithinPartitions(*labels, SHARD, *order) if order else rows
-    return rows
+        rows = rows.sortWithinPartitions(*labels_of(rows), *order) if order else rows
+    return rows, census
 
 
 def one_replica(rows: DataFrame, shard_column: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tablehaul.errors import InvalidRequest
 from tablehaul.faults import fault, flag, keep_raw
 from tablehaul.functions.columns import type_text
 from tablehaul.operators.conform import conform
-from tablehaul.operators.layout import arrange
+from tablehaul.operators.layout import arrange, labels_of
 from tablehaul.operators.rules import flag_broken_rules
 from tablehaul.sources.filesystem import FreshFolder
 from tablehaul.sources.ledger import EMPTY, FAILED, SKIPPED, SUCCEEDED, Outcome
@@ -119,25 +119,25 @@ def stage(
     it gave one. ``codec`` applies unless the table's storage options name another.
     """
     definition = table.definition
-    labelled = _label(rows, definition, quarantine)
-    routed_here = definition.partitioning is not None and LEAF not in rows.columns
-    placed = arrange(labelled, definition, regroup=routed_here)
+    newly_routed = definition.partitioning is not None and LEAF not in rows.columns
+    placed, census = arrange(_label(rows, definition, quarantine), definition, newly_routed)
     if single_file:
         placed = placed.coalesce(1)
+    if sent is None and census:
+        sent = census.by_leaf
 
-    # In the writing stage a task counts once, however often it is run. Counts per leaf need a scan of their own.
-    observation = Observation() if sent is None and definition.partitioning is None else None
-    if observation:
+    # Otherwise rows are counted in the writing stage, where a task counts once however often it is run.
+    observation = Observation()
+    if sent is None:
         rejected = F.col(LEAF) == ERRORS if quarantine else F.lit(False)
         placed = placed.observe(observation, F.count_if(~rejected).alias(WHOLE), F.count_if(rejected).alias(ERRORS))
 
     folder = FreshFolder(table.warehouse.files, table.data_folder, LOAD_FOLDER_PREFIX)
-    labels = [name for name in (LEAF, SHARD) if name in placed.columns]
-    path = folder.path if LEAF in labels else f"{folder.path}/{LEAF}={WHOLE}"
+    path = folder.path if LEAF in placed.columns else f"{folder.path}/{LEAF}={WHOLE}"
     try:
-        placed.write.parquet(path, partitionBy=labels, compression=storage_codec(definition.storage) or codec)
-        sender = observation.get if observation else labelled if sent is None else sent
-        tallies = count_back(table, folder.path, sender, find_faults=FAULT in placed.columns and not quarantine)
+        placed.write.parquet(path, partitionBy=labels_of(placed), compression=storage_codec(definition.storage) or codec)
+        sent = observation.get if sent is None else sent
+        tallies = count_back(table, folder.path, sent, find_faults=FAULT in placed.columns and not quarantine)
     except BaseException:
         folder.remove()
         raise
@@ -163,27 +163,21 @@ def _label(rows: DataFrame, definition: TableDef, quarantine: bool) -> DataFrame
     return rows.withColumns({LEAF: F.when(faulty, ERRORS).otherwise(leaf), RAW: F.when(faulty, F.col(RAW))})
 
 
-def count_back(
-    table: Table, folder: str, sent: Mapping[str, int] | DataFrame, find_faults: bool = True
-) -> dict[str, Tally]:
-    """Tally a load's folder against the sender's counts, or against the labelled rows themselves in the same job."""
+def count_back(table: Table, folder: str, sent: Mapping[str, int], find_faults: bool = True) -> dict[str, Tally]:
+    """Tally the files of a load against the sender's count for each leaf."""
     schema = T.StructType([FAULT_FIELD, T.StructField(LEAF, T.StringType())])
-    found = F.col(FAULT) if find_faults else F.lit(None).cast("string")
-    rows = table.spark.read.schema(schema).parquet(folder).select(LEAF, found.alias(FAULT), F.lit(True).alias("stored"))
-    if isinstance(sent, DataFrame):
-        rows, sent = rows.unionByName(sent.select(LEAF, F.lit(False).alias("stored")), allowMissingColumns=True), {}
-
-    counts, faults = {False: Counter(sent), True: Counter()}, {}
-    for leaf, leaf_fault, stored, count in rows.groupBy(LEAF, FAULT, "stored").count().collect():
-        counts[stored][leaf] += count
-        if leaf_fault:
-            faults[leaf] = " ".join(filter(None, leaf_fault))
+    stored = table.spark.read.schema(schema).parquet(folder)
+    loaded, faults = Counter(), {}
+    for leaf, found, count in stored.groupBy(LEAF, F.col(FAULT) if find_faults else F.lit(None)).count().collect():
+        loaded[leaf] += count
+        if found:
+            faults[leaf] = " ".join(filter(None, found))
 
     names = (name for name in table.warehouse.files.children(folder) if name.startswith(f"{LEAF}="))
     folders = {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in names}
     return {
-        leaf: Tally(counts[False][leaf], counts[True][leaf], faults.get(leaf), folders.get(leaf))
-        for leaf in sorted(counts[False] + counts[True])
+        leaf: Tally(sent.get(leaf, 0), loaded[leaf], faults.get(leaf), folders.get(leaf))
+        for leaf in sorted(Counter(sent) + loaded)
     }
 
 

@@ -1,6 +1,6 @@
 """The statistics that a database keeps about tables and columns, computed over all rows.
 
-Each function handles all its columns in one scan, and counts equal values before it shuffles them.
+Where they can, the functions handle all their columns in one scan, and count equal values before shuffling them.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from tablehaul.functions.charsets import unstorable_characters
 from tablehaul.functions.columns import column, columns
 from tablehaul.functions.digests import row_hash
 from tablehaul.functions.text import to_text
+from tablehaul.scale.concurrency import side_by_side
 from tablehaul.scale.ordering import number_rows, sort_in_slices
 from tablehaul.scale.scratch import materialize
 from tablehaul.sources.frames import local_frame, union_all
@@ -53,7 +54,7 @@ class _Cells:
     ``_column`` is the column's number. Its value lies in the slot for its type and keeps its order; other slots are null.
     """
 
-    def __init__(self, rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()):
+    def __init__(self, rows: DataFrame, names: Sequence[str]):
         self.names = list(names)
         types = [rows.schema[name].dataType for name in names]
         self._slot_types = {f"_slot_{number}": kind for number, kind in enumerate(dict.fromkeys(types))}
@@ -64,7 +65,7 @@ class _Cells:
             return [F.lit(number), *values]
 
         cells = itertools.chain.from_iterable(itertools.starmap(cell, enumerate(names)))
-        self.all = rows.select(*columns(keep), F.stack(F.lit(len(names)), *cells).alias("_column", *self.slots))
+        self.all = rows.select(F.stack(F.lit(len(names)), *cells).alias("_column", *self.slots))
         self.filled = self.all.where(F.coalesce(*(F.when(F.isnotnull(slot), True) for slot in self.slots)))
 
     def name(self) -> Column:
@@ -196,16 +197,19 @@ def order_correlation(rows: DataFrame, names: Sequence[str], stored_by: Sequence
     """How closely each column's order follows the order in which rows were stored, from -1 to 1.
 
     The non-null values are numbered in both orders, and the correlation of two numberings follows exactly from their
-    squared differences. All columns are numbered in one run, as a column starts at the same number in both.
+    squared differences.
     """
-    cells = _Cells(rows, names, keep=stored_by)
-    stored, _ = number_rows(cells.filled, ["_column", *columns(stored_by), *cells.slots], "_stored")
-    both, _ = number_rows(stored.drop(*stored_by), ["_column", *cells.slots, "_stored"], "_sorted")
-    gaps = both.select("_column", (F.col("_stored") - F.col("_sorted")).cast("decimal(18,0)").alias("gap"))
-
-    count, squares = F.count("gap"), F.sum(F.col("gap") * F.col("gap")).cast("double")
-    correlation = F.when(count > 1, 1 - 6 * squares / (F.pow(count, 3) - count))
-    return cells.with_every_column(gaps).groupBy(cells.name()).agg(count.alias("value_count"), correlation.alias("correlation"))
+
+    def correlate(name: str) -> DataFrame:
+        order = columns(dict.fromkeys([*stored_by, name]))
+        stored, count = number_rows(rows.where(column(name).isNotNull()).select(*order), order, "_stored")
+        both, _ = number_rows(stored.select(column(name), "_stored"), [column(name), "_stored"], "_sorted")
+        gap = (F.col("_stored") - F.col("_sorted")).cast("double")
+        correlation = 1 - F.try_divide(6 * F.sum(gap * gap), F.lit(float(count**3 - count)))
+        value_count = F.lit(count).cast("bigint").alias("value_count")
+        return both.agg(F.lit(name).alias("col_name"), value_count, correlation.alias("correlation"))
+
+    return union_all(side_by_side(rows.sparkSession, correlate, names))
 
 
 def dependencies(rows: DataFrame, names: Sequence[str]) -> DataFrame:

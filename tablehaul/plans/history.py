@@ -97,7 +97,7 @@ def skip_list(log: DataFrame) -> DataFrame:
 
 def write_skip_lists(skips: DataFrame, folder: str) -> None:
     """From `skip_list`: each run's tab-separated list, in order across its files, and the number of skips per reason."""
-    line = TextFormat().record([F.col("reason"), F.col("source_name"), F.col("dest_name")])
+    line = TextFormat().record(skips.select("reason", "source_name", "dest_name").schema)
     in_order = skips.orderBy("run_stamp", "list_pos").select("run_stamp", line.alias("line"))
     in_order.write.partitionBy("run_stamp").text(f"{folder}/lists")
     skips.groupBy("run_stamp", "reason").count().write.json(f"{folder}/summary")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tablehaul.functions.columns import column, columns
 from tablehaul.scale.scratch import materialize
+from tablehaul.scale.sizing import task_count
 from tablehaul.scale.skew import lookup
 
 # Spark's increasing id holds the partition above this many bits, and the row's place in it below.
@@ -22,7 +23,7 @@ def sort_in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     The partition that a row comes from breaks ties, so even a key with most of the rows is cut into several slices.
     """
     tagged = rows.withColumn("_origin", F.spark_partition_id())
-    return tagged.repartitionByRange(*order, "_origin").drop("_origin").sortWithinPartitions(*order)
+    return tagged.repartitionByRange(task_count(rows), *order, "_origin").drop("_origin").sortWithinPartitions(*order)
 
 
 def slice_offset(slice_no: Column, sizes: Mapping[int, int]) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablehaul.functions.columns import columns
 from tablehaul.scale.scratch import materialize
+from tablehaul.scale.sizing import fits_broadcast
 
 # A key with at least this share of the rows is spread over several tasks. There are at most 200 of them.
 HOT_SHARE = 0.005
@@ -24,23 +25,18 @@ def lookup(
     """
     their_keys = [f"_key_{position}" for position in range(len(keys))]
     table = table.withColumnsRenamed(dict(zip(keys, their_keys, strict=True)))
-    if not _fits_broadcast(table):
+    if not fits_broadcast(table):
         # Estimates for filters, joins and aggregates are far too high. Stored, the table shows its true size.
         table = materialize(table)
 
     ours, theirs = columns(keys), columns(their_keys)
     same = [left.eqNullSafe(right) if nulls_match else left == right for left, right in zip(ours, theirs, strict=True)]
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), same, how).drop(*their_keys)
     rows, table = _salt_hot_keys(rows, ours, table, theirs)
     return rows.join(table, [*same, F.col("_salt") == F.col("_copy")], how).drop(*their_keys, "_salt", "_copy")
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def _salt_hot_keys(
     rows: DataFrame, ours: list[Column], table: DataFrame, theirs: list[Column]
 ) -> tuple[DataFrame, DataFrame]:

@@ -14,7 +14,6 @@ from tablehaul.errors import InvalidRequest
 from tablehaul.faults import fault, require_sound
 from tablehaul.functions.columns import columns
 from tablehaul.functions.digests import row_hash
-from tablehaul.functions.text import texts_of
 from tablehaul.scale.concurrency import side_by_side
 from tablehaul.sources.formats import FORMATS, RecordFormat
 from tablehaul.sources.records import fields_of, parse_records, read_records
@@ -44,8 +43,7 @@ def unload(
     ``apart_by`` gives each value of these columns a ``name=value`` folder; the columns stay in the records too. Rows
     that the format cannot hold go whole to a Parquet table in ``error_folder``. Without one, they fail the unload.
     """
-    texts = texts_of(rows.schema)
-    faults = [fault(misfit, "does_not_fit", name) for misfit, name in zip(file_format.misfits(texts), rows.columns)]
+    faults = [fault(misfit, "does_not_fit", name) for name, misfit in file_format.misfits(rows.schema).items()]
     fitting, misfits = rows, 0
     if faults:
         flagged = rows.withColumn(FAULT, F.coalesce(*faults))
@@ -53,7 +51,7 @@ def unload(
         if error_folder:
             set_aside = flagged.where(F.col(FAULT).isNotNull()).select(*columns(rows.columns), f"{FAULT}.*")
             misfits = _write(set_aside, "parquet", error_folder)
-    records = fitting.select(file_format.record(texts).alias("_record"), *apart_by)
+    records = fitting.select(file_format.record(rows.schema).alias("_record"), *apart_by)
     options = {"lineSep": file_format.line_end, "maxRecordsPerFile": RECORDS_PER_FILE, "compression": compression or "none"}
     written = _write(records, "text", folder, partitionBy=list(apart_by), **options)
     log.info("unloaded %d rows to %s and set %d aside", written, folder, misfits)

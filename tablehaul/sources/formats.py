@@ -8,15 +8,16 @@ from __future__ import annotations
 
 import itertools
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablehaul.errors import InvalidRequest
 from tablehaul.functions.columns import any_of, bind, matches, regex_literal, replace_all
 from tablehaul.functions.digests import delimited_line
+from tablehaul.functions.text import texts_of
 
 LINE_ENDS = {"LF": "\n", "CR": "\r", "CRLF": "\r\n"}
 
@@ -26,6 +27,9 @@ CONTROL_ESCAPES = {"b": "\b", "f": "\f", "n": "\n", "r": "\r", "t": "\t", "v": "
 # Readers drop this character from the start of a file, so writers protect a record that begins with it.
 _BYTE_ORDER_MARK = "\ufeff"
 
+# All that the text of a number, a truth value, a date or a timestamp can hold.
+_PLAIN_CHARACTERS = frozenset("0123456789 +-.: e t f NaN Infinity")
+
 
 def cut(text: Column, delimiter: str) -> Column:
     """Cut a text at a delimiter of any length. What follows the last delimiter counts only if it is not empty."""
@@ -56,12 +60,19 @@ class RecordFormat(ABC):
         """The text that a written field stands for, or null."""
 
     @abstractmethod
-    def record(self, texts: Sequence[Column]) -> Column:
-        """The record for a row's texts, without its line end."""
+    def record(self, schema: T.StructType) -> Column:
+        """The record for a row with these columns, without its line end."""
+
+    def misfits(self, schema: T.StructType) -> dict[str, Column]:
+        """For the columns whose values the format may be unable to hold, when that is so."""
+        return {}
+
 
-    def misfits(self, texts: Sequence[Column]) -> list[Column]:
-        """For each text, whether the format cannot hold it. Empty if the format can hold anything."""
-        return []
+def _never_clashes(data_type: T.DataType, special: str, null: str) -> bool:
+    """Whether no value of a type needs quotes or escapes, so that its text need not be searched."""
+    is_plain = isinstance(data_type, (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType))
+    null_stands_out = not null or not _PLAIN_CHARACTERS.issuperset(null)
+    return is_plain and _PLAIN_CHARACTERS.isdisjoint(special) and null_stands_out
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -123,17 +134,20 @@ class CsvFormat(RecordFormat):
 
         return F.array_join(F.transform(pieces, opened), "")
 
-    def record(self, texts: Sequence[Column]) -> Column:
-        special = f"[{regex_literal(self.delimiter + self.quote + self.line_end)}\\r\\n]"
-        escape = self.escape or self.quote
+    def record(self, schema: T.StructType) -> Column:
+        special, escape = self.delimiter + self.quote + self.line_end + "\r\n", self.escape or self.quote
         escapes = {escape: escape * 2, self.quote: escape + self.quote}
 
         def written(position: int, text: Column) -> Column:
-            needs_quotes = (text == self.null) | text.rlike(special if position else rf"{special}|\A{_BYTE_ORDER_MARK}")
+            if _never_clashes(schema[position].dataType, special, self.null):
+                return text
+            needs_quotes = (text == self.null) | text.rlike(f"[{regex_literal(special)}]")
+            if position == 0:
+                needs_quotes |= text.startswith(_BYTE_ORDER_MARK)
             in_quotes = F.concat(F.lit(self.quote), replace_all(text, escapes), F.lit(self.quote))
             return F.when(needs_quotes, in_quotes).otherwise(text)
 
-        return delimited_line(list(itertools.starmap(written, enumerate(texts))), self.delimiter, self.null)
+        return delimited_line(itertools.starmap(written, enumerate(texts_of(schema))), self.delimiter, self.null)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -175,18 +189,31 @@ class TextFormat(RecordFormat):
         text = F.when(field.contains(self.escape), F.array_join(unescaped, self.escape)).otherwise(field)
         return F.when(field != self.null, text)
 
-    def record(self, texts: Sequence[Column]) -> Column:
+    def record(self, schema: T.StructType) -> Column:
         if self.escape is None:
-            return delimited_line(texts, self.delimiter, self.null)
-        written = {self.escape: self.escape, self.delimiter: self.delimiter, "\t": "t", "\n": "n", "\r": "r"}
-        escapes = {character: self.escape + form for character, form in written.items()}
-        line = delimited_line([replace_all(text, escapes) for text in texts], self.delimiter, self.null)
-        return F.concat(F.when(texts[0].startswith(_BYTE_ORDER_MARK), self.escape).otherwise(""), line)
+            return delimited_line(texts_of(schema), self.delimiter, self.null)
+        forms = {self.escape: self.escape, self.delimiter: self.delimiter, "\t": "t", "\n": "n", "\r": "r"}
 
-    def misfits(self, texts: Sequence[Column]) -> list[Column]:
-        if self.escape is not None:
-            return []
-        return [(text == self.null) | any_of(map(text.contains, (self.delimiter, "\r", "\n"))) for text in texts]
+        def written(position: int, text: Column) -> Column:
+            if _never_clashes(schema[position].dataType, "".join(forms), self.null):
+                return text
+            escaped = replace_all(text, {character: self.escape + form for character, form in forms.items()})
+            if position == 0:
+                return F.concat(F.when(text.startswith(_BYTE_ORDER_MARK), self.escape).otherwise(""), escaped)
+            return escaped
+
+        return delimited_line(itertools.starmap(written, enumerate(texts_of(schema))), self.delimiter, self.null)
+
+    def misfits(self, schema: T.StructType) -> dict[str, Column]:
+        """Escapes protect the delimiter, CR and LF, and keep text apart from a null marker that holds an escape."""
+        unprotected = [] if self.escape else [self.delimiter]
+        if not self.escape or self.line_end not in LINE_ENDS.values():
+            unprotected.append(self.line_end)
+        nulls = [] if self.escape and self.escape in self.null else [self.null]
+        if not unprotected and not nulls:
+            return {}
+        texts = zip(schema.names, texts_of(schema), strict=True)
+        return {name: text.isin(nulls) | any_of(map(text.contains, unprotected)) for name, text in texts}
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -205,13 +232,16 @@ class FixedWidthFormat(RecordFormat):
     def value(self, field: Column) -> Column:
         return F.nullif(F.rtrim(field), F.lit(""))
 
-    def record(self, texts: Sequence[Column]) -> Column:
-        pairs = zip(texts, self.widths, strict=True)
+    def record(self, schema: T.StructType) -> Column:
+        pairs = zip(texts_of(schema), self.widths, strict=True)
         return F.concat(*(F.rpad(F.coalesce(text, F.lit("")), width, " ") for text, width in pairs))
 
-    def misfits(self, texts: Sequence[Column]) -> list[Column]:
-        pairs = zip(texts, self.widths, strict=True)
-        return [(F.length(text) > width) | text.contains("\r") | text.contains("\n") for text, width in pairs]
+    def misfits(self, schema: T.StructType) -> dict[str, Column]:
+        def misfit(field: T.StructField, text: Column, width: int) -> tuple[str, Column]:
+            breaks = [] if _never_clashes(field.dataType, self.line_end, "") else sorted({"\r", "\n", self.line_end})
+            return field.name, any_of([F.length(text) > width, *map(text.contains, breaks)])
+
+        return dict(map(misfit, schema, texts_of(schema), self.widths))
 
 
 FORMATS = {"csv": CsvFormat, "text": TextFormat, "fixed": FixedWidthFormat}
