@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablehaul.functions.columns import matches
+from tablehaul.functions.columns import bind, matches
 
 _QUOTED_ELEMENT = r'"(?:[^"\\]++|\\.)*+"'
 _BARE_ELEMENT = r'[^{},"\\]++'
@@ -72,28 +72,44 @@ def _element_value(written: Column) -> Column:
 
 
 def _elements_with_sub_arrays(inner: Column) -> Column:
-    """No pattern can pair up braces, so fold over the tokens and close an item whenever the depth is back at zero."""
+    """The text between an array's braces is valid if its top-level items are elements and commas in turn."""
+
+    def out_of_place(item: Column, index: Column) -> Column:
+        return F.when(index % 2 == 1, item != ",").otherwise(~matches(item, rf"{_FLAT_ELEMENT}|\{{.*+"))
+
+    def elements(items: Column) -> Column:
+        valid = (F.array_size(items) % 2 == 1) & (F.array_size(F.filter(items, out_of_place)) == 0)
+        return F.when(valid, F.filter(items, lambda _, index: index % 2 == 0))
+
     tokens = F.regexp_extract_all(inner, F.lit(f"(?s){_QUOTED_ELEMENT}?|{_BARE_ELEMENT}|."), 0)
+    return bind(bind(tokens, _top_level_items), elements)
+
 
-    def state(depth: Column, pending: Column, items: Column) -> Column:
-        return F.struct(depth.alias("depth"), pending.alias("pending"), items.alias("items"))
+def _top_level_items(tokens: Column) -> Column:
+    """Join the tokens of each sub-array into one item; null if a brace stays open.
+
+    No pattern can pair up braces, so a fold notes each token after which the depth is zero. It notes them in a text,
+    which is many times cheaper to extend than an array.
+    """
+
+    def state(depth: Column, seen: Column, cuts: Column) -> Column:
+        return F.struct(depth.alias("depth"), seen.alias("seen"), cuts.alias("cuts"))
 
     def step(before: Column, token: Column) -> Column:
         depth = before["depth"] + F.when(token == "{", 1).when((token == "}") & (before["depth"] > 0), -1).otherwise(0)
-        text = F.concat(before["pending"], token)
-        return F.when(depth > 0, state(depth, text, before["items"])).otherwise(
-            state(depth, F.lit(""), F.concat(before["items"], F.array(text)))
-        )
+        seen, cuts = before["seen"] + 1, before["cuts"]
+        return state(depth, seen, F.when(depth == 0, F.concat_ws(",", cuts, seen.cast("string"))).otherwise(cuts))
 
-    def out_of_place(item: Column, index: Column) -> Column:
-        return F.when(index % 2 == 1, item != ",").otherwise(~matches(item, rf"{_FLAT_ELEMENT}|\{{.*+"))
+    def between(cuts: Column) -> Column:
+        def item(end: Column, index: Column) -> Column:
+            return F.array_join(F.transform(F.sequence(cuts[index], end - 1), lambda place: tokens[place]), "")
+
+        return F.transform(F.slice(cuts, 2, F.array_size(cuts) - 1), item)
 
     def finish(last: Column) -> Column:
-        items = last["items"]
-        valid = (last["depth"] == 0) & (F.size(items) % 2 == 1) & (F.size(F.filter(items, out_of_place)) == 0)
-        return F.when(valid, F.filter(items, lambda _, index: index % 2 == 0))
+        return F.when(last["depth"] == 0, bind(F.split(last["cuts"], ",").cast("array<int>"), between))
 
-    return F.aggregate(tokens, state(F.lit(0), F.lit(""), F.array().cast("array<string>")), step, finish)
+    return F.aggregate(tokens, state(F.lit(0), F.lit(0), F.lit("0")), step, finish)
 
 
 def _enclosed(opening: str, text: Column, closing: str) -> Column:

@@ -128,10 +128,10 @@ def read_records(
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """The records of UTF-8 files of any size as `RECORD`. ``folder_columns`` come from ``name=value`` folders."""
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in ("value", *folder_columns)])
 
     def read(**options) -> DataFrame:
-        return spark.read.schema(schema).text(list(paths), recursiveFileLookup=not folder_columns, **options)
+        found = spark.read.text(list(paths), recursiveFileLookup=not folder_columns, **options)
+        return found.withColumns({name: F.lit(None) for name in folder_columns if name not in found.columns})
 
     lines = read(lineSep=file_format.line_end)
     if not isinstance(file_format, CsvFormat):
