@@ -138,11 +138,15 @@ class View:
 
 @dataclass(frozen=True)
 class External:
-    """Rows kept outside the warehouse: in files of one ``format`` at several ``locations``, or behind ``options``."""
+    """Rows kept outside the warehouse, in files of one ``format`` at several ``locations`` or in another system.
+
+    ``options`` are those of the format's class in `tablehaul.sources.formats`, or of the Spark data source.
+    """
 
     format: str
     locations: tuple[str, ...] = ()
     options: dict[str, object] = field(default_factory=dict)
+    force_not_null: tuple[str, ...] = ()
     writable: bool = False
 
 
@@ -205,6 +209,15 @@ class TableDef:
             return "matview" if self.view.materialized else "view"
         return "external" if self.external else "root" if self.partitioning else "table"
 
+    @property
+    def stores_rows(self) -> bool:
+        return self.kind not in ("view", "external")
+
+    @property
+    def needs(self) -> list[TableName]:
+        """The relations that must exist before this one."""
+        return [*self.inherits, *(self.view.inputs.values() if self.view else ())]
+
     def leaf(self) -> Column:
         """The leaf that a row belongs in, or null if there is none."""
         if self.partitioning is None:

@@ -1,0 +1 @@
+"""Column expressions for the text forms of values, character sets and digests."""

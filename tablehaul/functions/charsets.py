@@ -41,15 +41,22 @@ def decode(content: Column, charset: str) -> Column:
     """
     if charset == UTF8:
         return F.try_validate_utf8(content.cast("string"))
-    meanings = _meanings(charset)
     text = raw = bytes_as_characters(content)
-    if changed := {byte: meaning for byte, meaning in meanings.items() if meaning not in ("", byte)}:
+    if changed := _differences_from_latin1(charset):
         text = F.translate(raw, "".join(changed), "".join(changed.values()))
-    if invalid := "".join(byte for byte, meaning in meanings.items() if not meaning):
+    if invalid := "".join(byte for byte, meaning in _meanings(charset).items() if not meaning):
         text = F.when(~raw.rlike(f"[{invalid}]"), text)
     return text
 
 
+def encode(text: Column, charset: str) -> Column:
+    """The inverse of `decode`, for text without `unstorable_characters`."""
+    if charset == UTF8:
+        return text.cast("binary")
+    changed = _differences_from_latin1(charset)
+    return characters_as_bytes(F.translate(text, "".join(changed.values()), "".join(changed)) if changed else text)
+
+
 def decode_each(content: Column, charset: Column, accepted: Iterable[str] = CHARSETS) -> Column:
     """`decode` with a character set named in each row. One that is not ``accepted`` gives null."""
     return F.coalesce(*(F.when(charset == name, decode(content, name)) for name in accepted))
@@ -69,6 +76,10 @@ def _meanings(charset: str) -> dict[str, str]:
     return {chr(byte): bytes([byte]).decode(SINGLE_BYTE_CHARSETS[charset], "ignore") for byte in range(256)}
 
 
+def _differences_from_latin1(charset: str) -> dict[str, str]:
+    return {byte: meaning for byte, meaning in _meanings(charset).items() if meaning not in ("", byte)}
+
+
 def _character_class(code_points: list[int]) -> str:
     known = set(code_points)
     starts = [point for point in code_points if point - 1 not in known]

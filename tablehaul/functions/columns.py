@@ -61,12 +61,14 @@ def first_case(cases: Mapping[str, Column], otherwise: str | None = None) -> Col
     return chain.otherwise(otherwise)
 
 
+def looked_up(value: Column, mapping: Mapping[str, str]) -> Column:
+    entries = ", ".join(sql_text(text) for entry in mapping.items() for text in entry)
+    return F.try_element_at(F.expr(f"map({entries})"), value)
+
+
 def mapped(value: Column, mapping: Mapping[str, str]) -> Column:
     """Apply a name mapping once. Names that it does not list stay as they are."""
-    if not mapping:
-        return value
-    table = F.map_from_arrays(F.lit(list(mapping)), F.lit(list(mapping.values())))
-    return F.coalesce(F.try_element_at(table, value), value)
+    return F.coalesce(looked_up(value, mapping), value) if mapping else value
 
 
 def matches(text: Column, pattern: str) -> Column:

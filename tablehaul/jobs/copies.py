@@ -15,10 +15,11 @@ from tablehaul.jobs.inputs import SOURCE_SEGMENTS, new_table, new_warehouse, rea
 from tablehaul.migration.transfer import copy_through_files
 from tablehaul.operators.layout import one_replica, stored_order
 from tablehaul.operators.load import TRUNCATE, load
-from tablehaul.operators.verify import checksums, compare_summaries, control_totals, leaf_totals
+from tablehaul.operators.verify import checksums, compare_summaries, control_totals, leaf_totals, reconcile
 from tablehaul.partitioning import Months, PartitionByValue, PartitionTree, stepped
 from tablehaul.scale.concurrency import side_by_side
 from tablehaul.scale.scratch import scratch_folder
+from tablehaul.sources.formats import TextFormat
 from tablehaul.sources.table import Table
 
 
@@ -50,6 +51,14 @@ def copy_all_types_through_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     return table.scan()
 
 
+def copy_through_compressed_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ship the transactions as gzip files, for sites that share no storage, and reconcile each segment afterwards."""
+    rows = read_input(spark, sf_dir, "src_transactions")
+    table = new_table(spark, "transactions", TableDef.of(rows.schema))
+    copy_through_files(rows, scratch_folder(spark, "transfer"), table, TRUNCATE, TextFormat(), compression="gzip")
+    return reconcile(rows, table.scan(), ["segment_no"])
+
+
 def copy_replicated_once(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Copy the rates, which every segment holds in full, from one segment into a replicated table."""
     rates = one_replica(read_input(spark, sf_dir, "replica_rates"), "segment_no")

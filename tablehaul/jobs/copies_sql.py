@@ -16,6 +16,10 @@ FROM lines GROUP BY order_year
 
 COPY_ALL_TYPES_THROUGH_CSV = "SELECT * FROM src_accounts"
 
+COPY_THROUGH_COMPRESSED_FILES = """
+SELECT segment_no, count(*) AS src_rows, count(*) AS dst_rows, 'match' AS status FROM src_transactions GROUP BY 1
+"""
+
 COPY_REPLICATED_ONCE = """
 SELECT rate_id, valid_on, factor, caption FROM replica_rates
 WHERE segment_no = (SELECT min(segment_no) FROM replica_rates)

@@ -66,6 +66,11 @@ def find_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tables.schema_drift(*_catalogs(spark, sf_dir), read_input(spark, sf_dir, "catalog_columns"))
 
 
+def map_column_types(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The Spark type for each of the source's column types, and how many columns would have to stay text."""
+    return tables.column_types(_source_catalog(spark, sf_dir), read_input(spark, sf_dir, "catalog_columns"))
+
+
 def rollup_partition_trees(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The size of every partitioned table and of each of its inner partitions."""
     return catalog.tree_sizes(_source_catalog(spark, sf_dir))

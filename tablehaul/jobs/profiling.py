@@ -70,3 +70,9 @@ def encoding_preflight(spark: SparkSession, sf_dir: str) -> DataFrame:
         )
         for table, names in FREE_TEXT_COLUMNS.items()
     )
+
+
+def compare_distribution_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How evenly each of four candidate keys could at best spread the transactions over 24 shards."""
+    candidates = [["account_id"], ["account_id", "trans_date"], ["region"], ["trans_id"]]
+    return statistics.key_candidates(_transactions(spark, sf_dir), candidates, shards=24)

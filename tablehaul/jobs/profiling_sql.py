@@ -81,3 +81,12 @@ ENCODING_PREFLIGHT = " UNION ALL ".join(
     """
     for name in ("src_transactions.memo", "src_transactions.region", "src_accounts.holder", "documents.text")
 )
+
+COMPARE_DISTRIBUTION_KEYS = " UNION ALL ".join(
+    f"""
+    SELECT '{key}' AS key_columns, count(*) AS distinct_keys, max(n) AS top_key_rows,
+           greatest(max(n) / (sum(n) / 24), 1) AS least_skew
+    FROM (SELECT count(*) AS n FROM src_transactions GROUP BY {key}) HAVING count(*) > 0
+    """
+    for key in ("account_id", "account_id, trans_date", "region", "trans_id")
+)

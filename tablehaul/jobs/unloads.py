@@ -42,6 +42,14 @@ def unload_fixed_width(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _unloaded(rows, layout, error_folder=scratch_folder(spark, "misfits"))
 
 
+def unload_legacy_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the transactions as CSV for a Latin-1 destination and read them back. Rows that it cannot store stay out."""
+    rows, folder = read_input(spark, sf_dir, "src_transactions"), scratch_folder(spark, "unload")
+    external = External("csv", (folder,), {"charset": "LATIN1"})
+    unload(rows, folder, CsvFormat(**external.options), error_folder=scratch_folder(spark, "misfits"))
+    return read_external(spark, TableDef.of(rows.schema, external=external))
+
+
 def external_table_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the documents through an external table with three locations and read them back, in three formats."""
     documents, folder = read_input(spark, sf_dir, "documents"), scratch_folder(spark, "external")

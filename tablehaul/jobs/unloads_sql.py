@@ -30,6 +30,10 @@ WHERE length(a) <= 20 AND length(b) <= 10 AND length(c) <= 14 AND length(d) <= 1
   AND NOT regexp_matches(d || e, '[\r\n]')
 """
 
+UNLOAD_LEGACY_ENCODING = r"""
+SELECT * FROM src_transactions WHERE NOT regexp_matches(concat(region, status, memo), '[^\x00-\xFF]')
+"""
+
 EXTERNAL_TABLE_ROUND_TRIP = """
 SELECT unnest(['csv', 'text', 'parquet']) AS file_format, doc_id, lang, source, n_chars, md5(text) AS text_md5
 FROM documents

@@ -43,3 +43,8 @@ def diff_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 def diff_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The columns in which rows with the same id differ, which points at what damaged the copy."""
     return verify.column_differences(*_sides(spark, sf_dir), keys=["trans_id"])
+
+
+def check_replica_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether all segments hold the same rates. Only one of them is copied, so differences would go unnoticed."""
+    return verify.replica_drift(read_input(spark, sf_dir, "replica_rates"), "segment_no")

@@ -1,0 +1 @@
+"""Moving many tables at once: scopes, rewritten definitions, transfers, result lists and audits."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablehaul.errors import NotFound
 from tablehaul.operators.verify import reconcile, row_differences
 from tablehaul.scale.concurrency import DEFAULT_JOBS, side_by_side
 from tablehaul.sources.frames import local_frame
@@ -25,6 +26,8 @@ def audit_database(
     Fingerprints settle the tables that match in one scan each. Only the others are shuffled, to count exactly the
     rows that the copy lost and those that it has too many.
     """
+    if database not in source.databases():
+        raise NotFound(f"the source has no database {database}")
     ours, theirs = _stored_tables(source, database), _stored_tables(destination, renamed or database)
 
     def compare(name: tuple[str, str]) -> tuple:

@@ -6,21 +6,24 @@ import logging
 import math
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
+from functools import partial
 from graphlib import TopologicalSorter
 
+from tablehaul.definitions import TableDef
 from tablehaul.errors import InvalidRequest, NotFound
 from tablehaul.migration.report import Run
 from tablehaul.migration.rewrite import Rewrite
 from tablehaul.migration.scopes import Directory, Item, Scope, require_distinct
 from tablehaul.migration.transfer import Transfer, copy_table
-from tablehaul.names import TableName
+from tablehaul.names import SchemaName, TableName
 from tablehaul.operators.load import APPEND, TRUNCATE, error_text
 from tablehaul.operators.relations import refresh
 from tablehaul.scale.concurrency import DEFAULT_JOBS, side_by_side
 from tablehaul.sources import ledger
 from tablehaul.sources.ledger import FAILED, SKIPPED, Outcome
+from tablehaul.sources.sql_warehouse import SqlWarehouse
 from tablehaul.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -36,8 +39,8 @@ MAX_JOBS = 512
 
 
 def migrate(
-    source: Warehouse,
-    destination: Warehouse,
+    source: Warehouse | SqlWarehouse,
+    destination: Warehouse | SqlWarehouse,
     scope: Scope,
     mode: str | None = None,
     *,
@@ -67,19 +70,15 @@ def migrate(
 
     items = _in_creation_order(items)
     if content != DATA and scope.creates_tables:
-        for schema in selection.schemas:
-            destination.create_schema(schema)
-        for item in items:
-            definition = rewrite.apply(item.source.definition, scope.rename)
-            destination.create_table(item.destination, definition, item.source.manifest().sequences)
+        items, not_created = migration.create_all(selection.schemas, items, partial(rewrite.apply, rename=scope.rename))
+        not_copied += not_created
 
     tables, materialized_views = [], []
     for item in items:
-        kind = item.source.definition.kind
-        if content == DEFINITIONS or kind in ("view", "external"):
+        if content == DEFINITIONS or not item.source.definition.stores_rows:
             not_copied += _outcomes(item, SKIPPED, DEFINITION_ONLY)
         else:
-            (materialized_views if kind == "matview" else tables).append(item)
+            (materialized_views if item.source.definition.view else tables).append(item)
     destination.ledger.record(not_copied, migration.stamp)
     outcomes = [*not_copied, *migration.copy_all(tables, jobs), *map(migration.refresh, materialized_views)]
 
@@ -92,11 +91,26 @@ def migrate(
 
 @dataclass(frozen=True)
 class _Migration:
-    destination: Warehouse
+    destination: Warehouse | SqlWarehouse
     mode: str
     transfer: Transfer
     stamp: str
 
+    def create_all(
+        self, schemas: list[SchemaName], items: list[Item], rewritten: Callable[[TableDef], TableDef]
+    ) -> tuple[list[Item], list[Outcome]]:
+        """The items that the destination now has, and the failures of the others."""
+        for schema in schemas:
+            self.destination.create_schema(schema)
+        created, failed = [], []
+        for item in items:
+            try:
+                self.destination.create_table(item.destination, rewritten(item.source.definition), item.source.sequences())
+                created.append(item)
+            except Exception as error:
+                failed += _outcomes(item, FAILED, error=error_text(error))
+        return created, failed
+
     def copy_all(self, items: list[Item], jobs: int) -> list[Outcome]:
         """The largest tables start first. Items that share a destination table take turns."""
         queues = defaultdict(list)
@@ -110,9 +124,11 @@ class _Migration:
         return [outcome for outcomes in results for outcome in outcomes]
 
     def copy(self, item: Item) -> Iterable[Outcome]:
+        log.info("copying %s to %s", item.source.name, item.destination)
         try:
             return self._copy_unless_empty(item)
         except Exception as error:
+            log.debug("%s failed", item.source.name, exc_info=True)
             return self._noted(_outcomes(item, FAILED, error=error_text(error)))
 
     def _copy_unless_empty(self, item: Item) -> Iterable[Outcome]:
@@ -156,14 +172,14 @@ def _check_request(scope: Scope, mode: str | None, content: str, jobs: int) -> N
 
 def _outcomes(item: Item, status: str, reason: str | None = None, error: str | None = None) -> list[Outcome]:
     """The same outcome for a plain table, or for each chosen leaf."""
-    schema = item.destination.parent
+
+    def outcome(source: TableName, leaf: str | None) -> Outcome:
+        destination = item.destination.parent.child(item.destination_leaf or leaf or item.destination.table)
+        return Outcome(destination, status, reason, error=error, source=source, leaf=leaf)
+
     if item.leaves is None:
-        name = schema.child(item.destination_leaf or item.destination.table)
-        return [Outcome(name, status, reason, error=error, source=item.source.name)]
-    return [
-        Outcome(schema.child(item.destination_leaf or leaf), status, reason, error=error, source=item.source.leaf_name(leaf), leaf=leaf)
-        for leaf in item.leaves
-    ]
+        return [outcome(item.source.name, None)]
+    return [outcome(item.source.leaf_name(leaf), leaf) for leaf in item.leaves]
 
 
 def _without(items: list[Item], names: set[TableName]) -> tuple[list[Item], list[TableName]]:
@@ -201,10 +217,7 @@ def _without_existing(items: list[Item], directory: Directory) -> tuple[list[Ite
 
 def _in_creation_order(items: list[Item]) -> list[Item]:
     """Views after what they read, and children after their parents."""
-    needs = {}
-    for item in items:
-        definition = item.source.definition
-        needs[item.source.name] = [*definition.inherits, *(definition.view.inputs.values() if definition.view else ())]
+    needs = {item.source.name: item.source.definition.needs for item in items}
     places = {name: place for place, name in enumerate(TopologicalSorter(needs).static_order())}
     return sorted(items, key=lambda item: places[item.source.name])
 

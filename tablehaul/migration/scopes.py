@@ -73,6 +73,8 @@ class Everything(Scope):
     """All databases but the templates, without their system and temporary schemas."""
 
     def select(self, source: Warehouse, destination: Warehouse) -> Selection:
+        if not source.databases():
+            raise NotFound(f"there are no databases in {source.root}")
         return self._all_of(source, source.schemas())
 
     def rename(self, name: TableName) -> TableName:

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame
 from tablehaul.definitions import LEAF, SHARD, TableDef
 from tablehaul.errors import InvalidRequest
 from tablehaul.operators.load import LoadResult, load, publish, require_mode
+from tablehaul.operators.sql_load import load_sql_table
 from tablehaul.operators.staging import stage
 from tablehaul.sources.external import unload
 from tablehaul.sources.formats import CsvFormat, RecordFormat
-from tablehaul.sources.ledger import FAILED, SKIPPED, SUCCEEDED, Outcome
+from tablehaul.sources.ledger import EMPTY, FAILED, SKIPPED, SUCCEEDED, Outcome
 from tablehaul.sources.records import fields_of, parse_records, read_records
+from tablehaul.sources.sql_warehouse import SqlTable
 from tablehaul.sources.table import Table
 
 SINGLE = "single"
@@ -52,8 +54,8 @@ class Transfer:
 
 
 def copy_table(
-    source: Table,
-    destination: Table,
+    source: Table | SqlTable,
+    destination: Table | SqlTable,
     mode: str,
     *,
     leaves: Collection[str] | None = None,
@@ -82,9 +84,13 @@ def copy_table(
     route = transfer.route(ours.distribution.replicated, source.row_estimate(leaves)) if one_folder else PARALLEL
 
     rows = source.scan(*labels, leaves=leaves)
-    staged = stage(destination, rows, codec=transfer.codec(route), single_file=route == SINGLE)
-    targets = leaves if leaf_by_leaf else into_leaf and [into_leaf]
-    outcomes = publish(staged, mode, leaves=targets, leaf_by_leaf=leaf_by_leaf, validate=transfer.validate).outcomes
+    if isinstance(destination, SqlTable):
+        count = load_sql_table(destination.database, destination.sql_name, rows, mode)
+        outcomes = [Outcome(destination.name, *((SUCCEEDED, None) if count else (SKIPPED, EMPTY)), count, count)]
+    else:
+        staged = stage(destination, rows, codec=transfer.codec(route), single_file=route == SINGLE)
+        targets = leaves if leaf_by_leaf else into_leaf and [into_leaf]
+        outcomes = publish(staged, mode, leaves=targets, leaf_by_leaf=leaf_by_leaf, validate=transfer.validate).outcomes
 
     if leaf_by_leaf:
         outcomes = [replace(outcome, source=source.leaf_name(outcome.leaf)) for outcome in outcomes]
@@ -135,10 +141,15 @@ def _by_source(source: Table, leaves: Sequence[str] | None, whole: Outcome) -> l
 
 
 def copy_through_files(
-    rows: DataFrame, folder: str, destination: Table, mode: str, file_format: RecordFormat = CsvFormat()
+    rows: DataFrame,
+    folder: str,
+    destination: Table,
+    mode: str,
+    file_format: RecordFormat = CsvFormat(),
+    compression: str | None = None,
 ) -> LoadResult:
     """Unload rows to a new folder, and load the destination from those files alone with its own column types."""
-    unloaded = unload(rows, folder, file_format)
+    unloaded = unload(rows, folder, file_format, compression=compression)
     records = read_records(destination.spark, [folder], file_format)
     parsed = parse_records(records, file_format, fields_of(destination.definition.schema))
     return load(destination, parsed, mode, rows_read=unloaded.rows)

@@ -1,0 +1 @@
+"""What is done with one table's rows: load, lay out, constrain, verify and profile."""

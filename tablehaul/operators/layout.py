@@ -116,6 +116,15 @@ def one_replica(rows: DataFrame, shard_column: str) -> DataFrame:
     return rows.where(column(shard_column) == lowest).drop(shard_column)
 
 
+def save_bucketed(table: Table, name: str, folder: str) -> DataFrame:
+    """Publish a table in Spark's catalog with a bucket per shard, so that joins on its key need no shuffle."""
+    keys, shards = table.definition.distribution.keys, table.definition.distribution.shards
+    if not keys or not shards:
+        raise InvalidRequest(f"{table.name} is not stored in shards by a key")
+    table.scan().write.bucketBy(shards, *keys).option("path", folder).saveAsTable(name, "parquet")
+    return table.spark.table(name)
+
+
 def stored_order(table: Table) -> DataFrame:
     """The rows of a freshly clustered table with ``file_no``, in key order, and ``row_no`` within that file."""
     if not table.definition.cluster_by or len(table.manifest().parts) > 1 or table.definition.distribution.shards:

@@ -119,6 +119,8 @@ def stage(
     it gave one. ``codec`` applies unless the table's storage options name another.
     """
     definition = table.definition
+    if not definition.stores_rows:
+        raise InvalidRequest(f"{table.name} stores no rows")
     newly_routed = definition.partitioning is not None and LEAF not in rows.columns
     placed, census = arrange(_label(rows, definition, quarantine), definition, newly_routed)
     if single_file:

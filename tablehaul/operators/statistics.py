@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import itertools
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from tablehaul.scale.ordering import number_rows, sort_in_slices
 from tablehaul.scale.scratch import materialize
 from tablehaul.sources.frames import local_frame, union_all
 from tablehaul.sources.table import Table
+from tablehaul.sources.warehouse import Warehouse
 
 ROOT = "root"
 
@@ -82,9 +83,9 @@ class _Cells:
         return union_all([rows, local_frame(rows.sparkSession, zip(range(len(self.names))), "_column int")])
 
 
-def table_sizes(tables: Iterable[Table]) -> DataFrame:
+def table_sizes(warehouse: Warehouse) -> DataFrame:
     """``row_count``, ``file_count`` and ``byte_size`` of each table and each of its leaves, from the files."""
-    tables = list(tables)
+    tables = [table for table in warehouse.tables() if table.definition.stores_rows]
 
     def in_files(table: Table) -> DataFrame:
         rows = table.scan(LEAF, "_metadata.file_path", "_metadata.file_size")
@@ -97,7 +98,8 @@ def table_sizes(tables: Iterable[Table]) -> DataFrame:
 
     declared = [(str(table.name), table.name.table, table.definition.kind) for table in tables]
     declared += [(str(t.name), leaf, "leaf") for t in tables if t.definition.partitioning for leaf in t.leaves()]
-    everything = local_frame(tables[0].spark, declared, "relation string, table_name string, kind string")
+    everything = local_frame(warehouse.spark, declared, "relation string, table_name string, kind string")
+    everything = everything.withColumns(dict.fromkeys(("row_count", "file_size"), F.lit(None).cast("bigint")))
     return (
         union_all([everything, *map(in_files, tables)])
         .groupBy("relation", "table_name", "kind")
@@ -301,6 +303,27 @@ def shard_skew(rows: DataFrame, shard: str, key: str, shards: int) -> DataFrame:
     return per_shard.select(column(shard), "row_count", "keys", "null_key_rows", skew.alias("skew"), "top_key", "top_rows")
 
 
+def key_candidates(rows: DataFrame, candidates: Sequence[Sequence[str]], shards: int) -> DataFrame:
+    """How well each candidate key could spread a table: its ``distinct_keys`` and the rows of its most frequent one.
+
+    Equal keys share a shard, null ones too. So under any hash the fullest shard has ``least_skew`` times its share.
+    """
+    used = list(dict.fromkeys(name for key in candidates for name in key))
+    names = [f"_key_{number}" for number in range(len(used))]
+    cells = [
+        cell
+        for key in candidates
+        for cell in (F.lit(", ".join(key)), *(column(name) if name in key else F.lit(None) for name in used))
+    ]
+    keys = rows.select(F.stack(F.lit(len(candidates)), *cells).alias("key_columns", *names))
+    per_key, top = keys.groupBy(*keys.columns).count(), F.max("count")
+    return per_key.groupBy("key_columns").agg(
+        F.count("*").alias("distinct_keys"),
+        top.alias("top_key_rows"),
+        F.greatest(top * shards / F.sum("count"), F.lit(1.0)).alias("least_skew"),
+    )
+
+
 def unstorable_code_points(rows: DataFrame, names: Sequence[str], charset: str) -> DataFrame:
     """For each text column, the characters that a character set lacks, with their rows and all their occurrences."""
     cells = _Cells(rows, names)

@@ -14,6 +14,7 @@ from tablehaul.definitions import LEAF
 from tablehaul.functions.charsets import bytes_as_characters, characters_as_bytes
 from tablehaul.functions.columns import column, columns, first_case
 from tablehaul.functions.digests import digest_halves, digest_quarters, digest_text, exact_sum, framed_row, row_hash
+from tablehaul.scale.scratch import materialize
 from tablehaul.sources.formats import cut
 from tablehaul.sources.frames import local_frame
 from tablehaul.sources.table import Table
@@ -115,6 +116,13 @@ def reconcile(source: DataFrame, destination: DataFrame, by: Sequence[str] = ())
     return compared.drop("fingerprint")
 
 
+def replica_drift(rows: DataFrame, shard_column: str) -> DataFrame:
+    """For a replicated table read from all shards: each shard's ``row_count``, and whether it ``matches`` the lowest."""
+    copies = materialize(fingerprints(rows, [shard_column]))
+    lowest = copies.agg(F.min_by("fingerprint", column(shard_column))).scalar()
+    return copies.select(column(shard_column), "row_count", (F.col("fingerprint") == lowest).alias("matches"))
+
+
 def row_differences(source: DataFrame, destination: DataFrame) -> DataFrame:
     """Each distinct row that the sides hold a different number of times, with ``src_copies`` and ``dst_copies``.
 

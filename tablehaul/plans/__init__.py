@@ -1,0 +1 @@
+"""Planning a migration from catalogs and logs that are themselves large tables."""

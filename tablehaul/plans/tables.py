@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablehaul.functions.columns import first_case, mapped
+from tablehaul.functions.types import max_length, spark_type
 from tablehaul.migration.rewrite import Rewrite
 from tablehaul.plans.catalog import NAME, TABLE_KINDS, column_lists, data_tables, has_kind, is_system
 
@@ -52,3 +53,20 @@ def schema_drift(source: DataFrame, destination: DataFrame, catalog_columns: Dat
         "name_differs": F.col("src_name") != F.col("dst_name"),
     }
     return positions.withColumn("problem", first_case(cases)).where(F.isnotnull("problem"))
+
+
+def column_types(relations: DataFrame, catalog_columns: DataFrame) -> DataFrame:
+    """Each type that the data tables use: its ``spark_type`` and ``max_length``, and how many columns and tables have it.
+
+    A type ``kept_as_text`` loses nothing on the way, but cannot be computed with.
+    """
+    used = catalog_columns.where(~F.col("is_dropped")).groupBy("rel_id", "type_name").count()
+    per_type = used.join(data_tables(relations), "rel_id", "left_semi").groupBy("type_name")
+    target = spark_type(F.col("type_name"))
+    return per_type.agg(
+        F.coalesce(target, F.lit("string")).alias("spark_type"),
+        max_length(F.col("type_name")).alias("max_length"),
+        target.isNull().alias("kept_as_text"),
+        F.sum("count").alias("column_count"),
+        F.count("*").alias("table_count"),
+    )

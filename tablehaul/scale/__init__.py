@@ -1,0 +1 @@
+"""Building blocks that stay distributed under skew: lookups, sorting and numbering, and graph searches."""

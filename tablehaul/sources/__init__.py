@@ -1,0 +1 @@
+"""Where rows lie: warehouses of Parquet tables, SQL databases, and delimited files."""

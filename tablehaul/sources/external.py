@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tablehaul.definitions import FAULT, External, TableDef
 from tablehaul.errors import InvalidRequest
-from tablehaul.faults import fault, require_sound
+from tablehaul.faults import fault, flag, is_sound, require_sound
+from tablehaul.functions.charsets import UTF8, encode, unstorable_characters
 from tablehaul.functions.columns import columns
 from tablehaul.functions.digests import row_hash
 from tablehaul.scale.concurrency import side_by_side
@@ -38,22 +39,32 @@ def unload(
     compression: str | None = None,
     error_folder: str | None = None,
 ) -> Unloaded:
-    """Write rows as headerless UTF-8 files into a new folder, without a shuffle.
+    """Write rows as headerless files into a new folder, without a shuffle.
 
     ``apart_by`` gives each value of these columns a ``name=value`` folder; the columns stay in the records too. Rows
     that the format cannot hold go whole to a Parquet table in ``error_folder``. Without one, they fail the unload.
     """
     faults = [fault(misfit, "does_not_fit", name) for name, misfit in file_format.misfits(rows.schema).items()]
-    fitting, misfits = rows, 0
-    if faults:
-        flagged = rows.withColumn(FAULT, F.coalesce(*faults))
-        fitting = flagged.where(F.col(FAULT).isNull()) if error_folder else require_sound(flagged)
-        if error_folder:
-            set_aside = flagged.where(F.col(FAULT).isNotNull()).select(*columns(rows.columns), f"{FAULT}.*")
-            misfits = _write(set_aside, "parquet", error_folder)
-    records = fitting.select(file_format.record(rows.schema).alias("_record"), *apart_by)
-    options = {"lineSep": file_format.line_end, "maxRecordsPerFile": RECORDS_PER_FILE, "compression": compression or "none"}
-    written = _write(records, "text", folder, partitionBy=list(apart_by), **options)
+    record, charset = file_format.record(rows.schema), file_format.charset
+    if charset != UTF8:
+        faults.append(fault(F.array_size(unstorable_characters(record, charset)) > 0, "not_in_charset", charset))
+        record = encode(record, charset).cast("string")
+
+    flagged, misfits = flag(rows, *faults), 0
+    if faults and error_folder:
+        set_aside = flagged.where(~is_sound(flagged)).select(*columns(rows.columns), f"{FAULT}.*")
+        fitting, misfits = flagged.where(is_sound(flagged)), _write(set_aside, "parquet", error_folder)
+    else:
+        fitting = require_sound(flagged)
+    written = _write(
+        fitting.select(record.alias("_record"), *apart_by),
+        "text",
+        folder,
+        partitionBy=list(apart_by),
+        lineSep=file_format.line_end,
+        maxRecordsPerFile=RECORDS_PER_FILE,
+        compression=compression or "none",
+    )
     log.info("unloaded %d rows to %s and set %d aside", written, folder, misfits)
     return Unloaded(written, misfits)
 
@@ -106,5 +117,5 @@ def read_external(spark: SparkSession, definition: TableDef, keep_faults: bool =
             return reader.load().select(*columns(definition.names)).to(definition.schema)
         return reader.schema(definition.schema).load(list(external.locations))
     records = read_records(spark, external.locations, file_format)
-    parsed = parse_records(records, file_format, fields_of(definition.schema))
+    parsed = parse_records(records, file_format, fields_of(definition.schema, external.force_not_null))
     return parsed if keep_faults else require_sound(parsed)

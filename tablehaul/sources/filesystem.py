@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from tablehaul.errors import NotFound
+
 _PUBLISH_LOCK = threading.Lock()
 
 
@@ -37,6 +39,11 @@ class FileSystem:
         statuses = system.listStatus(resolved)
         return sorted(statuses[index].getPath().getName() for index in range(len(statuses)))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        system, resolved = self._resolve(path)
+        return system.getContentSummary(resolved).getLength()
+
     def make_folder(self, folder: str) -> None:
         system, resolved = self._resolve(folder)
         system.mkdirs(resolved)
@@ -51,6 +58,8 @@ class FileSystem:
 
     def read_lines(self, path: str) -> list[str]:
         """The lines of a list or mapping file, less the empty ones."""
+        if not self.exists(path):
+            raise NotFound(f"there is no file {path}")
         lines = (line.removesuffix("\r") for line in self.read_text(path).split("\n"))
         return [line for line in lines if line]
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablehaul.errors import InvalidRequest
+from tablehaul.functions.charsets import UTF8
 from tablehaul.functions.columns import any_of, bind, matches, regex_literal, replace_all
 from tablehaul.functions.digests import delimited_line
 from tablehaul.functions.text import texts_of
@@ -42,6 +43,7 @@ def cut(text: Column, delimiter: str) -> Column:
 @dataclass(frozen=True, kw_only=True)
 class RecordFormat(ABC):
     line_end: str = "\n"
+    charset: str = UTF8
 
     def records(self, text: Column) -> Column:
         """The records in a file's text, without their line ends."""

@@ -1,112 +1,95 @@
-"""Copying a table between SQL databases over JDBC, shard by shard."""
+"""Reading from and writing to a SQL database over JDBC."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablehaul.definitions import TableDef
-from tablehaul.errors import InvalidRequest, LoadFailed
-from tablehaul.faults import require_sound
-from tablehaul.operators.conform import conform
-from tablehaul.operators.load import TRUNCATE, require_mode
+from tablehaul.errors import InvalidRequest
 from tablehaul.sources.frames import collect_at_most
 
 MAX_SHARDS = 10_000
 _BATCHING = {"fetchsize": "10000", "batchsize": "10000"}
 
+# Some databases count in 32 bits.
+_ROW_COUNT = "SUM(CAST(1 AS BIGINT))"
+
+
+def identifier(*parts: str) -> str:
+    return ".".join('"' + part.replace('"', '""') + '"' for part in parts)
+
+
+def is_shard(shard_column: str, shard: int | None) -> str:
+    if shard is not None and not isinstance(shard, int):
+        raise InvalidRequest(f"the shard column {shard_column} must hold integers")
+    return f"{identifier(shard_column)} {'IS NULL' if shard is None else f'= {shard}'}"
+
 
 @dataclass(frozen=True)
 class Database:
     """Connection settings. ``properties`` are Spark's JDBC options, such as ``user`` and ``password``."""
 
+    spark: SparkSession = field(repr=False)
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def read(self, spark: SparkSession, table: str, conditions: Sequence[str] | None = None) -> DataFrame:
-        """A table with the database's own schema. Each condition is read by a task and a connection of its own."""
-        return spark.read.jdbc(self.url, table, predicates=conditions, properties={**_BATCHING, **self.properties})
-
-    def read_shards(self, spark: SparkSession, table: str, shard_column: str) -> DataFrame:
-        """A table read in parallel, one task for each value of an integer column."""
-        shards = self.shard_counts(spark, table, shard_column)
-        return self.read(spark, table, [_is_shard(shard_column, shard) for shard in shards] or None)
-
-    def shard_counts(self, spark: SparkSession, table: str, shard_column: str) -> dict[int | None, int]:
-        """The rows in each shard, counted by the database."""
-        shard = _identifier(shard_column)
-        query = f"(SELECT {shard}, SUM(CAST(1 AS BIGINT)) AS n FROM {table} GROUP BY {shard}) shards"
-        return {shard: int(count) for shard, count in collect_at_most(self.read(spark, query), MAX_SHARDS, "shards")}
-
-    def append(self, rows: DataFrame, table: str) -> None:
-        rows.write.jdbc(self.url, table, "append", {**_BATCHING, **self.properties})
-
-    def execute(self, spark: SparkSession, *statements: str) -> None:
-        """Run statements in one transaction."""
-        settings = spark._jvm.java.util.Properties()
+    def read(self, table: str, **partitioning) -> DataFrame:
+        """A table or bracketed query with the database's own schema. Each partition has a connection of its own."""
+        options = {**_BATCHING, "preferTimestampNTZ": "true", **self.properties}
+        return self.spark.read.jdbc(self.url, table, properties=options, **partitioning)
+
+    def read_shards(self, table: str, shard_column: str, shards: Sequence[int | None] | None = None) -> DataFrame:
+        """A table read by one task for each value of an integer column, or for the given values."""
+        shards = self.shard_counts(table, shard_column) if shards is None else shards
+        return self.read(table, predicates=[is_shard(shard_column, shard) for shard in shards] or ["1 = 0"])
+
+    def read_ranges(self, table: str, key: str, tasks: int) -> DataFrame:
+        """A table read by several tasks, each with an equal stretch of an integer column. Nulls are read too."""
+        column = identifier(key)
+        low, high = self.read(f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}) bounds").first()
+        if low is None or high - low < tasks:
+            return self.read(table)
+        return self.read(table, column=key, lowerBound=low, upperBound=high, numPartitions=tasks)
+
+    def count(self, table: str) -> int:
+        return int(self.read(f"(SELECT {_ROW_COUNT} AS n FROM {table}) counted").first()[0] or 0)
+
+    def shard_counts(self, table: str, shard_column: str) -> dict[int | None, int]:
+        shard = identifier(shard_column)
+        counts = self.read(f"(SELECT {shard}, {_ROW_COUNT} AS n FROM {table} GROUP BY {shard}) shards")
+        return {shard: int(count) for shard, count in collect_at_most(counts, MAX_SHARDS, "shards")}
+
+    def append(self, rows: DataFrame, table: str, **options: str) -> None:
+        """Insert rows from all tasks at once, into a table that is created if it is missing."""
+        rows.write.jdbc(self.url, table, "append", {**_BATCHING, **self.properties, **options})
+
+    @contextmanager
+    def _connection(self) -> Iterator:
+        settings = self.spark._jvm.java.util.Properties()
         for name, value in self.properties.items():
             settings.setProperty(name, value)
-        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, settings)
-        try:
+        with closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.url, settings)) as connection:
+            yield connection
+
+    def execute(self, *statements: str) -> None:
+        """Run statements in one transaction."""
+        with self._connection() as connection:
             connection.setAutoCommit(False)
-            for statement in statements:
-                connection.createStatement().execute(statement)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+            except BaseException:
+                connection.rollback()
+                raise
             connection.commit()
-        except BaseException:
-            connection.rollback()
-            raise
-        finally:
-            connection.close()
-
-
-def copy_sql_table(
-    spark: SparkSession,
-    source: Database,
-    source_table: str,
-    destination: Database,
-    destination_table: str,
-    mode: str,
-    shard_column: str,
-    attempts: int = 3,
-) -> int:
-    """Copy a table by position into an existing one, and return the number of rows. An empty source is skipped.
-
-    Shards stream in parallel into a staging table, and both databases count them. A shard whose counts disagree, as
-    when a lost executor's task was run twice, is cleared and sent again. Then one transaction swaps the rows in.
-    """
-    require_mode(mode)
-    sent = source.shard_counts(spark, source_table, shard_column)
-    if not sent:
-        return 0
-    definition = TableDef.of(destination.read(spark, destination_table).schema)
-    staging = f"staging_{uuid.uuid4().hex}"
-    destination.execute(spark, f"CREATE TABLE {staging} AS SELECT * FROM {destination_table} WITH NO DATA")
-    try:
-        unsent = list(sent)
-        for _ in range(attempts):
-            rows = source.read(spark, source_table, [_is_shard(shard_column, shard) for shard in unsent])
-            destination.append(require_sound(conform(rows, definition)), staging)
-            their_column = definition.names[rows.columns.index(shard_column)]
-            loaded = destination.shard_counts(spark, staging, their_column)
-            unsent = [shard for shard, count in sent.items() if loaded.get(shard) != count]
-            if not unsent:
-                clear = [f"DELETE FROM {destination_table}"] if mode == TRUNCATE else []
-                destination.execute(spark, *clear, f"INSERT INTO {destination_table} SELECT * FROM {staging}")
-                return sum(sent.values())
-            destination.execute(spark, *(f"DELETE FROM {staging} WHERE {_is_shard(their_column, s)}" for s in unsent))
-        raise LoadFailed(f"{destination_table}: rows sent and rows loaded disagree in shards {unsent}")
-    finally:
-        destination.execute(spark, f"DROP TABLE {staging}")
-
-
-def _identifier(name: str) -> str:
-    return '"' + name.replace('"', '""') + '"'
-
-
-def _is_shard(shard_column: str, shard: int | None) -> str:
-    if shard is not None and not isinstance(shard, int):
-        raise InvalidRequest(f"the shard column {shard_column} must hold integers")
-    return f"{_identifier(shard_column)} {'IS NULL' if shard is None else f'= {shard}'}"
+
+    def describe(self, question: Callable, *fields: str) -> list[tuple]:
+        """Some fields, as text, of the answer to a question put to JDBC's ``DatabaseMetaData``."""
+        with self._connection() as connection:
+            answer, found = question(connection.getMetaData()), []
+            while answer.next():
+                found.append(tuple(map(answer.getString, fields)))
+            return found

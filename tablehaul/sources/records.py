@@ -43,8 +43,8 @@ class Field:
     force_not_null: bool = False
 
 
-def fields_of(schema: T.StructType) -> list[Field]:
-    return [Field(field.name, field.dataType) for field in schema]
+def fields_of(schema: T.StructType, force_not_null: Sequence[str] = ()) -> list[Field]:
+    return [Field(field.name, field.dataType, force_not_null=field.name in force_not_null) for field in schema]
 
 
 def split_files(
@@ -57,8 +57,8 @@ def split_files(
 ) -> DataFrame:
     """One row per record, with `RECORD_NO` from 1, `RECORD` and the file's other columns.
 
-    ``files`` has the bytes in ``content``. Columns named ``charset`` and ``line_end`` (LF, CR or CRLF) override UTF-8
-    and the format's line end file by file. A file that cannot be read gives one row with a fault and no record. With
+    ``files`` has the bytes in ``content``. Columns named ``charset`` and ``line_end`` (LF, CR or CRLF) override the
+    format's file by file. A file that cannot be read gives one row with a fault and no record. With
     ``keep_empty``, an empty file gives one row with neither.
     """
     kept = columns(name for name in files.columns if name not in ("content", "charset", "line_end"))
@@ -68,7 +68,7 @@ def split_files(
     if "charset" in files.columns:
         files = files.withColumn("_text", charsets.decode_each(content, F.col("charset"), accepted_charsets))
     else:
-        files = files.withColumn("_text", charsets.decode(content, charsets.UTF8))
+        files = files.withColumn("_text", charsets.decode(content, file_format.charset))
 
     faults = [fault(content.isNull(), "unreadable_file"), fault(text.isNull(), "undecodable_file")]
     if "line_end" in files.columns:
@@ -127,25 +127,27 @@ def read_records(
     folder_columns: Sequence[str] = (),
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """The records of UTF-8 files of any size as `RECORD`. ``folder_columns`` come from ``name=value`` folders."""
+    """The records of files of any size as `RECORD`. ``folder_columns`` come from ``name=value`` folders.
 
-    def read(**options) -> DataFrame:
-        found = spark.read.text(list(paths), recursiveFileLookup=not folder_columns, **options)
-        return found.withColumns({name: F.lit(None) for name in folder_columns if name not in found.columns})
+    Bytes that are not valid in the format's character set fail the read.
+    """
+    labels = columns(folder_columns)
+    not_valid = F.raise_error(F.concat(F.lit(f"not valid {file_format.charset}: "), "_metadata.file_path"))
+    text = F.coalesce(charsets.decode(F.col("value").cast("binary"), file_format.charset), not_valid)
 
-    lines = read(lineSep=file_format.line_end)
-    if not isinstance(file_format, CsvFormat):
-        return lines.withColumnRenamed("value", RECORD)
+    def read(which: Column, **options) -> DataFrame:
+        found = spark.read.text(list(paths), recursiveFileLookup=not folder_columns, **options).where(which)
+        absent = {name: F.lit(None) for name in folder_columns if name not in found.columns}
+        return found.withColumns({"value": text, **absent})
 
-    files, labels = read(wholetext=True), columns(folder_columns)
-    records = F.explode(file_format.records(F.col("value"))).alias(RECORD)
-    if not file_format.doubles_quotes:
-        return files.select(records, *labels)
+    if not isinstance(file_format, CsvFormat):
+        return read(F.lit(True), lineSep=file_format.line_end).select(F.col("value").alias(RECORD), *labels)
 
     growth = F.when(F.col("_metadata.file_name").rlike(_COMPRESSED_FILE), 10).otherwise(1)
-    is_large = F.col("_metadata.file_size") * growth > whole_file_bytes
-    from_small_files = files.where(~is_large).select(records, *labels)
-    return from_small_files.unionByName(_join_broken_records(lines.where(is_large), file_format, labels))
+    # With an escape character, the number of quotes does not tell where a record ends.
+    by_block = (F.col("_metadata.file_size") * growth > whole_file_bytes) & F.lit(file_format.doubles_quotes)
+    whole = read(~by_block, wholetext=True).select(F.explode(file_format.records(F.col("value"))).alias(RECORD), *labels)
+    return whole.union(_join_broken_records(read(by_block, lineSep=file_format.line_end), file_format, labels))
 
 
 def _join_broken_records(lines: DataFrame, csv: CsvFormat, labels: list[Column]) -> DataFrame:

@@ -50,6 +50,7 @@ class Manifest:
     """One version of a table. Everything in it changes in the same step as the rows."""
 
     definition: TableDef
+    data_folder: str
     version: int = 0
     parts: tuple[Part, ...] = ()
     # Folders of the table's error table, by the type of the rows set aside in them.
@@ -80,7 +81,7 @@ class Table:
         if not versions:
             raise NotFound(f"table {name} does not exist")
         self._newest = self._read(max(versions))
-        self.data_folder = warehouse.data_folder(name, self.definition.location)
+        self.data_folder = self._newest.data_folder
 
     def __repr__(self) -> str:
         return f"Table({self.name})"
@@ -115,6 +116,9 @@ class Table:
         manifest = self.manifest()
         self.commit(replace(manifest, definition=replace(self.definition, checks=self.definition.checks + checks)))
 
+    def sequences(self) -> dict[str, SequenceState]:
+        return self.manifest().sequences
+
     def leaves(self) -> list[str]:
         """The declared leaves, or those that have rows if the table is partitioned by value."""
         if self.definition.tree:
@@ -141,7 +145,7 @@ class Table:
 
         ``extra`` columns come first. They may use `LEAF`, `SHARD` and Spark's ``_metadata`` to say where a row lies.
         """
-        if self.definition.kind in ("view", "external"):
+        if not self.definition.stores_rows:
             raise InvalidRequest(f"{self.name} stores no rows; read it with read_relation")
         if shard is None or self.definition.distribution.replicated:
             return self.read_parts(self._parts(leaves), extra)

@@ -21,7 +21,8 @@ DEFAULT_LOCATION = "default"
 class Warehouse:
     """Definitions lie under ``root/catalog`` and rows in named storage locations.
 
-    ``locations`` gives the folders of locations that lie elsewhere; any other is ``root/data/<name>``.
+    ``locations`` gives the folders of locations that lie elsewhere; any other is ``root/data/<name>``. A table
+    remembers its folder, so only the process that creates it needs to know them.
     """
 
     def __init__(self, spark: SparkSession, root: str, locations: Mapping[str, str] | None = None):
@@ -38,9 +39,6 @@ class Warehouse:
         location = location or DEFAULT_LOCATION
         return self._locations.get(location, f"{self.root}/data/{_folder_name(location)}")
 
-    def data_folder(self, name: TableName, location: str | None) -> str:
-        return "/".join([self.location_folder(location), *map(_folder_name, name)])
-
     def _names_in(self, *names: str) -> list[str]:
         return sorted(map(unquote, self.files.children(self.catalog_folder(*names))))
 
@@ -74,7 +72,7 @@ class Warehouse:
     ) -> Table:
         """Create an empty table, with its schema and database. A table that exists already is left as it is."""
         if not self.has_table(name):
-            self._register(TableName.parse(name), Manifest(definition, sequences=dict(sequences or {})))
+            self._register(TableName.parse(name), definition, sequences=dict(sequences or {}))
         return self.table(name)
 
     def attach(
@@ -85,10 +83,12 @@ class Warehouse:
         if definition.kind != "table" or definition.distribution.shards:
             raise InvalidRequest("only a plain table can be attached; load rows to partition or shard them")
         part = Part(WHOLE, self.files.qualified(path), row_estimate, attached=True)
-        self._register(TableName.parse(name), Manifest(definition, parts=(part,)))
+        self._register(TableName.parse(name), definition, parts=(part,))
         return self.table(name)
 
-    def _register(self, name: TableName, manifest: Manifest) -> None:
+    def _register(self, name: TableName, definition: TableDef, **contents) -> None:
+        data_folder = "/".join([self.location_folder(definition.location), *map(_folder_name, name)])
+        manifest = Manifest(definition, data_folder, **contents)
         try:
             self.files.publish(manifest_path(self.catalog_folder(*name), 0), to_json(manifest))
         except FileExistsError:

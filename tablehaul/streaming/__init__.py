@@ -1,0 +1 @@
+"""Keeping a destination up to date while rows arrive, exactly once across restarts."""
