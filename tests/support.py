@@ -1,4 +1,4 @@
-"""Comparing results as bags of rows."""
+"""Comparing results as bags of rows, and small tables to test with."""
 
 from collections import Counter
 from functools import cache
@@ -6,6 +6,8 @@ from pathlib import Path
 
 import duckdb
 
+from tablehaul import Partition, PartitionTree, TableDef, load
+
 
 @cache
 def _connection(sf_dir):
@@ -59,3 +61,30 @@ def local_path(path):
 
 def data_files(table):
     return sorted(local_path(table.data_folder).rglob("*.parquet"))
+
+
+def numbers(spark, first, last):
+    """One int column ``i`` that runs from ``first`` to ``last``."""
+    return spark.range(first, last + 1, numPartitions=2).selectExpr("CAST(id AS int) AS i")
+
+
+def number_table(warehouse, name, first=1, last=0, **properties):
+    table = warehouse.create_table(name, TableDef.of("i int", **properties))
+    if first <= last:
+        load(table, numbers(warehouse.spark, first, last))
+    return table
+
+
+def fifties(count, prefix="p"):
+    """Leaves ``p1``, ``p2`` and so on, each for fifty values of ``i``, and no default."""
+    leaves = (Partition(f"{prefix}{n + 1}", str(50 * n + 1), str(50 * n + 51)) for n in range(count))
+    return PartitionTree(("i",), tuple(leaves))
+
+
+def held(table, **which):
+    """The sorted values of a table's first column."""
+    return sorted(row[0] for row in table.scan(**which).collect())
+
+
+def span(first, last):
+    return list(range(first, last + 1))
