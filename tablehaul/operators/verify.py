@@ -15,6 +15,7 @@ from tablehaul.functions.charsets import bytes_as_characters, characters_as_byte
 from tablehaul.functions.columns import column, columns, first_case
 from tablehaul.functions.digests import digest_halves, digest_quarters, digest_text, exact_sum, framed_row, row_hash
 from tablehaul.scale.scratch import materialize
+from tablehaul.scale.sizing import spread
 from tablehaul.sources.formats import cut
 from tablehaul.sources.frames import local_frame
 from tablehaul.sources.table import Table
@@ -35,7 +36,7 @@ def checksums(rows: DataFrame, line: Column, by: Sequence[Column | str] = (), *m
     Order does not matter, but equal lines cancel in pairs; `portable_fingerprints` has no such blind spot.
     """
     totals = (F.count("*").alias("row_count"), *more, _xor_of_digests().alias("checksum"))
-    return _with_digest(rows, line).groupBy(*by).agg(*totals)
+    return _with_digest(spread(rows), line).groupBy(*by).agg(*totals)
 
 
 def file_checksums(files: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -43,7 +44,7 @@ def file_checksums(files: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Lines are bytes up to an LF, less one CR at their end, whatever the file's format or character set.
     """
-    lines = files.select(*by, F.posexplode_outer(cut(bytes_as_characters(F.col("content")), "\n")).alias("n", "line"))
+    lines = spread(files).select(*by, F.posexplode_outer(cut(bytes_as_characters(F.col("content")), "\n")).alias("n", "line"))
     line = F.col("line")
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return (
@@ -66,7 +67,7 @@ def portable_fingerprints(rows: DataFrame, by: Sequence[Column | str] = ()) -> D
     quarters = digest_quarters(F.col("_high"), F.col("_low"))
     sums = (exact_sum(quarter).alias(f"sum_{number}") for number, quarter in enumerate(quarters, 1))
     totals = (F.count("*").alias("row_count"), _xor_of_digests().alias("xor_digest"), *sums)
-    return _with_digest(rows, framed_row(rows.schema)).groupBy(*by).agg(*totals)
+    return _with_digest(spread(rows), framed_row(rows.schema)).groupBy(*by).agg(*totals)
 
 
 def fingerprints(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -63,10 +63,11 @@ def column_types(relations: DataFrame, catalog_columns: DataFrame) -> DataFrame:
     used = catalog_columns.where(~F.col("is_dropped")).groupBy("rel_id", "type_name").count()
     per_type = used.join(data_tables(relations), "rel_id", "left_semi").groupBy("type_name")
     target = spark_type(F.col("type_name"))
-    return per_type.agg(
+    return per_type.agg(F.sum("count").alias("column_count"), F.count("*").alias("table_count")).select(
+        "type_name",
         F.coalesce(target, F.lit("string")).alias("spark_type"),
         max_length(F.col("type_name")).alias("max_length"),
         target.isNull().alias("kept_as_text"),
-        F.sum("count").alias("column_count"),
-        F.count("*").alias("table_count"),
+        "column_count",
+        "table_count",
     )

@@ -37,10 +37,10 @@ def task_count(rows: DataFrame) -> int:
     return min(max(1, busy, size // _MOST_TASK_BYTES), _MOST_TASKS)
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Before costly work on each row, share out an input that is too small to be scanned by all cores.
 
     A larger input is left as it is, so this never shuffles more than a few megabytes per core.
     """
     tasks = task_count(rows)
-    return rows.repartition(tasks) if tasks > 1 and input_bytes(rows) < tasks * (2 << 20) else rows
+    return rows.repartition(tasks, *by) if tasks > 1 and input_bytes(rows) < tasks * (2 << 20) else rows

@@ -15,7 +15,9 @@ from tablehaul.faults import fault, flag, is_sound, require_sound
 from tablehaul.functions.charsets import UTF8, encode, unstorable_characters
 from tablehaul.functions.columns import columns
 from tablehaul.functions.digests import row_hash
+from tablehaul.functions.text import PLAIN_TYPES, texts_of
 from tablehaul.scale.concurrency import side_by_side
+from tablehaul.scale.sizing import spread
 from tablehaul.sources.formats import FORMATS, RecordFormat
 from tablehaul.sources.records import fields_of, parse_records, read_records
 
@@ -39,7 +41,7 @@ def unload(
     compression: str | None = None,
     error_folder: str | None = None,
 ) -> Unloaded:
-    """Write rows as headerless files into a new folder, without a shuffle.
+    """Write rows as headerless files into a new folder.
 
     ``apart_by`` gives each value of these columns a ``name=value`` folder; the columns stay in the records too. Rows
     that the format cannot hold go whole to a Parquet table in ``error_folder``. Without one, they fail the unload.
@@ -47,10 +49,12 @@ def unload(
     faults = [fault(misfit, "does_not_fit", name) for name, misfit in file_format.misfits(rows.schema).items()]
     record, charset = file_format.record(rows.schema), file_format.charset
     if charset != UTF8:
-        faults.append(fault(F.array_size(unstorable_characters(record, charset)) > 0, "not_in_charset", charset))
+        free_text = [field for field in rows.schema if not isinstance(field.dataType, PLAIN_TYPES)]
+        for field, text in zip(free_text, texts_of(free_text), strict=True):
+            faults.append(fault(F.array_size(unstorable_characters(text, charset)) > 0, "not_in_charset", field.name))
         record = encode(record, charset).cast("string")
 
-    flagged, misfits = flag(rows, *faults), 0
+    flagged, misfits = flag(spread(rows, *apart_by), *faults), 0
     if faults and error_folder:
         set_aside = flagged.where(~is_sound(flagged)).select(*columns(rows.columns), f"{FAULT}.*")
         fitting, misfits = flagged.where(is_sound(flagged)), _write(set_aside, "parquet", error_folder)

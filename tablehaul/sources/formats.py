@@ -18,7 +18,7 @@ from tablehaul.errors import InvalidRequest
 from tablehaul.functions.charsets import UTF8
 from tablehaul.functions.columns import any_of, bind, matches, regex_literal, replace_all
 from tablehaul.functions.digests import delimited_line
-from tablehaul.functions.text import texts_of
+from tablehaul.functions.text import PLAIN_CHARACTERS, PLAIN_TYPES, texts_of
 
 LINE_ENDS = {"LF": "\n", "CR": "\r", "CRLF": "\r\n"}
 
@@ -28,9 +28,6 @@ CONTROL_ESCAPES = {"b": "\b", "f": "\f", "n": "\n", "r": "\r", "t": "\t", "v": "
 # Readers drop this character from the start of a file, so writers protect a record that begins with it.
 _BYTE_ORDER_MARK = "\ufeff"
 
-# All that the text of a number, a truth value, a date or a timestamp can hold.
-_PLAIN_CHARACTERS = frozenset("0123456789 +-.: e t f NaN Infinity")
-
 
 def cut(text: Column, delimiter: str) -> Column:
     """Cut a text at a delimiter of any length. What follows the last delimiter counts only if it is not empty."""
@@ -72,9 +69,8 @@ class RecordFormat(ABC):
 
 def _never_clashes(data_type: T.DataType, special: str, null: str) -> bool:
     """Whether no value of a type needs quotes or escapes, so that its text need not be searched."""
-    is_plain = isinstance(data_type, (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType))
-    null_stands_out = not null or not _PLAIN_CHARACTERS.issuperset(null)
-    return is_plain and _PLAIN_CHARACTERS.isdisjoint(special) and null_stands_out
+    null_stands_out = not null or not PLAIN_CHARACTERS.issuperset(null)
+    return isinstance(data_type, PLAIN_TYPES) and PLAIN_CHARACTERS.isdisjoint(special) and null_stands_out
 
 
 @dataclass(frozen=True, kw_only=True)

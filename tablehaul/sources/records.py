@@ -87,36 +87,25 @@ def split_files(
 def parse_records(records: DataFrame, file_format: RecordFormat, fields: Sequence[Field]) -> DataFrame:
     """Replace `RECORD` by typed columns. A malformed record gets a fault, and is kept as it came for the error table."""
     origin = columns(name for name in data_columns(records) if name != RECORD)
-    record, written, defect = F.col(RECORD), F.col("_written"), F.col("_defect")
-    text_names = [f"_text_{position}" for position in range(len(fields))]
-    texts = columns(text_names)
-
-    def text_at(position: int) -> Column:
-        text = file_format.value(F.get(written, position))
-        return F.coalesce(text, F.lit("")) if fields[position].force_not_null else text
-
-    def typed(field: Field, text: Column) -> Column:
-        value = from_text(text, field.type)
-        return F.when(matches(text, field.pattern), value) if field.pattern else value
-
-    parsed = (
-        records.withColumns({"_written": file_format.fields(record), "_defect": file_format.defect(record)})
-        .withColumns({name: text_at(position) for position, name in enumerate(text_names)})
-        .withColumns({field.name: typed(field, text) for field, text in zip(fields, texts, strict=True)})
-    )
+    record, texts, defect = F.col(RECORD), F.col("_texts"), F.col("_defect")
+    # A function over the array keeps the generated code small enough for the JVM to compile.
+    cut = {"_texts": F.transform(file_format.fields(record), file_format.value), "_defect": file_format.defect(record)}
     faults = [
         fault(defect.isNotNull(), defect),
-        fault(F.array_size(written) < len(fields), "missing_fields"),
-        fault(F.array_size(written) > len(fields), "extra_fields"),
-        *(
-            fault(text.isNotNull() & column(field.name).isNull(), field.reason, field.name)
-            for field, text in zip(fields, texts, strict=True)
-            if field.pattern or field.type != T.StringType()
-        ),
+        fault(F.array_size(texts) < len(fields), "missing_fields"),
+        fault(F.array_size(texts) > len(fields), "extra_fields"),
     ]
-    values = columns(field.name for field in fields)
+    typed = {}
+    for position, field in enumerate(fields):
+        text = F.coalesce(F.get(texts, position), F.lit("")) if field.force_not_null else F.get(texts, position)
+        value = from_text(text, field.type)
+        typed[field.name] = F.when(matches(text, field.pattern), value) if field.pattern else value
+        if field.pattern or field.type != T.StringType():
+            faults.append(fault(text.isNotNull() & column(field.name).isNull(), field.reason, field.name))
+
+    parsed = flag(records.withColumns(cut).withColumns(typed), *faults)
     raw = F.when(F.col(FAULT).isNotNull(), F.struct(*origin, record))
-    return flag(parsed, *faults).select(*origin, *values, FAULT, raw.alias(RAW))
+    return parsed.select(*origin, *columns(typed), FAULT, raw.alias(RAW))
 
 
 def read_records(
@@ -147,7 +136,8 @@ def read_records(
     # With an escape character, the number of quotes does not tell where a record ends.
     by_block = (F.col("_metadata.file_size") * growth > whole_file_bytes) & F.lit(file_format.doubles_quotes)
     whole = read(~by_block, wholetext=True).select(F.explode(file_format.records(F.col("value"))).alias(RECORD), *labels)
-    return whole.union(_join_broken_records(read(by_block, lineSep=file_format.line_end), file_format, labels))
+    lines = read(by_block, lineSep=file_format.line_end)
+    return whole if lines.isEmpty() else whole.union(_join_broken_records(lines, file_format, labels))
 
 
 def _join_broken_records(lines: DataFrame, csv: CsvFormat, labels: list[Column]) -> DataFrame:
