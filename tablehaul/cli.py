@@ -19,13 +19,13 @@ from tablehaul.migration.lists import read_mapping, read_table_list
 from tablehaul.migration.rewrite import Rewrite
 from tablehaul.migration.run import ALL, CONTENTS, MODES, migrate
 from tablehaul.migration.transfer import COMPRESSION_TYPES, Transfer
-from tablehaul.operators.statistics import table_sizes
 from tablehaul.plans.history import run_outcomes, run_totals
 from tablehaul.scale.concurrency import DEFAULT_JOBS
 from tablehaul.session import build_session
 from tablehaul.sources.jdbc import Database
 from tablehaul.sources.sql_warehouse import SqlWarehouse
 from tablehaul.sources.warehouse import Warehouse
+from tablehaul.stats.placement import table_sizes
 from tablehaul.storage import STANDARD_STORAGE, ZSTD_STORAGE
 
 EXIT_OK, EXIT_PROBLEMS_FOUND, EXIT_REFUSED = 0, 1, 2
@@ -71,6 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_attach, shows_rows=False, **one, table="database.schema.table", path="a Parquet file or folder")
     command(_sizes, **one)
     command(_report, **one)
+    command(_unused, shows_rows=False, **one)
     command(_jobs, shows_rows=False)
     command(_run, job="one of the names that the jobs command lists", tables="the folder with the input tables")
     return parser
@@ -98,7 +99,7 @@ def _add_migration_options(parser: argparse.ArgumentParser) -> None:
     how.add_argument("--jobs", type=int, default=DEFAULT_JOBS, help="tables copied at once (default: %(default)s)")
     how.add_argument("--single-stream-rows", type=int, default=Transfer.single_stream_rows, metavar="ROWS")
     how.add_argument("--compress", nargs="?", const="zstd", choices=COMPRESSION_TYPES, help="small tables get snappy")
-    how.add_argument("--no-validate", action="store_true", help="commit even if rows sent and loaded disagree")
+    how.add_argument("--no-validate", dest="validate", action="store_false", help="commit even if counts disagree")
 
     changes = parser.add_argument_group("changes to definitions")
     changes.add_argument("--owner-map", metavar="FILE", help="lines like etl,loader")
@@ -157,7 +158,12 @@ def _migrate(options: argparse.Namespace) -> int:
             return SqlWarehouse(spark, root, {name: Database(spark, url) for name, url in urls}, options.shard_column)
         return Warehouse(spark, root, locations)
 
-    owners, locations = (read_mapping(spark, path) if path else {} for path in (options.owner_map, options.location_map))
+    rewrite = Rewrite(
+        owners=read_mapping(spark, options.owner_map) if options.owner_map else {},
+        locations=read_mapping(spark, options.location_map) if options.location_map else {},
+        only_location=options.only_location,
+        storage=ZSTD_STORAGE if options.zstd_storage else STANDARD_STORAGE,
+    )
     run = migrate(
         side(options.source, options.source_jdbc, {}),
         side(options.destination, options.destination_jdbc, dict(options.locations)),
@@ -165,8 +171,8 @@ def _migrate(options: argparse.Namespace) -> int:
         options.mode,
         content=options.content,
         exclude=[*options.exclude, *(name for path in options.exclude_list for name in read_table_list(spark, path))],
-        rewrite=Rewrite(owners, locations, options.only_location, ZSTD_STORAGE if options.zstd_storage else STANDARD_STORAGE),
-        transfer=Transfer(options.single_stream_rows, compression_type=options.compress, validate=not options.no_validate),
+        rewrite=rewrite,
+        transfer=Transfer(options.single_stream_rows, compression_type=options.compress, validate=options.validate),
         jobs=options.jobs,
     )
     print(json.dumps({**run.summary(), "lists": run.folder}, indent=2))
@@ -198,6 +204,13 @@ def _report(options: argparse.Namespace) -> int:
     return _show(run_totals(run_outcomes(entries)).orderBy("run_stamp", "db_name"), options)
 
 
+def _unused(options: argparse.Namespace) -> int:
+    """List the folders of rows that no table uses any more."""
+    for folder in Warehouse(_spark(), options.warehouse).unused_folders():
+        print(folder)
+    return EXIT_OK
+
+
 def _jobs(options: argparse.Namespace) -> int:
     """List the ready-made jobs."""
     for name, job in JOBS.items():

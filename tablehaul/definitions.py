@@ -101,6 +101,7 @@ class Policy:
     """A row policy for ``command`` (select, insert, update, delete or all). Without ``roles`` it binds everyone.
 
     ``using`` chooses the existing rows that a role sees; ``check`` tests the rows it writes and defaults to ``using``.
+    In both, ``{role}`` stands for the name of the role that is asking.
     """
 
     name: str
@@ -148,6 +149,7 @@ class External:
     options: dict[str, object] = field(default_factory=dict)
     force_not_null: tuple[str, ...] = ()
     writable: bool = False
+    compression: str | None = None
 
 
 @dataclass(frozen=True)

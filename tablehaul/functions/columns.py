@@ -94,6 +94,12 @@ def replace_all(text: Column, replacements: Mapping[str, str]) -> Column:
     return text
 
 
+def stacked(rows: Iterable[Sequence[Column | str]], *names: str) -> Column:
+    """A generator that turns each input row into these rows, with these column names."""
+    rows = list(rows)
+    return F.stack(F.lit(len(rows)), *(value for row in rows for value in row)).alias(*names)
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate a costly ``value`` once per row, however often ``body`` mentions it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablehaul.functions.columns import column
-from tablehaul.functions.text import texts_of, to_text
-
-_NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType)
+from tablehaul.functions.text import NESTED_TYPES, texts_of, to_text
 
 
 def delimited_line(texts: Iterable[Column], delimiter: str, null: str) -> Column:
@@ -32,8 +30,8 @@ def row_hash(schema: T.StructType | Sequence[T.StructField], seed: int = 0) -> C
     """
     parts = []
     for field in schema:
-        value = column(field.name)
-        parts += [value.isNull(), to_text(value, field.dataType) if isinstance(field.dataType, _NESTED_TYPES) else value]
+        value, is_nested = column(field.name), isinstance(field.dataType, NESTED_TYPES)
+        parts += [value.isNull(), to_text(value, field.dataType) if is_nested else value]
     return F.xxhash64(F.lit(seed), *parts)
 
 

@@ -16,6 +16,8 @@ from tablehaul.errors import InvalidRequest
 from tablehaul.functions import nested
 from tablehaul.functions.columns import any_of, bind, column, matches
 
+NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType)
+
 # The texts of these types hold no characters but those below.
 PLAIN_TYPES = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 PLAIN_CHARACTERS = frozenset("0123456789 +-.: e t f NaN Infinity")

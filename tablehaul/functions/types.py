@@ -40,7 +40,7 @@ SPARK_TYPES = {
 def spark_type(type_name: Column) -> Column:
     """Null for a type that Spark cannot hold without loss, such as a numeric of any precision. It travels as text."""
     element = F.regexp_replace(type_name, r"\[\]\z", "")
-    precision = F.regexp_substr(element, F.lit(r"\d+")).try_cast("int")
+    precision = _first_number(element)
     scale = F.zeroifnull(F.regexp_substr(element, F.lit(r"(?<=,)\d+")).try_cast("int"))
     is_decimal = matches(element, r"numeric\(\d+(?:,\d+)?\)") & (precision <= _MAX_PRECISION) & (scale <= precision)
     plain = looked_up(F.regexp_replace(element, r"\(\d+\)", ""), SPARK_TYPES)
@@ -50,4 +50,8 @@ def spark_type(type_name: Column) -> Column:
 
 def max_length(type_name: Column) -> Column:
     """The most characters that a text type holds, if it has a limit. Spark's own types do not check one."""
-    return F.when(type_name.rlike(r"\Acharacter( varying)?\("), F.regexp_substr(type_name, F.lit(r"\d+")).try_cast("int"))
+    return F.when(type_name.rlike(r"\Acharacter( varying)?\("), _first_number(type_name))
+
+
+def _first_number(text: Column) -> Column:
+    return F.regexp_substr(text, F.lit(r"\d+")).try_cast("int")

@@ -69,7 +69,7 @@ FOREIGN_KEYS = {
 
 ROLES = ("teller", "auditor", "broker")
 READ_POLICIES = (
-    *(Policy(f"own_rows_{role}", "select", f"owner_role = '{role}'", roles=(role,)) for role in ROLES),
+    Policy("own_rows", "select", "owner_role = {role}"),
     Policy("high_tiers", "select", "tier >= 4", roles=("teller",)),
     Policy("audit_all", "select", "true", roles=("auditor",)),
     Policy("active_only", "select", "active", roles=("teller", "broker"), restrictive=True),

@@ -68,7 +68,8 @@ def copy_replicated_once(spark: SparkSession, sf_dir: str) -> DataFrame:
 def copy_shard_to_shard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Copy each segment's transactions to the shard of the same number. Nothing is shuffled."""
     rows = read_input(spark, sf_dir, "src_transactions")
-    table = new_table(spark, "transactions", TableDef.of(rows.schema, distribution=Distribution(shards=SOURCE_SEGMENTS)))
+    definition = TableDef.of(rows.schema, distribution=Distribution(shards=SOURCE_SEGMENTS))
+    table = new_table(spark, "transactions", definition)
     load(table, rows.withColumn(SHARD, F.col("segment_no")))
     return table.scan(F.col(SHARD).alias("dest_shard"))
 

@@ -7,14 +7,13 @@ import itertools
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tablehaul.definitions import TableDef
-from tablehaul.partitioning import Partition, PartitionTree
+from tablehaul.partitioning import MAX_LEAVES, Partition, PartitionTree
 from tablehaul.scale.scratch import scratch_folder
 from tablehaul.sources.frames import collect_at_most
 from tablehaul.sources.table import Table
 from tablehaul.sources.warehouse import Warehouse
 
 SOURCE_SEGMENTS = 16
-MAX_LEAVES = 10_000
 
 
 def input_path(sf_dir: str, name: str) -> str:
@@ -41,10 +40,10 @@ def transaction_tree(spark: SparkSession, sf_dir: str) -> PartitionTree:
     def date_range(rule: Row) -> tuple[list[str], str]:
         return [str(bound) for bound in rule.date_bounds], rule.range_name
 
-    ranges = (
-        Partition(name, *bounds, children=tuple(Partition(r.leaf_name, values=tuple(r.regions)) for r in sorted(leaves)))
-        for (bounds, name), leaves in itertools.groupby(sorted(rules, key=date_range), date_range)
-    )
+    ranges = []
+    for (bounds, name), of_range in itertools.groupby(sorted(rules, key=date_range), date_range):
+        leaves = tuple(Partition(rule.leaf_name, values=tuple(rule.regions)) for rule in sorted(of_range))
+        ranges.append(Partition(name, *bounds, children=leaves))
     return PartitionTree(("trans_date", "region"), tuple(ranges))
 
 

@@ -126,7 +126,8 @@ ORDER_OBJECT_CREATION = f"""{_CATALOG}, links AS (
 ), reach AS (
     SELECT rel_id, ref_id FROM links UNION SELECT r.rel_id, l.ref_id FROM reach r JOIN links l ON l.rel_id = r.ref_id
 ), sound AS (
-    SELECT rel_id FROM src EXCEPT SELECT rel_id FROM reach WHERE ref_id IN (SELECT rel_id FROM reach WHERE rel_id = ref_id)
+    SELECT rel_id FROM src
+    EXCEPT SELECT rel_id FROM reach WHERE ref_id IN (SELECT rel_id FROM reach WHERE rel_id = ref_id)
 ), chains AS (
     SELECT rel_id, 0 AS steps FROM sound
     UNION

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablehaul.jobs.inputs import SOURCE_SEGMENTS, partitioned_transactions, read_input
-from tablehaul.operators import statistics
 from tablehaul.sources.frames import union_all
+from tablehaul.stats.columns import column_profile, common_values, dependencies, unstorable_code_points
+from tablehaul.stats.order import histogram, order_correlation
+from tablehaul.stats.partitions import distinct_by_partition, quantiles_by_partition
+from tablehaul.stats.placement import key_candidates, shard_skew
 
 FREE_TEXT_COLUMNS = {"src_transactions": ("memo", "region"), "src_accounts": ("holder",), "documents": ("text",)}
 
@@ -19,53 +22,53 @@ def _transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def column_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The null fraction, mean width and distinct count of every column of the transactions and the documents."""
     return union_all(
-        statistics.column_profile(read_input(spark, sf_dir, name)).select(F.lit(name).alias("table_name"), "*")
+        column_profile(read_input(spark, sf_dir, name)).select(F.lit(name).alias("table_name"), "*")
         for name in ("src_transactions", "documents")
     )
 
 
 def distinct_counts_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated distinct ids, accounts and memos in each leaf, each date range and the whole table."""
-    return statistics.distinct_by_partition(*partitioned_transactions(spark, sf_dir), ["trans_id", "account_id", "memo"])
+    return distinct_by_partition(*partitioned_transactions(spark, sf_dir), ["trans_id", "account_id", "memo"])
 
 
 def most_common_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hundred most common values of seven columns, with their frequencies."""
     names = ["account_id", "trans_date", "region", "amount", "status", "settled", "memo"]
-    return statistics.common_values(_transactions(spark, sf_dir), names, top=100)
+    return common_values(_transactions(spark, sf_dir), names, top=100)
 
 
 def histogram_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact bounds of a hundred equally filled buckets, for number, date and text columns."""
-    return statistics.histogram(_transactions(spark, sf_dir), ["account_id", "trans_date", "amount", "memo"], buckets=100)
+    return histogram(_transactions(spark, sf_dir), ["account_id", "trans_date", "amount", "memo"], buckets=100)
 
 
 def histogram_bounds_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated deciles of the amounts in each leaf and in the whole table."""
-    return statistics.quantiles_by_partition(*partitioned_transactions(spark, sf_dir), "amount", parts=10)
+    return quantiles_by_partition(*partitioned_transactions(spark, sf_dir), "amount", parts=10)
 
 
 def storage_order_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which columns already lie nearly in order, and so gain little from clustering."""
     names = ["trans_id", "account_id", "trans_date", "amount"]
-    return statistics.order_correlation(_transactions(spark, sf_dir), names, stored_by=["loaded_at", "trans_id"])
+    return order_correlation(_transactions(spark, sf_dir), names, stored_by=["loaded_at", "trans_id"])
 
 
 def extended_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far account, region, status and segment determine one another."""
-    return statistics.dependencies(_transactions(spark, sf_dir), ["account_id", "region", "status", "segment_no"])
+    return dependencies(_transactions(spark, sf_dir), ["account_id", "region", "status", "segment_no"])
 
 
 def shard_skew_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How unevenly the transactions lie on the source's segments, and which account causes it."""
-    report = statistics.shard_skew(_transactions(spark, sf_dir), "segment_no", "account_id", SOURCE_SEGMENTS)
+    report = shard_skew(_transactions(spark, sf_dir), "segment_no", "account_id", SOURCE_SEGMENTS)
     return report.withColumnsRenamed({"keys": "accounts", "top_key": "top_account"})
 
 
 def encoding_preflight(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The characters in free text on which a copy to a Latin-1 destination would fail."""
     return union_all(
-        statistics.unstorable_code_points(read_input(spark, sf_dir, table), names, "LATIN1").withColumn(
+        unstorable_code_points(read_input(spark, sf_dir, table), names, "LATIN1").withColumn(
             "col_name", F.concat(F.lit(f"{table}."), "col_name")
         )
         for table, names in FREE_TEXT_COLUMNS.items()
@@ -75,4 +78,4 @@ def encoding_preflight(spark: SparkSession, sf_dir: str) -> DataFrame:
 def compare_distribution_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How evenly each of four candidate keys could at best spread the transactions over 24 shards."""
     candidates = [["account_id"], ["account_id", "trans_date"], ["region"], ["trans_id"]]
-    return statistics.key_candidates(_transactions(spark, sf_dir), candidates, shards=24)
+    return key_candidates(_transactions(spark, sf_dir), candidates, shards=24)

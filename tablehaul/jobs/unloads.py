@@ -43,7 +43,7 @@ def unload_fixed_width(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def unload_legacy_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the transactions as CSV for a Latin-1 destination and read them back. Rows that it cannot store stay out."""
+    """Write the transactions as Latin-1 CSV and read them back. Rows with other characters go to an error table."""
     rows, folder = read_input(spark, sf_dir, "src_transactions"), scratch_folder(spark, "unload")
     external = External("csv", (folder,), {"charset": "LATIN1"})
     unload(rows, folder, CsvFormat(**external.options), error_folder=scratch_folder(spark, "misfits"))
@@ -59,8 +59,7 @@ def external_table_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
         external = External(file_format, locations, writable=True)
         definition = TableDef.of(documents.schema, external=external, distribution=Distribution(("doc_id",)))
         write_external(documents, definition)
-        return read_external(spark, definition).select(
-            F.lit(file_format).alias("file_format"), "doc_id", "lang", "source", "n_chars", F.md5("text").alias("text_md5")
-        )
+        label, digest = F.lit(file_format).alias("file_format"), F.md5("text").alias("text_md5")
+        return read_external(spark, definition).select(label, "doc_id", "lang", "source", "n_chars", digest)
 
     return union_all(side_by_side(spark, there_and_back, ("csv", "text", "parquet")))

@@ -31,8 +31,8 @@ def fingerprint_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def reconcile_leaves(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each leaf with rows, whether the copy matches, differs, is missing or is extra."""
     source, definition = partitioned_transactions(spark, sf_dir)
-    destination, leaf = read_input(spark, sf_dir, "dst_transactions"), definition.leaf()
-    return verify.reconcile(source.withColumn("leaf_name", leaf), destination.withColumn("leaf_name", leaf), ["leaf_name"])
+    sides = source, read_input(spark, sf_dir, "dst_transactions")
+    return verify.reconcile(*(rows.withColumn("leaf_name", definition.leaf()) for rows in sides), by=["leaf_name"])
 
 
 def diff_rows(spark: SparkSession, sf_dir: str) -> DataFrame:

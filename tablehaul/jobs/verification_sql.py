@@ -43,7 +43,8 @@ WITH s AS (FROM (SELECT DISTINCT * FROM src_transactions) QUALIFY count(*) OVER
 
 CHECK_REPLICA_COPIES = """
 WITH copies AS (
-    SELECT segment_no, count(*) AS row_count, list_sort(list([rate_id::VARCHAR, valid_on::VARCHAR, factor::VARCHAR, caption])) AS held
+    SELECT segment_no, count(*) AS row_count,
+           list_sort(list([rate_id::VARCHAR, valid_on::VARCHAR, factor::VARCHAR, caption])) AS held
     FROM replica_rates GROUP BY segment_no
 )
 SELECT segment_no, row_count, held IS NOT DISTINCT FROM (SELECT arg_min(held, segment_no) FROM copies) AS matches

@@ -1,15 +1,13 @@
-"""What a migration did, as result lists and summaries."""
+"""What a migration did, table by table and in sum."""
 
 from __future__ import annotations
 
-import json
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 from tablehaul.errors import LoadFailed
 from tablehaul.names import TableName
-from tablehaul.sources.filesystem import FileSystem
-from tablehaul.sources.ledger import EXISTING_REASONS, FAILED, SKIPPED, STATUSES, Outcome
+from tablehaul.sources.ledger import FAILED, SKIPPED, STATUSES, Outcome
 
 
 @dataclass(frozen=True)
@@ -44,12 +42,3 @@ class Run:
             databases[outcome.source.database][outcome.status] += 1
         skips = Counter(outcome.reason for outcome in self.with_status(SKIPPED))
         return {"run": self.stamp, "ok": self.ok, "databases": dict(databases), "skipped": dict(skips)}
-
-    def save(self, files: FileSystem) -> None:
-        lists = {self.list_path(status): [(o.source,) for o in self.with_status(status)] for status in STATUSES}
-        existing = [(o.reason, o.source, o.destination) for o in self.outcomes if o.reason in EXISTING_REASONS]
-        errors = [(outcome.source, outcome.error) for outcome in self.with_status(FAILED)]
-        lists |= {f"{self.folder}/{name}.tsv": rows for name, rows in (("existing", existing), ("errors", errors)) if rows}
-        for path, rows in lists.items():
-            files.publish(path, "".join("\t".join(map(str, row)) + "\n" for row in rows))
-        files.publish(f"{self.folder}/summary.json", json.dumps(self.summary(), indent=2) + "\n")

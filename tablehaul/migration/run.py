@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import math
-import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
@@ -82,9 +82,9 @@ def migrate(
     destination.ledger.record(not_copied, migration.stamp)
     outcomes = [*not_copied, *migration.copy_all(tables, jobs), *map(migration.refresh, materialized_views)]
 
-    folder = f"{destination.root}/runs/{migration.stamp}-{uuid.uuid4().hex[:8]}"
+    folder = destination.ledger.write_lists(outcomes, migration.stamp)
     run = Run(migration.stamp, folder, tuple(outcomes), tuple(excluded))
-    run.save(destination.files)
+    destination.files.publish(f"{folder}/summary.json", json.dumps(run.summary(), indent=2) + "\n")
     log.log(logging.INFO if run.ok else logging.WARNING, "migration finished: %s", run.summary())
     return run
 
@@ -105,7 +105,8 @@ class _Migration:
         created, failed = [], []
         for item in items:
             try:
-                self.destination.create_table(item.destination, rewritten(item.source.definition), item.source.sequences())
+                definition = rewritten(item.source.definition)
+                self.destination.create_table(item.destination, definition, item.source.sequences())
                 created.append(item)
             except Exception as error:
                 failed += _outcomes(item, FAILED, error=error_text(error))

@@ -133,7 +133,9 @@ class Tables(Scope):
             leaves = chosen.setdefault(table, set())
             if tree := table.definition.tree:
                 leaves.update(tree.leaves() if name == table.name else tree.leaves(name.table))
-        items = [Item(table, self.rename(table.name), tuple(sorted(leaves)) or None) for table, leaves in chosen.items()]
+        items = [
+            Item(table, self.rename(table.name), tuple(sorted(leaves)) or None) for table, leaves in chosen.items()
+        ]
         return Selection(items, not_found)
 
     def rename(self, name: TableName) -> TableName:
@@ -174,7 +176,7 @@ def _table_or_leaf(directory: Directory, name: TableName) -> tuple[Table, str |
 def paired[N: Hashable](sources: Sequence[N], destinations: Sequence[N], what: str) -> dict[N, N]:
     """Pair two lists of names by position."""
     if not sources or len(sources) != len(destinations):
-        raise InvalidRequest(f"{len(sources)} source {what} cannot be paired with {len(destinations)} destination {what}")
+        raise InvalidRequest(f"{len(sources)} source {what} cannot be paired with {len(destinations)} destinations")
     require_distinct(sources, f"source {what}")
     require_distinct(destinations, f"destination {what}")
     return dict(zip(sources, destinations, strict=True))

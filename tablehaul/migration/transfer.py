@@ -137,7 +137,9 @@ def _by_source(source: Table, leaves: Sequence[str] | None, whole: Outcome) -> l
     if not source.definition.tree:
         return [replace(whole, source=source.name)]
     uncounted = replace(whole, rows_sent=0, rows_loaded=0)
-    return [replace(uncounted if n else whole, source=source.leaf_name(leaf), leaf=leaf) for n, leaf in enumerate(leaves)]
+    return [
+        replace(uncounted if n else whole, source=source.leaf_name(leaf), leaf=leaf) for n, leaf in enumerate(leaves)
+    ]
 
 
 def copy_through_files(

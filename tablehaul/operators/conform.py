@@ -24,8 +24,10 @@ def convert(value: Column, source: T.DataType, target: T.DataType) -> Column:
         if isinstance(target, T.FloatType):
             return F.when((F.abs(converted) != float("inf")) | (converted == value), converted)
         return converted
-    if isinstance(source, T.NullType) or isinstance(source, T.DateType) and isinstance(target, T.TimestampNTZType):
+    if isinstance(source, T.NullType):
         return value.cast(target)
+    if isinstance(source, T.DateType) and isinstance(target, (T.TimestampNTZType, T.TimestampType)):
+        return convert(value.cast("timestamp_ntz"), T.TimestampNTZType(), target)
     return from_text(to_text(value, source), target)
 
 

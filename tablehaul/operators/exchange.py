@@ -1,12 +1,15 @@
-"""Swapping a plain table with a leaf of a partitioned one."""
+"""Making a plain table a leaf of a partitioned one. The tables only trade folders, so no row is written."""
 
 from __future__ import annotations
 
 from dataclasses import replace
 from typing import NamedTuple
 
-from tablehaul.definitions import WHOLE
+from pyspark.sql import functions as F
+
+from tablehaul.definitions import LEAF, WHOLE
 from tablehaul.errors import InvalidRequest, NotFound
+from tablehaul.partitioning import Partition
 from tablehaul.sources.table import Table, commit_together
 
 
@@ -20,14 +23,11 @@ class Exchange(NamedTuple):
 def exchange_leaf(table: Table, leaf: str, staged: Table, validate: bool = True) -> Exchange:
     """Give the leaf the staged table's rows and the staged table the leaf's, both in one step.
 
-    The tables only trade folders, so no row is written. With ``validate``, nothing changes if a row is misplaced.
+    With ``validate``, nothing changes if a row is misplaced.
     """
     if table.definition.tree is None or leaf not in table.leaves():
         raise NotFound(f"{table.name} has no leaf {leaf}")
-    if staged.definition.kind != "table" or staged.definition.schema != table.definition.schema:
-        raise InvalidRequest(f"{staged.name} is not a plain table with the columns of {table.name}")
-    if staged.definition.distribution != table.definition.distribution:
-        raise InvalidRequest(f"{staged.name} is not distributed like {table.name}")
+    _require_alike(table, staged)
 
     ours, theirs = table.manifest(), staged.manifest()
     misplaced = None
@@ -40,3 +40,32 @@ def exchange_leaf(table: Table, leaf: str, staged: Table, validate: bool = True)
     outgoing = [replace(part, leaf=WHOLE, attached=True) for part in ours.parts if part.leaf == leaf]
     commit_together([(staged, theirs.with_parts(outgoing, {WHOLE})), (table, ours.with_parts(incoming, {leaf}))])
     return Exchange(True, misplaced)
+
+
+def attach_leaf(table: Table, leaf: Partition, staged: Table, under: str | None = None) -> Exchange:
+    """Add a leaf, at the top level or ``under`` a partition, and move the staged table's rows into it in one step.
+
+    Nothing changes if a staged row belongs elsewhere, or if a row of a default partition would belong in the new leaf.
+    """
+    tree = table.definition.tree
+    if tree is None or leaf.children:
+        raise InvalidRequest("only a leaf can be attached, and only to a partition tree")
+    _require_alike(table, staged)
+
+    ours, theirs = table.manifest(), staged.manifest()
+    definition = replace(ours.definition, partitioning=tree.with_partition(leaf, under))
+    defaults = {node.name for top in tree.nodes() if top.is_default for node in top.walk()}
+    incoming = [replace(part, leaf=leaf.name, attached=True) for part in theirs.parts]
+    in_question = table.read_parts([*incoming, *(part for part in ours.parts if part.leaf in defaults)], [LEAF])
+    if misplaced := in_question.where(~definition.leaf().eqNullSafe(F.col(LEAF))).count():
+        return Exchange(False, misplaced)
+    extended = replace(ours, definition=definition).with_parts(incoming)
+    commit_together([(staged, theirs.with_parts([], {WHOLE})), (table, extended)])
+    return Exchange(True, 0)
+
+
+def _require_alike(table: Table, staged: Table) -> None:
+    if staged.definition.kind != "table" or staged.definition.schema != table.definition.schema:
+        raise InvalidRequest(f"{staged.name} is not a plain table with the columns of {table.name}")
+    if staged.definition.distribution != table.definition.distribution:
+        raise InvalidRequest(f"{staged.name} is not distributed like {table.name}")

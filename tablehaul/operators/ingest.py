@@ -65,7 +65,9 @@ def load_within_limit(
     records = union_all([staged.rows().select(*per), staged.errors().select(*per, "reason")])
     record_count, rejects = F.count("*"), F.count("reason")
     tallies = records.groupBy(*per).agg(
-        record_count.alias("record_count"), rejects.alias("rejects"), limit.exceeded(rejects, record_count).alias("exceeded")
+        record_count.alias("record_count"),
+        rejects.alias("rejects"),
+        limit.exceeded(rejects, record_count).alias("exceeded"),
     )
     tallies, exceeded = materialize_and_test(tallies, F.col("exceeded"))
     if exceeded:
@@ -91,7 +93,9 @@ def tally_files(parsed: DataFrame, file_columns: Sequence[str], status: Column)
 def transfer_status() -> Column:
     """A transfer's status, from its tally and the sender's own count in ``rows_sent``."""
     sent = F.col("rows_sent")
-    cases = {"broken": F.col("rejects") > 0, "unverified": sent.isNull(), "count_mismatch": sent != F.col("record_count")}
+    cases = {
+        "broken": F.col("rejects") > 0, "unverified": sent.isNull(), "count_mismatch": sent != F.col("record_count")
+    }
     return first_case(cases, "ok")
 
 

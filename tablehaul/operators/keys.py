@@ -18,7 +18,7 @@ from tablehaul.operators.conform import conform
 from tablehaul.operators.load import APPEND, LoadResult, load
 from tablehaul.operators.rules import flag_broken_rules
 from tablehaul.scale.graphs import nearest_origin
-from tablehaul.scale.scratch import materialize
+from tablehaul.scale.scratch import materialize, temporary_steps
 from tablehaul.scale.skew import lookup
 from tablehaul.sources.table import Table
 
@@ -52,6 +52,7 @@ def missing_parents(child: DataFrame, parent: DataFrame, key: ForeignKey) -> Dat
     return wanted.join(present, list(key.columns), "left_anti")
 
 
+@temporary_steps()
 def load_constrained(
     table: Table, rows: DataFrame, parents: Mapping[str, DataFrame] | None = None, prefer: Sequence[str] = ()
 ) -> LoadResult:

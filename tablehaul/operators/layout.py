@@ -12,9 +12,10 @@ from pyspark.sql import types as T
 from tablehaul.definitions import LEAF, SHARD, WHOLE, TableDef
 from tablehaul.errors import InvalidRequest
 from tablehaul.functions.columns import column, columns
+from tablehaul.partitioning import MAX_LEAVES
 from tablehaul.scale.ordering import sort_in_slices
 from tablehaul.scale.sizing import task_count
-from tablehaul.sources.frames import local_frame
+from tablehaul.sources.frames import collect_at_most, local_frame
 from tablehaul.sources.table import Table
 
 _SLOTS = 4096
@@ -49,15 +50,10 @@ class Census:
         self._slot = F.pmod(F.hash(*labels_of(rows)), F.lit(_SLOTS)).alias("_slot")
         leaf = F.col(LEAF) if LEAF in rows.columns else F.lit(WHOLE).alias(LEAF)
         pieces = rows.select(leaf, self._slot, F.spark_partition_id().alias("task"))
-        totals = (
-            pieces.groupBy(*pieces.columns)
-            .count()
-            .groupingSets([[LEAF], ["_slot"]], LEAF, "_slot")
-            .agg(F.sum("count"), F.count("*"))
-            .collect()
-        )
+        grouped = pieces.groupBy(*pieces.columns).count().groupingSets([[LEAF], ["_slot"]], LEAF, "_slot")
+        totals = collect_at_most(grouped.agg(F.sum("count"), F.count("*")), MAX_LEAVES + _SLOTS, "leaves")
         self.by_leaf = {leaf: count for leaf, slot, count, _ in totals if slot is None}
-        self._slots = sorted(((count, tasks, slot) for _, slot, count, tasks in totals if slot is not None), reverse=True)
+        self._slots = [(count, tasks, slot) for _, slot, count, tasks in totals if slot is not None]
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows to evenly loaded writers, if that saves many files or puts idle cores to work.
@@ -72,7 +68,7 @@ class Census:
             return rows
 
         quota, placed, shares = sum(counts) / writers, 0, []
-        for count, _, slot in self._slots:
+        for count, _, slot in sorted(self._slots, reverse=True):
             shares.append((slot, int(placed / quota), max(round(count / quota), 1)))
             placed += count
         assignment = local_frame(rows.sparkSession, shares, "_slot int, _first int, _ways int")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
@@ -11,9 +12,11 @@ from pyspark.sql import DataFrame
 from tablehaul.definitions import WHOLE
 from tablehaul.errors import InvalidRequest, LoadFailed, WriteConflict
 from tablehaul.operators.staging import ERRORS, REFUSED, StagedLoad, stage
-from tablehaul.sources.ledger import FAILED, SKIPPED, SUCCEEDED, Outcome
+from tablehaul.sources.ledger import FAILED, SKIPPED, SUCCEEDED, Outcome, new_run_stamp
 from tablehaul.sources.table import Manifest, Table
 
+log = logging.getLogger(__name__)
+
 APPEND = "append"
 TRUNCATE = "truncate"
 
@@ -55,11 +58,11 @@ def load(
     """Add rows to a table, or replace its rows, and note the outcome in the warehouse's ledger.
 
     This is `stage` followed by `publish`; see them for the options. A load that fails changes nothing and raises,
-    unless it goes ``leaf_by_leaf``: then the sound leaves are committed and the result says which are not.
+    unless it goes ``leaf_by_leaf``: then the sound leaves are committed, and result lists say which are not.
     If ``rows_read`` is given, the rows loaded and the rows set aside must add up to it.
     """
     require_mode(mode)
-    started, ledger = time.monotonic(), table.warehouse.ledger
+    started, ledger, stamp = time.monotonic(), table.warehouse.ledger, new_run_stamp()
     try:
         staged = stage(table, rows, quarantine=quarantine, sent=sent)
         if rows_read not in (None, staged.rows_written):
@@ -69,11 +72,16 @@ def load(
             staged, mode, leaves=leaves, leaf_by_leaf=leaf_by_leaf, skip_empty=skip_empty, manifest=manifest
         )
     except Exception as error:
-        ledger.record([Outcome(table.name, FAILED, error=error_text(error))])
+        ledger.record([Outcome(table.name, FAILED, error=error_text(error))], stamp)
         raise
     elapsed = time.monotonic() - started
-    ledger.record([replace(outcome, elapsed_s=elapsed) for outcome in result.outcomes])
-    return result if leaf_by_leaf else result.or_raise()
+    ledger.record([replace(outcome, elapsed_s=elapsed) for outcome in result.outcomes], stamp)
+    if result.rows_rejected:
+        log.warning("%s: %d rows went to the error table", table.name, result.rows_rejected)
+    if not leaf_by_leaf:
+        return result.or_raise()
+    ledger.write_lists(result.outcomes, stamp)
+    return result
 
 
 def publish(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablehaul.functions.columns import column, columns
 from tablehaul.operators.load import TRUNCATE, publish
 from tablehaul.operators.staging import stage
-from tablehaul.scale.scratch import materialize
+from tablehaul.scale.scratch import materialize, temporary_steps
 from tablehaul.scale.skew import lookup
 from tablehaul.sources.frames import union_all
 from tablehaul.sources.table import Table
@@ -19,6 +19,7 @@ INSERTED, REPLACED, KEPT = ACTIONS = ("inserted", "replaced", "kept")
 LAST_MERGE = "last_merge"
 
 
+@temporary_steps()
 def merge_latest(
     table: Table, rows: DataFrame, keys: Sequence[str], version: str, action_column: str | None = None
 ) -> dict[str, int]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablehaul.definitions import TableDef
 from tablehaul.faults import fault, flag, keep_raw
-from tablehaul.functions.columns import all_of, any_of
+from tablehaul.functions.columns import all_of, any_of, sql_text
 from tablehaul.operators.conform import conform
 from tablehaul.operators.load import APPEND, LoadResult, load
 from tablehaul.sources.table import Table
@@ -22,7 +22,7 @@ def permits(definition: TableDef, role: str, command: str, new_row: bool = False
     for policy in definition.policies:
         condition = policy.check or policy.using if new_row or command == "insert" else policy.using
         if condition and policy.command in (command, "all") and (not policy.roles or role in policy.roles):
-            conditions[policy.restrictive].append(F.expr(condition))
+            conditions[policy.restrictive].append(F.expr(condition.replace("{role}", sql_text(role))))
     return F.coalesce(any_of(conditions[False]) & all_of(conditions[True]), F.lit(False))
 
 

@@ -8,6 +8,7 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablehaul.operators.conform import conform
 from tablehaul.operators.load import APPEND, LoadResult, publish, require_mode
 from tablehaul.operators.staging import ERRORS, StagedLoad, count_back, stage
 from tablehaul.sources.ledger import SUCCEEDED
@@ -60,7 +61,7 @@ class RestartableLoad:
         folder = before.folder
         if staged is None:
             done = F.coalesce(self.table.definition.leaf().isin(list(before.committed)), F.lit(False))
-            staged = stage(self.table, rows.toDF(*self.table.definition.names).where(~done))
+            staged = stage(self.table, conform(rows, self.table.definition).where(~done))
             folder = staged.written_to.path
         pending = {leaf: tally.sent for leaf, tally in staged.tallies.items()}
         manifest = self.table.manifest()
@@ -90,5 +91,6 @@ class RestartableLoad:
 
         noted = manifest.with_progress(self._key, asdict(after))
         result = publish(chosen, self.mode, leaves=sorted(wanted - {ERRORS}), leaf_by_leaf=True, manifest=noted)
+        staged.discard(keep=staged.tallies.keys() - {outcome.leaf for outcome in result.failures})
         self.table.warehouse.ledger.record(result.outcomes)
         return result

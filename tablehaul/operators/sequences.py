@@ -13,6 +13,7 @@ from tablehaul.errors import LoadFailed
 from tablehaul.operators.conform import fill_columns
 from tablehaul.operators.load import APPEND, LoadResult, load
 from tablehaul.scale.ordering import number_rows
+from tablehaul.scale.scratch import temporary_steps
 from tablehaul.sources.table import Table
 
 
@@ -49,6 +50,7 @@ def assign_sequences(
     return values, {name: state for name, (_, state) in drawn.items()}
 
 
+@temporary_steps()
 def load_numbered(table: Table, rows: DataFrame, order: Sequence[Column | str]) -> LoadResult:
     """Append rows by column name, filling the table's sequence columns. Rows and counters commit together."""
     manifest = table.manifest()

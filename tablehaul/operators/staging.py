@@ -18,7 +18,9 @@ from tablehaul.functions.columns import type_text
 from tablehaul.operators.conform import conform
 from tablehaul.operators.layout import arrange, labels_of
 from tablehaul.operators.rules import flag_broken_rules
+from tablehaul.partitioning import MAX_LEAVES
 from tablehaul.sources.filesystem import FreshFolder
+from tablehaul.sources.frames import collect_at_most
 from tablehaul.sources.ledger import EMPTY, FAILED, SKIPPED, SUCCEEDED, Outcome
 from tablehaul.sources.table import FAULT_FIELD, LOAD_FOLDER_PREFIX, Manifest, Part, Table
 from tablehaul.storage import storage_codec
@@ -136,8 +138,9 @@ def stage(
 
     folder = FreshFolder(table.warehouse.files, table.data_folder, LOAD_FOLDER_PREFIX)
     path = folder.path if LEAF in placed.columns else f"{folder.path}/{LEAF}={WHOLE}"
+    codec = storage_codec(definition.storage) or codec
     try:
-        placed.write.parquet(path, partitionBy=labels_of(placed), compression=storage_codec(definition.storage) or codec)
+        placed.write.parquet(path, partitionBy=labels_of(placed), compression=codec)
         sent = observation.get if sent is None else sent
         tallies = count_back(table, folder.path, sent, find_faults=FAULT in placed.columns and not quarantine)
     except BaseException:
@@ -185,4 +188,5 @@ def count_back(table: Table, folder: str, sent: Mapping[str, int], find_faults:
 
 def count_by_leaf(rows: DataFrame, definition: TableDef) -> dict[str, int]:
     """A sender's count of the rows for each leaf. It reads only the partition columns."""
-    return dict(rows.groupBy(definition.leaf()).count().collect())
+    counts = rows.groupBy(F.coalesce(definition.leaf(), F.lit(ERRORS))).count()
+    return dict(collect_at_most(counts, MAX_LEAVES, "leaves"))

@@ -14,7 +14,9 @@ from tablehaul.operators.conform import conform
 from tablehaul.operators.load import TRUNCATE, publish
 from tablehaul.operators.staging import ERRORS, StagedLoad, stage
 from tablehaul.operators.verify import fingerprints
+from tablehaul.partitioning import MAX_LEAVES
 from tablehaul.scale.concurrency import side_by_side
+from tablehaul.sources.frames import collect_at_most
 from tablehaul.sources.table import Part, Table
 
 MARKERS = "change_markers"
@@ -66,7 +68,7 @@ def sync_leaves(table: Table, rows: DataFrame) -> list[LeafChange]:
 
 
 def _fingerprint_leaves(rows: DataFrame) -> dict[str, Row]:
-    return {found[LEAF]: found for found in fingerprints(rows, [LEAF]).collect()}
+    return {found[LEAF]: found for found in collect_at_most(fingerprints(rows, [LEAF]), MAX_LEAVES, "leaves")}
 
 
 def _folders_by_leaf(parts: Iterable[Part]) -> dict[str, list[str]]:

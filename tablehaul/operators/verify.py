@@ -44,8 +44,8 @@ def file_checksums(files: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Lines are bytes up to an LF, less one CR at their end, whatever the file's format or character set.
     """
-    lines = spread(files).select(*by, F.posexplode_outer(cut(bytes_as_characters(F.col("content")), "\n")).alias("n", "line"))
-    line = F.col("line")
+    text, line = bytes_as_characters(F.col("content")), F.col("line")
+    lines = spread(files).select(*by, F.posexplode_outer(cut(text, "\n")).alias("n", "line"))
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return (
         _with_digest(lines, characters_as_bytes(without_return))
@@ -118,7 +118,7 @@ def reconcile(source: DataFrame, destination: DataFrame, by: Sequence[str] = ())
 
 
 def replica_drift(rows: DataFrame, shard_column: str) -> DataFrame:
-    """For a replicated table read from all shards: each shard's ``row_count``, and whether it ``matches`` the lowest."""
+    """For each shard's copy of a replicated table, its ``row_count`` and whether it ``matches`` the lowest shard's."""
     copies = materialize(fingerprints(rows, [shard_column]))
     lowest = copies.agg(F.min_by("fingerprint", column(shard_column))).scalar()
     return copies.select(column(shard_column), "row_count", (F.col("fingerprint") == lowest).alias("matches"))

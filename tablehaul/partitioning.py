@@ -13,6 +13,9 @@ from tablehaul.functions.columns import quoted, sql_text
 
 NULL_LEAF = "null"
 
+# A table keeps a few figures about each leaf in its manifest, so there must not be a leaf for every row.
+MAX_LEAVES = 100_000
+
 # Beyond this many sibling ranges, routing halves the list instead of trying each range in turn.
 _RANGES_TRIED_IN_TURN = 12
 
@@ -50,7 +53,7 @@ class Partition:
 
 @dataclass(frozen=True)
 class PartitionTree:
-    """Range and list partitions on one column per level. Sibling ranges are listed in ascending order."""
+    """Range and list partitions on one column per level. A row goes to the first sibling that takes it."""
 
     columns: tuple[str, ...]
     partitions: tuple[Partition, ...]
@@ -97,6 +100,19 @@ class PartitionTree:
 
         return replace(self, partitions=tuple(map(mark, self.partitions)))
 
+    def with_partition(self, partition: Partition, under: str | None = None) -> PartitionTree:
+        """The same tree with one more partition, after the children of ``under`` or after those of the top level."""
+        if under is None:
+            return replace(self, partitions=(*self.partitions, partition))
+        if self.leaves(under) == [under]:
+            raise InvalidRequest(f"{under} is a leaf")
+
+        def extend(node: Partition) -> Partition:
+            added = (partition,) if node.name == under else ()
+            return replace(node, children=(*map(extend, node.children), *added))
+
+        return replace(self, partitions=tuple(map(extend, self.partitions)))
+
     def leaf_sql(self, types: Mapping[str, str]) -> str:
         """A SQL expression for a row's leaf, which is null if no partition takes the row."""
         return _choose(self.partitions, [(quoted(name), types[name]) for name in self.columns])

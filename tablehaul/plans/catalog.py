@@ -66,8 +66,9 @@ def lineage(relations: DataFrame) -> DataFrame:
         path = F.coalesce(F.concat("path", "more"), "path")
         paths, longer = materialize_and_test(joined.select("rel_id", path, "next").toDF(*paths.columns), unfinished)
         length *= 2
-    ancestors = paths.select("rel_id", F.posexplode(F.array_distinct(F.slice("path", 1, MAX_DEPTH))))
-    return ancestors.select(F.col("rel_id").alias("parent_id"), F.col("col").alias("ancestor_id"), (F.col("pos") + 1).alias("steps"))
+    ancestors = F.posexplode(F.array_distinct(F.slice("path", 1, MAX_DEPTH))).alias("place", "ancestor_id")
+    listed = paths.select(F.col("rel_id").alias("parent_id"), ancestors)
+    return listed.select("parent_id", "ancestor_id", (F.col("place") + 1).alias("steps"))
 
 
 def tree_sizes(relations: DataFrame) -> DataFrame:

@@ -48,6 +48,8 @@ def failure_impact(relations: DataFrame, depends: DataFrame, log: DataFrame) ->
     failed = relations.where(has_kind(*DATA_KINDS)).join(failures, NAME, "left_semi")
     starts = failed.select(F.col("rel_id").alias("node"), F.lit(0).alias("distance"), F.col("rel_id").alias("origin"))
     reached = nearest_origin(links, starts).select(
-        F.col("node").alias("rel_id"), F.col("distance").cast("int").alias("hops"), F.col("origin").alias("failed_rel_id")
+        F.col("node").alias("rel_id"),
+        F.col("distance").cast("int").alias("hops"),
+        F.col("origin").alias("failed_rel_id"),
     )
     return reached.join(views, "rel_id", "left_semi")

@@ -56,7 +56,8 @@ def _relations_of(table: Table, table_id: int, numbers: Iterator[int]) -> Iterat
     for part in table.manifest().parts:
         rows[part.leaf] += part.rows or 0
         size[part.leaf] += table.warehouse.files.size(part.folder)
-    settings = definition.distribution.policy, definition.owner, definition.location, ", ".join(definition.storage) or None
+    options = ", ".join(definition.storage) or None
+    settings = definition.distribution.policy, definition.owner, definition.location, options
 
     def relation(rel_id: int, name: str, kind: str, parent_id: int | None, estimate: int, length: int) -> tuple:
         return rel_id, *table.name.parent, name, kind, parent_id, estimate, -(-length // PAGE_BYTES), *settings

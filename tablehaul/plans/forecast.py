@@ -38,7 +38,8 @@ def fit_copy_times(log: DataFrame) -> DataFrame:
     labels = F.stack(F.lit(2), "route", F.lit(False), F.lit(None), F.lit(True)).alias("route", "pooled")
 
     # Logarithms rounded to a percent take few values, so their exact medians need little memory.
-    logs = entries.select(labels, F.round(F.log1p(_size()), 2).alias("x"), F.round(F.ln(_bounded(seconds)), 2).alias("y"))
+    log_size, log_seconds = F.round(F.log1p(_size()), 2), F.round(F.ln(_bounded(seconds)), 2)
+    logs = entries.select(labels, log_size.alias("x"), log_seconds.alias("y"))
     classes = logs.groupBy("route", "pooled", F.floor(F.col("x") * 2)).agg(
         F.count("*").alias("entries"), F.expm1(F.median("x")).alias("size"), F.exp(F.median("y")).alias("seconds")
     )

@@ -27,7 +27,7 @@ def _has_status(status: str) -> Column:
 
 
 def latest_status(log: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """Each relation's last entry and its ``first_success``. New entries can be folded into an earlier result, ``known``."""
+    """Each relation's last entry and its ``first_success``. ``known`` is an earlier result to add the log to."""
     last = ["run_stamp", "status", "rows_loaded"]
     success = F.when(_has_status(SUCCEEDED), F.col("run_stamp"))
     entries = log.select(*NAME, F.col("entry_id").alias("last_entry_id"), *last, success.alias("first_success"))
@@ -74,7 +74,7 @@ def run_totals(outcomes: DataFrame) -> DataFrame:
 
 
 def write_result_lists(outcomes: DataFrame, folder: str) -> None:
-    """From `run_outcomes`: a list of full names for each run and status, in the form that include and exclude lists take."""
+    """From `run_outcomes`: the full names for each run and status, written as include and exclude lists are."""
 
     def written(part: str) -> Column:
         in_quotes = F.concat(F.lit('"'), replace_all(F.col(part), {'"': '""'}), F.lit('"'))
@@ -96,7 +96,7 @@ def skip_list(log: DataFrame) -> DataFrame:
 
 
 def write_skip_lists(skips: DataFrame, folder: str) -> None:
-    """From `skip_list`: each run's tab-separated list, in order across its files, and the number of skips per reason."""
+    """From `skip_list`: each run's tab-separated list, in order across its files, and its skips per reason."""
     line = TextFormat().record(skips.select("reason", "source_name", "dest_name").schema)
     in_order = skips.orderBy("run_stamp", "list_pos").select("run_stamp", line.alias("line"))
     in_order.write.partitionBy("run_stamp").text(f"{folder}/lists")

@@ -75,8 +75,8 @@ def skip_existing(source: DataFrame, destination: DataFrame, schemas: Mapping[st
     tables = source.where(has_kind(*TABLE_KINDS)).withColumn("system", is_system())
     renamed = tables.withColumn("schema_name", mapped(F.col("schema_name"), schemas))
     theirs = destination.where(has_kind(*TABLE_KINDS)).select(*NAME, F.lit(True).alias("present")).distinct()
-    found = renamed.join(theirs, NAME, "left")
-    found = materialize(found.select("rel_id", full_name().alias("dest_name"), "kind", "parent_id", "system", "present"))
+    found = renamed.join(theirs, NAME, "left").withColumn("dest_name", full_name())
+    found = materialize(found.select("rel_id", "dest_name", "kind", "parent_id", "system", "present"))
 
     roots = found.where(has_kind("root")).select(F.col("rel_id").alias("ancestor_id"), "present")
     nearest_root = (

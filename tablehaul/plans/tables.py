@@ -56,7 +56,7 @@ def schema_drift(source: DataFrame, destination: DataFrame, catalog_columns: Dat
 
 
 def column_types(relations: DataFrame, catalog_columns: DataFrame) -> DataFrame:
-    """Each type that the data tables use: its ``spark_type`` and ``max_length``, and how many columns and tables have it.
+    """Each type in the data tables: its ``spark_type`` and ``max_length``, and how many columns and tables have it.
 
     A type ``kept_as_text`` loses nothing on the way, but cannot be computed with.
     """

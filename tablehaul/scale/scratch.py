@@ -4,15 +4,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablehaul.errors import InvalidRequest
+from tablehaul.sources.filesystem import FileSystem, FreshFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_steps: ContextVar[list[FreshFolder]] = ContextVar("steps")
+
 
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -34,14 +40,29 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Remove what is materialized within the block at its end. This suits jobs that store their results elsewhere."""
+    made = []
+    outer = _steps.set(made)
+    try:
+        yield
+    finally:
+        _steps.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them as a table in the shared folder.
 
     This cuts the lineage, survives the loss of executors and tells the optimizer the true size of the rows.
     """
-    folder = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = FreshFolder(FileSystem(spark), shared_folder(spark), "step-")
+    _steps.get([]).append(folder)
+    rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize_and_test(rows: DataFrame, condition: Column) -> tuple[DataFrame, bool]:

@@ -101,8 +101,9 @@ def write_external(rows: DataFrame, definition: TableDef) -> int:
     def write_location(number: int) -> int:
         share, location = rows.where(home == number), external.locations[number]
         if file_format:
-            return unload(share, location, file_format).rows
-        return _write(share, external.format, location, **external.options)
+            return unload(share, location, file_format, compression=external.compression).rows
+        codec = {"compression": external.compression} if external.compression else {}
+        return _write(share, external.format, location, **external.options, **codec)
 
     return sum(side_by_side(rows.sparkSession, write_location, range(len(external.locations))))
 

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import time
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -51,10 +52,11 @@ def new_run_stamp() -> str:
 class Ledger:
     """An append-only folder of JSON lines. The reports in `tablehaul.plans.history` run on its `entries`."""
 
-    def __init__(self, spark: SparkSession, files: FileSystem, folder: str):
+    def __init__(self, spark: SparkSession, files: FileSystem, root: str):
         self._spark = spark
         self._files = files
-        self.folder = folder
+        self._root = root
+        self.folder = f"{root}/ledger"
 
     def record(self, outcomes: Sequence[Outcome], run_stamp: str | None = None) -> None:
         if not outcomes:
@@ -63,6 +65,25 @@ class Ledger:
         lines = (json.dumps(_entry(outcome, first_id + n, run_stamp)) + "\n" for n, outcome in enumerate(outcomes))
         self._files.publish(f"{self.folder}/{run_stamp}-{uuid.uuid4().hex}.json", "".join(lines))
 
+    def write_lists(self, outcomes: Sequence[Outcome], run_stamp: str) -> str:
+        """Write a run's result lists into a new folder, and return that.
+
+        Each status has a list of source names. Failures are also listed with their errors, and tables that existed
+        already with the reason and their destination.
+        """
+        folder = f"{self._root}/runs/{run_stamp}-{uuid.uuid4().hex[:8]}"
+        lists = defaultdict(list, {f"{status}.txt": [] for status in STATUSES})
+        for outcome in outcomes:
+            name = outcome.source or outcome.destination
+            lists[f"{outcome.status}.txt"].append(f"{name}\n")
+            if outcome.status == FAILED:
+                lists["errors.tsv"].append(f"{name}\t{outcome.error}\n")
+            elif outcome.reason in EXISTING_REASONS:
+                lists["existing.tsv"].append(f"{outcome.reason}\t{name}\t{outcome.destination}\n")
+        for file_name, lines in lists.items():
+            self._files.publish(f"{folder}/{file_name}", "".join(lines))
+        return folder
+
     def entries(self) -> DataFrame:
         if not self._files.exists(self.folder):
             return local_frame(self._spark, [], LEDGER_SCHEMA)

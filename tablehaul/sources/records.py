@@ -5,8 +5,9 @@ Files come either as rows with a ``content`` column (`split_files`) or as paths
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,13 +19,21 @@ from tablehaul.functions import charsets
 from tablehaul.functions.columns import column, columns, matches, replace_all
 from tablehaul.functions.compression import decompress
 from tablehaul.functions.text import from_text
+from tablehaul.scale.sizing import task_count
 from tablehaul.sources.formats import LINE_ENDS, CsvFormat, RecordFormat
 
 RECORD = "raw_record"
 RECORD_NO = "record_no"
 
-# A CSV file up to this size is cut into records in one piece. A compressed file is assumed to grow tenfold.
+# A CSV file on disk is cut into records in one piece up to this size, and block by block beyond it.
 WHOLE_FILE_BYTES = 32 << 20
+
+# The records of a file in a column are dealt out to other tasks beyond this size, in runs of 2**12.
+LARGE_FILE_BYTES = 4 << 20
+_RUN_BITS = 12
+
+# How much a compressed file is assumed to grow.
+_GROWTH = 10.0
 _COMPRESSED_FILE = r"\.(?:bz2|deflate|gz|lz4|snappy|zst)\z"
 
 
@@ -52,15 +61,33 @@ def split_files(
     file_format: RecordFormat,
     *,
     compression: str | None = None,
-    accepted_charsets: Iterable[str] = charsets.CHARSETS,
+    accepted_charsets: Sequence[str] = charsets.CHARSETS,
     keep_empty: bool = False,
+    large_file_bytes: int = LARGE_FILE_BYTES,
 ) -> DataFrame:
     """One row per record, with `RECORD_NO` from 1, `RECORD` and the file's other columns.
 
     ``files`` has the bytes in ``content``. Columns named ``charset`` and ``line_end`` (LF, CR or CRLF) override the
     format's file by file. A file that cannot be read gives one row with a fault and no record. With
     ``keep_empty``, an empty file gives one row with neither.
+
+    The records of small files stay in their task. Those of large ones are dealt out in runs, for all tasks to parse.
     """
+    is_large = F.zeroifnull(F.length("content")) * (_GROWTH if compression else 1.0) > large_file_bytes
+    cut = partial(_cut_files, file_format=file_format, compression=compression, accepted_charsets=accepted_charsets)
+    if files.agg(F.bool_or(is_large)).first()[0]:
+        large = cut(files.where(is_large))
+        origin = columns(name for name in data_columns(large) if name not in (RECORD, RECORD_NO))
+        run = F.shiftright(RECORD_NO, _RUN_BITS)
+        rows = cut(files.where(~is_large)).union(large.repartition(task_count(files), *origin, run))
+    else:
+        rows = cut(files)
+    return rows if keep_empty else rows.where(F.col(RECORD_NO).isNotNull() | F.col(FAULT).isNotNull())
+
+
+def _cut_files(
+    files: DataFrame, file_format: RecordFormat, compression: str | None, accepted_charsets: Sequence[str]
+) -> DataFrame:
     kept = columns(name for name in files.columns if name not in ("content", "charset", "line_end"))
     if compression:
         files = files.withColumn("content", decompress(F.col("content"), compression))
@@ -80,12 +107,11 @@ def split_files(
 
     flagged = files.withColumn(FAULT, F.coalesce(*faults))
     rows = flagged.select(*kept, F.posexplode_outer(records).alias(RECORD_NO, RECORD), FAULT)
-    rows = rows.withColumn(RECORD_NO, F.col(RECORD_NO).cast("bigint") + 1)
-    return rows if keep_empty else rows.where(F.col(RECORD_NO).isNotNull() | F.col(FAULT).isNotNull())
+    return rows.withColumn(RECORD_NO, F.col(RECORD_NO).cast("bigint") + 1)
 
 
 def parse_records(records: DataFrame, file_format: RecordFormat, fields: Sequence[Field]) -> DataFrame:
-    """Replace `RECORD` by typed columns. A malformed record gets a fault, and is kept as it came for the error table."""
+    """Replace `RECORD` by typed columns. A malformed record gets a fault, and is kept for the error table."""
     origin = columns(name for name in data_columns(records) if name != RECORD)
     record, texts, defect = F.col(RECORD), F.col("_texts"), F.col("_defect")
     # A function over the array keeps the generated code small enough for the JVM to compile.
@@ -132,10 +158,11 @@ def read_records(
     if not isinstance(file_format, CsvFormat):
         return read(F.lit(True), lineSep=file_format.line_end).select(F.col("value").alias(RECORD), *labels)
 
-    growth = F.when(F.col("_metadata.file_name").rlike(_COMPRESSED_FILE), 10).otherwise(1)
+    growth = F.when(F.col("_metadata.file_name").rlike(_COMPRESSED_FILE), _GROWTH).otherwise(1)
     # With an escape character, the number of quotes does not tell where a record ends.
     by_block = (F.col("_metadata.file_size") * growth > whole_file_bytes) & F.lit(file_format.doubles_quotes)
-    whole = read(~by_block, wholetext=True).select(F.explode(file_format.records(F.col("value"))).alias(RECORD), *labels)
+    records = F.explode(file_format.records(F.col("value"))).alias(RECORD)
+    whole = read(~by_block, wholetext=True).select(records, *labels)
     lines = read(by_block, lineSep=file_format.line_end)
     return whole if lines.isEmpty() else whole.union(_join_broken_records(lines, file_format, labels))
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from tablehaul.definitions import ColumnDef, SequenceState, TableDef, UniqueKey
 from tablehaul.errors import InvalidRequest, NotFound
 from tablehaul.functions.columns import quoted
+from tablehaul.functions.text import NESTED_TYPES
 from tablehaul.names import SchemaName, TableName
 from tablehaul.sources.filesystem import FileSystem
 from tablehaul.sources.frames import local_frame
@@ -45,7 +46,7 @@ class SqlWarehouse:
         self.spark = spark
         self.files = FileSystem(spark)
         self.root = self.files.qualified(root)
-        self.ledger = Ledger(spark, self.files, f"{self.root}/ledger")
+        self.ledger = Ledger(spark, self.files, self.root)
         self.shard_column = shard_column
         self.readers = readers
         self._databases = dict(databases)
@@ -100,7 +101,7 @@ class SqlWarehouse:
             self.create_schema(name.parent)
             schema = T.StructType()
             for column, field in zip(definition.columns, definition.schema, strict=True):
-                is_nested = isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType))
+                is_nested = isinstance(field.dataType, NESTED_TYPES)
                 schema.add(column.name, T.StringType() if is_nested else field.dataType, not column.not_null)
             lengths = ", ".join(f"{quoted(c.name)} VARCHAR({c.max_length})" for c in definition.columns if c.max_length)
             options = {"createTableColumnTypes": lengths} if lengths else {}

@@ -88,7 +88,7 @@ class Table:
 
     @property
     def definition(self) -> TableDef:
-        return self._newest.definition
+        return (self.manifest() if self._newest.awaits else self._newest).definition
 
     def _read(self, version: int) -> Manifest:
         return from_json(Manifest, self._files.read_text(manifest_path(self._folder, version)))
@@ -100,7 +100,10 @@ class Table:
         newest = current = self._newest
         while current.awaits and not self._files.exists(current.awaits):
             current = self._read(current.version - 1)
-        return replace(current, version=newest.version, awaits=None)
+        settled = replace(current, version=newest.version, awaits=None)
+        if current is newest:
+            self._newest = settled
+        return settled
 
     def commit(self, changed: Manifest) -> None:
         """Publish a changed copy of `manifest`. This fails if anyone has committed since that was read."""
@@ -185,17 +188,6 @@ class Table:
         stored = reader.parquet(*folders) if folders else local_frame(self.spark, [], schema)
         return stored.select(f"{RAW}.*", f"{FAULT}.*")
 
-    def unused_folders(self) -> list[str]:
-        """Folders that this table's manifest does not list: replaced rows, and loads that never committed.
-
-        The library does not remove them. A reader, a running load or a table exchanged with a leaf may still use one.
-        """
-        manifest = self.manifest()
-        used = {part.folder for part in manifest.parts}.union(*manifest.error_folders.values())
-        loads = [f"{self.data_folder}/{name}" for name in self._files.children(self.data_folder)]
-        folders = (f"{load}/{name}" for load in loads for name in self._files.children(load) if "_SUCCESS" not in name)
-        return [folder for folder in folders if folder not in used]
-
 
 def manifest_path(folder: str, version: int) -> str:
     return f"{folder}/{version:010d}.json"

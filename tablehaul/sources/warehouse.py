@@ -30,7 +30,7 @@ class Warehouse:
         self.files = FileSystem(spark)
         self.root = self.files.qualified(root)
         self._locations = {name: self.files.qualified(folder) for name, folder in (locations or {}).items()}
-        self.ledger = Ledger(spark, self.files, f"{self.root}/ledger")
+        self.ledger = Ledger(spark, self.files, self.root)
 
     def catalog_folder(self, *names: str) -> str:
         return "/".join([self.root, "catalog", *map(_folder_name, names)])
@@ -86,6 +86,21 @@ class Warehouse:
         self._register(TableName.parse(name), definition, parts=(part,))
         return self.table(name)
 
+    def unused_folders(self) -> list[str]:
+        """Folders of rows that no table lists: those that were replaced, and those of loads that never committed.
+
+        The library does not remove them, as a reader or a load that is running or waits to be restarted may need one.
+        """
+        manifests = [table.manifest() for table in self.tables()]
+        used = {part.folder for manifest in manifests for part in manifest.parts}
+        used.update(*(folders for manifest in manifests for folders in manifest.error_folders.values()))
+
+        def inside(folder: str) -> list[str]:
+            return [f"{folder}/{name}" for name in self.files.children(folder) if "=" in name]
+
+        loads = (load for manifest in manifests for load in inside(manifest.data_folder))
+        return [folder for load in loads for folder in inside(load) or [load] if folder not in used]
+
     def _register(self, name: TableName, definition: TableDef, **contents) -> None:
         data_folder = "/".join([self.location_folder(definition.location), *map(_folder_name, name)])
         manifest = Manifest(definition, data_folder, **contents)

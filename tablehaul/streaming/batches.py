@@ -23,7 +23,7 @@ def arrivals(spark: SparkSession, inbox: str, schema: T.StructType, files_per_ba
 class Batch:
     """After a crash, Spark hands over the last batch again.
 
-    So a table notes the number of a stream's latest batch in the commit that applies it, and ignores a batch it has seen.
+    So a table notes a batch's number in the commit that applies it, and ignores a batch that it has seen.
     """
 
     stream_id: str
@@ -44,8 +44,10 @@ class Batch:
         return manifest.with_progress(key, self.number) if manifest.progress.get(key, -1) < self.number else None
 
 
-def start(stream: DataFrame, checkpoint: str, apply: Callable[[Batch], None], every: str | None = None) -> StreamingQuery:
-    """Start or resume a stream. It takes what has arrived and stops, or keeps looking ``every`` so often ("1 minute")."""
+def start(
+    stream: DataFrame, checkpoint: str, apply: Callable[[Batch], None], every: str | None = None
+) -> StreamingQuery:
+    """Start or resume a stream. It takes what has arrived and stops, unless ``every`` is, say, "1 minute"."""
 
     def handle(rows: DataFrame, number: int) -> None:
         # The id lives in the checkpoint folder, so it lasts exactly as long as the numbering of the batches.

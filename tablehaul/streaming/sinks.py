@@ -16,6 +16,7 @@ from tablehaul.functions.digests import digest_halves, digest_text
 from tablehaul.operators.ingest import RejectLimit, for_table, judge_files, status_under
 from tablehaul.operators.verify import checksums
 from tablehaul.plans.history import latest_status
+from tablehaul.scale.scratch import temporary_steps
 from tablehaul.sources.formats import RecordFormat
 from tablehaul.sources.records import Field, parse_records, split_files
 from tablehaul.sources.table import Table
@@ -47,6 +48,7 @@ class LoadFiles:
     limit: RejectLimit
     file_id: str = "file_id"
 
+    @temporary_steps()
     def __call__(self, batch: Batch) -> None:
         records = split_files(batch.rows, self.file_format, keep_empty=True)
         parsed = parse_records(records, self.file_format, self.fields)

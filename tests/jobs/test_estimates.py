@@ -34,7 +34,9 @@ def test_deciles_are_within_one_percent_of_their_place(spark, sf_dir):
     sql = f"SELECT node, list(amount ORDER BY amount) FROM {nodes('leaf_name')} WHERE amount IS NOT NULL GROUP BY node"
     amounts = dict(query(sf_dir, sql))
     rows = profiling.histogram_bounds_approx(spark, sf_dir).collect()
-    assert_same_rows([row[:3] for row in rows], [(node, n, len(amounts[node])) for node in amounts for n in range(1, 10)])
+    assert_same_rows(
+        [row[:3] for row in rows], [(node, n, len(amounts[node])) for node in amounts for n in range(1, 10)]
+    )
     for node, bound_no, count, bound in rows:
         first, last = bisect.bisect_left(amounts[node], bound) + 1, bisect.bisect_right(amounts[node], bound)
         slack = count / 100 + 1

@@ -56,7 +56,10 @@ def test_contradictory_definitions_are_refused(build):
 @pytest.mark.parametrize("partitioning", [fifties(2).with_external("p2"), PartitionByValue("i % 3")])
 def test_a_definition_outlasts_the_process(spark, warehouse, partitioning):
     definition = TableDef(
-        (ColumnDef("i", "int", not_null=True, comment="buyer's"), ColumnDef("s", "string", default="'a'", labels=("a",))),
+        (
+            ColumnDef("i", "int", not_null=True, comment="buyer's"),
+            ColumnDef("s", "string", default="'a'", labels=("a",)),
+        ),
         partitioning=partitioning,
         distribution=Distribution(("i",), 4),
         checks=(Check("positive", "i > 0", enforced=False),),

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablehaul import CsvFormat, External, FixedWidthFormat, InvalidRequest, TableDef, TextFormat
-from tablehaul.definitions import FAULT
 from tablehaul.migration.transfer import copy_through_files
 from tablehaul.operators.ingest import RejectLimit, load_records, load_within_limit
 from tablehaul.operators.relations import read_relation
@@ -35,7 +34,9 @@ def assert_reads_like(spark, file_format, texts, plain_records):
     records = split_files(files(spark, *map(str.encode, texts)), file_format)
     record = F.col(RECORD)
     fields = F.when(file_format.defect(record).isNull(), F.transform(file_format.fields(record), file_format.value))
-    expected = [(n, number, *found) for n, text in enumerate(texts) for number, found in enumerate(plain_records(text), 1)]
+    expected = [
+        (n, number, *found) for n, text in enumerate(texts) for number, found in enumerate(plain_records(text), 1)
+    ]
     assert_same_rows(records.select("file_id", "record_no", RECORD, fields), expected)
 
 
@@ -111,7 +112,17 @@ def test_a_large_csv_file_is_read_in_blocks_that_cut_through_quotes(spark, tmp_p
     assert_same_rows(found, zip(records * 2))
 
 
-@pytest.mark.parametrize(("codec", "pack"), [("gzip", gzip.compress), ("zstd", lambda data: pa.compress(data, "zstd", True))])
+def test_the_records_of_one_huge_file_are_shared_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr("tablehaul.sources.records.task_count", lambda rows: 8)
+    huge = "".join(f"{n}\n" for n in range(1, 200_001)).encode()
+    records = split_files(files(spark, b"1\n2", huge), CsvFormat(), large_file_bytes=1000)
+    assert records.where(F.col(RECORD) == F.col("record_no").cast("string")).count() == 200_002
+    assert records.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 60_000
+
+
+@pytest.mark.parametrize(
+    ("codec", "pack"), [("gzip", gzip.compress), ("zstd", lambda data: pa.compress(data, "zstd", True))]
+)
 def test_unreadable_files_and_malformed_records_reach_the_error_table(spark, warehouse, codec, pack):
     whole = pack(b"1,a\nx,") + pack(b'b\n3\n4,d,e\n5,"f\n')
     records = split_files(files(spark, whole, whole[:-3], pack(b"1,\xff"), b""), CsvFormat(), compression=codec)
@@ -131,7 +142,12 @@ def test_unreadable_files_and_malformed_records_reach_the_error_table(spark, war
 
 @pytest.mark.parametrize(
     ("limit", "passes"),
-    [(RejectLimit(1), True), (RejectLimit(0), False), (RejectLimit(25, "percent"), True), (RejectLimit(24, "percent"), False)],
+    [
+        (RejectLimit(1), True),
+        (RejectLimit(0), False),
+        (RejectLimit(25, "percent"), True),
+        (RejectLimit(24, "percent"), False),
+    ],
 )
 def test_exactly_the_reject_limit_passes(spark, warehouse, tmp_path, limit, passes):
     (tmp_path / "feed.txt").write_text("1\n2\nthree\n4\n")
@@ -162,6 +178,7 @@ def test_a_writable_external_table_spreads_rows_over_its_locations(spark, tmp_pa
     definition = TableDef.of(rows.schema, external=External(name, locations, options, writable=True))
     assert write_external(rows, definition) == 40
     assert_same_rows(read_external(spark, definition), rows)
-    assert 0 < read_external(spark, TableDef.of(rows.schema, external=External(name, locations[:1], options))).count() < 40
+    first_only = TableDef.of(rows.schema, external=External(name, locations[:1], options))
+    assert 0 < read_external(spark, first_only).count() < 40
     with pytest.raises(InvalidRequest):
         write_external(rows.withColumn("i", F.col("i").cast(T.LongType())), definition)

@@ -23,7 +23,7 @@ from tablehaul.operators.conform import fill_columns
 from tablehaul.operators.load import publish
 from tablehaul.operators.staging import stage
 from tablehaul.sources.frames import local_frame
-from tests.support import assert_same_rows, data_files, fifties, held, number_table, numbers, plan_of, span
+from tests.support import assert_same_rows, data_files, fifties, held, local_path, number_table, numbers, plan_of, span
 
 NAME = "d.s.t"
 
@@ -36,8 +36,10 @@ def test_append_keeps_old_rows_and_truncate_replaces_them(spark, warehouse):
     load(table, numbers(spark, 1, 5), "truncate")
     assert held(table) == span(1, 5)
     assert earlier_reader.count() == 200
-    assert len(table.unused_folders()) == 2
-    assert_same_rows(warehouse.ledger.entries().select("status", "rows_sent"), [("succeeded", n) for n in (100, 100, 5)])
+    assert len(warehouse.unused_folders()) == 2
+    assert_same_rows(
+        warehouse.ledger.entries().select("status", "rows_sent"), [("succeeded", n) for n in (100, 100, 5)]
+    )
 
 
 def test_an_empty_source_clears_the_table_only_on_request(spark, warehouse):
@@ -86,6 +88,7 @@ def test_leaves_fail_together_unless_they_go_one_by_one(spark, warehouse):
     assert [outcome.reason for outcome in result.outcomes] == ["refused", "count_mismatch", None, "empty"]
     assert held(table) == span(101, 140) + [151, 152]
     assert {path.parent.name for path in data_files(table)} == {"_leaf=p3", "_leaf=p4"}
+    assert [path.read_text() for path in local_path(warehouse.root).glob("runs/*/failed.txt")] == ["d.s.p1\nd.s.p2\n"]
 
 
 def test_a_row_without_a_partition_fails_the_load_or_is_set_aside(spark, warehouse):
@@ -126,7 +129,7 @@ def test_a_writer_that_was_overtaken_changes_nothing(spark, warehouse):
     load(warehouse.table(NAME), numbers(spark, 1, 2))
     with pytest.raises(WriteConflict):
         load(table, numbers(spark, 3, 4), "truncate", manifest=stale)
-    assert (held(table), table.unused_folders()) == ([1, 2], [])
+    assert (held(table), warehouse.unused_folders()) == ([1, 2], [])
 
 
 def test_attached_files_are_never_touched(spark, warehouse, tmp_path):
@@ -143,9 +146,20 @@ def test_storage_options_choose_the_codec(warehouse):
 
 
 def test_misfits_keep_their_values_and_name_their_column(spark, warehouse):
-    columns = (ColumnDef("n", "smallint"), ColumnDef("s", "string", max_length=2), ColumnDef("d", "decimal(2,1)"), ColumnDef("f", "float"))
+    columns = (
+        ColumnDef("n", "smallint"),
+        ColumnDef("s", "string", max_length=2),
+        ColumnDef("d", "decimal(2,1)"),
+        ColumnDef("f", "float"),
+    )
     table = warehouse.create_table(NAME, TableDef(columns))
-    rows = [("1", "😀é", -0.25, float("inf")), (" 1", "", 0, 0), ("1", "ab ", 0, 0), ("1", "", 9.95, 0), (None, None, None, 1e300)]
+    rows = [
+        ("1", "😀é", -0.25, float("inf")),
+        (" 1", "", 0, 0),
+        ("1", "ab ", 0, 0),
+        ("1", "", 9.95, 0),
+        (None, None, None, 1e300),
+    ]
     frame = local_frame(spark, rows, "f string, d string, s double, n double")
     load(table, frame, quarantine=True)
     assert_same_rows(table.scan(), [(1, "😀é", Decimal("-0.3"), float("inf"))])
@@ -155,7 +169,9 @@ def test_misfits_keep_their_values_and_name_their_column(spark, warehouse):
 
 
 def test_defaults_fill_only_columns_that_are_left_out(spark):
-    definition = TableDef((ColumnDef("j", "int", generated="i * 2"), ColumnDef("i", "int", default="5"), ColumnDef("s", "string")))
+    definition = TableDef(
+        (ColumnDef("j", "int", generated="i * 2"), ColumnDef("i", "int", default="5"), ColumnDef("s", "string"))
+    )
     assert_same_rows(fill_columns(local_frame(spark, [("a",)], "s string"), definition), [(10, 5, "a")])
     assert_same_rows(fill_columns(local_frame(spark, [(None,)], "i int"), definition), [(None, None, None)])
     with pytest.raises(InvalidRequest):
@@ -194,7 +210,9 @@ def test_tables_with_the_same_key_share_shards_and_join_without_a_shuffle(spark,
     for table in tables:
         load(table, numbers(spark, 1, 100))
     assert_same_rows(tables[0].scan(SHARD), tables[1].scan(SHARD))
-    left, right = (layout.save_bucketed(t, f"bucketed_{t.name.table}", str(tmp_path / t.name.table)) for t in tables[1:])
+    left, right = (
+        layout.save_bucketed(t, f"bucketed_{t.name.table}", str(tmp_path / t.name.table)) for t in tables[1:]
+    )
     joined = left.join(right, "i")
     assert joined.count() == 100 and "Exchange" not in plan_of(joined)
 
@@ -202,4 +220,5 @@ def test_tables_with_the_same_key_share_shards_and_join_without_a_shuffle(spark,
 def test_clustering_sorts_the_files_of_every_leaf(spark, warehouse):
     table = number_table(warehouse, NAME, partitioning=fifties(3), cluster_by=("i",))
     load(table, numbers(spark, 1, 150).selectExpr("i * 77 % 150 + 1"))
-    assert [i for path in data_files(table) for i in pq.read_table(path, partitioning=None)["i"].to_pylist()] == span(1, 150)
+    stored = [i for path in data_files(table) for i in pq.read_table(path, partitioning=None)["i"].to_pylist()]
+    assert stored == span(1, 150)

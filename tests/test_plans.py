@@ -43,7 +43,9 @@ def test_column_types_are_counted_over_the_columns_of_data_tables(spark):
         [(1, "d", "s", "table"), (2, "d", "s", "leaf"), (3, "d", "s", "view"), (4, "template0", "s", "table")],
         "rel_id int, db_name string, schema_name string, kind string",
     )
-    declared = [(1, "character(8)", False), (1, "-", True), (1, "json", False), *((n, "json", False) for n in range(1, 6))]
+    declared = [
+        (1, "character(8)", False), (1, "-", True), (1, "json", False), *((n, "json", False) for n in range(1, 6))
+    ]
     columns = local_frame(spark, declared, "rel_id int, type_name string, is_dropped boolean")
     expected = [("character(8)", "string", 8, False, 1, 1), ("json", "string", None, True, 3, 2)]
     assert_same_rows(tables.column_types(relations, columns), expected)
@@ -51,7 +53,9 @@ def test_column_types_are_counted_over_the_columns_of_data_tables(spark):
 
 def test_storage_rules_give_the_same_for_one_table_and_for_a_catalog(spark):
     generator = random.Random(3)
-    pieces = ["appendonly=true", " appendonly=false", "fillfactor=70 ", "blocksize=8192", "compresstype=zlib", "x=1", ""]
+    pieces = [
+        "appendonly=true", " appendonly=false", "fillfactor=70 ", "blocksize=8192", "compresstype=zlib", "x=1", ""
+    ]
     texts = {",".join(generator.choices(pieces, k=generator.randint(0, 4))) for _ in range(200)}
     rewritten = local_frame(spark, zip(texts), "t string").select("t", ZSTD_STORAGE.apply_to_text(F.col("t")))
     assert_same_rows(rewritten, [(text, ", ".join(ZSTD_STORAGE.apply(parse_options(text))) or None) for text in texts])

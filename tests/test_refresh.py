@@ -2,8 +2,8 @@
 
 import pytest
 
-from tablehaul import Check, Distribution, InvalidRequest, LoadFailed, TableDef, load
-from tablehaul.operators.exchange import exchange_leaf
+from tablehaul import Check, Distribution, InvalidRequest, LoadFailed, Partition, TableDef, load
+from tablehaul.operators.exchange import attach_leaf, exchange_leaf
 from tablehaul.operators.merge import LAST_MERGE, merge_latest
 from tablehaul.operators.restart import RestartableLoad
 from tablehaul.operators.sync import sync_leaves
@@ -28,7 +28,7 @@ def test_a_restart_takes_over_what_was_written(spark, warehouse):
     assert restarted.run(numbers(spark, 1, 150)).outcomes == ()
     assert held(table) == [1, *span(1, 150)]
     assert restarted.progress().committed == {"p1": 1, "p2": 2, "p3": 2}
-    assert (data_files(table), table.unused_folders()) == (written, [])
+    assert (data_files(table), warehouse.unused_folders()) == (written, [])
 
 
 def test_a_restart_writes_again_what_is_no_longer_whole(spark, warehouse):
@@ -98,6 +98,16 @@ def test_an_exchange_that_is_cut_off_changes_neither_table(spark, warehouse, mon
     assert (held(table), held(warehouse.table(staged.name))) == (span(49, 52), [1, 2, 3])
 
 
+def test_a_table_becomes_a_new_leaf_unless_rows_would_be_misplaced(warehouse):
+    table = number_table(warehouse, NAME, 50, 51, partitioning=fifties(1).with_partition(Partition("rest")))
+    staged = number_table(warehouse, "d.s.staged", 60, 62)
+    assert attach_leaf(table, Partition("p2", "51", "100"), staged) == (False, 1)
+    assert attach_leaf(table, Partition("p2", "62", "100"), staged) == (False, 2)
+    assert attach_leaf(table, Partition("p2", "52", "100"), staged) == (True, 0)
+    assert table.leaves() == warehouse.table(NAME).leaves() == ["p1", "rest", "p2"]
+    assert (held(table, leaves=["p2"]), held(staged), warehouse.unused_folders()) == ([60, 61, 62], [], [])
+
+
 def test_an_exchange_needs_the_same_columns(warehouse):
     table = number_table(warehouse, NAME, partitioning=fifties(1))
     with pytest.raises(InvalidRequest):

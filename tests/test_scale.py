@@ -6,12 +6,12 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tablehaul.operators.statistics import histogram
 from tablehaul.scale import graphs, ordering
-from tablehaul.scale.scratch import materialize
+from tablehaul.scale.scratch import materialize, temporary_steps
 from tablehaul.scale.skew import lookup
 from tablehaul.sources.frames import local_frame
-from tests.support import assert_same_rows, plan_of
+from tablehaul.stats.order import histogram
+from tests.support import assert_same_rows, local_path, plan_of
 
 
 def largest_share(rows):
@@ -22,7 +22,9 @@ def largest_share(rows):
 @pytest.fixture
 def skewed(spark):
     """A third of the rows have one key, and another third have none."""
-    return spark.range(24_000, numPartitions=16).selectExpr("id", "CAST(CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS int) AS k")
+    return spark.range(24_000, numPartitions=16).selectExpr(
+        "id", "CAST(CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS int) AS k"
+    )
 
 
 @pytest.fixture
@@ -36,12 +38,21 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_temporary_steps_remove_only_their_own_tables(spark):
+    kept = materialize(spark.range(3))
+    with temporary_steps():
+        files = materialize(kept).inputFiles()
+    assert kept.count() == 3 and not any(local_path(path).exists() for path in files)
+
+
 def test_a_small_table_is_broadcast_and_the_rows_stay(spark, skewed):
     plan = plan_of(lookup(skewed, local_frame(spark, [(7, "hot")], "k int, v string"), ["k"]))
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
 
 
-@pytest.mark.parametrize(("how", "nulls_match"), [("left", False), ("inner", True), ("left_semi", False), ("left_anti", False)])
+@pytest.mark.parametrize(
+    ("how", "nulls_match"), [("left", False), ("inner", True), ("left_semi", False), ("left_anti", False)]
+)
 def test_a_large_lookup_spreads_hot_keys_and_loses_nothing(spark, skewed, large_input, how, nulls_match):
     table = spark.range(0, 24_000, 7).selectExpr("nullif(id, 0) AS k", "-id AS v")
     joined = lookup(skewed, table, ["k"], how, nulls_match)
@@ -64,7 +75,9 @@ def test_numbering_within_groups_equals_a_window(skewed, large_input):
 
 
 def test_a_histogram_finds_its_bounds_across_slices(skewed, large_input):
-    rows = skewed.selectExpr("k", "CAST(id AS string) AS s", "if(id = 5, 1.5, NULL) AS one", "CAST(NULL AS date) AS none")
+    rows = skewed.selectExpr(
+        "k", "CAST(id AS string) AS s", "if(id = 5, 1.5, NULL) AS one", "CAST(NULL AS date) AS none"
+    )
     expected = []
     for name, values in zip(rows.columns, zip(*rows.collect())):
         ordered = sorted(value for value in values if value is not None)
@@ -74,7 +87,9 @@ def test_a_histogram_finds_its_bounds_across_slices(skewed, large_input):
 
 def random_links(seed, nodes=120):
     generator = random.Random(seed)
-    forward = [(node, generator.randrange(node)) for node in range(1, nodes) for _ in range(generator.choice([0, 1, 1, 3]))]
+    forward = [
+        (node, generator.randrange(node)) for node in range(1, nodes) for _ in range(generator.choice([0, 1, 1, 3]))
+    ]
     return forward + [(target, node) for node, target in generator.sample(forward[40:], 3)]
 
 
@@ -103,7 +118,9 @@ def test_nearest_origins_equal_a_search_step_by_step(spark, configure, seed, bro
         for node, target in links:
             if target in best:
                 best[node] = min((best[target][0] + 1, best[target][1]), best.get(node, (999, 0)))
-    found = graphs.nearest_origin(frame_of(spark, links), local_frame(spark, starts, "node bigint, distance int, origin int"))
+    found = graphs.nearest_origin(
+        frame_of(spark, links), local_frame(spark, starts, "node bigint, distance int, origin int")
+    )
     assert_same_rows(found, [(node, *way) for node, way in best.items()])
 
 

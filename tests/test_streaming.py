@@ -37,7 +37,9 @@ def run_with_a_crash(folder, batches, sink):
 
 def test_a_replayed_batch_is_not_appended_twice(spark, warehouse, tmp_path):
     table = number_table(warehouse, "d.s.t", partitioning=fifties(2))
-    run_with_a_crash(tmp_path, [numbers(spark, 1, 60), numbers(spark, 61, 100), numbers(spark, 1, 1)], AppendRows(table))
+    run_with_a_crash(
+        tmp_path, [numbers(spark, 1, 60), numbers(spark, 61, 100), numbers(spark, 1, 1)], AppendRows(table)
+    )
     assert held(table) == [1, *span(1, 100)]
     assert warehouse.ledger.entries().agg(F.sum("rows_loaded")).first()[0] == 101
 
@@ -64,7 +66,9 @@ def test_each_file_loads_once_or_fails_on_its_own(spark, warehouse, tmp_path):
     # Made-up files, in which x stands for a damaged record.
     contents = [(1, b""), (2, b"1\nx\n2\n3"), (3, b"4\nx")]
     table = number_table(warehouse, "d.s.t")
-    log = warehouse.create_table("d.s.log", TableDef.of("file_id int, record_count bigint, rejects bigint, status string"))
+    log = warehouse.create_table(
+        "d.s.log", TableDef.of("file_id int, record_count bigint, rejects bigint, status string")
+    )
     sink = LoadFiles(table, log, CsvFormat(), fields_of(table.definition.schema), RejectLimit(25, "percent"))
     run_with_a_crash(tmp_path, [local_frame(spark, [file], "file_id int, content binary") for file in contents], sink)
     assert held(table) == [1, 2, 3]

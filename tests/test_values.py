@@ -37,13 +37,17 @@ COLUMNS = {
     "h timestamp": st.datetimes(dt.datetime(1971, 1, 1), dt.datetime(2200, 1, 1), timezones=st.just(dt.UTC)),
     "i binary": st.binary(),
     "j array<array<string>>": st.lists(nullable(st.lists(nullable(TEXT), max_size=3)), max_size=3),
-    "k array<struct<n:int,s:string>>": st.lists(nullable(st.tuples(nullable(st.integers(-9, 9)), nullable(TEXT))), max_size=3),
+    "k array<struct<n:int,s:string>>": st.lists(
+        nullable(st.tuples(nullable(st.integers(-9, 9)), nullable(TEXT))), max_size=3
+    ),
     "l struct<tags:array<binary>>": st.tuples(nullable(st.lists(nullable(st.binary()), max_size=3))),
     "m map<string,date>": st.dictionaries(TEXT, nullable(st.dates()), max_size=1),
 }
 
 
-@settings(max_examples=4, deadline=None, database=None, phases=[Phase.generate], suppress_health_check=list(HealthCheck))
+@settings(
+    max_examples=4, deadline=None, database=None, phases=[Phase.generate], suppress_health_check=list(HealthCheck)
+)
 @given(st.lists(st.tuples(*map(nullable, COLUMNS.values())), min_size=25, max_size=25))
 def test_every_type_survives_the_trip_through_text(spark, values):
     rows = local_frame(spark, values, ", ".join(COLUMNS))
@@ -120,12 +124,16 @@ def test_ranges_come_back_in_normal_form(spark):
 def test_every_byte_decodes_as_the_standard_codec_says_and_encodes_back(spark, charset, codec):
     meanings = {bytes([byte]): bytes([byte]).decode(codec, "ignore") or None for byte in range(256)}
     assert_gives(spark, lambda data: charsets.decode(data, charset), meanings, "binary")
-    assert_gives(spark, lambda text: charsets.encode(text, charset), {text: data for data, text in meanings.items() if text})
+    assert_gives(
+        spark, lambda text: charsets.encode(text, charset), {text: data for data, text in meanings.items() if text}
+    )
 
 
 def test_utf8_is_strict(spark):
     invalid = dict.fromkeys([b"\xc0\x80", b"\xed\xa0\x80", b"\xf4\x90\x80\x80", b"a\xe2\x82"])
-    assert_gives(spark, lambda data: charsets.decode(data, "UTF8"), {**invalid, "\ufffd😀".encode(): "\ufffd😀"}, "binary")
+    assert_gives(
+        spark, lambda data: charsets.decode(data, "UTF8"), {**invalid, "\ufffd😀".encode(): "\ufffd😀"}, "binary"
+    )
 
 
 def test_database_types_map_to_spark_types_or_stay_text(spark):

@@ -37,7 +37,8 @@ LOOKALIKES = [
 def test_fingerprints_tell_lookalikes_apart(spark):
     schema = "pair int, a string, b string, c array<string>"
     left, right = (
-        local_frame(spark, [(n, *row) for n, rows in enumerate(side) for row in rows], schema) for side in zip(*LOOKALIKES)
+        local_frame(spark, [(n, *row) for n, rows in enumerate(side) for row in rows], schema)
+        for side in zip(*LOOKALIKES)
     )
     assert [row.status for row in verify.reconcile(left, right, ["pair"]).collect()] == ["differs"] * len(LOOKALIKES)
     assert {row.status for row in verify.reconcile(left, left.repartition(3), ["pair"]).collect()} == {"match"}
