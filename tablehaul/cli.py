@@ -92,6 +92,7 @@ def _add_migration_options(parser: argparse.ArgumentParser) -> None:
     target.add_argument("--into", metavar="DATABASE.SCHEMA", help="the one schema that all listed tables go to")
     what.add_argument("--exclude", nargs="+", default=[], metavar="TABLE")
     what.add_argument("--exclude-list", nargs="+", default=[], metavar="FILE", help="such as a run's succeeded.txt")
+    what.add_argument("--resume", metavar="RUN", help="also leave out what this run or a later one has copied")
     what.add_argument("--content", choices=CONTENTS, default=ALL)
 
     how = parser.add_argument_group("how rows travel")
@@ -164,13 +165,17 @@ def _migrate(options: argparse.Namespace) -> int:
         only_location=options.only_location,
         storage=ZSTD_STORAGE if options.zstd_storage else STANDARD_STORAGE,
     )
+    destination = side(options.destination, options.destination_jdbc, dict(options.locations))
+    exclude = [*options.exclude, *(name for path in options.exclude_list for name in read_table_list(spark, path))]
+    if options.resume:
+        exclude += destination.ledger.succeeded_since(options.resume)
     run = migrate(
         side(options.source, options.source_jdbc, {}),
-        side(options.destination, options.destination_jdbc, dict(options.locations)),
+        destination,
         _scope(spark, options),
         options.mode,
         content=options.content,
-        exclude=[*options.exclude, *(name for path in options.exclude_list for name in read_table_list(spark, path))],
+        exclude=exclude,
         rewrite=rewrite,
         transfer=Transfer(options.single_stream_rows, compression_type=options.compress, validate=options.validate),
         jobs=options.jobs,

@@ -61,7 +61,10 @@ def migrate(
     items, excluded = _without(selection.items, set(map(TableName.parse, exclude)))
     if scope.creates_tables:
         require_distinct((item.destination for item in items), "destination tables")
+    if source.root == destination.root and any(item.source.name == item.destination for item in items):
+        raise InvalidRequest("a table cannot be migrated onto itself")
     migration = _Migration(destination, TRUNCATE if mode == TRUNCATE else APPEND, transfer, ledger.new_run_stamp())
+    log.info("run %s takes %d relations", migration.stamp, len(items))
 
     not_copied = [Outcome(scope.rename(name), SKIPPED, NOT_FOUND, source=name) for name in selection.not_found]
     if mode == SKIP_EXISTING:
@@ -73,14 +76,16 @@ def migrate(
         items, not_created = migration.create_all(selection.schemas, items, partial(rewrite.apply, rename=scope.rename))
         not_copied += not_created
 
-    tables, materialized_views = [], []
+    tables = []
     for item in items:
         if content == DEFINITIONS or not item.source.definition.stores_rows:
-            not_copied += _outcomes(item, SKIPPED, DEFINITION_ONLY)
-        else:
-            (materialized_views if item.source.definition.view else tables).append(item)
+            not_copied += item.outcomes(SKIPPED, DEFINITION_ONLY)
+        elif not item.source.definition.view:
+            tables.append(item)
     destination.ledger.record(not_copied, migration.stamp)
-    outcomes = [*not_copied, *migration.copy_all(tables, jobs), *map(migration.refresh, materialized_views)]
+    outcomes = not_copied + migration.copy_all(tables, jobs)
+    if content != DEFINITIONS:
+        outcomes += migration.refresh_all(items, {outcome.source for outcome in outcomes if outcome.status == FAILED})
 
     folder = destination.ledger.write_lists(outcomes, migration.stamp)
     run = Run(migration.stamp, folder, tuple(outcomes), tuple(excluded))
@@ -109,7 +114,7 @@ class _Migration:
                 self.destination.create_table(item.destination, definition, item.source.sequences())
                 created.append(item)
             except Exception as error:
-                failed += _outcomes(item, FAILED, error=error_text(error))
+                failed += item.outcomes(FAILED, error=error_text(error))
         return created, failed
 
     def copy_all(self, items: list[Item], jobs: int) -> list[Outcome]:
@@ -130,7 +135,7 @@ class _Migration:
             return self._copy_unless_empty(item)
         except Exception as error:
             log.debug("%s failed", item.source.name, exc_info=True)
-            return self._noted(_outcomes(item, FAILED, error=error_text(error)))
+            return self._noted(item.outcomes(FAILED, error=error_text(error)))
 
     def _copy_unless_empty(self, item: Item) -> Iterable[Outcome]:
         try:
@@ -139,7 +144,7 @@ class _Migration:
                 self.destination.table(item.destination),
                 self.mode,
                 leaves=item.leaves,
-                into_leaf=item.destination_leaf,
+                into=item.into,
                 transfer=self.transfer,
                 run_stamp=self.stamp,
             ).outcomes
@@ -147,13 +152,29 @@ class _Migration:
             # An empty source is skipped whatever the destination looks like.
             if not item.source.scan(leaves=item.leaves).isEmpty():
                 raise
-            return self._noted(_outcomes(item, SKIPPED, ledger.EMPTY))
+            return self._noted(item.outcomes(SKIPPED, ledger.EMPTY))
+
+    def refresh_all(self, items: list[Item], failed: set[TableName]) -> list[Outcome]:
+        """Fill the materialized views, in order. One that would show the rows of a failed table fails too."""
+        outcomes, failed = [], set(failed)
+        for item in items:
+            table = item.source
+            sources = (*table.definition.needs, *(table.leaf_name(leaf) for leaf in item.leaves or ()))
+            cause = next((name for name in sources if name in failed), None)
+            error = cause and f"it needs {cause}, which failed"
+            if table.definition.kind == "matview":
+                outcomes += self._noted(item.outcomes(FAILED, error=error) if error else self._refresh(item))
+                error = outcomes[-1].error
+            if error:
+                failed.add(table.name)
+        return outcomes
 
-    def refresh(self, item: Item) -> Outcome:
+    def _refresh(self, item: Item) -> list[Outcome]:
         try:
-            return replace(refresh(self.destination.table(item.destination)).outcomes[0], source=item.source.name)
+            [outcome] = refresh(self.destination.table(item.destination)).outcomes
         except Exception as error:
-            return _outcomes(item, FAILED, error=error_text(error))[0]
+            return item.outcomes(FAILED, error=error_text(error))
+        return [replace(outcome, source=item.source.name)]
 
     def _noted(self, outcomes: list[Outcome]) -> list[Outcome]:
         self.destination.ledger.record(outcomes, self.stamp)
@@ -171,18 +192,6 @@ def _check_request(scope: Scope, mode: str | None, content: str, jobs: int) -> N
         raise InvalidRequest(f"the number of jobs must be between 1 and {MAX_JOBS}")
 
 
-def _outcomes(item: Item, status: str, reason: str | None = None, error: str | None = None) -> list[Outcome]:
-    """The same outcome for a plain table, or for each chosen leaf."""
-
-    def outcome(source: TableName, leaf: str | None) -> Outcome:
-        destination = item.destination.parent.child(item.destination_leaf or leaf or item.destination.table)
-        return Outcome(destination, status, reason, error=error, source=source, leaf=leaf)
-
-    if item.leaves is None:
-        return [outcome(item.source.name, None)]
-    return [outcome(item.source.leaf_name(leaf), leaf) for leaf in item.leaves]
-
-
 def _without(items: list[Item], names: set[TableName]) -> tuple[list[Item], list[TableName]]:
     kept, excluded = [], []
     for item in items:
@@ -205,13 +214,13 @@ def _without_existing(items: list[Item], directory: Directory) -> tuple[list[Ite
     kept, skipped = [], []
     for item in items:
         if found := directory.owner_of(item.destination):
-            under_root = item.leaves and not item.destination_leaf and found.definition.kind == "root"
-            skipped += _outcomes(item, SKIPPED, ledger.ROOT_EXISTS if under_root else ledger.EXISTS)
+            under_root = item.leaves and not item.into and found.definition.kind == "root"
+            skipped += item.outcomes(SKIPPED, ledger.ROOT_EXISTS if under_root else ledger.EXISTS)
         elif item.leaves is None:
             kept.append(item)
         else:
             stray = {leaf for leaf in item.leaves if directory.owner_of(item.destination.parent.child(leaf))}
-            skipped += _outcomes(replace(item, leaves=tuple(sorted(stray))), SKIPPED, ledger.HALF_BUILT_LEAF)
+            skipped += replace(item, leaves=tuple(sorted(stray))).outcomes(SKIPPED, ledger.HALF_BUILT_LEAF)
             kept.append(replace(item, leaves=tuple(leaf for leaf in item.leaves if leaf not in stray)))
     return kept, skipped
 

@@ -7,25 +7,39 @@ from collections import Counter
 from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
+from tablehaul.definitions import WHOLE
 from tablehaul.errors import InvalidRequest, NotFound
 from tablehaul.names import SchemaName, TableName
+from tablehaul.sources.ledger import Outcome
 from tablehaul.sources.table import Table
 from tablehaul.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Item:
-    """A source relation and its destination. ``leaves`` are the chosen leaves of a partition tree."""
+    """A source relation and its destination. For ``leaves`` and ``into``, see `copy_table`."""
 
     source: Table
     destination: TableName
     leaves: tuple[str, ...] | None = None
-    destination_leaf: str | None = None
+    into: str | None = None
 
     @classmethod
     def whole(cls, source: Table, destination: TableName) -> Item:
         return cls(source, destination, tuple(source.leaves()) if source.definition.tree else None)
 
+    def outcomes(self, status: str, reason: str | None = None, error: str | None = None) -> list[Outcome]:
+        """The same outcome for a plain table, or for each chosen leaf."""
+
+        def outcome(source: TableName, leaf: str | None) -> Outcome:
+            target = self.into or leaf or WHOLE
+            destination = self.destination if target == WHOLE else self.destination.parent.child(target)
+            return Outcome(destination, status, reason, error=error, source=source, leaf=leaf)
+
+        if self.leaves is None:
+            return [outcome(self.source.name, None)]
+        return [outcome(self.source.leaf_name(leaf), leaf) for leaf in self.leaves]
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -155,7 +169,7 @@ class TablePairs(Scope):
         for source_name, destination_name in self.mapping.items():
             table, leaf = _table_or_leaf(sources, source_name)
             target, target_leaf = _table_or_leaf(destinations, destination_name)
-            items.append(Item(table, target.name, leaf and (leaf,), target_leaf))
+            items.append(Item(table, target.name, (leaf,) if leaf else None, target_leaf or WHOLE))
         return Selection(items)
 
     def rename(self, name: TableName) -> TableName:

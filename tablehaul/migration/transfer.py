@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
+import itertools
 import time
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from tablehaul.definitions import LEAF, SHARD, TableDef
+from tablehaul.definitions import LEAF, SHARD, WHOLE, TableDef
 from tablehaul.errors import InvalidRequest
-from tablehaul.operators.load import LoadResult, load, publish, require_mode
+from tablehaul.operators.load import TRUNCATE, LoadResult, load, publish, require_mode
 from tablehaul.operators.sql_load import load_sql_table
 from tablehaul.operators.staging import stage
 from tablehaul.sources.external import unload
 from tablehaul.sources.formats import CsvFormat, RecordFormat
-from tablehaul.sources.ledger import EMPTY, FAILED, SKIPPED, SUCCEEDED, Outcome
+from tablehaul.sources.ledger import EMPTY, FAILED, SKIPPED, SUCCEEDED, Outcome, timed
 from tablehaul.sources.records import fields_of, parse_records, read_records
 from tablehaul.sources.sql_warehouse import SqlTable
 from tablehaul.sources.table import Table
 
 SINGLE = "single"
 PARALLEL = "parallel"
+EXTERNAL = "external"
 COMPRESSION_TYPES = ("gzip", "snappy", "zstd")
 
 
@@ -59,87 +62,103 @@ def copy_table(
     mode: str,
     *,
     leaves: Collection[str] | None = None,
-    into_leaf: str | None = None,
+    into: str | None = None,
     transfer: Transfer = Transfer(),
     run_stamp: str | None = None,
 ) -> LoadResult:
     """Copy a table's own rows, or those of some ``leaves``, and note each outcome in the destination's ledger.
 
-    Where both sides are partitioned or sharded alike, rows go straight to their counterpart without a shuffle, and
+    Where the destination has the same leaves or shards, rows go straight to their counterpart without a shuffle, and
     each leaf commits or fails on its own. Otherwise rows are placed anew and the copy commits as a whole. External
-    leaves are not read.
+    leaves are not read. ``into`` names the one leaf that is to take all the rows, or `WHOLE` for a plain table.
     """
     require_mode(mode)
-    started, ours, theirs = time.monotonic(), source.definition, destination.definition
-    external = []
-    if ours.tree:
-        chosen = ours.tree.leaves() if leaves is None else list(leaves)
-        external = sorted(ours.tree.external_leaves().intersection(chosen))
+    started, tree, external = time.monotonic(), source.definition.tree, []
+    if tree:
+        chosen = tree.leaves() if leaves is None else tree.leaves(*leaves) if leaves else []
+        external = sorted(tree.external_leaves().intersection(chosen))
         leaves = [leaf for leaf in chosen if leaf not in external]
+    copy = _Copy(source, destination, mode, leaves, transfer)
 
-    same_leaves = into_leaf is None and _partitioned_alike(ours, theirs)
-    leaf_by_leaf = same_leaves and ours.tree is not None
-    labels = [label for label, kept in ((LEAF, same_leaves), (SHARD, _sharded_alike(ours, theirs))) if kept]
-    one_folder = theirs.partitioning is None and not theirs.distribution.shards
-    route = transfer.route(ours.distribution.replicated, source.row_estimate(leaves)) if one_folder else PARALLEL
-
-    rows = source.scan(*labels, leaves=leaves)
-    if isinstance(destination, SqlTable):
-        count = load_sql_table(destination.database, destination.sql_name, rows, mode)
-        outcomes = [Outcome(destination.name, *((SUCCEEDED, None) if count else (SKIPPED, EMPTY)), count, count)]
-    else:
-        staged = stage(destination, rows, codec=transfer.codec(route), single_file=route == SINGLE)
-        targets = leaves if leaf_by_leaf else into_leaf and [into_leaf]
-        outcomes = publish(staged, mode, leaves=targets, leaf_by_leaf=leaf_by_leaf, validate=transfer.validate).outcomes
-
-    if leaf_by_leaf:
-        outcomes = [replace(outcome, source=source.leaf_name(outcome.leaf)) for outcome in outcomes]
+    if tree and into is None and copy.has_counterparts():
+        outcomes = copy.leaf_by_leaf()
+    elif tree and into is None and mode == TRUNCATE and set(chosen) != set(tree.leaves()):
+        raise InvalidRequest(f"{destination.name} lacks these leaves, so truncating would clear the rows of others")
     else:
-        name = destination.leaf_name(into_leaf) if into_leaf else destination.name
-        outcomes = _by_source(source, leaves, replace(_combined(outcomes), destination=name))
+        outcomes = copy.as_a_whole(into)
     outcomes += [
-        Outcome(destination.leaf_name(leaf), SKIPPED, "external", source=source.leaf_name(leaf), leaf=leaf)
-        for leaf in external
+        Outcome(destination.name, SKIPPED, EXTERNAL, source=source.leaf_name(leaf), leaf=leaf) for leaf in external
     ]
-    outcomes = [replace(outcome, route=route, elapsed_s=time.monotonic() - started) for outcome in outcomes]
+    outcomes = timed([replace(outcome, route=copy.route) for outcome in outcomes], time.monotonic() - started)
     destination.warehouse.ledger.record(outcomes, run_stamp)
     return LoadResult(tuple(outcomes))
 
 
-def _same_columns(ours: TableDef, theirs: TableDef, names: Sequence[str]) -> bool:
-    def described(definition: TableDef) -> list:
-        return [(definition.names.index(name), definition.schema[name].dataType) for name in names]
-
-    return described(ours) == described(theirs)
-
-
-def _partitioned_alike(ours: TableDef, theirs: TableDef) -> bool:
-    if ours.tree and theirs.tree:
-        same_tree = ours.tree.with_external() == theirs.tree.with_external()
-        return same_tree and _same_columns(ours, theirs, ours.tree.columns)
-    return ours.partitioning is not None and ours.partitioning == theirs.partitioning and ours.schema == theirs.schema
-
-
-def _sharded_alike(ours: TableDef, theirs: TableDef) -> bool:
-    same_policy = bool(ours.distribution.shards) and ours.distribution == theirs.distribution
-    return same_policy and _same_columns(ours, theirs, ours.distribution.keys)
-
-
-def _combined(outcomes: Sequence[Outcome]) -> Outcome:
-    """One outcome for a load that committed or failed as a whole."""
-    telling = min(outcomes, key=lambda outcome: (FAILED, SUCCEEDED, SKIPPED).index(outcome.status))
-    sent, loaded = sum(o.rows_sent for o in outcomes), sum(o.rows_loaded for o in outcomes)
-    return replace(telling, leaf=None, rows_sent=sent, rows_loaded=loaded)
-
-
-def _by_source(source: Table, leaves: Sequence[str] | None, whole: Outcome) -> list[Outcome]:
-    """Report under the source's leaves, since a retry goes by their names. The first carries the row counts."""
-    if not source.definition.tree:
-        return [replace(whole, source=source.name)]
-    uncounted = replace(whole, rows_sent=0, rows_loaded=0)
-    return [
-        replace(uncounted if n else whole, source=source.leaf_name(leaf), leaf=leaf) for n, leaf in enumerate(leaves)
-    ]
+@dataclass(frozen=True)
+class _Copy:
+    source: Table | SqlTable
+    destination: Table | SqlTable
+    mode: str
+    leaves: Collection[str] | None
+    transfer: Transfer
+
+    @cached_property
+    def route(self) -> str:
+        """Leaves and shards are always written side by side."""
+        if self.destination.definition.partitioning or self.destination.definition.distribution.shards:
+            return PARALLEL
+        replicated = self.source.definition.distribution.replicated
+        return self.transfer.route(replicated, self.source.row_estimate(self.leaves))
+
+    def has_counterparts(self) -> bool:
+        """Whether each leaf has one of the same name on the destination that takes exactly the same rows."""
+        ours, theirs = self.source.definition.tree, self.destination.definition.tree
+        if theirs is None or ours.columns != theirs.columns or not self._same_columns(ours.columns):
+            return False
+        our_extents, their_extents = ours.extents(), theirs.extents()
+        return all(our_extents[leaf] == their_extents.get(leaf) for leaf in self.leaves)
+
+    def leaf_by_leaf(self) -> list[Outcome]:
+        outcomes = self._load([LEAF], leaves=self.leaves, leaf_by_leaf=True)
+        return [replace(outcome, source=self.source.leaf_name(outcome.leaf)) for outcome in outcomes]
+
+    def as_a_whole(self, into: str | None) -> list[Outcome]:
+        """A retry goes by the names of the source's leaves, so each gets the outcome. The first has the counts."""
+        whole = self._into_database() if isinstance(self.destination, SqlTable) else self._into_files(into)
+        if not self.source.definition.tree:
+            return [replace(whole, source=self.source.name)]
+        shares = itertools.chain([whole], itertools.repeat(replace(whole, rows_sent=0, rows_loaded=0)))
+        return [replace(next(shares), source=self.source.leaf_name(leaf), leaf=leaf) for leaf in self.leaves]
+
+    def _into_database(self) -> Outcome:
+        table = self.destination
+        count = load_sql_table(table.database, table.sql_name, self.source.scan(leaves=self.leaves), self.mode)
+        return Outcome(table.name, SUCCEEDED, None, count, count) if count else Outcome(table.name, SKIPPED, EMPTY)
+
+    def _into_files(self, into: str | None) -> Outcome:
+        outcomes = self._load([], leaves=[into] if into else None)
+        telling = min(outcomes, key=lambda outcome: (FAILED, SUCCEEDED, SKIPPED).index(outcome.status))
+        return replace(
+            telling,
+            destination=self.destination.leaf_name(into or WHOLE),
+            leaf=None,
+            rows_sent=sum(outcome.rows_sent for outcome in outcomes),
+            rows_loaded=sum(outcome.rows_loaded for outcome in outcomes),
+        )
+
+    def _load(self, labels: list[str], **how) -> tuple[Outcome, ...]:
+        ours, theirs = self.source.definition.distribution, self.destination.definition.distribution
+        if ours.shards and ours == theirs and self._same_columns(ours.keys):
+            labels = [*labels, SHARD]
+        rows, codec = self.source.scan(*labels, leaves=self.leaves), self.transfer.codec(self.route)
+        staged = stage(self.destination, rows, codec=codec, single_file=self.route == SINGLE)
+        return publish(staged, self.mode, validate=self.transfer.validate, **how).outcomes
+
+    def _same_columns(self, names: Sequence[str]) -> bool:
+        def described(definition: TableDef) -> list:
+            return [(definition.names.index(name), definition.schema[name].dataType) for name in names]
+
+        return described(self.source.definition) == described(self.destination.definition)
 
 
 def copy_through_files(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tablehaul.definitions import WHOLE
 from tablehaul.errors import InvalidRequest, LoadFailed, WriteConflict
 from tablehaul.operators.staging import ERRORS, REFUSED, StagedLoad, stage
-from tablehaul.sources.ledger import FAILED, SKIPPED, SUCCEEDED, Outcome, new_run_stamp
+from tablehaul.sources.ledger import FAILED, SKIPPED, SUCCEEDED, Outcome, new_run_stamp, timed
 from tablehaul.sources.table import Manifest, Table
 
 log = logging.getLogger(__name__)
@@ -74,8 +74,7 @@ def load(
     except Exception as error:
         ledger.record([Outcome(table.name, FAILED, error=error_text(error))], stamp)
         raise
-    elapsed = time.monotonic() - started
-    ledger.record([replace(outcome, elapsed_s=elapsed) for outcome in result.outcomes], stamp)
+    ledger.record(timed(result.outcomes, time.monotonic() - started), stamp)
     if result.rows_rejected:
         log.warning("%s: %d rows went to the error table", table.name, result.rows_rejected)
     if not leaf_by_leaf:

@@ -53,7 +53,7 @@ class Partition:
 
 @dataclass(frozen=True)
 class PartitionTree:
-    """Range and list partitions on one column per level. A row goes to the first sibling that takes it."""
+    """Range and list partitions on one column per level. Siblings must not overlap."""
 
     columns: tuple[str, ...]
     partitions: tuple[Partition, ...]
@@ -89,6 +89,18 @@ class PartitionTree:
         tops = [nodes[name] for name in under] if under else self.partitions
         return list(dict.fromkeys(node.name for top in tops for node in top.walk() if not node.children))
 
+    def extents(self) -> dict[str, tuple]:
+        """For each leaf, a value that is equal in two trees only if the leaf takes the same rows in both."""
+
+        def below(siblings: Sequence[Partition], above: tuple) -> Iterator[tuple[str, tuple]]:
+            bounds = {node.name: (node.start, node.end, frozenset(node.values)) for node in siblings}
+            the_rest = frozenset(bounds.values())
+            for node in siblings:
+                extent = (*above, the_rest if node.is_default else bounds[node.name])
+                yield from below(node.children, extent) if node.children else [(node.name, extent)]
+
+        return dict(below(self.partitions, ()))
+
     def external_leaves(self) -> set[str]:
         return {node.name for node in self.nodes() if node.external}
 

@@ -42,11 +42,9 @@ def data_tables(relations: DataFrame) -> DataFrame:
     return relations.where(has_kind(*DATA_KINDS) & ~is_system())
 
 
-def column_lists(catalog_columns: DataFrame, entry: Column) -> DataFrame:
-    """For each ``rel_id``, ``columns``: an entry per undropped column, in order. Databases cap their number."""
-    numbered = F.collect_list(F.struct("col_num", entry.alias("entry")))
-    in_order = F.array_sort(F.array_distinct(numbered))["entry"]
-    return catalog_columns.where(~F.col("is_dropped")).groupBy("rel_id").agg(in_order.alias("columns"))
+def live_columns(catalog_columns: DataFrame) -> DataFrame:
+    """A dropped column keeps its row and its ``col_num`` in the catalog, but is no part of its table."""
+    return catalog_columns.where(~F.col("is_dropped"))
 
 
 def lineage(relations: DataFrame) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablehaul.functions.columns import first_case, mapped
+from tablehaul.functions.columns import first_case, mapped, stacked
 from tablehaul.functions.types import max_length, spark_type
 from tablehaul.migration.rewrite import Rewrite
-from tablehaul.plans.catalog import NAME, TABLE_KINDS, column_lists, data_tables, has_kind, is_system
+from tablehaul.plans.catalog import NAME, TABLE_KINDS, data_tables, has_kind, is_system, live_columns
+from tablehaul.scale.ordering import number_within
+from tablehaul.scale.skew import lookup
 
 
 def destination_definitions(relations: DataFrame, catalog_columns: DataFrame, rewrite: Rewrite) -> DataFrame:
@@ -22,7 +24,11 @@ def destination_definitions(relations: DataFrame, catalog_columns: DataFrame, re
     )
     location = F.lit(rewrite.only_location) if rewrite.only_location else mapped(F.col("space_name"), rewrite.locations)
     tables = relations.where(has_kind(*TABLE_KINDS) & ~is_system())
-    return tables.join(column_lists(catalog_columns, declaration), "rel_id", "left").select(
+    # A table's columns make up one value of the result, and a database allows a table only so many.
+    in_order = F.sort_array(F.collect_list(F.struct("col_num", declaration.alias("text"))))["text"]
+    declared = live_columns(catalog_columns).groupBy("rel_id").agg(in_order.alias("columns"))
+    # The optimizer would estimate the lists from the size of the compressed files, and broadcast them.
+    return tables.join(declared.hint("merge"), "rel_id", "left").select(
         "rel_id",
         mapped(F.col("owner_name"), rewrite.owners).alias("dest_owner"),
         F.when(F.isnotnull("space_name"), location).alias("dest_space"),
@@ -33,18 +39,20 @@ def destination_definitions(relations: DataFrame, catalog_columns: DataFrame, re
 
 def schema_drift(source: DataFrame, destination: DataFrame, catalog_columns: DataFrame) -> DataFrame:
     """Each position at which like-named data tables disagree. A load by position would fail or misfile values there."""
-    columns = column_lists(catalog_columns, F.struct(F.col("col_name").alias("name"), F.col("type_name").alias("type")))
-    no_columns = F.array().cast(columns.schema["columns"].dataType)
-
-    def described(relations: DataFrame, side: str) -> DataFrame:
-        tables = data_tables(relations).join(columns, "rel_id", "left")
-        return tables.select(*NAME, F.col("rel_id").alias(f"{side}_id"), F.coalesce("columns", no_columns).alias(side))
-
-    pairs = described(source, "src").join(described(destination, "dst"), NAME)
-    positions = pairs.select("src_id", F.posexplode(F.arrays_zip("src", "dst"))).select(
-        F.col("src_id").alias("rel_id"),
-        (F.col("pos") + 1).alias("col_pos"),
-        *(F.col(f"col.{side}.{part}").alias(f"{side}_{part}") for side in ("src", "dst") for part in ("name", "type")),
+    ours, theirs = (data_tables(relations).select(*NAME, "rel_id") for relations in (source, destination))
+    pairs = ours.withColumnRenamed("rel_id", "pair").join(theirs, NAME)
+    sides = stacked([[F.lit("src"), "pair"], [F.lit("dst"), "rel_id"]], "side", "rel_id")
+    declared = live_columns(catalog_columns).select("rel_id", "col_num", "col_name", "type_name")
+    paired = lookup(declared, pairs.select("pair", sides), ["rel_id"], "inner")
+    facts = (
+        F.max(F.when(F.col("side") == side, F.col(name))).alias(f"{side}_{fact}")
+        for side in ("src", "dst")
+        for fact, name in (("name", "col_name"), ("type", "type_name"))
+    )
+    positions = (
+        number_within(paired, ["rel_id"], ["col_num"], "col_pos")
+        .groupBy(F.col("pair").alias("rel_id"), F.col("col_pos").cast("int").alias("col_pos"))
+        .agg(*facts)
     )
     cases = {
         "missing": F.isnull("dst_name"),
@@ -60,7 +68,7 @@ def column_types(relations: DataFrame, catalog_columns: DataFrame) -> DataFrame:
 
     A type ``kept_as_text`` loses nothing on the way, but cannot be computed with.
     """
-    used = catalog_columns.where(~F.col("is_dropped")).groupBy("rel_id", "type_name").count()
+    used = live_columns(catalog_columns).groupBy("rel_id", "type_name").count()
     per_type = used.join(data_tables(relations), "rel_id", "left_semi").groupBy("type_name")
     target = spark_type(F.col("type_name"))
     return per_type.agg(F.sum("count").alias("column_count"), F.count("*").alias("table_count")).select(

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from tablehaul.errors import NotFound
 
+log = logging.getLogger(__name__)
+
 _PUBLISH_LOCK = threading.Lock()
 
 
@@ -19,21 +23,22 @@ class FileSystem:
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
-    def _resolve(self, path: str):
+    def resolve(self, path: str):
+        """Hadoop's objects for the file system and the path."""
         resolved = self._path_class(path)
         return resolved.getFileSystem(self._settings), resolved
 
     def qualified(self, path: str) -> str:
-        system, resolved = self._resolve(path)
+        system, resolved = self.resolve(path)
         return system.makeQualified(resolved).toString()
 
     def exists(self, path: str) -> bool:
-        system, resolved = self._resolve(path)
+        system, resolved = self.resolve(path)
         return system.exists(resolved)
 
     def children(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
-        system, resolved = self._resolve(folder)
+        system, resolved = self.resolve(folder)
         if not system.exists(resolved):
             return []
         statuses = system.listStatus(resolved)
@@ -41,15 +46,15 @@ class FileSystem:
 
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files under a folder."""
-        system, resolved = self._resolve(path)
+        system, resolved = self.resolve(path)
         return system.getContentSummary(resolved).getLength()
 
     def make_folder(self, folder: str) -> None:
-        system, resolved = self._resolve(folder)
+        system, resolved = self.resolve(folder)
         system.mkdirs(resolved)
 
     def read_text(self, path: str) -> str:
-        system, resolved = self._resolve(path)
+        system, resolved = self.resolve(path)
         stream = system.open(resolved)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -65,7 +70,7 @@ class FileSystem:
 
     def publish(self, path: str, text: str) -> None:
         """Create a file that readers see whole or not at all. An existing file is never replaced."""
-        system, target = self._resolve(path)
+        system, target = self.resolve(path)
         draft = self._path_class(target.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = system.create(draft, False)
         try:
@@ -90,8 +95,10 @@ class FreshFolder:
         self.path = f"{parent}/{prefix}{uuid.uuid4().hex}"
 
     def remove(self, inner: str | None = None) -> None:
-        """Remove the folder, or the one named ``inner`` within it."""
-        if inner is not None and inner not in self._files.children(self.path):
-            return
-        system, resolved = self._files._resolve(self.path if inner is None else f"{self.path}/{inner}")
-        system.delete(resolved, True)
+        """Remove the folder, or the one named ``inner`` within it. Failing to tidy up never fails a job."""
+        try:
+            if inner is None or inner in self._files.children(self.path):
+                system, resolved = self._files.resolve(self.path if inner is None else f"{self.path}/{inner}")
+                system.delete(resolved, True)
+        except Py4JJavaError:
+            log.warning("files were left behind in %s", self.path, exc_info=True)

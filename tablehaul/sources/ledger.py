@@ -4,17 +4,22 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
 import time
 import uuid
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablehaul.names import TableName
 from tablehaul.sources.filesystem import FileSystem
-from tablehaul.sources.frames import local_frame
+from tablehaul.sources.frames import collect_at_most, local_frame
+
+log = logging.getLogger(__name__)
 
 SUCCEEDED, SKIPPED, FAILED = STATUSES = ("succeeded", "skipped", "failed")
 
@@ -22,6 +27,9 @@ SUCCEEDED, SKIPPED, FAILED = STATUSES = ("succeeded", "skipped", "failed")
 EXISTS, ROOT_EXISTS, HALF_BUILT_LEAF = EXISTING_REASONS = ("exists", "root_exists", "half_built_leaf")
 EMPTY = "empty"
 
+# A migration handles its tables by name. Larger catalogs are planned with `tablehaul.plans` and moved in parts.
+MAX_TABLES = 1_000_000
+
 LEDGER_SCHEMA = (
     "entry_id bigint, run_stamp string, logged_at timestamp_ntz, db_name string, schema_name string, "
     "rel_name string, dest_name string, status string, reason string, route string, rows_sent bigint, "
@@ -45,6 +53,12 @@ class Outcome:
     elapsed_s: float | None = None
 
 
+def timed(outcomes: Sequence[Outcome], seconds: float) -> list[Outcome]:
+    """Share a load's time among its leaves by their rows."""
+    rows = sum(outcome.rows_sent for outcome in outcomes)
+    return [replace(outcome, elapsed_s=seconds * outcome.rows_sent / rows if rows else None) for outcome in outcomes]
+
+
 def new_run_stamp() -> str:
     return dt.datetime.now(dt.UTC).strftime("%Y%m%d%H%M%S")
 
@@ -59,11 +73,15 @@ class Ledger:
         self.folder = f"{root}/ledger"
 
     def record(self, outcomes: Sequence[Outcome], run_stamp: str | None = None) -> None:
+        """The outcomes are facts by now. A ledger that cannot be written must not make a commit look failed."""
         if not outcomes:
             return
         first_id, run_stamp = time.time_ns(), run_stamp or new_run_stamp()
         lines = (json.dumps(_entry(outcome, first_id + n, run_stamp)) + "\n" for n, outcome in enumerate(outcomes))
-        self._files.publish(f"{self.folder}/{run_stamp}-{uuid.uuid4().hex}.json", "".join(lines))
+        try:
+            self._files.publish(f"{self.folder}/{run_stamp}-{uuid.uuid4().hex}.json", "".join(lines))
+        except (OSError, Py4JJavaError):
+            log.exception("the ledger %s could not be written; it lacks %s", self.folder, outcomes)
 
     def write_lists(self, outcomes: Sequence[Outcome], run_stamp: str) -> str:
         """Write a run's result lists into a new folder, and return that.
@@ -89,6 +107,12 @@ class Ledger:
             return local_frame(self._spark, [], LEDGER_SCHEMA)
         return self._spark.read.schema(LEDGER_SCHEMA).json(self.folder)
 
+    def succeeded_since(self, run_stamp: str) -> list[TableName]:
+        """The sources that this run or a later one has copied. It knows them also for a run that was cut off."""
+        done = self.entries().where((F.col("run_stamp") >= run_stamp) & (F.col("status") == SUCCEEDED))
+        names = done.select("db_name", "schema_name", "rel_name").distinct()
+        return [TableName(*name) for name in collect_at_most(names, MAX_TABLES, "copied tables")]
+
 
 def _entry(outcome: Outcome, entry_id: int, run_stamp: str) -> dict[str, object]:
     source = outcome.source or outcome.destination

@@ -8,7 +8,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import SparkSession
 
 from tablehaul.definitions import WHOLE, SequenceState, TableDef
-from tablehaul.errors import InvalidRequest
+from tablehaul.errors import InvalidRequest, NotFound
 from tablehaul.names import SchemaName, TableName
 from tablehaul.sources.filesystem import FileSystem
 from tablehaul.sources.ledger import Ledger
@@ -79,6 +79,8 @@ class Warehouse:
         self, name: TableName | str, path: str, definition: TableDef | None = None, row_estimate: int | None = None
     ) -> Table:
         """Make existing Parquet files a table without copying them. Later loads never touch these files."""
+        if not self.files.exists(path):
+            raise NotFound(f"there is nothing at {path}")
         definition = definition or TableDef.of(self.spark.read.parquet(path).schema)
         if definition.kind != "table" or definition.distribution.shards:
             raise InvalidRequest("only a plain table can be attached; load rows to partition or shard them")

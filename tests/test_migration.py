@@ -11,6 +11,8 @@ from tablehaul import (
     External,
     InvalidRequest,
     NotFound,
+    Partition,
+    PartitionTree,
     Policy,
     Rewrite,
     Schemas,
@@ -79,6 +81,7 @@ def test_scopes_choose_and_name_tables(shop, warehouse, scope, exclude, expected
     "attempt",
     [
         lambda *sides: migrate(*sides, Everything()),
+        lambda _, destination: migrate(destination, destination, Everything(), "append"),
         lambda *sides: migrate(*sides, Everything(), "replace"),
         lambda *sides: migrate(*sides, Everything(), "append", jobs=0),
         lambda *sides: migrate(*sides, Everything(), "append", exclude=["core.a"]),
@@ -176,6 +179,45 @@ def test_a_destination_with_another_tree_gets_its_rows_routed_anew(shop, warehou
     assert held(table, leaves=["q3"]) == span(101, 150)
 
 
+def test_some_leaves_are_truncated_only_where_they_have_a_counterpart(shop, warehouse):
+    tree = shop.table("shop.parts.tree")
+    uneven = number_table(warehouse, "d.s.uneven", 50, 51, partitioning=fifties(2))
+    copy_table(tree, uneven, "truncate", leaves=["p2"]).or_raise()
+    assert held(uneven) == span(50, 100)
+
+    wider = PartitionTree(("i",), (Partition("p2", "1", "101"),))
+    for name, partitioning in (("plain", None), ("wider", wider)):
+        other = number_table(warehouse, f"d.s.{name}", 50, 51, partitioning=partitioning)
+        with pytest.raises(InvalidRequest, match="rows of others"):
+            copy_table(tree, other, "truncate", leaves=["p2"])
+        copy_table(tree, other, "append", leaves=["p2"]).or_raise()
+        assert held(other) == [50, 51, *span(51, 100)]
+
+
+def test_a_run_that_was_cut_off_resumes_from_the_ledger(shop, warehouse):
+    copy_table(shop.table("shop.core.b"), number_table(warehouse, "shop.core.b"), "append", run_stamp="20240101000000")
+    copy_table(shop.table("shop.core.a"), number_table(warehouse, "shop.core.a"), "append", run_stamp="20240102000000")
+    migrate(
+        shop, warehouse, Schemas(["shop.core"]), "append", exclude=warehouse.ledger.succeeded_since("20240102000000")
+    )
+    assert sizes(warehouse) == {"shop.core.a": 100, "shop.core.b": 400}
+
+
+def test_a_broken_ledger_does_not_make_a_committed_table_look_failed(shop, warehouse):
+    warehouse.files.publish(warehouse.ledger.folder, "a file where the folder should be")
+    assert verdicts(migrate(shop, warehouse, Tables(["shop.core.a"]), "append")) == {"a": "succeeded"}
+
+
+def test_a_materialized_view_above_a_failed_table_is_not_filled(source, warehouse):
+    number_table(source, "d.s.t", 1, 3, partitioning=fifties(1))
+    create_view(source, "d.s.v", "SELECT * FROM {rows}", {"rows": "d.s.t"})
+    create_view(source, "d.s.m", "SELECT count(*) AS n FROM {rows}", {"rows": "d.s.v"}, materialized=True)
+    number_table(warehouse, "d.s.t", checks=(Check("large", "i > 9"),))
+    run = migrate(source, warehouse, Everything(), "append")
+    assert verdicts(run) == {"p1": "refused", "v": "definition_only", "m": "failed"}
+    assert held(warehouse.table("d.s.m")) == []
+
+
 def test_external_leaves_and_tables_move_no_rows(source, warehouse):
     number_table(source, "d.s.t", 1, 100, partitioning=fifties(2).with_external("p2"))
     source.create_table("d.s.feed", TableDef.of("i int", external=External("csv", ("/nowhere",))))
