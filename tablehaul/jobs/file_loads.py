@@ -61,9 +61,9 @@ def validate_transfer_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def load_csv_transfers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load each transfer whole or not at all, and list the failed ones in a table beside the loaded one."""
     parsed = _parsed(_feed(spark, sf_dir, "wire", "rows_sent"), CsvFormat(), keep_empty=True)
-    judged = ingest.judge_files(parsed, ["file_id", "rows_sent"], ingest.transfer_status(), ingest.FAILED_TRANSFERS)
-    table = _loaded(judged.records)
-    failed = judged.files.where(F.col("status").isin(*ingest.FAILED_TRANSFERS))
+    screened = ingest.screen_files(parsed, ["file_id", "rows_sent"], ingest.transfer_status(), ingest.FAILED_TRANSFERS)
+    table = _loaded(screened.records)
+    failed = screened.files.where(F.col("status").isin(*ingest.FAILED_TRANSFERS))
     load(table.warehouse.create_table(table.name.parent.child("failed_files"), TableDef.of(failed.schema)), failed)
     return table.scan()
 

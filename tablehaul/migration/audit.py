@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablehaul.definitions import LEAF
 from tablehaul.errors import NotFound
 from tablehaul.operators.verify import reconcile, row_differences
+from tablehaul.partitioning import MAX_LEAVES
 from tablehaul.scale.concurrency import DEFAULT_JOBS, side_by_side
-from tablehaul.sources.frames import local_frame
+from tablehaul.sources.frames import collect_at_most, local_frame
 from tablehaul.sources.table import Table
 from tablehaul.sources.warehouse import Warehouse
 
@@ -23,8 +25,8 @@ def audit_database(
 ) -> DataFrame:
     """One row per stored table on either side, with a status of missing, extra, columns_differ, rows_differ or match.
 
-    Fingerprints settle the tables that match in one scan each. Only the others are shuffled, to count exactly the
-    rows that the copy lost and those that it has too many.
+    Fingerprints settle the tables and leaves that match in one scan. Only the others are shuffled, to count exactly
+    the rows that the copy lost and those that it has too many.
     """
     if database not in source.databases():
         raise NotFound(f"the source has no database {database}")
@@ -48,10 +50,14 @@ def _compare(source: Table | None, destination: Table | None) -> tuple:
         status = "missing" if destination is None else "extra" if source is None else "columns_differ"
         return (status, *(table and table.scan().count() for table in (source, destination)), None, None)
 
-    ours, theirs = source.scan(), destination.scan()
-    totals = reconcile(ours, theirs).first()
-    if totals.status == "match":
-        return "match", totals.src_rows, totals.dst_rows, 0, 0
-    gap = F.col("src_copies") - F.col("dst_copies")
-    leftovers = row_differences(ours, theirs).agg(*(F.sum(F.greatest(side, F.lit(0))) for side in (gap, -gap)))
-    return ("rows_differ", totals.src_rows, totals.dst_rows, *leftovers.first())
+    ours, theirs = (table.scan().withColumn(LEAF, source.definition.leaf()) for table in (source, destination))
+    leaves = collect_at_most(reconcile(ours, theirs, [LEAF]), MAX_LEAVES, "leaves")
+    counts = sum(leaf.src_rows for leaf in leaves), sum(leaf.dst_rows for leaf in leaves)
+    matching = [leaf[LEAF] for leaf in leaves if leaf.status == "match"]
+    if len(matching) == len(leaves):
+        return ("match", *counts, 0, 0)
+
+    in_doubt, gap = ~F.col(LEAF).isin(matching).eqNullSafe(True), F.col("src_copies") - F.col("dst_copies")
+    differences = row_differences(ours.where(in_doubt).drop(LEAF), theirs.where(in_doubt).drop(LEAF))
+    lost, surplus = differences.agg(*(F.sum(F.greatest(side, F.lit(0))) for side in (gap, -gap))).first()
+    return ("rows_differ", *counts, lost, surplus)

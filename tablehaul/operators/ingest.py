@@ -108,14 +108,14 @@ def status_under(limit: RejectLimit) -> Column:
     return first_case({FAILED: limit.exceeded(F.col("rejects"), records), SKIPPED: records == 0}, SUCCEEDED)
 
 
-class JudgedFiles(NamedTuple):
+class ScreenedFiles(NamedTuple):
     records: DataFrame
     files: DataFrame
 
 
-def judge_files(
+def screen_files(
     parsed: DataFrame, file_columns: Sequence[str], status: Column, failed: Sequence[str] = (FAILED,)
-) -> JudgedFiles:
+) -> ScreenedFiles:
     """Tally each file, and withhold the sound records of those whose status is a ``failed`` one.
 
     Malformed records all stay, for the error table. The first of ``file_columns`` identifies a file.
@@ -125,4 +125,4 @@ def judge_files(
     failures = files.where(F.col("status").isin(*failed)).select(file_columns[0], F.lit(True).alias("_failed"))
     loadable = F.col(RECORD_NO).isNotNull() & F.col("_failed").isNull()
     records = lookup(parsed, failures, file_columns[:1]).where(loadable | F.col(FAULT).isNotNull())
-    return JudgedFiles(records.drop("_failed"), files)
+    return ScreenedFiles(records.drop("_failed"), files)

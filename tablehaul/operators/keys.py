@@ -20,6 +20,7 @@ from tablehaul.operators.rules import flag_broken_rules
 from tablehaul.scale.graphs import nearest_origin
 from tablehaul.scale.scratch import materialize, temporary_steps
 from tablehaul.scale.skew import lookup
+from tablehaul.sources.frames import union_all
 from tablehaul.sources.table import Table
 
 
@@ -58,8 +59,8 @@ def load_constrained(
 ) -> LoadResult:
     """Append the rows that keep all of the table's constraints true, and set the others aside in its error table.
 
-    A row is judged by its own rules, then by foreign keys, then by unique keys, where the row that comes first by
-    the ``prefer`` columns wins. A foreign key to the table itself is judged last, against the rows that are left.
+    A row is tested by its own rules, then by foreign keys, then by unique keys, where the row that comes first by
+    the ``prefer`` columns wins. A foreign key to the table itself is tested last, against the rows that are left.
     Parent tables are taken from ``parents`` by name, or else from the table's warehouse.
     """
     definition, manifest = table.definition, table.manifest()
@@ -90,23 +91,26 @@ def _flag_orphans(rows: DataFrame, parent: DataFrame, key: ForeignKey) -> DataFr
 
 
 def _flag_duplicates(rows: DataFrame, held: DataFrame | None, key: UniqueKey, prefer: Sequence[str]) -> DataFrame:
-    """Only keys and row ids are shuffled. The ids are stored, so they tell even identical rows apart for good."""
-    rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-    rank = F.struct(*columns(prefer), "_row").alias("_rank")
-    claims = rows.where(is_sound(rows)).select(*columns(key.columns), rank)
+    """Only keys are shuffled to find the contested ones, and only the rows of those are stored and ranked."""
+    key_columns = columns(key.columns)
+    claims = rows.where(is_sound(rows)).select(*key_columns, F.lit(False).alias("_held"))
     if held is not None:
-        claims = claims.unionByName(held.select(*columns(key.columns)), allowMissingColumns=True)
-
-    taken_already = F.count("_rank") < F.count("*")
-    winner = F.when(taken_already, -1).otherwise(F.min("_rank")["_row"])
-    contested = (
+        claims = claims.union(held.select(*key_columns, F.lit(True)))
+    contested = materialize(
         claims.where(_complete(key.columns))
-        .groupBy(*columns(key.columns))
-        .agg(F.when((F.count("*") > 1) & (F.count("_rank") > 0), winner).alias("_winner"))
-        .where(F.col("_winner").isNotNull())
+        .groupBy(*key_columns)
+        .agg(F.count("*").alias("_claims"), F.bool_or("_held").alias("_taken"))
+        .where(F.col("_claims") > 1)
+        .drop("_claims")
     )
-    marked = lookup(rows, contested, key.columns)
-    return flag(marked, fault(F.col("_row") != F.col("_winner"), "duplicate", key.name)).drop("_row", "_winner")
+    marked, is_rival = lookup(rows, contested, key.columns), is_sound(rows) & F.isnotnull("_taken")
+
+    # Stored ids tell even identical rows apart, and stay the same when a task is run again.
+    rivals = materialize(marked.where(is_rival).withColumn("_row", F.monotonically_increasing_id()))
+    winners = rivals.groupBy(*key_columns).agg(F.min(F.struct(*columns(prefer), "_row"))["_row"].alias("_winner"))
+    loses = F.col("_taken") | (F.col("_row") != F.col("_winner"))
+    ranked = flag(lookup(rivals, winners, key.columns), fault(loses, "duplicate", key.name))
+    return union_all([marked.where(~is_rival), ranked]).drop("_taken", "_row", "_winner")
 
 
 def _flag_below_orphans(rows: DataFrame, held: DataFrame | None, key: ForeignKey) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablehaul.functions.digests import digest_halves, digest_text
-from tablehaul.operators.ingest import RejectLimit, for_table, judge_files, status_under
+from tablehaul.operators.ingest import RejectLimit, for_table, screen_files, status_under
 from tablehaul.operators.verify import checksums
 from tablehaul.plans.history import latest_status
 from tablehaul.scale.scratch import temporary_steps
@@ -52,9 +52,9 @@ class LoadFiles:
     def __call__(self, batch: Batch) -> None:
         records = split_files(batch.rows, self.file_format, keep_empty=True)
         parsed = parse_records(records, self.file_format, self.fields)
-        judged = judge_files(parsed, [self.file_id], status_under(self.limit))
-        batch.append(self.table, for_table(judged.records, self.table), quarantine=True)
-        batch.append(self.file_log, judged.files)
+        screened = screen_files(parsed, [self.file_id], status_under(self.limit))
+        batch.append(self.table, for_table(screened.records, self.table), quarantine=True)
+        batch.append(self.file_log, screened.files)
 
 
 @dataclass(frozen=True)
