@@ -22,7 +22,7 @@ def checksum_file_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fingerprint_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A fingerprint of each segment on each side, small enough to compare across sites."""
     source, destination = (
-        verify.portable_fingerprints(rows, [F.lit(side).alias("side"), "segment_no"])
+        verify.portable_fingerprints(rows, ["segment_no"]).select(F.lit(side).alias("side"), "*")
         for side, rows in zip(("src", "dst"), _sides(spark, sf_dir), strict=True)
     )
     return source.union(destination)

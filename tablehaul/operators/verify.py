@@ -20,6 +20,8 @@ from tablehaul.sources.formats import cut
 from tablehaul.sources.frames import local_frame
 from tablehaul.sources.table import Table
 
+_SUMS = ("sum_1", "sum_2", "sum_3", "sum_4")
+
 
 def _with_digest(rows: DataFrame, line: Column) -> DataFrame:
     high, low = digest_halves(F.col("_md5"))
@@ -58,27 +60,39 @@ def file_checksums(files: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def portable_fingerprints(rows: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
+def portable_fingerprints(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group, a fingerprint that any database with MD5 can compute too, for copies that lie far apart.
 
     It is ``row_count``, ``xor_digest``, and ``sum_1`` to ``sum_4`` over the digests' quarters. The sums tell apart
     what the XOR cannot, such as a row that is there three times instead of once.
     """
-    quarters = digest_quarters(F.col("_high"), F.col("_low"))
-    sums = (exact_sum(quarter).alias(f"sum_{number}") for number, quarter in enumerate(quarters, 1))
-    totals = (F.count("*").alias("row_count"), _xor_of_digests().alias("xor_digest"), *sums)
-    return _with_digest(spread(rows), framed_row(rows.schema)).groupBy(*by).agg(*totals)
+    return _add_up_digests(_with_digest(spread(rows), framed_row(rows.schema)), by)
 
 
 def fingerprints(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group, ``row_count`` and a ``fingerprint`` of the other columns: the sums of two 64-bit row hashes.
+    """Per group, ``row_count`` and a ``fingerprint`` of the other columns, from two fast 64-bit hashes of each row.
 
     Groups with the same rows the same number of times have the same fingerprint; others all but never do.
     """
     compared = [field for field in rows.schema if field.name not in by]
-    sums = (exact_sum(row_hash(compared, seed)) for seed in (1, 2))
-    fingerprint = F.concat_ws(":", F.count("*"), *sums)
-    return rows.groupBy(*columns(by)).agg(F.count("*").alias("row_count"), fingerprint.alias("fingerprint"))
+    totals = _add_up_digests(rows.withColumns({"_high": row_hash(compared, 1), "_low": row_hash(compared, 2)}), by)
+    return totals.select(*columns(by), "row_count", F.concat_ws(":", "row_count", *_SUMS).alias("fingerprint"))
+
+
+def _add_up_digests(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One task's sums of 32-bit numbers fit in 64 bits. Only the tasks' totals need the much slower decimals."""
+    quarters = zip(_SUMS, digest_quarters(F.col("_high"), F.col("_low")), strict=True)
+    per_task = rows.withColumn("_task", F.spark_partition_id()).groupBy(*columns(by), "_task")
+    subtotals = per_task.agg(
+        F.count("*").alias("row_count"),
+        *(F.bit_xor(half).alias(half) for half in ("_high", "_low")),
+        *(F.sum(quarter).alias(name) for name, quarter in quarters),
+    )
+    return subtotals.groupBy(*columns(by)).agg(
+        F.zeroifnull(F.sum("row_count")).alias("row_count"),
+        _xor_of_digests().alias("xor_digest"),
+        *(exact_sum(name).alias(name) for name in _SUMS),
+    )
 
 
 def _both_sides(source: DataFrame, destination: DataFrame) -> DataFrame:

@@ -2,85 +2,103 @@
 
 Both searches solve one equation per node: its distance is the best of its own start value and, over its links, the
 target's distance plus the link's length. Each pass substitutes the targets' equations into those that use them. A
-target with a single link of its own is jumped over, so a chain of n links takes about log2(n) passes, and the number
-of links never grows. Every pass is stored in the shared folder, which keeps plans short and survives lost executors.
+target with a single link of its own is jumped over, so a chain of n links takes about log2(n) passes. The number of
+links never grows, and a node leaves the passes as soon as no link touches it.
+
+Every pass is stored in the shared folder, which keeps plans short and survives lost executors. Its rows are the
+equations' terms: a ``node``, a ``length``, and a ``target`` unless the term is the node's best value so far.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablehaul.functions.columns import stacked
 from tablehaul.scale.scratch import materialize_and_test
 from tablehaul.scale.skew import lookup
+from tablehaul.sources.frames import union_all
 
-# Jumping around a cycle doubles a link's length with each pass. No true distance comes near this bound.
+# Jumping around a cycle doubles a link's length with each pass, so lengths are held to this many links. No true
+# distance comes near it.
 _ENDLESS = 2**60
 
+_TERM = ["node", "target", "length"]
+
 
 def nearest_origin(links: DataFrame, starts: DataFrame) -> DataFrame:
     """For each node that can reach a start over its links: ``node``, the least ``distance``, and that ``origin``.
 
-    ``links`` has ``node`` and ``target``; ``starts`` has ``node``, ``distance`` and ``origin``. The least origin wins
-    a tie, and cycles change nothing.
+    ``links`` has ``node`` and ``target``; ``starts`` has ``node``, ``distance`` and a 64-bit ``origin``. The least
+    origin wins a tie, and cycles change nothing.
     """
-    improved = F.col("target").isNull() & ~F.col("way").eqNullSafe(F.col("before"))
-    solved = _solve(links, starts, F.min, keep_going=improved)
-    return solved.where(F.col("target").isNull()).select("node", "way.*")
+    # A link is longer than any two origins are apart, so a single number orders by distance and then by origin.
+    unit, middle = F.lit(Decimal(2**64)), F.lit(Decimal(2**63))
+    values = starts.select("node", (F.col("distance") * unit + middle + F.col("origin")).alias("length"))
+    is_value, length = F.isnull("target"), F.col("length")
+    solved = _solve(links, values, unit, F.min, keep_going=is_value & ~length.eqNullSafe(F.col("length_before")))
+    distance, origin = F.call_function("div", length, unit), (length % unit - middle).cast("bigint")
+    return solved.where(is_value & length.isNotNull()).select(
+        "node", distance.alias("distance"), origin.alias("origin")
+    )
 
 
 def longest_chain(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """For each ``node``, the number of links in its longest chain as ``distance``; null if it leads into a cycle."""
-    starts = nodes.select("node", F.lit(0).alias("distance"), F.lit(0).alias("origin"))
+    values, unit = nodes.select("node", F.lit(0).alias("length")), F.lit(1).cast("bigint")
     # While a chain without a cycle is left, some link ends at a node that has no links of its own.
-    solved = _solve(links, starts, F.max, keep_going=F.col("ended"))
-    return solved.groupBy("node").agg(F.when(F.count("target") == 0, F.max("way.distance")).alias("distance"))
+    solved = _solve(links, values, unit, F.max, keep_going=F.col("reached_an_end"))
+    return solved.groupBy("node").agg(F.when(F.count("target") == 0, F.max("length")).alias("distance"))
 
 
-def _way(distance: Column, origin: Column) -> Column:
-    return F.struct(distance.cast("bigint").alias("distance"), origin.cast("bigint").alias("origin"))
-
+def _solve(
+    links: DataFrame, values: DataFrame, unit: Column, best: Callable[[Column], Column], keep_going: Column
+) -> DataFrame:
+    first_terms = union_all([links.select("node", "target").distinct().withColumn("length", unit), values])
+    terms, going = materialize_and_test(first_terms, F.isnotnull("target"))
+    substitute, settled = _substitution(unit, best), []
+    while going:
+        result, going = materialize_and_test(substitute(terms), keep_going)
+        settled.append(result.where(~F.col("in_use")).select(_TERM))
+        terms = result.where("in_use").select(_TERM)
+    return union_all([terms, *settled])
 
-def _solve(links: DataFrame, starts: DataFrame, best: Callable[[Column], Column], keep_going: Column) -> DataFrame:
-    """The terms of the equations: one row per link, and one without a ``target`` for the best value so far."""
-    no_target, no_origin = F.lit(None).cast("bigint"), F.lit(None)
-    first_terms = links.select("node", "target", _way(F.lit(1), no_origin).alias("way")).distinct()
-    first_terms = first_terms.union(starts.select("node", no_target, _way(F.col("distance"), F.col("origin"))))
-    terms, going = materialize_and_test(first_terms, F.col("target").isNotNull())
 
-    is_value, length = F.col("target").isNull(), F.col("way.distance")
+def _substitution(unit: Column, best: Callable[[Column], Column]) -> Callable[[DataFrame], DataFrame]:
+    """One pass. Its expressions are built once, as they are the same every time."""
+    is_link, length, nothing = F.isnotnull("target"), F.col("length"), F.lit(None)
     equation = [
-        best(F.when(is_value, F.col("way"))).alias("value"),
+        best(F.when(~is_link, length)).alias("value"),
         F.count("target").alias("links"),
         F.max("target").alias("next_target"),
-        F.max(F.when(~is_value, length)).alias("next_length"),
+        F.max(F.when(is_link, length)).alias("next_length"),
     ]
 
-    def term(target: Column, way: Column) -> Column:
-        return F.struct(target.alias("target"), way.alias("way"), (F.col("links") == 0).alias("ended"))
+    def beyond(more: str) -> Column:
+        return F.when(F.isnotnull(more), F.least(length + F.col(more), unit * _ENDLESS))
 
-    def beyond(distance: str) -> Column:
-        return F.least(length + F.col(distance), F.lit(_ENDLESS))
-
-    through_target = term(no_target, _way(beyond("value.distance"), F.col("value.origin")))
-    jump = term(F.col("next_target"), _way(beyond("next_length"), no_origin))
-    substituted = F.array(
-        F.when(F.col("value").isNotNull(), through_target),
-        F.when(F.col("links") == 1, jump).when(F.col("links") > 1, term(F.col("target"), F.col("way"))),
-    )
+    node, ends, jumps = F.col("node").cast("bigint"), F.col("links") == 0, F.col("links") == 1
+    target = F.when(jumps, F.col("next_target")).otherwise(F.col("target")).cast("bigint")
+    # A link offers its node the target's value. Unless it ends there it stays, and keeps both of its nodes in use.
+    offspring = [
+        [node, nothing, beyond("value"), ends],
+        [F.when(~ends, node), target, F.when(jumps, beyond("next_length")).otherwise(length), ends],
+        [F.when(~ends, target), nothing, nothing, ends],
+    ]
     merged = [
-        best(F.col("way")).alias("way"),
-        best(F.when(F.col("ended").isNull(), F.col("way"))).alias("before"),
-        F.bool_or("ended").alias("ended"),
+        best(length).alias("length"),
+        best(F.when(F.isnull("ends"), length)).alias("length_before"),
+        F.bool_or("ends").alias("reached_an_end"),
+        (F.count_if(~F.col("ends")) > 0).alias("in_use"),
     ]
 
-    while going:
+    def substitute(terms: DataFrame) -> DataFrame:
         equations = terms.groupBy(F.col("node").alias("target")).agg(*equation)
-        joined = lookup(terms.where(~is_value), equations, ["target"], "inner")
-        new_terms = joined.select("node", F.inline(F.array_compact(substituted)))
-        old_values = terms.where(is_value).select("node", "target", "way")
-        all_terms = new_terms.unionByName(old_values, allowMissingColumns=True)
-        terms, going = materialize_and_test(all_terms.groupBy("node", "target").agg(*merged), keep_going)
-    return terms
+        joined = lookup(terms.where(is_link), equations, ["target"], "inner")
+        new_terms = joined.select(stacked(offspring, *_TERM, "ends")).where(F.isnotnull("node"))
+        return union_all([new_terms, terms.where(~is_link)]).groupBy("node", "target").agg(*merged)
+
+    return substitute

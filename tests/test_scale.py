@@ -112,14 +112,14 @@ def test_longest_chains_equal_peeling_off_one_wave_at_a_time(spark, seed):
 @pytest.mark.parametrize(("seed", "broadcast_limit"), [(3, "10m"), (4, "-1")])
 def test_nearest_origins_equal_a_search_step_by_step(spark, configure, seed, broadcast_limit):
     configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
-    links, starts = random_links(seed), [(node, 0, node) for node in (2, 5, 9, 30)]
+    links, starts = random_links(seed), [(2, 0, 2**63 - 1), (5, 0, -(2**63)), (9, 1, -1), (30, 0, 0)]
     best = {node: (distance, origin) for node, distance, origin in starts}
     for _ in range(120):
         for node, target in links:
             if target in best:
                 best[node] = min((best[target][0] + 1, best[target][1]), best.get(node, (999, 0)))
     found = graphs.nearest_origin(
-        frame_of(spark, links), local_frame(spark, starts, "node bigint, distance int, origin int")
+        frame_of(spark, links), local_frame(spark, starts, "node bigint, distance int, origin bigint")
     )
     assert_same_rows(found, [(node, *way) for node, way in best.items()])
 
