@@ -24,14 +24,7 @@ SINGLE_BYTE_CHARSETS = {
 }
 CHARSETS = (UTF8, *SINGLE_BYTE_CHARSETS)
 
-
-def bytes_as_characters(content: Column) -> Column:
-    """One character for each byte, so that text functions can work on any bytes."""
-    return F.decode(content, "ISO-8859-1")
-
-
-def characters_as_bytes(text: Column) -> Column:
-    return F.encode(text, "ISO-8859-1")
+_ONE_CHARACTER_PER_BYTE = "ISO-8859-1"
 
 
 def decode(content: Column, charset: str) -> Column:
@@ -41,7 +34,7 @@ def decode(content: Column, charset: str) -> Column:
     """
     if charset == UTF8:
         return F.try_validate_utf8(content.cast("string"))
-    text = raw = bytes_as_characters(content)
+    text = raw = F.decode(content, _ONE_CHARACTER_PER_BYTE)
     if changed := _differences_from_latin1(charset):
         text = F.translate(raw, "".join(changed), "".join(changed.values()))
     if invalid := "".join(byte for byte, meaning in _meanings(charset).items() if not meaning):
@@ -54,7 +47,8 @@ def encode(text: Column, charset: str) -> Column:
     if charset == UTF8:
         return text.cast("binary")
     changed = _differences_from_latin1(charset)
-    return characters_as_bytes(F.translate(text, "".join(changed.values()), "".join(changed)) if changed else text)
+    raw = F.translate(text, "".join(changed.values()), "".join(changed)) if changed else text
+    return F.encode(raw, _ONE_CHARACTER_PER_BYTE)
 
 
 def decode_each(content: Column, charset: Column, accepted: Iterable[str] = CHARSETS) -> Column:

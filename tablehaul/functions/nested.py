@@ -86,19 +86,17 @@ def _elements_with_sub_arrays(inner: Column) -> Column:
 
 
 def _top_level_items(tokens: Column) -> Column:
-    """Join the tokens of each sub-array into one item; null if a brace stays open.
+    """Join the tokens of each sub-array into one item; null if the braces do not pair up.
 
-    No pattern can pair up braces, so a fold notes each token after which the depth is zero. It notes them in a text,
-    which is many times cheaper to extend than an array.
+    No pattern can count braces. But the depth is zero exactly between closing brace n and opening brace n + 1,
+    wherever those two come in that order, so the places of the braces are all it takes.
     """
 
-    def state(depth: Column, seen: Column, cuts: Column) -> Column:
-        return F.struct(depth.alias("depth"), seen.alias("seen"), cuts.alias("cuts"))
+    def places(brace: str) -> Column:
+        return F.array_compact(F.transform(tokens, lambda token, place: F.when(token == brace, place)))
 
-    def step(before: Column, token: Column) -> Column:
-        depth = before["depth"] + F.when(token == "{", 1).when((token == "}") & (before["depth"] > 0), -1).otherwise(0)
-        seen, cuts = before["seen"] + 1, before["cuts"]
-        return state(depth, seen, F.when(depth == 0, F.concat_ws(",", cuts, seen.cast("string"))).otherwise(cuts))
+    def top_level(closed: Column, opened: Column) -> Column:
+        return F.when(closed < opened, F.sequence(closed + 1, opened)).otherwise(F.array())
 
     def between(cuts: Column) -> Column:
         def item(end: Column, index: Column) -> Column:
@@ -106,10 +104,10 @@ def _top_level_items(tokens: Column) -> Column:
 
         return F.transform(F.slice(cuts, 2, F.array_size(cuts) - 1), item)
 
-    def finish(last: Column) -> Column:
-        return F.when(last["depth"] == 0, bind(F.split(last["cuts"], ",").cast("array<int>"), between))
-
-    return F.aggregate(tokens, state(F.lit(0), F.lit(0), F.lit("0")), step, finish)
+    opening, closing = places("{"), places("}")
+    balanced = F.forall(F.zip_with(opening, closing, lambda opened, closed: opened < closed), lambda paired: paired)
+    cuts = F.flatten(F.zip_with(F.array_prepend(closing, -1), F.array_append(opening, F.array_size(tokens)), top_level))
+    return F.when(balanced, bind(cuts, between))
 
 
 def _enclosed(opening: str, text: Column, closing: str) -> Column:

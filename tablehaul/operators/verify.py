@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablehaul.definitions import LEAF
-from tablehaul.functions.charsets import bytes_as_characters, characters_as_bytes
+from tablehaul.functions.charsets import encode
 from tablehaul.functions.columns import column, columns, first_case
 from tablehaul.functions.digests import digest_halves, digest_quarters, digest_text, exact_sum, framed_row, row_hash
 from tablehaul.scale.scratch import materialize
 from tablehaul.scale.sizing import spread
-from tablehaul.sources.formats import cut
+from tablehaul.sources.formats import TextFormat
 from tablehaul.sources.frames import local_frame
+from tablehaul.sources.records import RECORD, RECORD_NO, split_files
 from tablehaul.sources.table import Table
 
 _SUMS = ("sum_1", "sum_2", "sum_3", "sum_4")
@@ -46,14 +47,15 @@ def file_checksums(files: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Lines are bytes up to an LF, less one CR at their end, whatever the file's format or character set.
     """
-    text, line = bytes_as_characters(F.col("content")), F.col("line")
-    lines = spread(files).select(*by, F.posexplode_outer(cut(text, "\n")).alias("n", "line"))
+    # In Latin-1 every byte is a character, so any file can be cut as text.
+    any_bytes, line = TextFormat(charset="LATIN1"), F.col(RECORD)
+    lines = split_files(spread(files.select(*by, "content")), any_bytes, keep_empty=True)
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return (
-        _with_digest(lines, characters_as_bytes(without_return))
+        _with_digest(lines, encode(without_return, any_bytes.charset))
         .groupBy(*by)
         .agg(
-            F.count_if(F.coalesce("n", F.lit(0)) == 0).alias("file_count"),
+            F.count_if(F.zeroifnull(RECORD_NO) <= 1).alias("file_count"),
             F.count(line).alias("line_count"),
             _xor_of_digests().alias("checksum"),
         )

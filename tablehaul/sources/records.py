@@ -190,7 +190,7 @@ def _join_broken_records(lines: DataFrame, csv: CsvFormat, labels: list[Column])
     counted = numbered.join(blocks, ["_file", "_block"]).withColumn("_seen", F.col("_earlier") + in_block.over(so_far))
 
     is_whole = (F.col("_odd") == 0) & (F.col("_seen") % 2 == 0)
-    pieces = F.array_sort(F.collect_list(F.struct("_block", "_line", "value")))["value"]
+    pieces = F.sort_array(F.collect_list(F.struct("_block", "_line", "value")))["value"]
     joined = (
         counted.where(~is_whole)
         .groupBy(*labels, "_file", F.shiftright(F.col("_seen") + 1, 1))
