@@ -7,6 +7,7 @@ from tablehaul.definitions import (
     External,
     ForeignKey,
     Policy,
+    RejectLimit,
     SequenceState,
     TableDef,
     UniqueKey,
@@ -48,6 +49,7 @@ __all__ = [
     "PartitionByValue",
     "PartitionTree",
     "Policy",
+    "RejectLimit",
     "Rewrite",
     "SchemaName",
     "Schemas",

@@ -137,6 +137,21 @@ class View:
     materialized: bool = False
 
 
+@dataclass(frozen=True)
+class RejectLimit:
+    """The most malformed records that a load tolerates, in ``rows`` or in ``percent``. Exactly the limit passes."""
+
+    amount: int
+    unit: str = "rows"
+
+    def __post_init__(self) -> None:
+        if self.unit not in ("rows", "percent") or self.amount < 0:
+            raise InvalidRequest("a reject limit is a number of rows or percent, and not negative")
+
+    def exceeded(self, rejects: Column, records: Column) -> Column:
+        return rejects > self.amount if self.unit == "rows" else rejects * 100 > records * self.amount
+
+
 @dataclass(frozen=True)
 class External:
     """Rows kept outside the warehouse, in files of one ``format`` at several ``locations`` or in another system.
@@ -148,6 +163,7 @@ class External:
     locations: tuple[str, ...] = ()
     options: dict[str, object] = field(default_factory=dict)
     force_not_null: tuple[str, ...] = ()
+    reject_limit: RejectLimit | None = None
     writable: bool = False
     compression: str | None = None
 

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablehaul.definitions import SHARD, Distribution, TableDef
+from tablehaul.definitions import SHARD, Distribution, RejectLimit, TableDef
 from tablehaul.functions.text import exact_decimal_pattern
 from tablehaul.jobs.inputs import new_table, read_input
 from tablehaul.operators import ingest
-from tablehaul.operators.ingest import RejectLimit
 from tablehaul.operators.load import load
 from tablehaul.scale.concurrency import side_by_side
 from tablehaul.sources.formats import CsvFormat, FixedWidthFormat, RecordFormat, TextFormat

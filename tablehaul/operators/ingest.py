@@ -3,40 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablehaul.definitions import FAULT, RESERVED_COLUMNS
-from tablehaul.errors import InvalidRequest
+from tablehaul.definitions import FAULT, RESERVED_COLUMNS, RejectLimit, TableDef
 from tablehaul.functions.columns import columns, first_case
 from tablehaul.operators.load import APPEND, LoadResult, load, publish
 from tablehaul.operators.staging import ERRORS, stage
 from tablehaul.scale.scratch import materialize, materialize_and_test
 from tablehaul.scale.skew import lookup
+from tablehaul.sources.external import read_external
 from tablehaul.sources.frames import union_all
 from tablehaul.sources.ledger import FAILED, SKIPPED, SUCCEEDED, Outcome
 from tablehaul.sources.records import RECORD_NO
 from tablehaul.sources.table import Table
 
 
-@dataclass(frozen=True)
-class RejectLimit:
-    """The most malformed records that a load tolerates, in ``rows`` or in ``percent``. Exactly the limit passes."""
-
-    amount: int
-    unit: str = "rows"
-
-    def __post_init__(self) -> None:
-        if self.unit not in ("rows", "percent") or self.amount < 0:
-            raise InvalidRequest("a reject limit is a number of rows or percent, and not negative")
-
-    def exceeded(self, rejects: Column, records: Column) -> Column:
-        return rejects > self.amount if self.unit == "rows" else rejects * 100 > records * self.amount
-
-
 def for_table(parsed: DataFrame, table: Table) -> DataFrame:
     """Choose a table's columns by name from records, which also carry those of their files."""
     return parsed.select(*columns(table.definition.names), *(c for c in parsed.columns if c in RESERVED_COLUMNS))
@@ -81,6 +65,14 @@ def load_within_limit(
     return LimitedLoad(result, tallies)
 
 
+def load_external(table: Table, feed: TableDef, mode: str = APPEND) -> LoadResult:
+    """Load an external table under the reject limit that it declares. Without one, any malformed record fails it."""
+    rows, limit = read_external(table.spark, feed, keep_faults=True), feed.external.reject_limit
+    if limit is None:
+        return load(table, for_table(rows, table), mode)
+    return load_within_limit(table, rows, limit, mode=mode).result.or_raise()
+
+
 def tally_files(parsed: DataFrame, file_columns: Sequence[str], status: Column) -> DataFrame:
     """One row per file with ``record_count``, ``rejects`` and a ``status`` computed from them.
 

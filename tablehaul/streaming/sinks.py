@@ -12,8 +12,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablehaul.definitions import RejectLimit
 from tablehaul.functions.digests import digest_halves, digest_text
-from tablehaul.operators.ingest import RejectLimit, for_table, screen_files, status_under
+from tablehaul.operators.ingest import for_table, screen_files, status_under
 from tablehaul.operators.verify import checksums
 from tablehaul.plans.history import latest_status
 from tablehaul.scale.scratch import temporary_steps

@@ -8,9 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablehaul import CsvFormat, External, FixedWidthFormat, InvalidRequest, TableDef, TextFormat
+from tablehaul import (
+    CsvFormat,
+    External,
+    FixedWidthFormat,
+    InvalidRequest,
+    LoadFailed,
+    RejectLimit,
+    TableDef,
+    TextFormat,
+)
 from tablehaul.migration.transfer import copy_through_files
-from tablehaul.operators.ingest import RejectLimit, load_records, load_within_limit
+from tablehaul.operators.ingest import load_external, load_records, load_within_limit
 from tablehaul.operators.relations import read_relation
 from tablehaul.sources.external import read_external, unload, write_external
 from tablehaul.sources.frames import local_frame
@@ -159,6 +168,21 @@ def test_exactly_the_reject_limit_passes(spark, warehouse, tmp_path, limit, pass
     assert_same_rows(table.errors(), [("three", "bad_value", "i")])
 
 
+def test_an_external_table_is_loaded_under_the_limit_that_it_declares(warehouse, tmp_path):
+    (tmp_path / "feed.txt").write_text("1\ntwo\n")
+    table = warehouse.create_table("d.s.t", TableDef.of("i int"))
+
+    def feed(name, limit):
+        external = External("text", (str(tmp_path / "feed.txt"),), reject_limit=limit)
+        return warehouse.create_table(f"d.s.{name}", TableDef.of("i int", external=external)).definition
+
+    for definition in (feed("strict", None), feed("tight", RejectLimit(10, "percent"))):
+        with pytest.raises(LoadFailed):
+            load_external(table, definition)
+    assert load_external(table, feed("loose", RejectLimit(1))).rows_rejected == 1
+    assert held(table) == [1]
+
+
 def test_an_external_table_reads_its_own_dialect_and_refuses_what_is_broken(spark, warehouse, tmp_path):
     path, options = tmp_path / "feed.csv", {"delimiter": "|", "quote": "'", "charset": "WIN1252"}
     external = External("csv", (str(path),), options, force_not_null=("v",))

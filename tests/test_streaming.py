@@ -2,8 +2,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tablehaul import CsvFormat, TableDef
-from tablehaul.operators.ingest import RejectLimit
+from tablehaul import CsvFormat, RejectLimit, TableDef
 from tablehaul.operators.verify import checksums
 from tablehaul.plans.history import STATUS_SCHEMA
 from tablehaul.sources.frames import local_frame
