@@ -9,7 +9,7 @@ from tablehaul.errors import InvalidRequest
 
 # Databases and schemas that a source cluster keeps for itself. They are never migrated.
 TEMPLATE_DATABASES = ("template0", "template1")
-SYSTEM_SCHEMAS = ("gp_toolkit", "gpexpand", "information_schema", "pg_bitmapindex", "pg_ext_aux")
+SYSTEM_SCHEMAS = ("information_schema", "gp_toolkit", "gpexpand", "pg_bitmapindex", "pg_ext_aux")
 TEMPORARY_SCHEMA_PREFIX = "pg_temp_"
 
 # A part of a name is written in double quotes if it holds one of these characters.

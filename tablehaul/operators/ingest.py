@@ -12,7 +12,7 @@ from tablehaul.definitions import FAULT, RESERVED_COLUMNS, RejectLimit, TableDef
 from tablehaul.functions.columns import columns, first_case
 from tablehaul.operators.load import APPEND, LoadResult, load, publish
 from tablehaul.operators.staging import ERRORS, stage
-from tablehaul.scale.scratch import materialize, materialize_and_test
+from tablehaul.scale.scratch import materialize, materialize_and_test, temporary_steps
 from tablehaul.scale.skew import lookup
 from tablehaul.sources.external import read_external
 from tablehaul.sources.frames import union_all
@@ -20,6 +20,8 @@ from tablehaul.sources.ledger import FAILED, SKIPPED, SUCCEEDED, Outcome
 from tablehaul.sources.records import RECORD_NO
 from tablehaul.sources.table import Table
 
+FAILED_TRANSFERS = ("broken", "count_mismatch")
+
 
 def for_table(parsed: DataFrame, table: Table) -> DataFrame:
     """Choose a table's columns by name from records, which also carry those of their files."""
@@ -65,6 +67,7 @@ def load_within_limit(
     return LimitedLoad(result, tallies)
 
 
+@temporary_steps()
 def load_external(table: Table, feed: TableDef, mode: str = APPEND) -> LoadResult:
     """Load an external table under the reject limit that it declares. Without one, any malformed record fails it."""
     rows, limit = read_external(table.spark, feed, keep_faults=True), feed.external.reject_limit
@@ -86,14 +89,13 @@ def transfer_status() -> Column:
     """A transfer's status, from its tally and the sender's own count in ``rows_sent``."""
     sent = F.col("rows_sent")
     cases = {
-        "broken": F.col("rejects") > 0, "unverified": sent.isNull(), "count_mismatch": sent != F.col("record_count")
+        "broken": F.col("rejects") > 0,
+        "unverified": sent.isNull(),
+        "count_mismatch": sent != F.col("record_count"),
     }
     return first_case(cases, "ok")
 
 
-FAILED_TRANSFERS = ("broken", "count_mismatch")
-
-
 def status_under(limit: RejectLimit) -> Column:
     """A file's status when the limit holds for each file alone."""
     records = F.col("record_count")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,7 @@ from tablehaul.sources.frames import collect_at_most, local_frame
 from tablehaul.sources.table import Table
 
 _SLOTS = 4096
+_LEAST_ROWS_PER_WRITER = 1000
 
 # Without a shuffle every task writes a file for each leaf and shard that it meets. Up to this many times more files
 # than a shuffle would leave are cheaper than moving all rows across the network.
@@ -50,25 +52,32 @@ class Census:
         self._slot = F.pmod(F.hash(*labels_of(rows)), F.lit(_SLOTS)).alias("_slot")
         leaf = F.col(LEAF) if LEAF in rows.columns else F.lit(WHOLE).alias(LEAF)
         pieces = rows.select(leaf, self._slot, F.spark_partition_id().alias("task"))
-        grouped = pieces.groupBy(*pieces.columns).count().groupingSets([[LEAF], ["_slot"]], LEAF, "_slot")
-        totals = collect_at_most(grouped.agg(F.sum("count"), F.count("*")), MAX_LEAVES + _SLOTS, "leaves")
-        self.by_leaf = {leaf: count for leaf, slot, count, _ in totals if slot is None}
-        self._slots = [(count, tasks, slot) for _, slot, count, tasks in totals if slot is not None]
+        levels = pieces.groupBy(*pieces.columns).count().groupingSets([[LEAF], ["_slot"], []], LEAF, "_slot")
+        totals = levels.agg(F.sum("count"), F.count("*"), F.approx_count_distinct("task"))
+
+        self.by_leaf, self._by_slot, self._files, self._tasks = {}, {}, 0, 0
+        for leaf, slot, count, files, tasks in collect_at_most(totals, MAX_LEAVES + _SLOTS, "leaves"):
+            if leaf is not None:
+                self.by_leaf[leaf] = count
+            elif slot is not None:
+                self._by_slot[slot] = count
+            else:
+                self._files, self._tasks = files, tasks
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows to evenly loaded writers, if that saves many files or puts idle cores to work.
 
         Small leaves and shards share a writer. A hot one is salted over as many as its share of the rows calls for.
         """
-        if not self._slots:
-            return rows
-        counts, tasks, _ = zip(*self._slots, strict=True)
-        writers = task_count(rows)
-        if sum(tasks) <= _FILES_WORTH_A_SHUFFLE * (writers + len(counts)) and 2 * max(tasks) >= writers:
+        total = sum(self._by_slot.values())
+        writers = min(task_count(rows), total // _LEAST_ROWS_PER_WRITER + 1)
+        saves_files = self._files > _FILES_WORTH_A_SHUFFLE * (writers + len(self._by_slot))
+        cores_idle = 2 * self._tasks < min(writers, rows.sparkSession.sparkContext.defaultParallelism)
+        if not total or not (saves_files or cores_idle):
             return rows
 
-        quota, placed, shares = sum(counts) / writers, 0, []
-        for count, _, slot in sorted(self._slots, reverse=True):
+        quota, placed, shares = total / writers, 0, []
+        for slot, count in Counter(self._by_slot).most_common():
             shares.append((slot, int(placed / quota), max(round(count / quota), 1)))
             placed += count
         assignment = local_frame(rows.sparkSession, shares, "_slot int, _first int, _ways int")
@@ -113,10 +122,15 @@ def one_replica(rows: DataFrame, shard_column: str) -> DataFrame:
 
 
 def save_bucketed(table: Table, name: str, folder: str) -> DataFrame:
-    """Publish a table in Spark's catalog with a bucket per shard, so that joins on its key need no shuffle."""
+    """Publish a table in Spark's catalog with a bucket per shard, so that joins on its key need no shuffle.
+
+    The ``folder`` must be new.
+    """
     keys, shards = table.definition.distribution.keys, table.definition.distribution.shards
     if not keys or not shards:
         raise InvalidRequest(f"{table.name} is not stored in shards by a key")
+    if table.warehouse.files.exists(folder):
+        raise InvalidRequest(f"{folder} exists already")
     table.scan().write.bucketBy(shards, *keys).option("path", folder).saveAsTable(name, "parquet")
     return table.spark.table(name)
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import logging
 import time
+from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from tablehaul.definitions import WHOLE
+from tablehaul.definitions import LEAF, WHOLE
 from tablehaul.errors import InvalidRequest, LoadFailed, WriteConflict
 from tablehaul.operators.staging import ERRORS, REFUSED, StagedLoad, stage
 from tablehaul.sources.ledger import FAILED, SKIPPED, SUCCEEDED, Outcome, new_run_stamp, timed
@@ -83,6 +84,15 @@ def load(
     return result
 
 
+def rewrite(table: Table) -> LoadResult:
+    """Write each leaf that several loads have added to as one. This merges small files and restores the key order."""
+    manifest = table.manifest()
+    leaves = {leaf for leaf, loads in Counter(part.leaf for part in manifest.parts).items() if loads > 1}
+    parts = [part for part in manifest.parts if part.leaf in leaves]
+    rows = table.read_parts(parts, [LEAF] if table.definition.partitioning else [])
+    return load(table, rows, TRUNCATE, leaves=sorted(leaves), manifest=manifest) if leaves else LoadResult(())
+
+
 def publish(
     staged: StagedLoad,
     mode: str,

@@ -60,8 +60,8 @@ class PartitionTree:
 
     def __post_init__(self) -> None:
         names = [node.name for node in self.nodes()]
-        if len(set(names)) != len(names) or not all(names):
-            raise InvalidRequest("every partition needs a name of its own")
+        if len(set(names)) != len(names) or not all(names) or any(name.startswith("_") for name in names):
+            raise InvalidRequest("every partition needs a name of its own that does not begin with an underscore")
 
     @classmethod
     def nested(cls, levels: Mapping[str, Sequence[Partition]], separator: str = "/") -> PartitionTree:
@@ -137,7 +137,9 @@ class PartitionByValue:
     expression: str
 
     def leaf_sql(self, types: Mapping[str, str]) -> str:
-        return f"coalesce(nullif(CAST(({self.expression}) AS string), ''), '{NULL_LEAF}')"
+        """A leading underscore is doubled, since names with just one are the library's own."""
+        text = f"regexp_replace(CAST(({self.expression}) AS string), '^_', '__')"
+        return f"coalesce(nullif({text}, ''), '{NULL_LEAF}')"
 
 
 def _choose(siblings: Sequence[Partition], levels: list[tuple[str, str]]) -> str:

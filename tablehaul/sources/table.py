@@ -77,10 +77,9 @@ class Table:
         self.name = name
         self._files = warehouse.files
         self._folder = warehouse.catalog_folder(*name)
-        versions = [int(file[:-5]) for file in self._files.children(self._folder) if file.endswith(".json")]
-        if not versions:
+        if not warehouse.has_table(name):
             raise NotFound(f"table {name} does not exist")
-        self._newest = self._read(max(versions))
+        self._newest = self._read(self._last_version(0))
         self.data_folder = self._newest.data_folder
 
     def __repr__(self) -> str:
@@ -90,13 +89,23 @@ class Table:
     def definition(self) -> TableDef:
         return (self.manifest() if self._newest.awaits else self._newest).definition
 
+    def _last_version(self, known: int) -> int:
+        """Versions have no gaps, so a few probes find the last of however many a stream has committed."""
+        step = 1
+        while step:
+            if self._files.exists(manifest_path(self._folder, known + step)):
+                known, step = known + step, step * 2
+            else:
+                step //= 2
+        return known
+
     def _read(self, version: int) -> Manifest:
         return from_json(Manifest, self._files.read_text(manifest_path(self._folder, version)))
 
     def manifest(self) -> Manifest:
         """The table as it is now, with the commits of other processes."""
-        while self._files.exists(manifest_path(self._folder, self._newest.version + 1)):
-            self._newest = self._read(self._newest.version + 1)
+        if (version := self._last_version(self._newest.version)) > self._newest.version:
+            self._newest = self._read(version)
         newest = current = self._newest
         while current.awaits and not self._files.exists(current.awaits):
             current = self._read(current.version - 1)

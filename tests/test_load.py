@@ -20,7 +20,7 @@ from tablehaul import (
 from tablehaul.definitions import LEAF, SHARD, WHOLE
 from tablehaul.operators import layout
 from tablehaul.operators.conform import fill_columns
-from tablehaul.operators.load import publish
+from tablehaul.operators.load import publish, rewrite
 from tablehaul.operators.staging import stage
 from tablehaul.sources.frames import local_frame
 from tests.support import assert_same_rows, data_files, fifties, held, local_path, number_table, numbers, plan_of, span
@@ -115,12 +115,13 @@ def test_one_leaf_or_shard_is_read_without_the_others(warehouse):
 
 
 def test_awkward_names_survive_as_folders_and_columns(spark, warehouse):
-    values = ["007", "7", "a/b=c", "[x]*{y}?", "100%", "é ü", None]
-    rows = local_frame(spark, zip(values, range(7)), "`a.b` string, `c``d e` int")
+    values = ["007", "7", "a/b=c", "[x]*{y}?", "100%", "é ü", None, "_errors"]
+    leaves = [*values[:-2], "null", "__errors"]
+    rows = local_frame(spark, zip(values, range(8)), "`a.b` string, `c``d e` int")
     definition = TableDef.of(rows.schema, partitioning=PartitionByValue("`a.b`"))
     table = warehouse.create_table(TableName("my db", "_s", "t[1]%"), definition)
     load(table, rows, quarantine=True)
-    assert_same_rows(table.scan(LEAF), [(value or "null", value, n) for n, value in enumerate(values)])
+    assert_same_rows(table.scan(LEAF), zip(leaves, values, range(8)))
 
 
 def test_a_writer_that_was_overtaken_changes_nothing(spark, warehouse):
@@ -187,6 +188,13 @@ def test_a_hot_shard_is_shared_among_writers(spark, monkeypatch):
     assert max(loads) < 1.3 * 48_000 / 8
 
 
+def test_rows_that_arrive_in_partition_order_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(layout, "task_count", lambda rows: 16)
+    rows = spark.range(32_000, numPartitions=16)
+    placed, _ = layout.arrange(rows.withColumn(LEAF, F.expr("string(id div 1000)")), TableDef.of(rows.schema), True)
+    assert "Exchange" not in plan_of(placed)
+
+
 def test_rows_that_know_their_place_are_not_shuffled(spark):
     definition = TableDef.of("i int", partitioning=fifties(1), distribution=Distribution(("i",), 4))
     rows = numbers(spark, 1, 9).withColumns({LEAF: F.lit("p1"), SHARD: F.col("i") % 4})
@@ -222,3 +230,13 @@ def test_clustering_sorts_the_files_of_every_leaf(spark, warehouse):
     load(table, numbers(spark, 1, 150).selectExpr("i * 77 % 150 + 1"))
     stored = [i for path in data_files(table) for i in pq.read_table(path, partitioning=None)["i"].to_pylist()]
     assert stored == span(1, 150)
+
+
+def test_a_rewrite_merges_appended_runs_into_one(spark, warehouse):
+    table = number_table(warehouse, NAME, 5, 9, cluster_by=("i",))
+    load(table, numbers(spark, 1, 4))
+    with pytest.raises(InvalidRequest):
+        layout.stored_order(table)
+    rewrite(table)
+    assert [row.i for row in sorted(layout.stored_order(table).collect())] == span(1, 9)
+    assert rewrite(table).rows_loaded == 0

@@ -46,7 +46,7 @@ COLUMNS = {
 
 
 @settings(
-    max_examples=4, deadline=None, database=None, phases=[Phase.generate], suppress_health_check=list(HealthCheck)
+    max_examples=4, derandomize=True, deadline=None, phases=[Phase.generate], suppress_health_check=list(HealthCheck)
 )
 @given(st.lists(st.tuples(*map(nullable, COLUMNS.values())), min_size=25, max_size=25))
 def test_every_type_survives_the_trip_through_text(spark, values):
