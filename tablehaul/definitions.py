@@ -41,6 +41,14 @@ class ColumnDef:
     labels: tuple[str, ...] = ()
     comment: str | None = None
 
+    @classmethod
+    def of(cls, column: T.StructField) -> ColumnDef:
+        """Spark does not check the length of a varchar on a cast, so it becomes text with a ``max_length``."""
+        comment = column.metadata.get("comment")
+        if isinstance(column.dataType, (T.CharType, T.VarcharType)):
+            return cls(column.name, "string", max_length=column.dataType.length, comment=comment)
+        return cls(column.name, type_text(column.dataType), comment=comment)
+
 
 @dataclass(frozen=True)
 class Distribution:
@@ -201,7 +209,7 @@ class TableDef:
     def of(cls, schema: T.StructType | str, **properties) -> TableDef:
         """A definition with the columns of a Spark schema or of a list like ``"id bigint, name string"``."""
         fields = _parse_schema(schema) if isinstance(schema, str) else schema
-        return cls(tuple(ColumnDef(f.name, type_text(f.dataType)) for f in fields), **properties)
+        return cls(tuple(map(ColumnDef.of, fields)), **properties)
 
     def with_column(self, name: str, **changes) -> TableDef:
         """The same definition with properties of one column changed."""

@@ -31,29 +31,47 @@ def merge_latest(
     manifest = table.manifest()
     names = [name for name in table.definition.names if name != action_column]
     old, new = table.read_parts(manifest.parts).select(*columns(names)), rows.select(*columns(names))
+    incoming_keys = materialize(_settle_keys(new, old, keys, version))
+    actions = incoming_keys.select(*columns(keys), "_action")
 
-    # One narrow aggregation settles every key, so that no task has to hold all rows of a key.
-    key_columns = columns(keys)
-    sightings = [new.select(*key_columns, column(version), F.lit(True).alias("_new")), old.select(*key_columns)]
-    action = F.when(F.count("_new") < F.count("*"), REPLACED).otherwise(INSERTED)
-    settled = union_all(sightings).groupBy(*key_columns)
-    settled = settled.agg(F.max(column(version)).alias("_latest"), F.when(F.bool_or("_new"), action).alias("_action"))
-    incoming_keys = materialize(settled.where(F.col("_action").isNotNull()))
-
-    latest = lookup(new, incoming_keys, keys, "inner", nulls_match=True)
-    latest = latest.where(column(version).eqNullSafe(F.col("_latest"))).drop("_latest").distinct()
-    kept = lookup(old, incoming_keys.select(*key_columns), keys, "left_anti", nulls_match=True)
-    merged = latest.unionByName(kept.withColumn("_action", F.lit(KEPT)))
-    stored = [F.col("_action") if name == action_column else column(name) for name in table.definition.names]
-    staged = stage(table, merged.select(*stored))
+    incoming = _latest_rows(new, incoming_keys, keys, version)
+    kept = lookup(old, actions.drop("_action"), keys, "left_anti", nulls_match=True)
+    if action_column:
+        incoming = lookup(incoming, actions.withColumnRenamed("_action", action_column), keys, nulls_match=True)
+        kept = kept.withColumn(action_column, F.lit(KEPT))
+    staged = stage(table, incoming.unionByName(kept).select(*columns(table.definition.names)))
 
     if action_column:
-        actions = staged.rows().select(column(action_column).alias("_action"))
+        done = staged.rows().select(column(action_column).alias("_action"))
     else:
-        actions = lookup(staged.rows(), incoming_keys, keys, nulls_match=True).fillna({"_action": KEPT})
-    counts = dict.fromkeys(ACTIONS, 0) | dict(actions.groupBy("_action").count().collect())
+        done = lookup(staged.rows().select(*columns(keys)), actions, keys, nulls_match=True).fillna({"_action": KEPT})
+    counts = dict.fromkeys(ACTIONS, 0) | dict(done.groupBy("_action").count().collect())
 
     result = publish(staged, TRUNCATE, skip_empty=False, manifest=manifest.with_progress(LAST_MERGE, counts))
     table.warehouse.ledger.record(result.outcomes)
     result.or_raise()
     return counts
+
+
+def _settle_keys(new: DataFrame, old: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """One narrow aggregation decides about every incoming key, so that no task has to hold all rows of one."""
+    sightings = [new.select(*columns(keys), column(version), F.lit(True).alias("_new")), old.select(*columns(keys))]
+    return (
+        union_all(sightings)
+        .groupBy(*columns(keys))
+        .agg(
+            F.count("_new").alias("_offers"),
+            F.max(column(version)).alias("_latest"),
+            F.when(F.count("_new") < F.count("*"), REPLACED).otherwise(INSERTED).alias("_action"),
+        )
+        .where(F.col("_offers") > 0)
+    )
+
+
+def _latest_rows(new: DataFrame, incoming_keys: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """Most keys come once, and their rows pass straight through. Only the others are compared."""
+    repeated = incoming_keys.where(F.col("_offers") > 1).drop("_action")
+    marked, is_repeated = lookup(new, repeated, keys, nulls_match=True), F.isnotnull("_offers")
+    latest = marked.where(is_repeated & column(version).eqNullSafe(F.col("_latest")))
+    # Unlike distinct, grouping also accepts maps.
+    return marked.where(~is_repeated).select(*columns(new.columns)).union(latest.groupBy(*columns(new.columns)).agg({}))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -31,15 +30,10 @@ def read_relation(table: Table, only: bool = False) -> DataFrame:
 
 
 def descendants(parent: Table) -> list[Table]:
-    """The tables of the same database that inherit from this one, at any distance. Each is listed once."""
-    warehouse, children = parent.warehouse, defaultdict(list)
-    for schema in warehouse.schemas(parent.name.database):
-        for table in warehouse.tables(schema):
-            for name in table.definition.inherits:
-                children[name].append(table)
+    """The tables that inherit from this one, at any distance. Each is listed once."""
     found, waiting = {parent.name: parent}, [parent.name]
     while waiting:
-        for child in children[waiting.pop()]:
+        for child in parent.warehouse.children_of(waiting.pop()):
             if child.name not in found:
                 found[child.name] = child
                 waiting.append(child.name)

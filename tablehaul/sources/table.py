@@ -185,7 +185,10 @@ class Table:
         return union_all(scan.select(*extra, *map(quoted, self.definition.names)) for scan in scans)
 
     def errors(self) -> DataFrame:
-        """The table's error table: rows that loads set aside as they came, with a ``reason`` and its ``detail``."""
+        """The table's error table: rows that loads set aside as they came, with a ``reason`` and its ``detail``.
+
+        A row's own column of either name gets the prefix ``row_``.
+        """
         folders = self.manifest().error_folders
         if not folders:
             return local_frame(self.spark, [], FAULT_FIELD.dataType)
@@ -195,7 +198,11 @@ class Table:
         schema = f"{RAW} {raw_type}, {FAULT} {FAULT_FIELD.dataType.simpleString()}"
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
         stored = reader.parquet(*folders) if folders else local_frame(self.spark, [], schema)
-        return stored.select(f"{RAW}.*", f"{FAULT}.*")
+        own = (
+            F.col(RAW)[name].alias(f"row_{name}" if name.lower() in FAULT_FIELD.dataType.names else name)
+            for name in stored.schema[RAW].dataType.names
+        )
+        return stored.select(*own, f"{FAULT}.*")
 
 
 def manifest_path(folder: str, version: int) -> str:

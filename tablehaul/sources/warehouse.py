@@ -64,6 +64,15 @@ class Warehouse:
     def table(self, name: TableName | str) -> Table:
         return Table(self, TableName.parse(name))
 
+    def children_of(self, parent: TableName) -> list[Table]:
+        """The tables that inherit directly from one. Each leaves a note when it is created, so none is searched for."""
+        noted = (TableName.parse(unquote(note)) for note in self.files.children(self._children_folder(parent)))
+        tables = (self.table(name) for name in noted if self.has_table(name))
+        return [table for table in tables if parent in table.definition.inherits]
+
+    def _children_folder(self, parent: TableName) -> str:
+        return "/".join([self.root, "children", *map(_folder_name, parent)])
+
     def create_schema(self, schema: SchemaName | str) -> None:
         self.files.make_folder(self.catalog_folder(*SchemaName.parse(schema)))
 
@@ -106,6 +115,8 @@ class Warehouse:
     def _register(self, name: TableName, definition: TableDef, **contents) -> None:
         data_folder = "/".join([self.location_folder(definition.location), *map(_folder_name, name)])
         manifest = Manifest(definition, data_folder, **contents)
+        for parent in definition.inherits:
+            self.files.make_folder(f"{self._children_folder(parent)}/{_folder_name(str(name))}")
         try:
             self.files.publish(manifest_path(self.catalog_folder(*name), 0), to_json(manifest))
         except FileExistsError:

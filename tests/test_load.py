@@ -169,6 +169,13 @@ def test_misfits_keep_their_values_and_name_their_column(spark, warehouse):
         load(table, frame.drop("n"))
 
 
+def test_a_varchar_is_checked_and_a_column_named_reason_stays_readable(spark, warehouse):
+    table = warehouse.create_table(NAME, TableDef.of("reason varchar(2)"))
+    load(table, local_frame(spark, zip(["ab", "abc"]), "reason string"), quarantine=True)
+    assert held(table) == ["ab"]
+    assert_same_rows(table.errors().select("row_reason", "reason"), [("abc", "too_long")])
+
+
 def test_defaults_fill_only_columns_that_are_left_out(spark):
     definition = TableDef(
         (ColumnDef("j", "int", generated="i * 2"), ColumnDef("i", "int", default="5"), ColumnDef("s", "string"))
