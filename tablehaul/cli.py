@@ -65,9 +65,12 @@ def _parser() -> argparse.ArgumentParser:
 
     sides = {"source": "the source warehouse's folder", "destination": "the destination warehouse's folder"}
     one = {"warehouse": "the warehouse's folder"}
-    _add_migration_options(command(_migrate, shows_rows=False, **sides))
+    migration = command(_migrate, shows_rows=False, **sides)
+    _add_migration_options(migration)
+    _add_database_options(migration)
     audit = command(_audit, **sides, database="the database's name in the source")
     audit.add_argument("--as", dest="renamed", metavar="DATABASE", help="its name in the destination, if that differs")
+    _add_database_options(audit)
     command(_attach, shows_rows=False, **one, table="database.schema.table", path="a Parquet file or folder")
     command(_sizes, **one)
     command(_report, **one)
@@ -107,13 +110,18 @@ def _add_migration_options(parser: argparse.ArgumentParser) -> None:
     changes.add_argument("--location-map", metavar="FILE", help="lines like fast,bulk")
     changes.add_argument("--only-location", metavar="NAME", help="replaces every explicit storage location")
     changes.add_argument("--zstd-storage", action="store_true", help="turn older compression types into zstd")
+    changes.add_argument("--locations", metavar="NAME=FOLDER", help="the destination's storage locations", **_pairs())
 
-    where = parser.add_argument_group("where the two sides lie")
-    pairs = {"nargs": "+", "default": [], "type": _name_and_value}
-    where.add_argument("--locations", metavar="NAME=FOLDER", help="the destination's storage locations", **pairs)
-    where.add_argument("--source-jdbc", metavar="DATABASE=URL", help="read from SQL databases", **pairs)
-    where.add_argument("--destination-jdbc", metavar="DATABASE=URL", help="the folder then gets only the logs", **pairs)
-    where.add_argument("--shard-column", metavar="COLUMN", help="read each of its values by a connection of its own")
+
+def _add_database_options(parser: argparse.ArgumentParser) -> None:
+    sql = parser.add_argument_group("SQL databases in place of a warehouse, whose folder then gets only the logs")
+    sql.add_argument("--source-jdbc", metavar="DATABASE=URL", **_pairs())
+    sql.add_argument("--destination-jdbc", metavar="DATABASE=URL", **_pairs())
+    sql.add_argument("--shard-column", metavar="COLUMN", help="the source is read by one connection per value")
+
+
+def _pairs() -> dict[str, object]:
+    return {"nargs": "+", "default": [], "type": _name_and_value}
 
 
 def _name_and_value(text: str) -> tuple[str, str]:
@@ -127,6 +135,20 @@ def _spark() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
+def _sides(options: argparse.Namespace, locations: dict[str, str] | None = None) -> list[Warehouse | SqlWarehouse]:
+    spark = _spark()
+
+    def side(root: str, urls: list[tuple[str, str]], shard_column: str | None) -> Warehouse | SqlWarehouse:
+        if urls:
+            return SqlWarehouse(spark, root, {name: Database(spark, url) for name, url in urls}, shard_column)
+        return Warehouse(spark, root, locations)
+
+    return [
+        side(options.source, options.source_jdbc, options.shard_column),
+        side(options.destination, options.destination_jdbc, None),
+    ]
+
+
 def _show(rows: DataFrame, options: argparse.Namespace) -> int:
     if options.output:
         rows.write.parquet(options.output)
@@ -153,24 +175,18 @@ def _scope(spark: SparkSession, options: argparse.Namespace) -> scopes.Scope:
 def _migrate(options: argparse.Namespace) -> int:
     """Copy databases, schemas or tables. Exits with 1 if a table failed."""
     spark = _spark()
-
-    def side(root: str, urls: list[tuple[str, str]], locations: dict[str, str]) -> Warehouse | SqlWarehouse:
-        if urls:
-            return SqlWarehouse(spark, root, {name: Database(spark, url) for name, url in urls}, options.shard_column)
-        return Warehouse(spark, root, locations)
-
+    source, destination = _sides(options, dict(options.locations))
     rewrite = Rewrite(
         owners=read_mapping(spark, options.owner_map) if options.owner_map else {},
         locations=read_mapping(spark, options.location_map) if options.location_map else {},
         only_location=options.only_location,
         storage=ZSTD_STORAGE if options.zstd_storage else STANDARD_STORAGE,
     )
-    destination = side(options.destination, options.destination_jdbc, dict(options.locations))
     exclude = [*options.exclude, *(name for path in options.exclude_list for name in read_table_list(spark, path))]
     if options.resume:
         exclude += destination.ledger.succeeded_since(options.resume)
     run = migrate(
-        side(options.source, options.source_jdbc, {}),
+        source,
         destination,
         _scope(spark, options),
         options.mode,
@@ -186,8 +202,7 @@ def _migrate(options: argparse.Namespace) -> int:
 
 def _audit(options: argparse.Namespace) -> int:
     """Compare a migrated database with its source, table by table. Exits with 1 unless all match."""
-    source, destination = (Warehouse(_spark(), root) for root in (options.source, options.destination))
-    findings = audit_database(source, destination, options.database, options.renamed)
+    findings = audit_database(*_sides(options), options.database, options.renamed)
     _show(findings, options)
     return EXIT_OK if findings.where("status != 'match'").isEmpty() else EXIT_PROBLEMS_FOUND
 

@@ -11,6 +11,7 @@ from tablehaul.operators.verify import reconcile, row_differences
 from tablehaul.partitioning import MAX_LEAVES
 from tablehaul.scale.concurrency import DEFAULT_JOBS, side_by_side
 from tablehaul.sources.frames import collect_at_most, local_frame
+from tablehaul.sources.sql_warehouse import SqlWarehouse
 from tablehaul.sources.table import Table
 from tablehaul.sources.warehouse import Warehouse
 
@@ -21,7 +22,11 @@ AUDIT_SCHEMA = (
 
 
 def audit_database(
-    source: Warehouse, destination: Warehouse, database: str, renamed: str | None = None, jobs: int = DEFAULT_JOBS
+    source: Warehouse | SqlWarehouse,
+    destination: Warehouse | SqlWarehouse,
+    database: str,
+    renamed: str | None = None,
+    jobs: int = DEFAULT_JOBS,
 ) -> DataFrame:
     """One row per stored table on either side, with a status of missing, extra, columns_differ, rows_differ or match.
 
@@ -39,7 +44,7 @@ def audit_database(
     return local_frame(source.spark, findings, AUDIT_SCHEMA)
 
 
-def _stored_tables(warehouse: Warehouse, database: str) -> dict[tuple[str, str], Table]:
+def _stored_tables(warehouse: Warehouse | SqlWarehouse, database: str) -> dict[tuple[str, str], Table]:
     schemas = (schema for schema in warehouse.schemas(database) if not schema.is_system)
     tables = (table for schema in schemas for table in warehouse.tables(schema))
     return {table.name[1:]: table for table in tables if table.definition.kind in ("table", "root")}

@@ -84,7 +84,7 @@ def load(
     return result
 
 
-def rewrite(table: Table) -> LoadResult:
+def compact(table: Table) -> LoadResult:
     """Write each leaf that several loads have added to as one. This merges small files and restores the key order."""
     manifest = table.manifest()
     leaves = {leaf for leaf, loads in Counter(part.leaf for part in manifest.parts).items() if loads > 1}

@@ -72,7 +72,7 @@ def _fitted(rows: DataFrame, database: Database, table: str) -> DataFrame:
 @contextmanager
 def _staging_for(database: Database, table: str) -> Iterator[str]:
     staging = f"staging_{uuid.uuid4().hex}"
-    database.execute(f"CREATE TABLE {staging} AS SELECT * FROM {table} WITH NO DATA")
+    database.create_like(staging, table)
     try:
         yield staging
     finally:

@@ -7,6 +7,7 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tablehaul.errors import InvalidRequest
 from tablehaul.sources.frames import collect_at_most
@@ -14,6 +15,9 @@ from tablehaul.sources.frames import collect_at_most
 MAX_SHARDS = 10_000
 _BATCHING = {"fetchsize": "10000", "batchsize": "10000"}
 
+# Spark reads char and varchar columns as plain text, and notes their type under this key.
+_LIMITED_TEXT = "__CHAR_VARCHAR_TYPE_STRING"
+
 # Some databases count in 32 bits.
 _ROW_COUNT = "SUM(CAST(1 AS BIGINT))"
 
@@ -66,6 +70,24 @@ class Database:
         """Insert rows from all tasks at once, into a table that is created if it is missing."""
         rows.write.jdbc(self.url, table, "append", {**_BATCHING, **self.properties, **options})
 
+    def create_like(self, name: str, table: str) -> None:
+        """Create an empty table with another's columns, for Spark to write to.
+
+        Spark sends all text as one type of its choice, and some databases take no null of that type in a column of
+        limited length. So those columns get Spark's type.
+        """
+        sql = self.spark._jvm.org.apache.spark.sql
+        chosen = sql.jdbc.JdbcDialects.get(self.url).getJDBCType(sql.types.DataTypes.StringType)
+
+        def writable(column: T.StructField) -> str:
+            quoted = identifier(column.name)
+            if chosen.isDefined() and _LIMITED_TEXT in column.metadata:
+                return f"CAST({quoted} AS {chosen.get().databaseTypeDefinition()}) AS {quoted}"
+            return quoted
+
+        columns = ", ".join(map(writable, self.read(table).schema))
+        self.execute(f"CREATE TABLE {name} AS SELECT {columns} FROM {table} WITH NO DATA")
+
     @contextmanager
     def _connection(self) -> Iterator:
         settings = self.spark._jvm.java.util.Properties()

@@ -28,7 +28,7 @@ from tablehaul.streaming.batches import Batch
 class AppendRows:
     """Append arriving rows to a table. Each batch is counted back and noted in the ledger.
 
-    Every batch adds files, so a long-running stream should be paused now and then for `operators.load.rewrite`.
+    Every batch adds files, so a long-running stream should be paused now and then for `operators.load.compact`.
     """
 
     table: Table

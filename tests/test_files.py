@@ -121,6 +121,13 @@ def test_a_large_csv_file_is_read_in_blocks_that_cut_through_quotes(spark, tmp_p
     assert_same_rows(found, zip(records * 2))
 
 
+def test_records_on_disk_are_cut_at_a_delimiter_of_several_characters(spark, tmp_path, configure):
+    records = [*scrambled(["word", '"', "\n", "|", "é"]), "last"]
+    (tmp_path / "feed").write_bytes("<END>".join(records).encode())
+    configure("spark.sql.files.maxPartitionBytes", "500")
+    assert_same_rows(read_records(spark, [str(tmp_path)], TextFormat(line_end="<END>")), zip(records))
+
+
 def test_the_records_of_one_huge_file_are_shared_among_tasks(spark, monkeypatch):
     monkeypatch.setattr("tablehaul.sources.records.task_count", lambda rows: 8)
     huge = "".join(f"{n}\n" for n in range(1, 200_001)).encode()

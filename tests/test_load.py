@@ -20,7 +20,7 @@ from tablehaul import (
 from tablehaul.definitions import LEAF, SHARD, WHOLE
 from tablehaul.operators import layout
 from tablehaul.operators.conform import fill_columns
-from tablehaul.operators.load import publish, rewrite
+from tablehaul.operators.load import compact, publish
 from tablehaul.operators.staging import stage
 from tablehaul.sources.frames import local_frame
 from tests.support import assert_same_rows, data_files, fifties, held, local_path, number_table, numbers, plan_of, span
@@ -239,11 +239,11 @@ def test_clustering_sorts_the_files_of_every_leaf(spark, warehouse):
     assert stored == span(1, 150)
 
 
-def test_a_rewrite_merges_appended_runs_into_one(spark, warehouse):
+def test_compacting_merges_appended_runs_into_one(spark, warehouse):
     table = number_table(warehouse, NAME, 5, 9, cluster_by=("i",))
     load(table, numbers(spark, 1, 4))
     with pytest.raises(InvalidRequest):
         layout.stored_order(table)
-    rewrite(table)
+    compact(table)
     assert [row.i for row in sorted(layout.stored_order(table).collect())] == span(1, 9)
-    assert rewrite(table).rows_loaded == 0
+    assert compact(table).rows_loaded == 0

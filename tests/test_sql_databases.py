@@ -6,6 +6,7 @@ import uuid
 import pytest
 
 from tablehaul import Database, Everything, LoadFailed, Schemas, SqlWarehouse, TableDef, audit_database, load, migrate
+from tablehaul.cli import main
 from tablehaul.operators.sql_load import copy_sql_table, load_sql_table
 from tablehaul.sources.frames import local_frame
 from tests.support import assert_same_rows
@@ -65,6 +66,13 @@ def test_counts_that_never_agree_leave_the_old_rows(spark, filled, stale, monkey
     assert len(SqlWarehouse(spark, str(tmp_path), {"d": stale}).tables("d.APP")) == 1
 
 
+def test_rows_that_the_database_refuses_roll_the_truncate_back(spark, filled):
+    rows = local_frame(spark, [(1, "far too long", 0)], "id int, name string, shard int")
+    with pytest.raises(Exception, match="truncation"):
+        load_sql_table(filled, '"core"."t_1"', rows, "truncate")
+    assert_same_rows(filled.read('"core"."t_1"'), ROWS)
+
+
 def test_a_database_migrates_into_a_warehouse_with_its_rules(spark, filled, warehouse, tmp_path):
     source = SqlWarehouse(spark, str(tmp_path / "logs"), {"bank": filled})
     assert source.table("bank.core.t_1").scan().rdd.getNumPartitions() == 8
@@ -86,3 +94,12 @@ def test_a_warehouse_migrates_into_a_database_with_nested_values_as_text(spark,
     table = destination.table("dw.new.t")
     assert_same_rows(table.scan(), [(1, '{"a b",NULL}'), (2, None)])
     assert table.definition.columns[0].not_null
+
+
+def test_one_database_migrates_to_another_from_the_command_line(filled, new_database, tmp_path):
+    empty = new_database()
+    folders = [str(tmp_path / "old"), str(tmp_path / "new")]
+    urls = ["--source-jdbc", f"bank={filled.url}", "--destination-jdbc", f"bank={empty.url};create=true"]
+    assert main(["migrate", *folders, "--everything", "--mode", "truncate", *urls]) == 0
+    assert_same_rows(empty.read('"core"."t_1"'), ROWS)
+    assert main(["audit", *folders, "bank", *urls]) == 0
