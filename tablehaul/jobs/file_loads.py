@@ -15,6 +15,7 @@ from tablehaul.jobs.inputs import new_table, read_input
 from tablehaul.operators import ingest
 from tablehaul.operators.load import load
 from tablehaul.scale.concurrency import side_by_side
+from tablehaul.scale.scratch import temporary_steps
 from tablehaul.sources.formats import CsvFormat, FixedWidthFormat, RecordFormat, TextFormat
 from tablehaul.sources.frames import union_all
 from tablehaul.sources.ledger import FAILED, SUCCEEDED
@@ -57,6 +58,7 @@ def validate_transfer_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tallies.withColumnsRenamed({"record_count": "rows_received", "rejects": "malformed"})
 
 
+@temporary_steps()
 def load_csv_transfers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load each transfer whole or not at all, and list the failed ones in a table beside the loaded one."""
     parsed = _parsed(_feed(spark, sf_dir, "wire", "rows_sent"), CsvFormat(), keep_empty=True)

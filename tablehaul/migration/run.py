@@ -58,7 +58,7 @@ def migrate(
     """
     _check_request(scope, mode, content, jobs)
     selection = scope.select(source, destination)
-    items, excluded = _without(selection.items, set(map(TableName.parse, exclude)))
+    items, excluded = _without(selection.items, set(map(TableName.parse, exclude)), Directory(source))
     if scope.creates_tables:
         require_distinct((item.destination for item in items), "destination tables")
     if source.root == destination.root and any(item.source.name == item.destination for item in items):
@@ -68,7 +68,7 @@ def migrate(
 
     not_copied = [Outcome(scope.rename(name), SKIPPED, NOT_FOUND, source=name) for name in selection.not_found]
     if mode == SKIP_EXISTING:
-        items, existing = _without_existing(items, Directory(destination))
+        items, existing = _without_existing(items, destination)
         not_copied += existing
 
     items = _in_creation_order(items)
@@ -192,7 +192,9 @@ def _check_request(scope: Scope, mode: str | None, content: str, jobs: int) -> N
         raise InvalidRequest(f"the number of jobs must be between 1 and {MAX_JOBS}")
 
 
-def _without(items: list[Item], names: set[TableName]) -> tuple[list[Item], list[TableName]]:
+def _without(items: list[Item], names: set[TableName], source: Directory) -> tuple[list[Item], list[TableName]]:
+    found = filter(None, map(source.find, names))
+    unwanted = {entry.table.leaf_name(leaf) for entry in found for leaf in entry.leaves()}
     kept, excluded = [], []
     for item in items:
         table = item.source
@@ -201,26 +203,25 @@ def _without(items: list[Item], names: set[TableName]) -> tuple[list[Item], list
         elif item.leaves is None:
             kept.append(item)
         else:
-            named = (node for node in table.definition.tree.nodes() if table.leaf_name(node.name) in names)
-            below = {node.name for top in named for node in top.walk()}
-            excluded += [table.leaf_name(leaf) for leaf in item.leaves if leaf in below]
-            if leaves := tuple(leaf for leaf in item.leaves if leaf not in below):
+            excluded += [name for name in map(table.leaf_name, item.leaves) if name in unwanted]
+            if leaves := tuple(leaf for leaf in item.leaves if table.leaf_name(leaf) not in unwanted):
                 kept.append(replace(item, leaves=leaves))
     return kept, excluded
 
 
-def _without_existing(items: list[Item], directory: Directory) -> tuple[list[Item], list[Outcome]]:
-    """Only names decide. A root stands for its whole tree, and a leaf found without its root keeps its rows."""
+def _without_existing(items: list[Item], destination: Warehouse | SqlWarehouse) -> tuple[list[Item], list[Outcome]]:
+    """Only names decide. A root stands for its whole tree, and a leaf that is there as a table keeps its rows."""
+    schemas = {item.destination.parent for item in items}
+    present = {table.name for schema in schemas for table in destination.tables(schema)}
     kept, skipped = [], []
     for item in items:
-        if found := directory.owner_of(item.destination):
-            under_root = item.leaves and not item.into and found.definition.kind == "root"
-            skipped += item.outcomes(SKIPPED, ledger.ROOT_EXISTS if under_root else ledger.EXISTS)
+        if item.destination in present:
+            skipped += item.outcomes(SKIPPED, ledger.ROOT_EXISTS if item.leaves and not item.into else ledger.EXISTS)
         elif item.leaves is None:
             kept.append(item)
         else:
-            stray = {leaf for leaf in item.leaves if directory.owner_of(item.destination.parent.child(leaf))}
-            skipped += replace(item, leaves=tuple(sorted(stray))).outcomes(SKIPPED, ledger.HALF_BUILT_LEAF)
+            stray = tuple(leaf for leaf in item.leaves if item.destination.parent.child(leaf) in present)
+            skipped += replace(item, leaves=stray).outcomes(SKIPPED, ledger.HALF_BUILT_LEAF)
             kept.append(replace(item, leaves=tuple(leaf for leaf in item.leaves if leaf not in stray)))
     return kept, skipped
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from tablehaul.definitions import WHOLE
 from tablehaul.errors import InvalidRequest, NotFound
@@ -33,7 +34,7 @@ class Item:
 
         def outcome(source: TableName, leaf: str | None) -> Outcome:
             target = self.into or leaf or WHOLE
-            destination = self.destination if target == WHOLE else self.destination.parent.child(target)
+            destination = self.destination if target == WHOLE else self.destination.partition(target)
             return Outcome(destination, status, reason, error=error, source=source, leaf=leaf)
 
         if self.leaves is None:
@@ -49,21 +50,42 @@ class Selection:
     schemas: list[SchemaName] = field(default_factory=list)
 
 
+class Found(NamedTuple):
+    """A table, or one ``partition`` of it."""
+
+    table: Table
+    partition: str | None = None
+
+    def leaves(self) -> list[str]:
+        tree = self.table.definition.tree
+        return [] if tree is None else tree.leaves(self.partition) if self.partition else tree.leaves()
+
+
 class Directory:
-    """Finds tables, and the partitions within them, by name. Each schema is listed once."""
+    """Finds tables and partitions by name. Each schema is listed once.
+
+    A partition can be named without its table, as long as no other table of the schema has one of that name.
+    """
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._schemas: dict[SchemaName, dict[str, Table]] = {}
+        self._schemas: dict[SchemaName, dict[TableName, list[Found]]] = {}
 
-    def owner_of(self, name: TableName) -> Table | None:
-        """The table of this name, or the one that has a partition of this name."""
+    def find(self, name: TableName) -> Found | None:
         if name.parent not in self._schemas:
-            tables = self._warehouse.tables(name.parent)
-            trees = ((table, table.definition.tree) for table in tables if table.definition.tree)
-            partitions = {node.name: table for table, tree in trees for node in tree.nodes()}
-            self._schemas[name.parent] = partitions | {table.name.table: table for table in tables}
-        return self._schemas[name.parent].get(name.table)
+            self._schemas[name.parent] = self._list(name.parent)
+        matches = self._schemas[name.parent].get(name, [None])
+        if len(matches) > 1:
+            raise InvalidRequest(f"{name} is ambiguous; write it like {matches[0].table.name.partition(name.table)}")
+        return matches[0]
+
+    def _list(self, schema: SchemaName) -> dict[TableName, list[Found]]:
+        tables, partitions = self._warehouse.tables(schema), defaultdict(list)
+        for table in tables:
+            for node in table.definition.tree.nodes() if table.definition.tree else ():
+                for name in (schema.child(node.name), table.name.partition(node.name)):
+                    partitions[name].append(Found(table, node.name))
+        return {**partitions, **{table.name: [Found(table)] for table in tables}}
 
 
 class Scope(ABC):
@@ -139,14 +161,12 @@ class Tables(Scope):
     def select(self, source: Warehouse, destination: Warehouse) -> Selection:
         directory, chosen, not_found = Directory(source), {}, []
         for name in self.names:
-            table = None if name.parent.is_system else directory.owner_of(name)
-            if table is None:
+            found = None if name.parent.is_system else directory.find(name)
+            if found is None:
                 not_found.append(name)
-                continue
-            self._moved.add(table.name)
-            leaves = chosen.setdefault(table, set())
-            if tree := table.definition.tree:
-                leaves.update(tree.leaves() if name == table.name else tree.leaves(name.table))
+            else:
+                chosen.setdefault(found.table, set()).update(found.leaves())
+        self._moved.update(table.name for table in chosen)
         items = [
             Item(table, self.rename(table.name), tuple(sorted(leaves)) or None) for table, leaves in chosen.items()
         ]
@@ -176,15 +196,13 @@ class TablePairs(Scope):
         return self.mapping.get(name, name)
 
 
-def _table_or_leaf(directory: Directory, name: TableName) -> tuple[Table, str | None]:
-    table = directory.owner_of(name)
-    if table is None:
+def _table_or_leaf(directory: Directory, name: TableName) -> Found:
+    found = directory.find(name)
+    if found is None:
         raise NotFound(f"table {name} does not exist")
-    if name == table.name and table.definition.kind == "table":
-        return table, None
-    if name != table.name and name.table in table.leaves():
-        return table, name.table
-    raise InvalidRequest(f"{name} is neither a plain table nor a leaf")
+    if found.table.definition.kind != "table" and found.leaves() != [found.partition]:
+        raise InvalidRequest(f"{name} is neither a plain table nor a leaf")
+    return found
 
 
 def paired[N: Hashable](sources: Sequence[N], destinations: Sequence[N], what: str) -> dict[N, N]:

@@ -53,6 +53,10 @@ class TableName(NamedTuple):
     def parent(self) -> SchemaName:
         return SchemaName(self.database, self.schema)
 
+    def partition(self, name: str) -> TableName:
+        """The full name of one of the table's partitions, like ``shop.core.orders:y2024``."""
+        return self._replace(table=f"{self.table}:{name}")
+
     def __str__(self) -> str:
         return _join(self)
 

@@ -7,6 +7,7 @@ import datetime as dt
 import itertools
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from tablehaul.errors import InvalidRequest, NotFound
 from tablehaul.functions.columns import quoted, sql_text
@@ -81,12 +82,15 @@ class PartitionTree:
         for partition in self.partitions:
             yield from partition.walk()
 
+    @cached_property
+    def _by_name(self) -> dict[str, Partition]:
+        return {node.name: node for node in self.nodes()}
+
     def leaves(self, *under: str) -> list[str]:
         """The names of all leaves, or of those at or below the named partitions."""
-        nodes = {node.name: node for node in self.nodes()}
-        if unknown := [name for name in under if name not in nodes]:
+        if unknown := [name for name in under if name not in self._by_name]:
             raise NotFound(f"no such partition: {', '.join(unknown)}")
-        tops = [nodes[name] for name in under] if under else self.partitions
+        tops = [self._by_name[name] for name in under] if under else self.partitions
         return list(dict.fromkeys(node.name for top in tops for node in top.walk() if not node.children))
 
     def extents(self) -> dict[str, tuple]:

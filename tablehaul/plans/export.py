@@ -65,7 +65,8 @@ def _relations_of(table: Table, table_id: int, numbers: Iterator[int]) -> Iterat
     def below(parent_id: int, partitions: Sequence[Partition]) -> Iterator[tuple]:
         for node in partitions:
             node_id, kind = next(numbers), "middle" if node.children else "external" if node.external else "leaf"
-            yield relation(node_id, node.name, kind, parent_id, rows[node.name], size[node.name])
+            name = table.name.partition(node.name).table
+            yield relation(node_id, name, kind, parent_id, rows[node.name], size[node.name])
             yield from below(node_id, node.children)
 
     if definition.tree:

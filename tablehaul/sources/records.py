@@ -72,8 +72,10 @@ def split_files(
     ``keep_empty``, an empty file gives one row with neither.
 
     The records of small files stay in their task. Those of large ones are dealt out in runs, for all tasks to parse.
+    Finding those reads the contents once more, unless there is a ``length`` column, as from the binaryFile source.
     """
-    is_large = F.zeroifnull(F.length("content")) * (_GROWTH if compression else 1.0) > large_file_bytes
+    size = F.col("length") if "length" in files.columns else F.length("content")
+    is_large = F.zeroifnull(size) * (_GROWTH if compression else 1.0) > large_file_bytes
     cut = partial(_cut_files, file_format=file_format, compression=compression, accepted_charsets=accepted_charsets)
     if files.agg(F.bool_or(is_large)).first()[0]:
         large = cut(files.where(is_large))

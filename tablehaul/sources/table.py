@@ -140,8 +140,8 @@ class Table:
         return [WHOLE]
 
     def leaf_name(self, leaf: str) -> TableName:
-        """Declared leaves are relations of their own in the table's schema. Others go by the table's name."""
-        return self.name.parent.child(leaf) if self.definition.tree and leaf != WHOLE else self.name
+        """The name of a leaf in lists and in the ledger. One that is not declared goes by the table's."""
+        return self.name.partition(leaf) if self.definition.tree and leaf != WHOLE else self.name
 
     def row_estimate(self, leaves: Collection[str] | None = None) -> int | None:
         """The row count noted at load time. It is unknown if files were attached without one."""

@@ -128,6 +128,12 @@ def test_records_on_disk_are_cut_at_a_delimiter_of_several_characters(spark, tmp
     assert_same_rows(read_records(spark, [str(tmp_path)], TextFormat(line_end="<END>")), zip(records))
 
 
+def test_files_on_disk_get_numbered_records_through_the_binary_source(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('1,"a\nb"\n2,c')
+    records = split_files(spark.read.format("binaryFile").load(str(tmp_path)), CsvFormat(), large_file_bytes=5)
+    assert_same_rows(records.select("record_no", RECORD), [(1, '1,"a\nb"'), (2, "2,c")])
+
+
 def test_the_records_of_one_huge_file_are_shared_among_tasks(spark, monkeypatch):
     monkeypatch.setattr("tablehaul.sources.records.task_count", lambda rows: 8)
     huge = "".join(f"{n}\n" for n in range(1, 200_001)).encode()

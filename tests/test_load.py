@@ -88,7 +88,8 @@ def test_leaves_fail_together_unless_they_go_one_by_one(spark, warehouse):
     assert [outcome.reason for outcome in result.outcomes] == ["refused", "count_mismatch", None, "empty"]
     assert held(table) == span(101, 140) + [151, 152]
     assert {path.parent.name for path in data_files(table)} == {"_leaf=p3", "_leaf=p4"}
-    assert [path.read_text() for path in local_path(warehouse.root).glob("runs/*/failed.txt")] == ["d.s.p1\nd.s.p2\n"]
+    [failed_list] = local_path(warehouse.root).glob("runs/*/failed.txt")
+    assert failed_list.read_text() == "d.s.t:p1\nd.s.t:p2\n"
 
 
 def test_a_row_without_a_partition_fails_the_load_or_is_set_aside(spark, warehouse):

@@ -42,7 +42,7 @@ def sizes(warehouse):
 
 
 def verdicts(run):
-    return {outcome.source.table: outcome.reason or outcome.status for outcome in run.outcomes}
+    return {outcome.leaf or outcome.source.table: outcome.reason or outcome.status for outcome in run.outcomes}
 
 
 @pytest.fixture(scope="module")
@@ -144,7 +144,7 @@ def test_a_retry_from_the_success_list_doubles_nothing(spark, shop, warehouse):
     assert json.loads((folder / "summary.json").read_text())["databases"] == {
         "shop": {"succeeded": 3, "skipped": 1, "failed": 2}
     }
-    assert sorted((folder / "failed.txt").read_text().split()) == ["shop.core.b", "shop.parts.p2"]
+    assert sorted((folder / "failed.txt").read_text().split()) == ["shop.core.b", "shop.parts.tree:p2"]
     assert "not_60" in (folder / "errors.tsv").read_text()
     assert_same_rows(run_totals(run_outcomes(warehouse.ledger.entries())), [(first.stamp, "shop", 3, 1, 2, 1, 200)])
 
@@ -154,6 +154,16 @@ def test_a_retry_from_the_success_list_doubles_nothing(spark, shop, warehouse):
     assert sizes(warehouse) == {"shop.core.a": 100, "shop.core.b": 0, "shop.parts.tree": 100}
 
 
+def test_leaves_of_the_same_name_in_two_tables_are_kept_apart(spark, source, warehouse):
+    for name in ("d.s.first", "d.s.second"):
+        number_table(source, name, 1, 60, partitioning=fifties(2))
+    with pytest.raises(InvalidRequest, match="ambiguous"):
+        migrate(source, warehouse, Everything(), "append", exclude=["d.s.p1"])
+    done = read_table_list(spark, migrate(source, warehouse, Tables(["d.s.first:p1"]), "append").list_path("succeeded"))
+    migrate(source, warehouse, Everything(), "skip_existing", exclude=done)
+    assert sizes(warehouse) == {"d.s.first": 50, "d.s.second": 60}
+
+
 def test_skip_existing_goes_by_mapped_names_and_whole_trees(shop, warehouse):
     number_table(warehouse, "dw.new.a", 1, 5)
     number_table(warehouse, "dw.core.b", 1, 7)

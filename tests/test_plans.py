@@ -29,7 +29,7 @@ def test_plans_agree_with_what_a_migration_does(source, warehouse):
     drift = tables.schema_drift(ours.relations, theirs.relations, ours.columns.union(theirs.columns))
     assert_same_rows(named(drift, "problem"), [("plain", "name_differs"), ("plain", "extra")])
     decisions = selection.skip_existing(ours.relations, theirs.relations, {})
-    assert_same_rows(named(decisions.where("moves_rows")), [("p1",), ("p2",)])
+    assert_same_rows(named(decisions.where("moves_rows")), [("tree:p1",), ("tree:p2",)])
 
     assert not migrate(source, warehouse, Everything(), "append").ok
     log = warehouse.ledger.entries()
