@@ -15,13 +15,17 @@ from pyspark.sql import DataFrame
 
 from tablehaul.definitions import TableDef
 from tablehaul.errors import LoadFailed
-from tablehaul.faults import require_sound
+from tablehaul.faults import fault, flag, require_sound
+from tablehaul.functions.columns import column
 from tablehaul.operators.conform import conform
 from tablehaul.operators.load import TRUNCATE, require_mode
 from tablehaul.sources.jdbc import Database, is_shard
 
 ATTEMPTS = 3
 
+# JDBC's calendar skips the days of the Gregorian reform, and would silently move such a date to the 15th.
+_DAYS_THAT_JDBC_LACKS = ("1582-10-05", "1582-10-14")
+
 
 def load_sql_table(database: Database, table: str, rows: DataFrame, mode: str) -> int:
     """Load rows by position into an existing table, and count them. Without any rows, nothing is cleared."""
@@ -66,7 +70,10 @@ def copy_sql_table(
 
 
 def _fitted(rows: DataFrame, database: Database, table: str) -> DataFrame:
-    return require_sound(conform(rows, TableDef.of(database.read(table).schema)))
+    fitted = conform(rows, TableDef.of(database.read(table).schema))
+    dates = (name for name, kind in fitted.dtypes if kind in ("date", "timestamp", "timestamp_ntz"))
+    faults = (fault(column(name).cast("date").between(*_DAYS_THAT_JDBC_LACKS), "does_not_fit", name) for name in dates)
+    return require_sound(flag(fitted, *faults))
 
 
 @contextmanager

@@ -9,7 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablehaul.definitions import FAULT, LEAF
+from tablehaul.definitions import LEAF
+from tablehaul.faults import require_sound
 from tablehaul.operators.conform import conform
 from tablehaul.operators.load import TRUNCATE, publish
 from tablehaul.operators.staging import ERRORS, StagedLoad, stage
@@ -43,7 +44,7 @@ def sync_leaves(table: Table, rows: DataFrame) -> list[LeafChange]:
     folders = _folders_by_leaf(manifest.parts)
     markers = manifest.progress.get(MARKERS, {})
     held = {name: marker["fingerprint"] for name, marker in markers.items() if marker["folders"] == folders.get(name)}
-    sides = rows.drop(FAULT).withColumn(LEAF, leaf), table.scan(LEAF, leaves=folders.keys() - held.keys())
+    sides = require_sound(rows).withColumn(LEAF, leaf), table.scan(LEAF, leaves=folders.keys() - held.keys())
     source, unmarked = side_by_side(table.spark, _fingerprint_leaves, sides)
     held.update({name: found.fingerprint for name, found in unmarked.items()})
 

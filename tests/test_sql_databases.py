@@ -73,6 +73,16 @@ def test_rows_that_the_database_refuses_roll_the_truncate_back(spark, filled):
     assert_same_rows(filled.read('"core"."t_1"'), ROWS)
 
 
+def test_a_date_that_would_not_arrive_unchanged_is_refused(spark, new_database):
+    database = new_database()
+    database.execute("CREATE TABLE days (d DATE)")
+    sound = local_frame(spark, zip(["0001-01-01", "1582-10-04", "1582-10-15", None]), "d string")
+    load_sql_table(database, "days", sound, "append")
+    with pytest.raises(Exception, match="does_not_fit"):
+        load_sql_table(database, "days", local_frame(spark, [("1582-10-10",)], "d string"), "truncate")
+    assert_same_rows(database.read("days").selectExpr("string(d)"), sound)
+
+
 def test_a_database_migrates_into_a_warehouse_with_its_rules(spark, filled, warehouse, tmp_path):
     source = SqlWarehouse(spark, str(tmp_path / "logs"), {"bank": filled})
     assert source.table("bank.core.t_1").scan().rdd.getNumPartitions() == 8
