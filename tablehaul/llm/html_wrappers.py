@@ -22,6 +22,8 @@ _WIDEST_SQUARE, _LONGEST = 4, 40
 # A wrapper forgets its rarest terms and texts beyond these numbers. A page that has such a term speaks for it itself.
 MAX_TERMS, _REMEMBERED_TEXTS = 2000, 24
 
+_COMPARED_LEVELS = 4
+
 Span = tuple[int, int]
 
 
@@ -149,9 +151,16 @@ def from_json(text: str) -> Term:
 
 
 def _likeness(ours: Term, theirs: Term) -> float:
-    """How much two elements agree in their parts. Direct text that is mostly links is another part than prose."""
-    first, second = ({(part.label, 2 * part.link_chars > part.chars) for part in term.parts} for term in (ours, theirs))
-    return len(first & second) / len(first | second) if first or second else 1.0
+    """How much two elements agree in the paths that lead to their texts."""
+    first, second = _paths(ours, _COMPARED_LEVELS), _paths(theirs, _COMPARED_LEVELS)
+    return len(first & second) / len(first | second)
+
+
+def _paths(term: Term, levels: int) -> set[tuple]:
+    """A path also says whether it ends in text that is mostly links."""
+    if not levels or not term.parts:
+        return {(2 * term.link_chars > term.chars,)}
+    return {(part.label, *path) for part in term.parts for path in _paths(part, levels - 1)}
 
 
 def _fold_squares(element: Term) -> None:
