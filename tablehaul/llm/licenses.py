@@ -72,13 +72,17 @@ def find_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """One row per row of ``docs``: its ``doc_id`` and the sorted ``licenses`` that `find_licenses` finds for that id.
 
-    ``license_id`` and ``category`` are those of the most restrictive one, and null without any. A category that is not
-    in `CATEGORIES` counts as the most restrictive. Rows with the same id, null included, share their findings.
+    The lines of a text that is a licence as a whole do not count on their own. ``license_id`` and ``category`` are
+    those of the most restrictive licence, and null without any. A category that is not in `CATEGORIES` counts as the
+    most restrictive. Rows with the same id, null included, share their findings.
     """
     rank = F.nullif(F.array_position(F.lit(list(CATEGORIES)), F.col("category")), F.lit(0))
-    strictest = F.max(F.struct(F.coalesce(rank, F.lit(len(CATEGORIES) + 1)), "license_id", "category"))
+    is_whole = F.col("line_no") == 0
+    strictest = F.max(F.struct(is_whole, F.coalesce(rank, F.lit(len(CATEGORIES) + 1)), "license_id", "category"))
+    of_whole = F.collect_set(F.when(is_whole, F.col("license_id")))
+    named = F.when(F.bool_or(is_whole), of_whole).otherwise(F.collect_set("license_id"))
     found = find_licenses(docs, catalogue).groupBy(F.col("doc_id").alias("found_in"))
-    found = found.agg(F.sort_array(F.collect_set("license_id")).alias("licenses"), strictest.alias("strictest"))
+    found = found.agg(F.sort_array(named).alias("licenses"), strictest.alias("strictest"))
     joined = docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("found_in")), "left")
     licenses = F.coalesce("licenses", F.array()).alias("licenses")
     return joined.select("doc_id", "strictest.license_id", "strictest.category", licenses)
