@@ -96,7 +96,8 @@ def contamination_report(docs: DataFrame, items: DataFrame, rule: LeakRule = Lea
     ``item_id`` and ``similarity`` are those of the closest copy; a clean document has null and zero.
     """
     closest = F.max(F.struct("similarity", "item_id")).alias("closest")
-    found = find_leaks(docs, items, rule).groupBy(F.col("doc_id").alias("leaking")).agg(F.count("*").alias("n"), closest)
+    leaks = find_leaks(docs, items, rule)
+    found = leaks.groupBy(F.col("doc_id").alias("leaking")).agg(F.count("*").alias("n"), closest)
     joined = docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("leaking")), "left")
     return joined.select(
         "doc_id",
@@ -193,7 +194,8 @@ def _seeds(items: DataFrame, surprise: np.ndarray, rule: LeakRule) -> DataFrame:
     grams = items.select("item_no", "item").mapInArrow(n_grams, schema).distinct()
     holders = grams.groupBy("seed").agg(F.count("*").alias("holders"))
     grams = lookup(grams, holders, ["seed"], "inner").withColumn("bits", F.col("bits") - F.log2("holders"))
-    ranked = grams.withColumn("rank", F.row_number().over(Window.partitionBy("item_no").orderBy(F.desc("bits"), "seed")))
+    rarest_first = Window.partitionBy("item_no").orderBy(F.desc("bits"), "seed")
+    ranked = grams.withColumn("rank", F.row_number().over(rarest_first))
     among_rarest = (F.col("rank") <= rule.least_seeds) & (F.col("size") >= rule.least_words)
     return ranked.where((F.col("bits") >= rule.seed_bits) | among_rarest).select("seed", "item_no")
 

@@ -62,7 +62,8 @@ class _Match:
         """A name such as "has-sidebar" may also stand on an element that holds the whole article."""
         if self.tag in _FURNITURE_TAGS:
             return True
-        holds_article = "main" in self.tags or "h1" in self.tags and {"p", "article"} & self.tags and not self.is_header()
+        has_headline_and_text = "h1" in self.tags and {"p", "article"} & self.tags and not self.is_header()
+        holds_article = "main" in self.tags or has_headline_and_text
         return not _FURNITURE_WORDS.isdisjoint(self.words) and not holds_article and self.tag != "h1"
 
     def is_header(self) -> bool:

@@ -52,7 +52,7 @@ class Level:
 
 
 def allot(budget: int, capacities: Mapping[Path, int], levels: Sequence[Level], depth: int = 0) -> dict[Path, int]:
-    """Share a budget among leaves that can each take so many tokens. It is spent in full unless all of them are full."""
+    """Share a budget among leaves that can each take so many tokens. It is spent in full unless all are full."""
     if depth == len(levels):
         return {path: min(budget, capacity) for path, capacity in capacities.items()}
     children = defaultdict(dict)

@@ -183,8 +183,9 @@ class _Shingles:
 
     @property
     def schema(self) -> str:
-        arrays = ["shared array<bigint>", "prefix array<bigint>", *(f"{name} array<int>" for name in self.other_prefixes)]
-        return ", ".join(["doc_id bigint, size bigint, n_shared bigint, digest binary, commonness double", *arrays])
+        scalars = "doc_id bigint, size bigint, n_shared bigint, digest binary, commonness double"
+        others = (f"{name} array<int>" for name in self.other_prefixes)
+        return ", ".join([scalars, "shared array<bigint>", "prefix array<bigint>", *others])
 
     def of_each_document(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         hashes = np.concatenate(self._sets(block.texts))

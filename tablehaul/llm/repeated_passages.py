@@ -77,7 +77,8 @@ class _Graph:
         """The walks cut at the junctions: the span of each path's edges, and the digest of its words."""
         words = block.texts.words()
         edges = np.flatnonzero(words.window_mask(self.window))
-        leaves_junction = self.node_contexts.totals(block.notes, over_windows(words.hashes, self.window - 1)[edges]) != 0
+        tails = over_windows(words.hashes, self.window - 1)[edges]
+        leaves_junction = self.node_contexts.totals(block.notes, tails) != 0
         firsts = np.flatnonzero(leaves_junction | (np.diff(edges, prepend=-2) > 1))
         starts = edges[firsts]
         ends = starts + np.diff(firsts, append=len(edges))

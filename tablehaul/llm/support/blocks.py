@@ -59,7 +59,7 @@ class Blocks:
         self.count = max(1, busy, -(-size // block_bytes))
         self._columns = docs.columns
         others = [column(name).alias(f"c{place}") for place, name in enumerate(docs.columns) if name.lower() != "text"]
-        # The number is never null. Saying so spares the passes a filter that would keep them from sharing their shuffle.
+        # The number is never null. Saying so spares the passes a filter that would keep them from sharing a shuffle.
         number = F.coalesce(F.pmod(F.xxhash64("doc_id", text), self.count).cast("int"), F.lit(0))
         self._rows = docs.select(number.alias("block"), "doc_id", text.alias("text"), F.struct(*others).alias("others"))
 

@@ -1,6 +1,7 @@
 """Small corpora of made-up words, and the odd rows that every operator has to cope with."""
 
 import random
+from operator import itemgetter
 
 from tablehaul.sources.frames import local_frame
 
@@ -45,4 +46,4 @@ def tangled_texts(seed, count=60):
 
 
 def by_id(rows, *names):
-    return {row.doc_id: row[names[0]] if len(names) == 1 else tuple(map(row.__getitem__, names)) for row in rows.collect()}
+    return {row.doc_id: itemgetter(*names)(row) for row in rows.collect()}

@@ -77,7 +77,8 @@ def test_mismatches_become_slots_optionals_and_repeated_groups():
     )
 
 
-SOUP = st.lists(st.sampled_from("<div> </div> <p> </p> <ul> <li> </ul> <h2> <b> </b> <br> <td> x y".split()), max_size=25)
+PIECES = "<div> </div> <p> </p> <ul> <li> </ul> <h2> <b> </b> <br> <td> x y".split()
+SOUP = st.lists(st.sampled_from(PIECES), max_size=25)
 
 
 @settings(max_examples=300, deadline=None)

@@ -48,7 +48,10 @@ def test_page_articles(spark, sf_dir):
 
 @pytest.mark.parametrize(
     ("job", "table", "is_right"),
-    [(jobs.document_languages, "documents", "lang_pred = lang"), (jobs.document_quality, "labels", "predicted = quality")],
+    [
+        (jobs.document_languages, "documents", "lang_pred = lang"),
+        (jobs.document_quality, "labels", "predicted = quality"),
+    ],
 )
 def test_accuracy_on_held_out_documents(spark, sf_dir, job, table, is_right):
     held_out = job(spark, sf_dir).where("held_out").join(read_input(spark, sf_dir, table), "doc_id")
@@ -59,7 +62,8 @@ def test_benchmark_contamination(spark, sf_dir):
     def spaced(name):
         return rf"regexp_replace(lower({name}.text), '[^\pL\pN]+', ' ', 'g')"
 
-    verbatim = f"SELECT DISTINCT doc_id FROM documents d JOIN benchmark b ON contains({spaced('d')}, trim({spaced('b')}))"
+    holds_item = f"contains({spaced('documents')}, trim({spaced('benchmark')}))"
+    verbatim = f"SELECT DISTINCT doc_id FROM documents JOIN benchmark ON {holds_item}"
     found = jobs.benchmark_contamination(spark, sf_dir).where("contaminated").select("doc_id")
     assert_same_rows(found, query(sf_dir, verbatim))
 
@@ -80,7 +84,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, sf_dir):
     sample = read_input(spark, sf_dir, "documents")
     good = "SELECT DISTINCT text FROM documents JOIN labels USING (doc_id) WHERE quality = 1 AND length(text) > 3000"
     # Sample texts with two letters swapped are as good as they were, and share nothing with the sample.
-    a, b, c, d, e = (text.translate(str.maketrans("en", "ne")) for (text,) in query(sf_dir, f"{good} ORDER BY md5(text)")[:5])
+    swap = str.maketrans("en", "ne")
+    a, b, c, d, e = (text.translate(swap) for (text,) in query(sf_dir, f"{good} ORDER BY md5(text)")[:5])
     [(item,)] = query(sf_dir, "SELECT max(text) FROM benchmark")
     passage = " ".join(e.split()[20:90])
     planted = {

@@ -17,7 +17,8 @@ LABELS = "doc_id bigint, quality int"
 
 def line(seed, good=True):
     generator = random.Random(seed)
-    words = ["".join(generator.choices("aeioulnrst", k=generator.randint(2, 8))) for _ in range(generator.randint(8, 40))]
+    lengths = generator.choices(range(2, 9), k=generator.randint(8, 40))
+    words = ["".join(generator.choices("aeioulnrst", k=length)) for length in lengths]
     if good:
         return " ".join(words).capitalize() + "."
     return generator.choice([" > ".join(words), "?!! ".join(words).upper(), " ".join(words[:2] * len(words))])
