@@ -10,11 +10,17 @@ from pyspark.sql import SparkSession
 
 DEFAULT_JOBS = 4
 
+# Work on a catalog mostly waits for a file system or a database, so more of it can go on at once.
+CATALOG_JOBS = 16
+
 
 def side_by_side[I, R](
     spark: SparkSession, work: Callable[[I], R], items: Iterable[I], jobs: int = DEFAULT_JOBS
 ) -> list[R]:
     """Run ``work`` on each item, ``jobs`` at a time, under the caller's job group. Results keep the items' order."""
+    items = list(items)
+    if len(items) <= 1:
+        return [work(item) for item in items]
     with ThreadPoolExecutor(max_workers=jobs) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         try:

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,21 +16,22 @@ from tablehaul.sources.filesystem import FileSystem, FreshFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _steps: ContextVar[list[FreshFolder]] = ContextVar("steps")
+_one_machine_folders: list[str] = []
 
 
-@cache
-def _local_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="tablehaul-", ignore_cleanup_errors=True)
+def use_on_one_machine(folder: str) -> None:
+    """Let a script name a working folder for sessions that run in a single process and have none of their own."""
+    _one_machine_folders.append(folder)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a session on one machine may do without the setting."""
+    """The folder that every executor can reach."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not folder and _one_machine_folders and spark.sparkContext.master.partition("[")[0] == "local":
+        folder = _one_machine_folders[-1]
+    if not folder:
         raise InvalidRequest(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return _local_folder().name
+    return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

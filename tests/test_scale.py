@@ -2,12 +2,14 @@
 
 import random
 from collections import defaultdict
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from tablehaul import InvalidRequest
 from tablehaul.scale import graphs, ordering
-from tablehaul.scale.scratch import materialize, temporary_steps
+from tablehaul.scale.scratch import materialize, shared_folder, temporary_steps, use_on_one_machine
 from tablehaul.scale.skew import lookup
 from tablehaul.sources.frames import local_frame
 from tablehaul.stats.order import histogram
@@ -131,3 +133,17 @@ def test_a_long_chain_takes_few_passes(spark, monkeypatch):
     found = graphs.longest_chain(nodes.where("node > 0").selectExpr("node", "node - 1 AS target"), nodes)
     assert_same_rows(found, [(node, node) for node in range(1000)])
     assert len(passes) <= 13
+
+
+def test_a_cluster_never_works_in_a_folder_meant_for_one_machine(monkeypatch):
+    def session(master):
+        return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+
+    monkeypatch.setattr("tablehaul.scale.scratch._one_machine_folders", [])
+    with pytest.raises(InvalidRequest):
+        shared_folder(session("local[2]"))
+    use_on_one_machine("/scratch")
+    assert shared_folder(session("local[2]")) == "/scratch"
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(InvalidRequest):
+            shared_folder(session(master))
