@@ -6,6 +6,8 @@ Every stage takes a session, the documents that the stage before it kept, and th
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ from tablehaul.jobs.inputs import read_input
 from tablehaul.llm import drop_contaminated, drop_near_duplicates, drop_poor_quality, remove_repeated_bytes
 from tablehaul.llm.jobs import mixed, quality_model
 from tablehaul.llm.support.steps import WORD, stored
+from tablehaul.scale.scratch import use_on_one_machine
+
+# Stages work in spark.checkpoint.dir. This folder serves only a trial in a single process that has not set one.
+_TRIAL_FOLDER = tempfile.TemporaryDirectory(prefix="corpus-", ignore_cleanup_errors=True)
+use_on_one_machine(_TRIAL_FOLDER.name)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
