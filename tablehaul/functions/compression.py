@@ -1,36 +1,74 @@
-"""Decompressing files that arrive as a column of bytes. Spark has codecs for files on disk, but none for values."""
+"""The codecs of transfer files. Spark cannot write zstd text or standard snappy streams, nor unpack a value."""
 
 from __future__ import annotations
 
-import gzip
-import zlib
+import sys
+from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablehaul.errors import InvalidRequest
+from tablehaul.functions.snappy_frames import STREAM_HEADER, frame, unframe
 
-STREAM_CODECS = ("gzip", "zstd")
+# Tasks get this module by value, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Each codec's file extension.
+EXTENSIONS = {"bzip2": "bz2", "deflate": "deflate", "gzip": "gz", "snappy": "sz", "zstd": "zst"}
+
+# For the codecs that the library writes itself: bytes that may follow any frame, and that unpack to nothing.
+EMPTY_FRAMES = {"snappy": STREAM_HEADER, "zstd": pa.compress(b"", "zstd", asbytes=True)}
+
+PIECE_BYTES = 1 << 20
+
+_ARROW_NAMES = {"bzip2": "bz2", "deflate": "gzip"}
+
+
+def require_codec(codec: str | None) -> None:
+    if codec not in (None, *EXTENSIONS):
+        raise InvalidRequest(f"{codec!r} is not one of {', '.join(EXTENSIONS)}")
+
+
+def codec_of(path: str) -> str | None:
+    return next((codec for codec, extension in EXTENSIONS.items() if path.endswith(f".{extension}")), None)
+
+
+def packed(data: bytes, codec: str) -> bytes:
+    """A frame in one of the codecs of `EMPTY_FRAMES`."""
+    return frame(data) if codec == "snappy" else pa.compress(data, codec, asbytes=True)
+
+
+def unpacked(stream: pa.NativeFile, codec: str | None) -> Iterator[bytes]:
+    """All members of a stream, piece by piece. One that is cut off or damaged raises `OSError`."""
+    if codec == "snappy":
+        return unframe(stream)
+    plain = pa.CompressedInputStream(stream, _ARROW_NAMES.get(codec, codec)) if codec else stream
+    return iter(partial(plain.read, PIECE_BYTES), b"")
 
 
 def decompress(content: Column, codec: str) -> Column:
     """All members of a compressed file joined together, or null if the file is cut off or damaged."""
-    if codec not in STREAM_CODECS:
-        raise InvalidRequest(f"{codec!r} is not one of {', '.join(STREAM_CODECS)}")
+    require_codec(codec)
 
-    # Local functions travel by value, so executors need no copy of this package.
     def unpack(data: bytes | None) -> bytes | None:
-        if not data:
-            return data
         try:
-            if codec == "gzip":
-                return gzip.decompress(data)
-            return pa.CompressedInputStream(pa.BufferReader(data), codec).read()
-        except (OSError, EOFError, zlib.error):
+            return data and b"".join(unpacked(pa.BufferReader(data), codec))
+        except OSError:
             return None
 
-    def unpack_batch(files: pa.Array) -> pa.Array:
-        return pa.array(map(unpack, files.to_pylist()), pa.binary())
+    def unpack_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        """Files are handed on as soon as they add up to a megabyte, not a whole batch at a time."""
+        for files in batches:
+            held, size = [], 0
+            for place, file in enumerate(files, 1):
+                held.append(unpack(file.as_py()))
+                size += len(held[-1] or b"")
+                if size > PIECE_BYTES or place == len(files):
+                    yield pa.array(held, pa.binary())
+                    held, size = [], 0
 
-    return F.arrow_udf(unpack_batch, "binary")(content)
+    return F.arrow_udf(unpack_batches, "binary")(content)

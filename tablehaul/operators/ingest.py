@@ -112,10 +112,10 @@ def screen_files(
 ) -> ScreenedFiles:
     """Tally each file, and withhold the sound records of those whose status is a ``failed`` one.
 
-    Malformed records all stay, for the error table. The first of ``file_columns`` identifies a file.
+    Malformed records all stay, for the error table. The first of ``file_columns`` identifies a file. Only the
+    tallies are stored, so the records are written once, by the load.
     """
-    parsed = materialize(parsed)
-    files = tally_files(parsed, file_columns, status)
+    files = materialize(tally_files(parsed, file_columns, status))
     failures = files.where(F.col("status").isin(*failed)).select(file_columns[0], F.lit(True).alias("_failed"))
     loadable = F.col(RECORD_NO).isNotNull() & F.col("_failed").isNull()
     records = lookup(parsed, failures, file_columns[:1]).where(loadable | F.col(FAULT).isNotNull())

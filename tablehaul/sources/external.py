@@ -3,21 +3,27 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tablehaul.definitions import FAULT, External, TableDef
+from tablehaul.definitions import FAULT, SHARD, External, TableDef
 from tablehaul.errors import InvalidRequest
 from tablehaul.faults import fault, flag, is_sound, require_sound
 from tablehaul.functions.charsets import UTF8, encode, unstorable_characters
 from tablehaul.functions.columns import columns
+from tablehaul.functions.compression import EMPTY_FRAMES, EXTENSIONS, packed, require_codec
 from tablehaul.functions.digests import row_hash
 from tablehaul.functions.text import PLAIN_TYPES, texts_of
-from tablehaul.scale.concurrency import side_by_side
+from tablehaul.scale.concurrency import CATALOG_JOBS, side_by_side
 from tablehaul.scale.sizing import spread
+from tablehaul.sources.filesystem import FileSystem, FreshFolder
 from tablehaul.sources.formats import FORMATS, RecordFormat
 from tablehaul.sources.records import fields_of, parse_records, read_records
 
@@ -26,6 +32,9 @@ log = logging.getLogger(__name__)
 # Files of a moderate size can be loaded side by side, also by readers that cannot split a file.
 RECORDS_PER_FILE = 250_000
 
+_RECORD = "_record"
+_FRAMES_PER_FILE = 25
+
 
 class Unloaded(NamedTuple):
     rows: int
@@ -45,34 +54,86 @@ def unload(
 
     ``apart_by`` gives each value of these columns a ``name=value`` folder; the columns stay in the records too. Rows
     that the format cannot hold go whole to a Parquet table in ``error_folder``. Without one, they fail the unload.
+    ``compression`` is gzip, zstd, snappy (in its standard framing), bzip2 or deflate.
     """
-    faults = [fault(misfit, "does_not_fit", name) for name, misfit in file_format.misfits(rows.schema).items()]
-    record, charset = file_format.record(rows.schema), file_format.charset
+    require_codec(compression)
+    return _unload(spread(rows, *apart_by), rows.schema, folder, file_format, apart_by, compression, error_folder)
+
+
+def _unload(
+    rows: DataFrame,
+    schema: T.StructType,
+    folder: str,
+    file_format: RecordFormat,
+    apart_by: Sequence[str],
+    compression: str | None,
+    error_folder: str | None = None,
+) -> Unloaded:
+    faults = [fault(misfit, "does_not_fit", name) for name, misfit in file_format.misfits(schema).items()]
+    record, charset = file_format.record(schema), file_format.charset
     if charset != UTF8:
-        free_text = [field for field in rows.schema if not isinstance(field.dataType, PLAIN_TYPES)]
+        free_text = [field for field in schema if not isinstance(field.dataType, PLAIN_TYPES)]
         for field, text in zip(free_text, texts_of(free_text), strict=True):
             faults.append(fault(F.array_size(unstorable_characters(text, charset)) > 0, "not_in_charset", field.name))
         record = encode(record, charset).cast("string")
 
-    flagged, misfits = flag(spread(rows, *apart_by), *faults), 0
-    if faults and error_folder:
-        set_aside = flagged.where(~is_sound(flagged)).select(*columns(rows.columns), f"{FAULT}.*")
-        fitting, misfits = flagged.where(is_sound(flagged)), _write(set_aside, "parquet", error_folder)
+    flagged, refusals = flag(rows, *faults), Observation() if faults and error_folder else None
+    if refusals:
+        fitting = flagged.observe(refusals, F.count(FAULT).alias("rows")).where(is_sound(flagged))
     else:
         fitting = require_sound(flagged)
-    written = _write(
-        fitting.select(record.alias("_record"), *apart_by),
-        "text",
-        folder,
-        partitionBy=list(apart_by),
-        lineSep=file_format.line_end,
-        maxRecordsPerFile=RECORDS_PER_FILE,
-        compression=compression or "none",
-    )
+    records = fitting.select(record.alias(_RECORD), *apart_by)
+    written = _write_records(records, folder, file_format.line_end, compression)
+
+    # The rows are read a second time only if some of them did not fit.
+    misfits = 0
+    if refusals:
+        set_aside = flagged.where(~is_sound(flagged)).select(*columns(rows.columns), f"{FAULT}.*")
+        misfits = _write(set_aside if refusals.get["rows"] else set_aside.limit(0), "parquet", error_folder)
     log.info("unloaded %d rows to %s and set %d aside", written, folder, misfits)
     return Unloaded(written, misfits)
 
 
+def _write_records(records: DataFrame, folder: str, line_end: str, codec: str | None) -> int:
+    """``records`` has the record first, and then the columns to keep apart."""
+    if codec in EMPTY_FRAMES:
+        return _write_frames(records, folder, line_end.encode(), codec)
+    options = {"lineSep": line_end, "maxRecordsPerFile": RECORDS_PER_FILE, "compression": codec or "none"}
+    return _write(records, "text", folder, partitionBy=records.columns[1:], **options)
+
+
+def _write_frames(records: DataFrame, folder: str, line_end: bytes, codec: str) -> int:
+    """Pack each batch of records. Spark's text writer takes the frames as lines, and an empty frame as the line end."""
+    apart_by, observation = records.columns[1:], Observation()
+
+    def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(["_rows", *apart_by], use_threads=False).aggregate([(_RECORD, "list")])
+            lines = groups[f"{_RECORD}_list"].to_pylist()
+            made = {_RECORD: [packed(line_end.join([*group, b""]), codec) for group in lines]}
+            made |= {"_rows": list(map(len, lines))} | {name: groups[name] for name in apart_by}
+            yield from pa.table(made, batch.schema).to_batches()
+
+    raw = records.withColumns({_RECORD: F.col(_RECORD).cast("binary"), "_rows": F.lit(1)})
+    framed = raw.mapInArrow(frames, raw.schema).observe(observation, F.zeroifnull(F.sum("_rows")).alias("rows"))
+    framed.select(F.col(_RECORD).cast("string"), *apart_by).write.save(
+        folder,
+        "text",
+        partitionBy=apart_by,
+        lineSep=EMPTY_FRAMES[codec].decode("latin-1"),
+        encoding="ISO-8859-1",
+        maxRecordsPerFile=_FRAMES_PER_FILE,
+    )
+    _add_extension(records.sparkSession, folder, EXTENSIONS[codec])
+    return observation.get["rows"]
+
+
+def _add_extension(spark: SparkSession, folder: str, extension: str) -> None:
+    files = FileSystem(spark)
+    paths = map(unquote, spark.read.text(folder, recursiveFileLookup=True).inputFiles())
+    side_by_side(spark, lambda path: files.move(path, f"{path}.{extension}"), paths, CATALOG_JOBS)
+
+
 def _write(rows: DataFrame, source: str, folder: str, **options) -> int:
     observation = Observation()
     rows.observe(observation, F.count("*").alias("rows")).write.save(folder, source, **options)
@@ -86,26 +147,44 @@ def _record_format(external: External) -> RecordFormat | None:
 def write_external(rows: DataFrame, definition: TableDef) -> int:
     """Write each row to one of a writable external table's locations, which must be new folders, and count them.
 
-    The location follows from the distribution key, or from the whole row without one. All are written at once.
+    The location follows from the distribution key, or from the whole row without one. The rows are read once, or once
+    per file system if the locations lie on several, and are routed to folders that then take the locations' names.
     """
     external = definition.external
     if not external or not external.writable or not external.locations:
         raise InvalidRequest("rows can only be written to a writable external table with locations")
     if [field.dataType.simpleString() for field in definition.schema] != [data_type for _, data_type in rows.dtypes]:
         raise InvalidRequest("the rows do not have the external table's column types")
-    rows = rows.toDF(*definition.names)
-    keys = [definition.schema[name] for name in definition.distribution.keys or definition.names]
-    home = F.pmod(row_hash(keys), F.lit(len(external.locations)))
-    file_format = _record_format(external)
+    file_format, files, by_system = _record_format(external), FileSystem(rows.sparkSession), defaultdict(dict)
+    if file_format:
+        require_codec(external.compression)
+    for number, location in enumerate(map(files.qualified, external.locations)):
+        if files.exists(location):
+            raise InvalidRequest(f"{location} exists already")
+        by_system[urlsplit(location)[:2]][number] = location
 
-    def write_location(number: int) -> int:
-        share, location = rows.where(home == number), external.locations[number]
-        if file_format:
-            return unload(share, location, file_format, compression=external.compression).rows
-        codec = {"compression": external.compression} if external.compression else {}
-        return _write(share, external.format, location, **external.options, **codec)
-
-    return sum(side_by_side(rows.sparkSession, write_location, range(len(external.locations))))
+    keys = [definition.schema[name] for name in definition.distribution.keys or definition.names]
+    routed = spread(rows.toDF(*definition.names)).withColumn(SHARD, F.pmod(row_hash(keys), len(external.locations)))
+    written = 0
+    for locations in by_system.values():
+        share = routed.where(F.col(SHARD).isin(*locations)) if len(by_system) > 1 else routed
+        staging = FreshFolder(files, min(locations.values()).rpartition("/")[0], "unloading-")
+        try:
+            written += _write_apart(share, definition, staging.path)
+            for number, location in locations.items():
+                files.make_folder(f"{staging.path}/{SHARD}={number}")
+                files.move(f"{staging.path}/{SHARD}={number}", location)
+        finally:
+            staging.remove()
+    return written
+
+
+def _write_apart(rows: DataFrame, definition: TableDef, folder: str) -> int:
+    external = definition.external
+    if file_format := _record_format(external):
+        return _unload(rows, definition.schema, folder, file_format, [SHARD], external.compression).rows
+    codec = {"compression": external.compression} if external.compression else {}
+    return _write(rows, external.format, folder, partitionBy=[SHARD], **external.options, **codec)
 
 
 def read_external(spark: SparkSession, definition: TableDef, keep_faults: bool = False) -> DataFrame:

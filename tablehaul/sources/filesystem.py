@@ -53,6 +53,13 @@ class FileSystem:
         system, resolved = self.resolve(folder)
         system.mkdirs(resolved)
 
+    def move(self, path: str, target: str) -> None:
+        """Give a file or folder a new name on the same file system. Nothing that exists is replaced."""
+        (system, resolved), (_, renamed) = self.resolve(path), self.resolve(target)
+        system.mkdirs(renamed.getParent())
+        if system.exists(renamed) or not system.rename(resolved, renamed):
+            raise OSError(f"{path} could not be moved to {target}")
+
     def read_text(self, path: str) -> str:
         system, resolved = self.resolve(path)
         stream = system.open(resolved)

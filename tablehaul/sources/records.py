@@ -9,33 +9,27 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablehaul.definitions import FAULT, RAW
 from tablehaul.faults import data_columns, fault, flag
 from tablehaul.functions import charsets
-from tablehaul.functions.columns import column, columns, matches, replace_all
+from tablehaul.functions.columns import column, columns, matches
 from tablehaul.functions.compression import decompress
 from tablehaul.functions.text import from_text
 from tablehaul.scale.sizing import task_count
-from tablehaul.sources.formats import LINE_ENDS, CsvFormat, RecordFormat
+from tablehaul.sources.file_blocks import BLOCK_BYTES, record_runs
+from tablehaul.sources.formats import LINE_ENDS, RecordFormat
 
 RECORD = "raw_record"
 RECORD_NO = "record_no"
 
-# A CSV file on disk is cut into records in one piece up to this size, and block by block beyond it.
-WHOLE_FILE_BYTES = 32 << 20
-
 # The records of a file in a column are dealt out to other tasks beyond this size, in runs of 2**12.
 LARGE_FILE_BYTES = 4 << 20
 _RUN_BITS = 12
 
-# How much a compressed file is assumed to grow.
-_GROWTH = 10.0
-_COMPRESSED_FILE = r"\.(?:bz2|deflate|gz|lz4|snappy|zst)\z"
-
 
 @dataclass(frozen=True)
 class Field:
@@ -71,13 +65,12 @@ def split_files(
     format's file by file. A file that cannot be read gives one row with a fault and no record. With
     ``keep_empty``, an empty file gives one row with neither.
 
-    The records of small files stay in their task. Those of large ones are dealt out in runs, for all tasks to parse.
-    Finding those reads the contents once more, unless there is a ``length`` column, as from the binaryFile source.
+    Records are parsed in the task that has their file. If there is a ``length`` column, as from the binaryFile source,
+    those of large files are dealt out in runs instead, for all tasks to parse. That changes no row.
     """
-    size = F.col("length") if "length" in files.columns else F.length("content")
-    is_large = F.zeroifnull(size) * (_GROWTH if compression else 1.0) > large_file_bytes
     cut = partial(_cut_files, file_format=file_format, compression=compression, accepted_charsets=accepted_charsets)
-    if files.agg(F.bool_or(is_large)).first()[0]:
+    if "length" in files.columns:
+        is_large = F.zeroifnull("length") > large_file_bytes
         large = cut(files.where(is_large))
         origin = columns(name for name in data_columns(large) if name not in (RECORD, RECORD_NO))
         run = F.shiftright(RECORD_NO, _RUN_BITS)
@@ -142,60 +135,23 @@ def read_records(
     file_format: RecordFormat,
     *,
     folder_columns: Sequence[str] = (),
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    numbered: bool = False,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """The records of files of any size as `RECORD`. ``folder_columns`` come from ``name=value`` folders.
-
-    Bytes that are not valid in the format's character set fail the read.
-    """
-    labels = columns(folder_columns)
-    not_valid = F.raise_error(F.concat(F.lit(f"not valid {file_format.charset}: "), "_metadata.file_path"))
-    text = F.coalesce(charsets.decode(F.col("value").cast("binary"), file_format.charset), not_valid)
-
-    def read(which: Column, **options) -> DataFrame:
-        found = spark.read.text(list(paths), recursiveFileLookup=not folder_columns, **options).where(which)
-        absent = {name: F.lit(None) for name in folder_columns if name not in found.columns}
-        return found.withColumns({"value": text, **absent})
-
-    if not isinstance(file_format, CsvFormat):
-        return read(F.lit(True), lineSep=file_format.line_end).select(F.col("value").alias(RECORD), *labels)
-
-    growth = F.when(F.col("_metadata.file_name").rlike(_COMPRESSED_FILE), _GROWTH).otherwise(1)
-    # With an escape character, the number of quotes does not tell where a record ends.
-    by_block = (F.col("_metadata.file_size") * growth > whole_file_bytes) & F.lit(file_format.doubles_quotes)
-    records = F.explode(file_format.records(F.col("value"))).alias(RECORD)
-    whole = read(~by_block, wholetext=True).select(records, *labels)
-    lines = read(by_block, lineSep=file_format.line_end)
-    return whole if lines.isEmpty() else whole.union(_join_broken_records(lines, file_format, labels))
-
-
-def _join_broken_records(lines: DataFrame, csv: CsvFormat, labels: list[Column]) -> DataFrame:
-    """Read large CSV files block by block, although quoted fields may hold line breaks.
+    """The records of files of any size as `RECORD`, exactly as `split_files` would cut them.
 
-    A record of several lines starts at a line with an odd number of quotes and ends at the next such line. So the
-    count of odd lines from the start of the file tells which record a line is part of. Each block counts its own
-    and adds the totals of the blocks before it, and no task sees more than a block.
+    A file is unpacked if its extension names a codec, and is otherwise read in blocks by many tasks. With ``numbered``,
+    a record also has its file's ``path`` and its `RECORD_NO` there. ``folder_columns`` are the text in
+    ``name=value`` folders. A damaged compressed file fails the read, as do bytes outside the character set.
     """
-    quotes = F.octet_length("value") - F.octet_length(replace_all(F.col("value"), {csv.quote: ""}))
-    numbered = lines.select(
-        *labels,
-        "value",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_line"),
-        (quotes % (2 * len(csv.quote.encode())) != 0).cast("int").alias("_odd"),
-    )
-    in_block = F.sum("_odd")
-    earlier = F.sum(in_block).over(Window.partitionBy("_file").orderBy("_block")) - in_block
-    blocks = numbered.groupBy("_file", "_block").agg(earlier.alias("_earlier"))
-    so_far = Window.partitionBy("_file", "_block").orderBy("_line").rowsBetween(Window.unboundedPreceding, 0)
-    counted = numbered.join(blocks, ["_file", "_block"]).withColumn("_seen", F.col("_earlier") + in_block.over(so_far))
-
-    is_whole = (F.col("_odd") == 0) & (F.col("_seen") % 2 == 0)
-    pieces = F.sort_array(F.collect_list(F.struct("_block", "_line", "value")))["value"]
-    joined = (
-        counted.where(~is_whole)
-        .groupBy(*labels, "_file", F.shiftright(F.col("_seen") + 1, 1))
-        .agg(F.array_join(pieces, csv.line_end).alias(RECORD))
-    )
-    return counted.where(is_whole).select(F.col("value").alias(RECORD), *labels).union(joined.select(RECORD, *labels))
+    listed = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=not folder_columns)
+    labels = [(column(name) if name in listed.columns else F.lit(None)).cast("string") for name in folder_columns]
+    files = listed.select("path", "length", F.array(*labels).cast("array<string>").alias("labels"))
+    runs = record_runs(files, file_format, block_bytes)
+
+    not_valid = F.raise_error(F.concat(F.lit(f"not valid {file_format.charset}: "), "path"))
+    text = F.coalesce(charsets.decode(F.col("content"), file_format.charset), not_valid)
+    cut = F.posexplode(file_format.records(text)).alias("n", RECORD)
+    records = runs.select("path", "labels", "records_before", cut)
+    place = ["path", (F.col("records_before") + F.col("n") + 1).alias(RECORD_NO)] if numbered else []
+    return records.select(*place, RECORD, *(F.col("labels")[n].alias(name) for n, name in enumerate(folder_columns)))

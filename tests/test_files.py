@@ -18,14 +18,17 @@ from tablehaul import (
     TableDef,
     TextFormat,
 )
+from tablehaul.functions.compression import unpacked
+from tablehaul.functions.snappy_frames import crc32c, frame, unframe
 from tablehaul.migration.transfer import copy_through_files
 from tablehaul.operators.ingest import load_external, load_records, load_within_limit
 from tablehaul.operators.relations import read_relation
 from tablehaul.sources.external import read_external, unload, write_external
+from tablehaul.sources.file_blocks import BLOCK_BYTES
 from tablehaul.sources.frames import local_frame
 from tablehaul.sources.records import RECORD, fields_of, parse_records, read_records, split_files
 from tests import plain_parsers as plain
-from tests.support import assert_same_rows, held
+from tests.support import assert_same_rows, held, numbers, plan_of, span
 
 AWKWARD = ["\ufeffa", None, "", 'a,"b"', "'|;", "a\nb", "a\rb", "\r\n", " a ", "\\", "\\N", "NULL", "\t", "é😀", None]
 
@@ -67,7 +70,10 @@ def test_text_is_read_like_a_plain_parser_reads_it(spark):
         (CsvFormat(), None),
         (CsvFormat(), "gzip"),
         (CsvFormat(delimiter=";", escape="\\", null="NULL", line_end="\r\n"), None),
+        (CsvFormat(), "zstd"),
+        (CsvFormat(), "bzip2"),
         (TextFormat(), "snappy"),
+        (TextFormat(), "deflate"),
         (TextFormat(delimiter="|", line_end="\r"), None),
     ],
 )
@@ -110,22 +116,93 @@ def test_rows_that_a_format_cannot_hold_are_never_cut(spark, tmp_path, file_form
     assert_same_rows(spark.read.parquet(str(tmp_path / "bad")).select("v"), zip(misfits))
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_large_csv_file_is_read_in_blocks_that_cut_through_quotes(spark, tmp_path, configure, line_end):
-    fields = scrambled(['""', "\n", line_end, ",", "word"]) + [line_end * 3000]
-    records = [f'{n},"{field}",,"{field[::-1]}"' if n % 3 else "" for n, field in enumerate(fields)]
-    for name in ("a.csv", "b.csv"):
-        (tmp_path / name).write_bytes("".join(record + line_end for record in records).encode())
-    configure("spark.sql.files.maxPartitionBytes", "1500")
-    found = read_records(spark, [str(tmp_path)], CsvFormat(line_end=line_end), whole_file_bytes=0)
-    assert_same_rows(found, zip(records * 2))
+@pytest.mark.parametrize(
+    "file_format",
+    [
+        CsvFormat(),
+        CsvFormat(line_end="\r\n"),
+        CsvFormat(escape="\\"),
+        CsvFormat(quote="«", escape="¬", line_end="\r\n"),
+        TextFormat(line_end="~|~"),
+    ],
+    ids=["plain", "crlf", "escape", "wide signs", "custom"],
+)
+def test_files_give_the_same_records_at_every_block_size(spark, tmp_path, file_format):
+    quote = getattr(file_format, "quote", "~")
+    signs = [quote, quote, file_format.escape or "|", file_format.line_end, "\r", "\n", "|", "é", "word", "\ufeff"]
+    texts = [*scrambled(signs, 12), "\ufeff" + "".join(scrambled(signs)), f"1,{quote}open" + file_format.line_end * 300]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number} %41.csv").write_bytes(text.encode())
+        (tmp_path / f"{number} %41.csv.gz").write_bytes(gzip.compress(text.encode()))
+    expected = split_files(files(spark, *map(str.encode, texts)), file_format).select("file_id", "record_no", RECORD)
+    expected = expected.collect() * 2
+    for block_bytes in (3, 200, BLOCK_BYTES):
+        found = read_records(spark, [str(tmp_path)], file_format, numbered=True, block_bytes=block_bytes)
+        assert_same_rows(found.withColumn("path", F.regexp_extract("path", r"(\d+) %", 1).cast("int")), expected)
+
+
+def test_a_large_file_is_read_by_many_tasks_and_none_of_it_is_shuffled(spark, tmp_path):
+    records = [f'{n},"one\ntwo"' for n in range(1, 200_001)]
+    records[70_000] = '70001,"' + "long\n" * 400_000 + '"'
+    (tmp_path / "large.csv").write_text("\n".join(records))
+    found = read_records(spark, [str(tmp_path)], CsvFormat(), numbered=True, block_bytes=200_000)
+    in_place = found.where(F.col(RECORD).startswith(F.concat("record_no", F.lit(',"'))) & F.col(RECORD).endswith('"'))
+    per_task = [count for _, count in in_place.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == len(records) and len(per_task) > 1
+    assert "content#" not in plan_of(found).partition("Exchange")[2]
+
+
+@pytest.mark.parametrize(("codec", "magic"), [("snappy", "ff060000"), ("zstd", "28b52ffd")])
+def test_transfer_files_are_standard_streams_and_fail_if_cut_off(spark, tmp_path, codec, magic):
+    folder, rows = tmp_path / "out", numbers(spark, 1, 30_000).coalesce(1)
+    assert unload(rows, str(folder), CsvFormat(), compression=codec).rows == 30_000
+    [path] = folder.glob("part-*")
+    content = path.read_bytes()
+    assert content.hex().startswith(magic)
+    assert b"".join(unpacked(pa.BufferReader(content), codec)) == "".join(f"{i}\n" for i in span(1, 30_000)).encode()
+    path.write_bytes(content[: len(content) // 2])
+    with pytest.raises(Exception, match="OSError"):
+        read_records(spark, [str(folder)], CsvFormat()).count()
+
+
+def test_snappy_frames_follow_the_published_format():
+    def bit_by_bit(data):
+        crc = 0xFFFFFFFF
+        for byte in data:
+            crc ^= byte
+            for _ in range(8):
+                crc = crc >> 1 ^ 0x82F63B78 * (crc & 1)
+        return crc ^ 0xFFFFFFFF
+
+    assert crc32c(b"123456789") == 0xE3069283
+    for size in (*range(20), 65_535, 65_536):
+        data = random.Random(size).randbytes(size)
+        assert crc32c(data) == bit_by_bit(data)
+    assert frame(b"123456789") == b"\xff\x06\0\0sNaPpY" + b"\0\x0f\0\0\xe5\xb0\x8a\xc7" + b"\x09\x20123456789"
+    with pytest.raises(OSError, match="checksum"):
+        list(unframe(pa.BufferReader(frame(b"123456789")[:-1] + b"0")))
+
+
+def test_an_unknown_codec_is_refused_before_any_write(spark, tmp_path):
+    with pytest.raises(InvalidRequest):
+        unload(numbers(spark, 1, 3), str(tmp_path / "out"), CsvFormat(), compression="rar")
+    assert not list(tmp_path.iterdir())
+
+
+@pytest.mark.parametrize("name", ["csv", "parquet"])
+def test_an_external_write_reads_its_rows_once(spark, tmp_path, name):
+    seen = spark.sparkContext.accumulator(0)
 
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
 
-def test_records_on_disk_are_cut_at_a_delimiter_of_several_characters(spark, tmp_path, configure):
-    records = [*scrambled(["word", '"', "\n", "|", "é"]), "last"]
-    (tmp_path / "feed").write_bytes("<END>".join(records).encode())
-    configure("spark.sql.files.maxPartitionBytes", "500")
-    assert_same_rows(read_records(spark, [str(tmp_path)], TextFormat(line_end="<END>")), zip(records))
+    locations = tuple(str(tmp_path / str(place)) for place in range(6))
+    definition = TableDef.of("i int", external=External(name, locations, writable=True))
+    assert write_external(numbers(spark, 1, 4).mapInArrow(counted, "i int"), definition) == seen.value == 4
+    assert sorted(map(str, tmp_path.iterdir())) == list(locations)
+    assert_same_rows(read_external(spark, definition), zip(span(1, 4)))
 
 
 def test_files_on_disk_get_numbered_records_through_the_binary_source(spark, tmp_path):
@@ -137,7 +214,8 @@ def test_files_on_disk_get_numbered_records_through_the_binary_source(spark, tmp
 def test_the_records_of_one_huge_file_are_shared_among_tasks(spark, monkeypatch):
     monkeypatch.setattr("tablehaul.sources.records.task_count", lambda rows: 8)
     huge = "".join(f"{n}\n" for n in range(1, 200_001)).encode()
-    records = split_files(files(spark, b"1\n2", huge), CsvFormat(), large_file_bytes=1000)
+    measured = files(spark, b"1\n2", huge).withColumn("length", F.length("content"))
+    records = split_files(measured, CsvFormat(), large_file_bytes=1000)
     assert records.where(F.col(RECORD) == F.col("record_no").cast("string")).count() == 200_002
     assert records.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 60_000
 
