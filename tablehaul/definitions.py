@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tablehaul.errors import InvalidRequest
 from tablehaul.functions.columns import quoted, type_text
 from tablehaul.names import TableName
-from tablehaul.partitioning import PartitionByValue, PartitionTree
+from tablehaul.partitioning import PartitionByColumns, PartitionByValue, PartitionTree
 
 # Columns that travel beside a table's own during a load. No table may use these names.
 LEAF = "_leaf"
@@ -138,11 +138,15 @@ class SequenceState:
 
 @dataclass(frozen=True)
 class View:
-    """A query whose ``{placeholders}`` stand for the relations in ``inputs``."""
+    """A query whose ``{placeholders}`` stand for the relations in ``inputs``.
+
+    One that is written in another system's dialect or with its names is not ``portable``, and migrations skip it.
+    """
 
     sql: str
     inputs: dict[str, TableName]
     materialized: bool = False
+    portable: bool = True
 
 
 @dataclass(frozen=True)
@@ -181,7 +185,7 @@ class TableDef:
     """A table or view. ``storage`` is a list of options such as ``compresstype=zstd``."""
 
     columns: tuple[ColumnDef, ...]
-    partitioning: PartitionTree | PartitionByValue | None = None
+    partitioning: PartitionTree | PartitionByValue | PartitionByColumns | None = None
     distribution: Distribution = Distribution()
     cluster_by: tuple[str, ...] = ()
     storage: tuple[str, ...] = ()
@@ -221,6 +225,16 @@ class TableDef:
     def names(self) -> list[str]:
         return [c.name for c in self.columns]
 
+    @property
+    def required(self) -> list[str]:
+        """The columns that may not be null."""
+        primary = {name for key in self.unique_keys if key.primary for name in key.columns}
+        return [c.name for c in self.columns if c.not_null or c.name in primary]
+
+    @property
+    def types(self) -> dict[str, str]:
+        return {c.name: c.type for c in self.columns}
+
     @cached_property
     def schema(self) -> T.StructType:
         return _parse_schema(", ".join(f"{quoted(c.name)} {c.type}" for c in self.columns))
@@ -248,7 +262,7 @@ class TableDef:
         """The leaf that a row belongs in, or null if there is none."""
         if self.partitioning is None:
             return F.lit(WHOLE)
-        return F.expr(self.partitioning.leaf_sql({c.name: c.type for c in self.columns}))
+        return F.expr(self.partitioning.leaf_sql(self.types))
 
 
 @lru_cache(maxsize=1024)

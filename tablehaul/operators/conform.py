@@ -51,6 +51,12 @@ def conform(rows: DataFrame, definition: TableDef) -> DataFrame:
     return flagged.withColumns(converted) if converted else flagged
 
 
+def with_generated(rows: DataFrame, definition: TableDef) -> DataFrame:
+    """Compute the generated columns of conformed rows, whatever values came in their place."""
+    generated = {c.name: F.expr(c.generated) for c in definition.columns if c.generated}
+    return conform(rows.withColumns(generated), definition) if generated else rows
+
+
 def fill_columns(rows: DataFrame, definition: TableDef) -> DataFrame:
     """Complete rows that supply some of a table's columns by name.
 

@@ -5,47 +5,55 @@ from __future__ import annotations
 from dataclasses import replace
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablehaul.definitions import LEAF, WHOLE
+from tablehaul.definitions import LEAF, WHOLE, TableDef
 from tablehaul.errors import InvalidRequest, NotFound
+from tablehaul.faults import is_sound
+from tablehaul.functions.columns import all_of, column
+from tablehaul.operators.conform import conform
+from tablehaul.operators.rules import flag_broken_rules
 from tablehaul.partitioning import Partition
 from tablehaul.sources.table import Table, commit_together
 
+OVERLAP, MISPLACED, IN_DEFAULT, BROKEN_RULE = REFUSALS = ("overlap", "misplaced", "in_default", "broken_rule")
+
 
 class Exchange(NamedTuple):
-    """``misplaced_rows`` belong to another leaf. Without validation they are not counted."""
+    """``misplaced_rows`` belong to another leaf; without validation they are not counted.
+
+    ``refusal`` is the first of `REFUSALS` that applies.
+    """
 
     exchanged: bool
     misplaced_rows: int | None
+    refusal: str | None = None
 
 
 def exchange_leaf(table: Table, leaf: str, staged: Table, validate: bool = True) -> Exchange:
     """Give the leaf the staged table's rows and the staged table the leaf's, both in one step.
 
-    With ``validate``, nothing changes if a row is misplaced.
+    With ``validate``, nothing changes if a row is misplaced or is one that a load of the table would refuse.
     """
     if table.definition.tree is None or leaf not in table.leaves():
         raise NotFound(f"{table.name} has no leaf {leaf}")
     _require_alike(table, staged)
 
     ours, theirs = table.manifest(), staged.manifest()
-    misplaced = None
-    if validate:
-        misplaced = staged.read_parts(theirs.parts).where(~table.definition.leaf().eqNullSafe(leaf)).count()
-        if misplaced:
-            return Exchange(False, misplaced)
-
     incoming = [replace(part, leaf=leaf, attached=True) for part in theirs.parts]
-    outgoing = [replace(part, leaf=WHOLE, attached=True) for part in ours.parts if part.leaf == leaf]
-    commit_together([(staged, theirs.with_parts(outgoing, {WHOLE})), (table, ours.with_parts(incoming, {leaf}))])
-    return Exchange(True, misplaced)
+    verdict = _judged(table.read_parts(incoming, [LEAF]), ours.definition, leaf) if validate else Exchange(True, None)
+    if verdict.exchanged:
+        outgoing = [replace(part, leaf=WHOLE, attached=True) for part in ours.parts if part.leaf == leaf]
+        commit_together([(staged, theirs.with_parts(outgoing, {WHOLE})), (table, ours.with_parts(incoming, {leaf}))])
+    return verdict
 
 
 def attach_leaf(table: Table, leaf: Partition, staged: Table, under: str | None = None) -> Exchange:
     """Add a leaf, at the top level or ``under`` a partition, and move the staged table's rows into it in one step.
 
-    Nothing changes if a staged row belongs elsewhere, or if a row of a default partition would belong in the new leaf.
+    Nothing changes if the leaf overlaps a sibling, if a staged row belongs elsewhere or breaks a rule of the table, or
+    if a row of a default partition would belong in the new leaf.
     """
     tree = table.definition.tree
     if tree is None or leaf.children:
@@ -54,14 +62,29 @@ def attach_leaf(table: Table, leaf: Partition, staged: Table, under: str | None
 
     ours, theirs = table.manifest(), staged.manifest()
     definition = replace(ours.definition, partitioning=tree.with_partition(leaf, under))
-    defaults = {node.name for top in tree.nodes() if top.is_default for node in top.walk()}
+    if table.spark.sql(f"SELECT {tree.overlap_sql(leaf, under, definition.types)}").first()[0]:
+        return Exchange(False, None, OVERLAP)
+    beside = set(tree.leaves(under) if under else tree.leaves())
+    defaults = {node.name for top in tree.nodes() if top.is_default for node in top.walk()} & beside
     incoming = [replace(part, leaf=leaf.name, attached=True) for part in theirs.parts]
     in_question = table.read_parts([*incoming, *(part for part in ours.parts if part.leaf in defaults)], [LEAF])
-    if misplaced := in_question.where(~definition.leaf().eqNullSafe(F.col(LEAF))).count():
-        return Exchange(False, misplaced)
-    extended = replace(ours, definition=definition).with_parts(incoming)
-    commit_together([(staged, theirs.with_parts([], {WHOLE})), (table, extended)])
-    return Exchange(True, 0)
+    verdict = _judged(in_question, definition, leaf.name)
+    if verdict.exchanged:
+        extended = ours.with_definition(definition).with_parts(incoming)
+        commit_together([(staged, theirs.with_parts([], {WHOLE})), (table, extended)])
+    return verdict
+
+
+def _judged(rows: DataFrame, definition: TableDef, leaf: str) -> Exchange:
+    """One scan of the rows that are to enter a leaf, and of any others that must not belong in it."""
+    enters, belongs = F.col(LEAF) == leaf, definition.leaf().eqNullSafe(leaf)
+    checked = flag_broken_rules(conform(rows, definition), definition)
+    generated = (c for c in definition.columns if c.generated)
+    as_generated = all_of(column(c.name).eqNullSafe(F.expr(c.generated).try_cast(c.type)) for c in generated)
+    cases = enters & ~belongs, ~enters & belongs, enters & ~(is_sound(checked) & as_generated)
+    counts = dict(zip(REFUSALS[1:], checked.agg(*map(F.count_if, cases)).first(), strict=True))
+    refusal = next((reason for reason, count in counts.items() if count), None)
+    return Exchange(refusal is None, counts[MISPLACED] + counts[IN_DEFAULT], refusal)
 
 
 def _require_alike(table: Table, staged: Table) -> None:

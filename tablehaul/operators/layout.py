@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Sequence
 
@@ -14,8 +13,9 @@ from tablehaul.definitions import LEAF, SHARD, WHOLE, TableDef
 from tablehaul.errors import InvalidRequest
 from tablehaul.functions.columns import column, columns
 from tablehaul.partitioning import MAX_LEAVES
-from tablehaul.scale.ordering import sort_in_slices
+from tablehaul.scale.ordering import number_rows, sort_in_slices
 from tablehaul.scale.sizing import task_count
+from tablehaul.scale.skew import lookup
 from tablehaul.sources.frames import collect_at_most, local_frame
 from tablehaul.sources.table import Table
 
@@ -121,30 +121,12 @@ def one_replica(rows: DataFrame, shard_column: str) -> DataFrame:
     return rows.where(column(shard_column) == lowest).drop(shard_column)
 
 
-def save_bucketed(table: Table, name: str, folder: str) -> DataFrame:
-    """Publish a table in Spark's catalog with a bucket per shard, so that joins on its key need no shuffle.
-
-    The ``folder`` must be new.
-    """
-    keys, shards = table.definition.distribution.keys, table.definition.distribution.shards
-    if not keys or not shards:
-        raise InvalidRequest(f"{table.name} is not stored in shards by a key")
-    if table.warehouse.files.exists(folder):
-        raise InvalidRequest(f"{folder} exists already")
-    table.scan().write.bucketBy(shards, *keys).option("path", folder).saveAsTable(name, "parquet")
-    return table.spark.table(name)
-
-
 def stored_order(table: Table) -> DataFrame:
     """The rows of a freshly clustered table with ``file_no``, in key order, and ``row_no`` within that file."""
     if not table.definition.cluster_by or len(table.manifest().parts) > 1 or table.definition.distribution.shards:
         raise InvalidRequest(f"{table.name} is not one sorted run of files")
     rows = table.scan(F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("row_no"))
-    names = sorted((path.rpartition("/")[2] for path in rows.inputFiles()), key=_task_and_piece)
-    files = local_frame(table.spark, enumerate(names), "file_no int, _file string")
-    return rows.join(files, "_file").select("file_no", "row_no", *columns(table.definition.names))
-
-
-def _task_and_piece(file_name: str) -> tuple[int, int]:
-    task, piece = re.fullmatch(r"part-(\d+)-.*c(\d+)\..*parquet", file_name).groups()
-    return int(task), int(piece)
+    task, piece = (F.regexp_extract("_file", r"^part-(\d+)-.*c(\d+)\.", group).cast("int") for group in (1, 2))
+    numbered, _ = number_rows(rows.select("_file").distinct(), [task, piece], "file_no")
+    files = numbered.withColumn("file_no", (F.col("file_no") - 1).cast("int"))
+    return lookup(rows, files, ["_file"], "inner").select("file_no", "row_no", *columns(table.definition.names))

@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablehaul.definitions import LEAF
 from tablehaul.functions.columns import column, columns
-from tablehaul.operators.load import TRUNCATE, publish
+from tablehaul.operators.load import APPEND, publish
 from tablehaul.operators.staging import stage
 from tablehaul.scale.scratch import materialize, temporary_steps
 from tablehaul.scale.skew import lookup
 from tablehaul.sources.frames import union_all
-from tablehaul.sources.table import Table
+from tablehaul.sources.table import LOAD, Table
 
 INSERTED, REPLACED, KEPT = ACTIONS = ("inserted", "replaced", "kept")
 LAST_MERGE = "last_merge"
@@ -26,45 +27,56 @@ def merge_latest(
     """Replace or insert each key's latest rows, keep the rows of all other keys, and count the rows per action.
 
     A key's latest rows are its distinct rows with the greatest ``version``. Columns match by name. If the table has an
-    ``action_column``, each row notes there what this merge did with it. The counts commit with the rows.
+    ``action_column``, each row notes there what the last merge did with it, and null means kept. The counts commit
+    with the rows. Only the folders that hold an incoming key, or a note that is no longer true, are written again.
     """
     manifest = table.manifest()
     names = [name for name in table.definition.names if name != action_column]
-    old, new = table.read_parts(manifest.parts).select(*columns(names)), rows.select(*columns(names))
-    incoming_keys = materialize(_settle_keys(new, old, keys, version))
+    stored, new = table.read_parts(manifest.parts, [LEAF, LOAD]), rows.select(*columns(names))
+    incoming_keys = materialize(_settle_keys(new, stored, keys, version))
     actions = incoming_keys.select(*columns(keys), "_action")
 
+    outdated = F.coalesce(column(action_column) != KEPT, F.lit(False)) if action_column else F.lit(False)
+    marked = lookup(stored.select(LEAF, LOAD, *columns(keys), outdated.alias("_outdated")), actions, keys, "left", True)
+    is_hit = F.isnotnull("_action")
+    folders = marked.groupBy(LEAF, LOAD).agg(F.bool_or(is_hit | F.col("_outdated")), F.count_if(~is_hit)).collect()
+    touched = {(leaf, load_id) for leaf, load_id, changes, _ in folders if changes}
+    rewritten = [part for part in manifest.parts if (part.leaf, part.load_id) in touched]
+
     incoming = _latest_rows(new, incoming_keys, keys, version)
+    old = table.read_parts(rewritten).select(*columns(names))
     kept = lookup(old, actions.drop("_action"), keys, "left_anti", nulls_match=True)
     if action_column:
         incoming = lookup(incoming, actions.withColumnRenamed("_action", action_column), keys, nulls_match=True)
         kept = kept.withColumn(action_column, F.lit(KEPT))
     staged = stage(table, incoming.unionByName(kept).select(*columns(table.definition.names)))
 
-    if action_column:
-        done = staged.rows().select(column(action_column).alias("_action"))
-    else:
-        done = lookup(staged.rows().select(*columns(keys)), actions, keys, nulls_match=True).fillna({"_action": KEPT})
-    counts = dict.fromkeys(ACTIONS, 0) | dict(done.groupBy("_action").count().collect())
+    arrived = lookup(staged.rows().select(*columns(keys)), actions, keys, "inner", nulls_match=True)
+    counts = dict.fromkeys(ACTIONS, 0) | dict(arrived.groupBy("_action").count().collect())
+    counts[KEPT] = sum(rows_kept for *_, rows_kept in folders)
 
-    result = publish(staged, TRUNCATE, skip_empty=False, manifest=manifest.with_progress(LAST_MERGE, counts))
+    untouched = tuple(part for part in manifest.parts if (part.leaf, part.load_id) not in touched)
+    changed = manifest.with_parts(untouched, {part.leaf for part in manifest.parts}).with_progress(LAST_MERGE, counts)
+    result = publish(staged, APPEND, manifest=changed)
     table.warehouse.ledger.record(result.outcomes)
     result.or_raise()
     return counts
 
 
 def _settle_keys(new: DataFrame, old: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """One narrow aggregation decides about every incoming key, so that no task has to hold all rows of one."""
-    sightings = [new.select(*columns(keys), column(version), F.lit(True).alias("_new")), old.select(*columns(keys))]
+    """One narrow aggregation decides about every incoming key, so that no task has to hold all rows of one.
+
+    The table's other keys are sifted out first, which takes no shuffle of them as long as few keys come in.
+    """
+    known = lookup(old.select(*columns(keys)), new.select(*columns(keys)).distinct(), keys, "left_semi", True)
     return (
-        union_all(sightings)
+        union_all([new.select(*columns(keys), column(version), F.lit(True).alias("_new")), known])
         .groupBy(*columns(keys))
         .agg(
             F.count("_new").alias("_offers"),
             F.max(column(version)).alias("_latest"),
             F.when(F.count("_new") < F.count("*"), REPLACED).otherwise(INSERTED).alias("_action"),
         )
-        .where(F.col("_offers") > 0)
     )
 
 

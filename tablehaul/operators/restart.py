@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablehaul.definitions import LEAF
 from tablehaul.operators.conform import conform
 from tablehaul.operators.load import APPEND, LoadResult, publish, require_mode
-from tablehaul.operators.staging import ERRORS, StagedLoad, count_back, stage
+from tablehaul.operators.staging import ERRORS, StagedLoad, count_back, load_folder, stage
 from tablehaul.sources.ledger import SUCCEEDED
 from tablehaul.sources.table import Manifest, Table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -24,6 +28,8 @@ class Progress:
     folder: str | None = None
     pending: dict[str, int] = field(default_factory=dict)
     finished: bool = False
+    # Folders of stopped attempts that no reader sees and no attempt will use. They can be removed.
+    abandoned: list[str] = field(default_factory=list)
 
 
 class RestartableLoad:
@@ -54,21 +60,37 @@ class RestartableLoad:
         """Start an attempt, and have all uncommitted leaves written.
 
         What a stopped attempt left behind is counted again. If it is intact it is taken over, so it is neither copied
-        twice nor left lying about. If not, it is struck from the record and the leaves are written afresh.
+        twice nor left lying about. If not, its folders are named in ``abandoned`` and the leaves are written afresh.
+        The new folder is recorded before the first byte goes there, so even a stop during the write leaves a trace.
         """
         before = self.progress()
-        staged = self._leftovers(before)
-        folder = before.folder
-        if staged is None:
-            done = F.coalesce(self.table.definition.leaf().isin(list(before.committed)), F.lit(False))
-            staged = stage(self.table, conform(rows, self.table.definition).where(~done))
-            folder = staged.written_to.path
-        pending = {leaf: tally.sent for leaf, tally in staged.tallies.items()}
-        manifest = self.table.manifest()
-        started = replace(self._progress_in(manifest), attempt=before.attempt + 1, folder=folder, pending=pending)
-        self.table.commit(manifest.with_progress(self._key, asdict(started)))
+        started = replace(before, attempt=before.attempt + 1)
+        if staged := self._leftovers(before):
+            self._record(started)
+            return staged
+
+        folder, abandoned = load_folder(self.table), self._uncommitted_folders(before.folder)
+        if abandoned:
+            log.warning("%s: a stopped attempt left files that cannot be used in %s", self.table.name, abandoned)
+        started = replace(started, folder=folder.path, pending={}, abandoned=[*before.abandoned, *abandoned])
+        self._record(started)
+        done = F.coalesce(self.table.definition.leaf().isin(list(before.committed)), F.lit(False))
+        staged = stage(self.table, conform(rows, self.table.definition).where(~done), folder=folder)
+        self._record(replace(started, pending={leaf: tally.sent for leaf, tally in staged.tallies.items()}))
         return staged
 
+    def _record(self, progress: Progress) -> None:
+        manifest = self.table.manifest()
+        current = replace(progress, committed=self._progress_in(manifest).committed)
+        self.table.commit(manifest.with_progress(self._key, asdict(current)))
+
+    def _uncommitted_folders(self, folder: str | None) -> list[str]:
+        live = {part.folder for part in self.table.manifest().parts}
+        inside = [f"{folder}/{name}" for name in self.table.warehouse.files.children(folder)] if folder else []
+        if inside and live.isdisjoint(inside):
+            return [folder]
+        return [path for path in inside if f"/{LEAF}=" in path and path not in live]
+
     def _leftovers(self, progress: Progress) -> StagedLoad | None:
         if not progress.pending or not self.table.warehouse.files.exists(progress.folder):
             return None
@@ -87,7 +109,8 @@ class RestartableLoad:
         sound = [leaf for leaf in wanted if chosen.verdict(leaf).status == SUCCEEDED]
         committed = {**before.committed, **dict.fromkeys(sound, before.attempt)}
         pending = {leaf: sent for leaf, sent in before.pending.items() if leaf not in committed}
-        after = Progress(before.attempt, committed, before.folder if pending else None, pending, finished=not pending)
+        folder = before.folder if pending else None
+        after = replace(before, committed=committed, folder=folder, pending=pending, finished=not pending)
 
         noted = manifest.with_progress(self._key, asdict(after))
         result = publish(chosen, self.mode, leaves=sorted(wanted - {ERRORS}), leaf_by_leaf=True, manifest=noted)

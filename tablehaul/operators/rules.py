@@ -25,10 +25,8 @@ class RowRule:
 def row_rules(definition: TableDef) -> list[RowRule]:
     """A table's rules in the order in which a load applies them."""
     declared = definition.columns
-    primary = {name for key in definition.unique_keys if key.primary for name in key.columns}
-    required = [c.name for c in declared if c.not_null or c.name in primary]
     return [
-        *(RowRule(f"{name}_not_null", "not_null", column(name).isNull()) for name in required),
+        *(RowRule(f"{name}_not_null", "not_null", column(name).isNull()) for name in definition.required),
         *(RowRule(f"{c.name}_enum", "enum", ~column(c.name).isin(*c.labels)) for c in declared if c.labels),
         *(RowRule(check.name, "check", ~F.expr(check.condition), check.enforced) for check in definition.checks),
     ]

@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 from tablehaul.definitions import FAULT, LEAF, RAW, SHARD, WHOLE, TableDef
 from tablehaul.errors import InvalidRequest
 from tablehaul.faults import fault, flag, keep_raw
-from tablehaul.functions.columns import type_text
-from tablehaul.operators.conform import conform
+from tablehaul.functions.columns import column, type_text
+from tablehaul.operators.conform import conform, with_generated
 from tablehaul.operators.layout import arrange, labels_of
 from tablehaul.operators.rules import flag_broken_rules
 from tablehaul.partitioning import MAX_LEAVES
@@ -113,12 +113,14 @@ def stage(
     sent: Mapping[str, int] | None = None,
     codec: str | None = None,
     single_file: bool = False,
+    folder: FreshFolder | None = None,
 ) -> StagedLoad:
     """Conform, check, route and write rows in one pass, then count them back from the files.
 
     Columns match by position. Rows may bring their own `LEAF` and `SHARD`, and then stay there. With ``quarantine``,
     faulty rows are set aside; without, they spoil their leaf. ``sent`` is the sender's own count for each leaf, if
-    it gave one. ``codec`` applies unless the table's storage options name another.
+    it gave one. ``codec`` applies unless the table's storage options name another. A caller that has to know the
+    ``folder`` beforehand gets one from `load_folder`.
     """
     definition = table.definition
     if not definition.stores_rows:
@@ -126,7 +128,9 @@ def stage(
     newly_routed = definition.partitioning is not None and LEAF not in rows.columns
     placed, census = arrange(_label(rows, definition, quarantine), definition, newly_routed)
     if single_file:
-        placed = placed.coalesce(1)
+        # Unlike coalescing, a shuffle leaves the scan, the conversions and the checks to all tasks.
+        order = [column(name).asc_nulls_last() for name in definition.cluster_by]
+        placed = placed.repartition(1).sortWithinPartitions(*order) if order else placed.repartition(1)
     if sent is None and census:
         sent = census.by_leaf
 
@@ -136,7 +140,7 @@ def stage(
         rejected = F.col(LEAF) == ERRORS if quarantine else F.lit(False)
         placed = placed.observe(observation, F.count_if(~rejected).alias(WHOLE), F.count_if(rejected).alias(ERRORS))
 
-    folder = FreshFolder(table.warehouse.files, table.data_folder, LOAD_FOLDER_PREFIX)
+    folder = folder or load_folder(table)
     path = folder.path if LEAF in placed.columns else f"{folder.path}/{LEAF}={WHOLE}"
     codec = storage_codec(definition.storage) or codec
     try:
@@ -149,13 +153,18 @@ def stage(
     return StagedLoad(table, tallies, type_text(placed.schema[RAW].dataType) if quarantine else None, folder)
 
 
+def load_folder(table: Table) -> FreshFolder:
+    return FreshFolder(table.warehouse.files, table.data_folder, LOAD_FOLDER_PREFIX)
+
+
 def _label(rows: DataFrame, definition: TableDef, quarantine: bool) -> DataFrame:
     if LEAF in rows.columns and definition.partitioning is None:
         raise InvalidRequest("the rows name their leaf, but the table is not partitioned")
     if SHARD in rows.columns and not definition.distribution.shards:
         raise InvalidRequest("the rows name their shard, but the table is not stored by shard")
 
-    rows = flag_broken_rules(conform(keep_raw(rows) if quarantine else rows.drop(RAW), definition), definition)
+    rows = conform(keep_raw(rows) if quarantine else rows.drop(RAW), definition)
+    rows = flag_broken_rules(with_generated(rows, definition), definition)
     if definition.partitioning is not None:
         rows = rows if LEAF in rows.columns else rows.withColumn(LEAF, definition.leaf())
         if rows.schema[LEAF].nullable:

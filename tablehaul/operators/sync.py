@@ -50,7 +50,9 @@ def sync_leaves(table: Table, rows: DataFrame) -> list[LeafChange]:
 
     sent = {name: found.row_count for name, found in source.items() if found.fingerprint != held.get(name)}
     cleared = held.keys() - source.keys()
-    staged = stage(table, rows.where(leaf.isin(list(sent))), sent=sent) if sent else StagedLoad(table, {})
+    tree = table.definition.tree if ERRORS not in sent else None
+    is_sent = F.expr(tree.bounds_sql(sent, table.definition.types)) if tree else leaf.isin(list(sent))
+    staged = stage(table, rows.where(is_sent), sent=sent) if sent else StagedLoad(table, {})
 
     folders.update(_folders_by_leaf(staged.parts()))
     markers = {name: {"fingerprint": found.fingerprint, "folders": folders.get(name)} for name, found in source.items()}

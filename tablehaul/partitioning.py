@@ -5,7 +5,7 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 import itertools
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -116,6 +116,15 @@ class PartitionTree:
 
         return replace(self, partitions=tuple(map(mark, self.partitions)))
 
+    def only(self, leaves: Collection[str]) -> PartitionTree:
+        """The same tree without the other leaves, and without the partitions that are then left with none."""
+
+        def kept(nodes: Sequence[Partition]) -> tuple[Partition, ...]:
+            pruned = (replace(node, children=kept(node.children)) for node in nodes)
+            return tuple(node for node in pruned if node.children or node.name in leaves)
+
+        return replace(self, partitions=kept(self.partitions))
+
     def with_partition(self, partition: Partition, under: str | None = None) -> PartitionTree:
         """The same tree with one more partition, after the children of ``under`` or after those of the top level."""
         if under is None:
@@ -131,7 +140,32 @@ class PartitionTree:
 
     def leaf_sql(self, types: Mapping[str, str]) -> str:
         """A SQL expression for a row's leaf, which is null if no partition takes the row."""
-        return _choose(self.partitions, [(quoted(name), types[name]) for name in self.columns])
+        return _choose(self.partitions, self._levels(types))
+
+    def bounds_sql(self, leaves: Collection[str], types: Mapping[str, str]) -> str:
+        """A SQL condition for the rows of some leaves. It compares plain columns, so Parquet can skip row groups."""
+        return _reach(self.partitions, set(leaves), self._levels(types))
+
+    def overlap_sql(self, partition: Partition, under: str | None, types: Mapping[str, str]) -> str:
+        """A SQL condition for whether a new partition would take a value that one of its siblings takes."""
+        siblings = self._by_name[under].children if under else self.partitions
+        depth = sum(under in (node.name for node in above.walk()) for above in self.nodes())
+        _, key_type = self._levels(types)[depth]
+
+        def overlap(ours: Partition, theirs: Partition) -> str:
+            if ours.is_default or theirs.is_default:
+                return str(ours.is_default and theirs.is_default)
+            if ours.values or theirs.values:
+                listed, other = (ours, theirs) if ours.values else (theirs, ours)
+                return _either([_takes(other, _typed(value, key_type), key_type) for value in listed.values])
+            pairs = (pair for pair in ((ours.start, theirs.end), (theirs.start, ours.end)) if None not in pair)
+            starts_before_ends = (f"{_typed(start, key_type)} < {_typed(end, key_type)}" for start, end in pairs)
+            return " AND ".join(["true", *starts_before_ends])
+
+        return _either([overlap(partition, sibling) for sibling in siblings])
+
+    def _levels(self, types: Mapping[str, str]) -> list[tuple[str, str]]:
+        return [(quoted(name), types[name]) for name in self.columns]
 
 
 @dataclass(frozen=True)
@@ -141,22 +175,58 @@ class PartitionByValue:
     expression: str
 
     def leaf_sql(self, types: Mapping[str, str]) -> str:
-        """A leading underscore is doubled, since names with just one are the library's own."""
-        text = f"regexp_replace(CAST(({self.expression}) AS string), '^_', '__')"
-        return f"coalesce(nullif({text}, ''), '{NULL_LEAF}')"
+        """Null, empty text and the text "null" are three leaves.
 
+        A leading underscore is doubled, since names with just one are the library's own.
+        """
+        text = f"regexp_replace(CAST(({self.expression}) AS string), '^(?=_|{NULL_LEAF}\\\\z)', '_')"
+        return f"coalesce(regexp_replace({text}, '^\\\\z', '_empty'), '{NULL_LEAF}')"
 
-def _choose(siblings: Sequence[Partition], levels: list[tuple[str, str]]) -> str:
-    (key, key_type), *deeper = levels
 
-    def typed(value: str) -> str:
-        return f"CAST({sql_text(value)} AS {key_type})"
+@dataclass(frozen=True)
+class PartitionByColumns:
+    """One leaf for each combination of the values of some columns, as in the tables of Spark's catalog."""
+
+    keys: tuple[str, ...]
+
+    def leaf_sql(self, types: Mapping[str, str]) -> str:
+        return f"coalesce(to_json(array({', '.join(f'CAST({quoted(key)} AS string)' for key in self.keys)})), '')"
 
-    def takes(node: Partition) -> str:
-        if node.values:
-            return f"{key} IN ({', '.join(map(typed, node.values))})"
-        bounds = ((">=", node.start), ("<", node.end))
-        return " AND ".join(f"{key} {operator} {typed(bound)}" for operator, bound in bounds if bound is not None)
+
+def _typed(value: str, key_type: str) -> str:
+    return f"CAST({sql_text(value)} AS {key_type})"
+
+
+def _takes(node: Partition, key: str, key_type: str) -> str:
+    if node.values:
+        return f"{key} IN ({', '.join(_typed(value, key_type) for value in node.values)})"
+    bounds = ((">=", node.start), ("<", node.end))
+    return " AND ".join(f"{key} {sign} {_typed(bound, key_type)}" for sign, bound in bounds if bound is not None)
+
+
+def _reach(siblings: Sequence[Partition], leaves: Collection[str], levels: list[tuple[str, str]]) -> str:
+    level, *deeper = levels
+
+    def condition(node: Partition) -> str:
+        if node.is_default:
+            taken = _either([_takes(other, *level) for other in siblings if other is not node])
+            own = f"{level[0]} IS NULL OR NOT ({taken})"
+        else:
+            own = _takes(node, *level)
+        return f"({own}) AND ({_reach(node.children, leaves, deeper)})" if node.children else own
+
+    return _either([condition(node) for node in siblings if any(below.name in leaves for below in node.walk())])
+
+
+def _either(conditions: Sequence[str]) -> str:
+    """Halving the list keeps the expression shallow."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else "false"
+    return f"({_either(conditions[: len(conditions) // 2])}) OR ({_either(conditions[len(conditions) // 2 :])})"
+
+
+def _choose(siblings: Sequence[Partition], levels: list[tuple[str, str]]) -> str:
+    (key, key_type), *deeper = levels
 
     def target(node: Partition) -> str:
         return _choose(node.children, deeper) if node.children else sql_text(node.name)
@@ -166,8 +236,9 @@ def _choose(siblings: Sequence[Partition], levels: list[tuple[str, str]]) -> str
     def search(nodes: Sequence[Partition]) -> str:
         if len(nodes) > _RANGES_TRIED_IN_TURN and _adjoin(nodes):
             lower, upper = nodes[: len(nodes) // 2], nodes[len(nodes) // 2 :]
-            return f"CASE WHEN {key} < {typed(upper[0].start)} THEN {search(lower)} ELSE {search(upper)} END"
-        branches = " ".join(f"WHEN {takes(node)} THEN {target(node)}" for node in nodes)
+            middle = _typed(upper[0].start, key_type)
+            return f"CASE WHEN {key} < {middle} THEN {search(lower)} ELSE {search(upper)} END"
+        branches = " ".join(f"WHEN {_takes(node, key, key_type)} THEN {target(node)}" for node in nodes)
         return f"CASE {branches} ELSE {fallback} END" if nodes else fallback
 
     return search([node for node in siblings if not node.is_default])

@@ -6,6 +6,7 @@ see uncommitted rows, a failed load changes nothing, and a commit moves no data,
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, field, replace
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablehaul.definitions import FAULT, LEAF, RAW, SHARD, WHOLE, Check, SequenceState, TableDef
+from tablehaul.definitions import FAULT, LEAF, RAW, SHARD, WHOLE, Check, ColumnDef, SequenceState, TableDef
 from tablehaul.errors import InvalidRequest, NotFound, WriteConflict
 from tablehaul.functions.columns import quoted
 from tablehaul.names import TableName
@@ -25,10 +26,15 @@ from tablehaul.sources.serialization import from_json, to_json
 if TYPE_CHECKING:
     from tablehaul.sources.warehouse import Warehouse
 
-LOAD_FOLDER_PREFIX = "_load="
+LOAD = "_load"
+LOAD_FOLDER_PREFIX = f"{LOAD}="
+
+# Under this key of its progress, a table notes the change markers that its source had when each leaf was copied.
+SOURCE_MARKERS = "source_markers"
+
 FAULT_FIELD = T.StructField(FAULT, T.StructType().add("reason", T.StringType()).add("detail", T.StringType()))
 _LABEL_FIELDS = [
-    T.StructField("_load", T.StringType()),
+    T.StructField(LOAD, T.StringType()),
     T.StructField(LEAF, T.StringType()),
     T.StructField(SHARD, T.IntegerType()),
 ]
@@ -44,6 +50,11 @@ class Part:
     rows: int | None
     attached: bool = False
 
+    @property
+    def load_id(self) -> str | None:
+        """What `LOAD` holds for this part's rows."""
+        return None if self.attached else self.folder.split("/")[-2].removeprefix(LOAD_FOLDER_PREFIX)
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -58,11 +69,25 @@ class Manifest:
     sequences: dict[str, SequenceState] = field(default_factory=dict)
     # What streams, merges, syncs and restartable loads note about their own work, each under its own key.
     progress: dict[str, object] = field(default_factory=dict)
+    # Change markers: how many commits have changed each leaf's rows, and when the definition was last set, in UTC.
+    mod_counts: dict[str, int] = field(default_factory=dict)
+    defined_at: str | None = None
     # If set, this version counts only once that file exists.
     awaits: str | None = None
 
     def with_parts(self, added: Iterable[Part], cleared: Collection[str] = ()) -> Manifest:
-        return replace(self, parts=(*(part for part in self.parts if part.leaf not in cleared), *added))
+        parts = (*(part for part in self.parts if part.leaf not in cleared), *added)
+        counts = {part.leaf: self.mod_counts.get(part.leaf, 0) + 1 for part in set(parts) ^ set(self.parts)}
+        return replace(self, parts=parts, mod_counts=self.mod_counts | counts)
+
+    def with_definition(self, definition: TableDef) -> Manifest:
+        return replace(self, definition=definition, defined_at=dt.datetime.now(dt.UTC).replace(tzinfo=None).isoformat())
+
+    def markers(self) -> dict[str, list]:
+        """The change markers of each declared leaf, or of the whole table under `WHOLE`."""
+        if self.definition.tree is None:
+            return {WHOLE: [sum(self.mod_counts.values()), self.defined_at]}
+        return {leaf: [self.mod_counts.get(leaf, 0), self.defined_at] for leaf in self.definition.tree.leaves()}
 
     def with_progress(self, key: str, value: object) -> Manifest:
         return replace(self, progress={**self.progress, key: value})
@@ -126,7 +151,19 @@ class Table:
     def add_checks(self, *checks: Check) -> None:
         """Bind all later loads to more checks. The rows that are there already are not examined."""
         manifest = self.manifest()
-        self.commit(replace(manifest, definition=replace(self.definition, checks=self.definition.checks + checks)))
+        self.commit(manifest.with_definition(replace(self.definition, checks=self.definition.checks + checks)))
+
+    def add_column(self, name: str, data_type: str) -> None:
+        """Add a last column, which is null in the rows that are there already. No file is written again."""
+        manifest, added = self.manifest(), ColumnDef(name, data_type)
+        self.commit(manifest.with_definition(replace(self.definition, columns=(*self.definition.columns, added))))
+
+    def redefined(self, definition: TableDef) -> Table:
+        """A handle that sees the table empty and under a new definition. Its first commit replaces both in one step."""
+        handle, current = Table(self.warehouse, self.name), self.manifest()
+        emptied = current.with_parts([], {part.leaf for part in current.parts})
+        handle._newest = replace(emptied.with_definition(definition), sequences={})
+        return handle
 
     def sequences(self) -> dict[str, SequenceState]:
         return self.manifest().sequences
@@ -194,10 +231,13 @@ class Table:
             return local_frame(self.spark, [], FAULT_FIELD.dataType)
         return union_all(self.read_errors(raw_type, paths) for raw_type, paths in folders.items())
 
-    def read_errors(self, raw_type: str, folders: Sequence[str]) -> DataFrame:
+    def stored_errors(self, raw_type: str, folders: Sequence[str]) -> DataFrame:
         schema = f"{RAW} {raw_type}, {FAULT} {FAULT_FIELD.dataType.simpleString()}"
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        stored = reader.parquet(*folders) if folders else local_frame(self.spark, [], schema)
+        return reader.parquet(*folders) if folders else local_frame(self.spark, [], schema)
+
+    def read_errors(self, raw_type: str, folders: Sequence[str]) -> DataFrame:
+        stored = self.stored_errors(raw_type, folders)
         own = (
             F.col(RAW)[name].alias(f"row_{name}" if name.lower() in FAULT_FIELD.dataType.names else name)
             for name in stored.schema[RAW].dataType.names

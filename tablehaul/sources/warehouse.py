@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from urllib.parse import quote, unquote
 
@@ -10,6 +11,7 @@ from pyspark.sql import SparkSession
 from tablehaul.definitions import WHOLE, SequenceState, TableDef
 from tablehaul.errors import InvalidRequest, NotFound
 from tablehaul.names import SchemaName, TableName
+from tablehaul.scale.concurrency import CATALOG_JOBS, side_by_side
 from tablehaul.sources.filesystem import FileSystem
 from tablehaul.sources.ledger import Ledger
 from tablehaul.sources.serialization import to_json
@@ -56,7 +58,7 @@ class Warehouse:
         return [name for name in names if self.has_table(name)]
 
     def tables(self, schema: SchemaName | str | None = None) -> list[Table]:
-        return [self.table(name) for name in self.table_names(schema)]
+        return side_by_side(self.spark, self.table, self.table_names(schema), CATALOG_JOBS)
 
     def has_table(self, name: TableName | str) -> bool:
         return self.files.exists(manifest_path(self.catalog_folder(*TableName.parse(name)), 0))
@@ -97,6 +99,11 @@ class Warehouse:
         self._register(TableName.parse(name), definition, parts=(part,))
         return self.table(name)
 
+    def drop_table(self, name: TableName | str) -> None:
+        """Take a table out of the catalog. Its manifests move to ``root/dropped``, and its rows stay on disk."""
+        name = self.table(name).name
+        self.files.move(self.catalog_folder(*name), f"{self.root}/dropped/{_folder_name(str(name))}-{uuid.uuid4().hex}")
+
     def unused_folders(self) -> list[str]:
         """Folders of rows that no table lists: those that were replaced, and those of loads that never committed.
 
@@ -114,7 +121,7 @@ class Warehouse:
 
     def _register(self, name: TableName, definition: TableDef, **contents) -> None:
         data_folder = "/".join([self.location_folder(definition.location), *map(_folder_name, name)])
-        manifest = Manifest(definition, data_folder, **contents)
+        manifest = Manifest(definition, data_folder, **contents).with_definition(definition)
         for parent in definition.inherits:
             self.files.make_folder(f"{self._children_folder(parent)}/{_folder_name(str(name))}")
         try:

@@ -9,9 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tablehaul.definitions import WHOLE
+from tablehaul.operators.compaction import compact, compact_errors
 from tablehaul.operators.load import APPEND, TRUNCATE, load
+from tablehaul.operators.staging import count_by_leaf
 from tablehaul.sources.table import Manifest, Table
 
+# The most folders that a leaf has after a batch.
+MOST_PARTS = 12
+
 
 def arrivals(spark: SparkSession, inbox: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land anywhere under a folder, as a stream with the declared schema."""
@@ -31,13 +37,21 @@ class Batch:
     rows: DataFrame
 
     def append(self, table: Table, rows: DataFrame, quarantine: bool = False) -> None:
+        """Add rows, and merge small folders, so that neither the manifest nor a scan grows with the batches."""
         if manifest := self._claim(table):
             load(table, rows, APPEND, quarantine=quarantine, manifest=manifest)
+        compact(table, MOST_PARTS)
+        compact_errors(table, MOST_PARTS)
+
+    def update(self, table: Table, merge: Callable[[DataFrame], DataFrame], keys: DataFrame) -> None:
+        """Replace a table's rows by what ``merge`` makes of them.
 
-    def update(self, table: Table, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace a table's rows by what ``merge`` makes of them."""
+        Of a partitioned table, only the leaves that the ``keys`` belong in are read and written.
+        """
         if manifest := self._claim(table):
-            load(table, merge(table.read_parts(manifest.parts)), TRUNCATE, skip_empty=False, manifest=manifest)
+            leaves = list(count_by_leaf(keys, table.definition)) if table.definition.partitioning else [WHOLE]
+            stored = table.read_parts([part for part in manifest.parts if part.leaf in leaves])
+            load(table, merge(stored), TRUNCATE, leaves=leaves, skip_empty=False, manifest=manifest)
 
     def _claim(self, table: Table) -> Manifest | None:
         manifest, key = table.manifest(), f"stream:{self.stream_id}"

@@ -12,11 +12,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablehaul.definitions import RejectLimit
+from tablehaul.definitions import RejectLimit, TableDef
 from tablehaul.functions.digests import digest_halves, digest_text
 from tablehaul.operators.ingest import for_table, screen_files, status_under
 from tablehaul.operators.verify import checksums
-from tablehaul.plans.history import latest_status
+from tablehaul.partitioning import PartitionByValue
+from tablehaul.plans.catalog import NAME
+from tablehaul.plans.history import STATUS_SCHEMA, latest_status
 from tablehaul.scale.scratch import temporary_steps
 from tablehaul.sources.formats import RecordFormat
 from tablehaul.sources.records import Field, parse_records, split_files
@@ -26,10 +28,7 @@ from tablehaul.streaming.batches import Batch
 
 @dataclass(frozen=True)
 class AppendRows:
-    """Append arriving rows to a table. Each batch is counted back and noted in the ledger.
-
-    Every batch adds files, so a long-running stream should be paused now and then for `operators.load.compact`.
-    """
+    """Append arriving rows to a table. Each batch is counted back and noted in the ledger."""
 
     table: Table
 
@@ -76,7 +75,7 @@ class RunningChecksums:
     def __call__(self, batch: Batch) -> None:
         groups, sums = ([value.alias(name) for name, value in named.items()] for named in (self.groups, self.sums))
         arrived = checksums(batch.rows, self.line, groups, *sums)
-        batch.update(self.totals, lambda stored: self._combine(arrived.unionByName(stored)))
+        batch.update(self.totals, lambda stored: self._combine(arrived.unionByName(stored)), batch.rows.select(*groups))
 
     def _combine(self, parts: DataFrame) -> DataFrame:
         checksum = digest_text(*map(F.bit_xor, digest_halves(F.col("checksum"))))
@@ -90,5 +89,10 @@ class LatestStatus:
 
     statuses: Table
 
+    @staticmethod
+    def definition(parts: int) -> TableDef:
+        """A status table in so many parts, by a hash of the name. A batch writes only the parts that it touches."""
+        return TableDef.of(STATUS_SCHEMA, partitioning=PartitionByValue(f"pmod(xxhash64({', '.join(NAME)}), {parts})"))
+
     def __call__(self, batch: Batch) -> None:
-        batch.update(self.statuses, lambda known: latest_status(batch.rows, known))
+        batch.update(self.statuses, lambda known: latest_status(batch.rows, known), batch.rows)

@@ -19,8 +19,9 @@ from tablehaul import (
 )
 from tablehaul.definitions import LEAF, SHARD, WHOLE
 from tablehaul.operators import layout
+from tablehaul.operators.compaction import compact
 from tablehaul.operators.conform import fill_columns
-from tablehaul.operators.load import compact, publish
+from tablehaul.operators.load import publish
 from tablehaul.operators.staging import stage
 from tablehaul.sources.frames import local_frame
 from tests.support import assert_same_rows, data_files, fifties, held, local_path, number_table, numbers, plan_of, span
@@ -217,20 +218,14 @@ def test_identical_rows_are_dealt_evenly(spark, warehouse):
     assert_same_rows(table.scan(SHARD).groupBy(SHARD).count(), [(shard, 250) for shard in range(4)])
 
 
-def test_tables_with_the_same_key_share_shards_and_join_without_a_shuffle(spark, warehouse, tmp_path, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_tables_with_the_same_key_share_shards(spark, warehouse):
     tables = [
-        warehouse.create_table(f"d.s.t{n}", TableDef.of(f"i {kind}", distribution=Distribution(("i",), 4)))
-        for n, kind in enumerate(("int", "bigint", "bigint"))
+        warehouse.create_table(f"d.s.{kind}", TableDef.of(f"i {kind}", distribution=Distribution(("i",), 4)))
+        for kind in ("int", "bigint")
     ]
     for table in tables:
         load(table, numbers(spark, 1, 100))
     assert_same_rows(tables[0].scan(SHARD), tables[1].scan(SHARD))
-    left, right = (
-        layout.save_bucketed(t, f"bucketed_{t.name.table}", str(tmp_path / t.name.table)) for t in tables[1:]
-    )
-    joined = left.join(right, "i")
-    assert joined.count() == 100 and "Exchange" not in plan_of(joined)
 
 
 def test_clustering_sorts_the_files_of_every_leaf(spark, warehouse):
@@ -248,3 +243,29 @@ def test_compacting_merges_appended_runs_into_one(spark, warehouse):
     compact(table)
     assert [row.i for row in sorted(layout.stored_order(table).collect())] == span(1, 9)
     assert compact(table).rows_loaded == 0
+
+
+def test_compacting_leaves_every_row_in_its_shard(spark, warehouse):
+    table = number_table(warehouse, NAME, distribution=Distribution(shards=4))
+    for first in (1, 101):
+        load(table, numbers(spark, first, first + 99).withColumn(SHARD, F.expr("int(i / 7) % 4")))
+    markers = table.manifest().markers()
+    compact(table)
+    assert (len(table.manifest().parts), table.manifest().markers()) == (1, markers)
+    assert_same_rows(table.scan(SHARD), [(i // 7 % 4, i) for i in span(1, 200)])
+
+
+def test_null_empty_text_and_the_word_null_are_three_leaves(spark, warehouse):
+    table = warehouse.create_table(NAME, TableDef.of("k string, i int", partitioning=PartitionByValue("k")))
+    others = [(None, 1), ("", 2), ("_null", 3), ("_empty", 4), ("null\n", 5)]
+    load(table, local_frame(spark, [*others, ("null", 6)], "k string, i int"))
+    load(table, local_frame(spark, [("null", 7)], "k string, i int"), "truncate")
+    assert len(table.leaves()) == 6
+    assert_same_rows(table.scan(), [*others, ("null", 7)])
+
+
+def test_a_generated_column_is_computed_whatever_is_loaded_into_it(spark, warehouse):
+    table = warehouse.create_table(NAME, TableDef.of("i int, twice smallint").with_column("twice", generated="i * 2"))
+    load(table, local_frame(spark, [(1, 99), (30_000, 1)], "i int, twice int"), quarantine=True)
+    assert_same_rows(table.scan(), [(1, 2)])
+    assert_same_rows(table.errors(), [(30_000, 1, "does_not_fit", "twice")])

@@ -1,14 +1,17 @@
 """Restarting, syncing, exchanging and merging."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from tablehaul import Check, Distribution, InvalidRequest, LoadFailed, Partition, TableDef, load
+from tablehaul import Check, Distribution, InvalidRequest, LoadFailed, Partition, PartitionTree, TableDef, load
+from tablehaul.operators import restart, sync
 from tablehaul.operators.exchange import attach_leaf, exchange_leaf
 from tablehaul.operators.merge import LAST_MERGE, merge_latest
 from tablehaul.operators.restart import RestartableLoad
+from tablehaul.operators.staging import stage
 from tablehaul.operators.sync import sync_leaves
 from tablehaul.sources.frames import local_frame
-from tests.support import assert_same_rows, data_files, fifties, held, number_table, numbers, span
+from tests.support import assert_same_rows, data_files, fifties, held, number_table, numbers, plan_of, span
 
 NAME = "d.s.t"
 
@@ -74,10 +77,10 @@ def test_an_exchange_swaps_without_writing(warehouse, distribution):
     table = number_table(warehouse, NAME, 49, 52, partitioning=fifties(2), distribution=distribution)
     staged = number_table(warehouse, "d.s.staged", 1, 2, distribution=distribution)
     files = data_files(table) + data_files(staged)
-    assert exchange_leaf(table, "p2", staged) == (False, 2)
-    assert exchange_leaf(table, "p1", staged) == (True, 0)
+    assert exchange_leaf(table, "p2", staged) == (False, 2, "misplaced")
+    assert exchange_leaf(table, "p1", staged) == (True, 0, None)
     assert (held(table), held(staged)) == ([1, 2, 51, 52], [49, 50])
-    assert exchange_leaf(table, "p2", staged, validate=False) == (True, None)
+    assert exchange_leaf(table, "p2", staged, validate=False) == (True, None, None)
     assert (held(table, leaves=["p2"]), held(staged)) == ([49, 50], [51, 52])
     assert data_files(table) + data_files(staged) == files
     if distribution.shards:
@@ -101,9 +104,11 @@ def test_an_exchange_that_is_cut_off_changes_neither_table(spark, warehouse, mon
 def test_a_table_becomes_a_new_leaf_unless_rows_would_be_misplaced(warehouse):
     table = number_table(warehouse, NAME, 50, 51, partitioning=fifties(1).with_partition(Partition("rest")))
     staged = number_table(warehouse, "d.s.staged", 60, 62)
-    assert attach_leaf(table, Partition("p2", "51", "100"), staged) == (False, 1)
-    assert attach_leaf(table, Partition("p2", "62", "100"), staged) == (False, 2)
-    assert attach_leaf(table, Partition("p2", "52", "100"), staged) == (True, 0)
+    assert attach_leaf(table, Partition("p2", "51", "100"), staged) == (False, 1, "in_default")
+    assert attach_leaf(table, Partition("p2", "62", "100"), staged) == (False, 2, "misplaced")
+    assert attach_leaf(table, Partition("p2", "50", "100"), staged) == (False, None, "overlap")
+    assert attach_leaf(table, Partition("p2", values=("60", "007")), staged) == (False, None, "overlap")
+    assert attach_leaf(table, Partition("p2", "52", "100"), staged) == (True, 0, None)
     assert table.leaves() == warehouse.table(NAME).leaves() == ["p1", "rest", "p2"]
     assert (held(table, leaves=["p2"]), held(staged), warehouse.unused_folders()) == ([60, 61, 62], [], [])
 
@@ -128,3 +133,68 @@ def test_a_merge_keeps_the_latest_distinct_rows_of_each_key(spark, warehouse, co
     with pytest.raises(LoadFailed):
         merge_latest(table, local_frame(spark, [(2, 3, "too long")], schema), ["id"], "version")
     assert_same_rows(table.scan(), merged)
+
+
+def test_a_merge_writes_only_the_folders_that_hold_its_keys(spark, warehouse):
+    definition = TableDef.of("i int, version int, action string", partitioning=fifties(4))
+    table = warehouse.create_table(NAME, definition)
+    for parity in (0, 1):
+        load(table, numbers(spark, 1, 199).where(f"i % 2 = {parity}").selectExpr("i", "1", "NULL"))
+
+    def merge(key):
+        before = set(table.manifest().parts)
+        counts = merge_latest(table, local_frame(spark, [(key, 2)], "i int, version int"), ["i"], "version", "action")
+        return counts, [part.leaf for part in before - set(table.manifest().parts)]
+
+    assert merge(60) == ({"inserted": 0, "replaced": 1, "kept": 198}, ["p2"])
+    assert merge(200) == ({"inserted": 1, "replaced": 0, "kept": 199}, ["p2"])
+    assert held(table) == span(1, 200)
+    assert_same_rows(table.scan().where("version = 2 OR action != 'kept'"), [(60, 2, "kept"), (200, 2, "inserted")])
+
+
+def test_a_validated_exchange_applies_the_rules_of_the_table(warehouse):
+    table = number_table(warehouse, NAME, 1, 2, partitioning=fifties(1), checks=(Check("no_sevens", "i % 10 != 7"),))
+    staged, later = number_table(warehouse, "d.s.a", 5, 9), number_table(warehouse, "d.s.b", 57, 57)
+    assert exchange_leaf(table, "p1", staged) == (False, 0, "broken_rule")
+    assert attach_leaf(table, Partition("p2", "51", "100"), later) == (False, 0, "broken_rule")
+    assert (held(table), held(staged), table.leaves()) == ([1, 2], span(5, 9), ["p1"])
+
+
+def test_a_stop_during_the_write_is_recorded_and_reported(spark, warehouse, monkeypatch):
+    table = number_table(warehouse, NAME, partitioning=fifties(2))
+
+    def stage_and_stop(*arguments, **options):
+        stage(*arguments, **options)
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(restart, "stage", stage_and_stop)
+        RestartableLoad(table, "night").run(numbers(spark, 1, 100))
+    restarted = RestartableLoad(warehouse.table(NAME), "night")
+    restarted.run(numbers(spark, 1, 100)).or_raise()
+    [abandoned] = restarted.progress().abandoned
+    assert warehouse.unused_folders() == [f"{abandoned}/_leaf=p1", f"{abandoned}/_leaf=p2"]
+    assert (held(table), restarted.progress().committed) == (span(1, 100), {"p1": 2, "p2": 2})
+
+
+def test_a_sync_pushes_the_bounds_of_the_changed_leaves_to_the_scan(warehouse, monkeypatch):
+    table, plans = number_table(warehouse, NAME, 1, 149, partitioning=fifties(3)), []
+
+    def watched(destination, rows, **options):
+        plans.append(plan_of(rows))
+        return stage(destination, rows, **options)
+
+    monkeypatch.setattr(sync, "stage", watched)
+    sync_leaves(table, number_table(warehouse, "d.s.source", 1, 150).scan())
+    assert "GreaterThanOrEqual(i,101), LessThan(i,151)" in plans[0] and held(table) == span(1, 150)
+
+
+def test_the_bounds_of_a_leaf_take_exactly_its_rows(spark):
+    rest = Partition("rest")
+    levels = {"i": [*fifties(2).partitions, rest], "j": [Partition("one", values=("1",)), rest]}
+    definition = TableDef.of("i int, j int", partitioning=PartitionTree.nested(levels))
+    rows = local_frame(spark, [(i, j) for i in (None, 0, 1, 50, 51, 101) for j in (None, 1, 2)], definition.schema)
+    leaves = definition.tree.leaves()
+    taken = [F.when(F.expr(definition.tree.bounds_sql([leaf], definition.types)), leaf) for leaf in leaves]
+    for leaf, found in rows.select(definition.leaf(), F.array_compact(F.array(taken))).collect():
+        assert found == [leaf]

@@ -2,12 +2,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tablehaul import CsvFormat, RejectLimit, TableDef
+from tablehaul import Check, CsvFormat, RejectLimit, TableDef
+from tablehaul.operators.compaction import folders_to_merge
 from tablehaul.operators.verify import checksums
 from tablehaul.plans.history import STATUS_SCHEMA
 from tablehaul.sources.frames import local_frame
 from tablehaul.sources.records import fields_of
-from tablehaul.streaming.batches import arrivals, start
+from tablehaul.streaming.batches import MOST_PARTS, Batch, arrivals, start
 from tablehaul.streaming.sinks import AppendRows, LatestStatus, LoadFiles, RunningChecksums
 from tests.support import assert_same_rows, fifties, held, number_table, numbers, span
 
@@ -73,3 +74,35 @@ def test_each_file_loads_once_or_fails_on_its_own(spark, warehouse, tmp_path):
     assert held(table) == [1, 2, 3]
     assert_same_rows(log.scan(), [(1, 0, 0, "skipped"), (2, 4, 1, "succeeded"), (3, 2, 1, "failed")])
     assert_same_rows(table.errors().select("file_id", "raw_record"), [(2, "x"), (3, "x")])
+
+
+def test_a_status_batch_writes_only_the_parts_that_it_touches(spark, warehouse):
+    schema = STATUS_SCHEMA.replace("last_", "").removesuffix(", first_success string")
+    sink = LatestStatus(warehouse.create_table("d.s.t", LatestStatus.definition(parts=4)))
+    sink(Batch("log", 0, local_frame(spark, [("d", "s", f"t{n}", n, "run 1", "failed", 0) for n in range(40)], schema)))
+    before = set(sink.statuses.manifest().parts)
+    sink(Batch("log", 1, local_frame(spark, [("d", "s", "t7", 99, "run 2", "succeeded", 5)], schema)))
+    assert (len(before), len(before - set(sink.statuses.manifest().parts))) == (4, 1)
+    assert_same_rows(sink.statuses.scan().groupBy("status").count(), [("failed", 39), ("succeeded", 1)])
+
+
+def test_the_folders_of_a_table_do_not_grow_with_the_batches(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tablehaul.streaming.batches.MOST_PARTS", 3)
+    table = number_table(warehouse, "d.s.t", checks=(Check("even", "i % 2 = 0"),))
+    for number in range(10):
+        rows = numbers(spark, 2 * number, 2 * number + 1)
+        Batch("feed", number, rows).append(table, rows, quarantine=True)
+        assert max(map(len, (table.manifest().parts, *table.manifest().error_folders.values()))) <= 3
+    assert held(table) == span(0, 19)[::2]
+    assert_same_rows(table.errors().select("i"), zip(span(0, 19)[1::2]))
+
+
+def test_over_many_batches_a_row_is_written_only_a_few_times():
+    folders, written = {}, 0
+    for number in range(10_000):
+        folders[number] = 1
+        if merged := folders_to_merge(folders, MOST_PARTS):
+            folders[-number] = sum(map(folders.pop, merged))
+            written += folders[-number]
+        assert len(folders) <= MOST_PARTS
+    assert written < 10 * sum(folders.values())
