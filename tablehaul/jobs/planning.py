@@ -13,6 +13,9 @@ from tablehaul.scale.scratch import scratch_folder
 from tablehaul.sources.ledger import SUCCEEDED
 from tablehaul.storage import ZSTD_STORAGE
 
+# No partition tree of this warehouse is deeper, so a longer chain of parents is damage in its catalog.
+MAX_STEPS = 16
+
 SCHEMA_MAP = {"stage": "landing"}
 REWRITE = Rewrite(
     owners={"etl": "loader", "loader": "svc_load"}, locations={"fast": "bulk", "bulk": "deep"}, storage=ZSTD_STORAGE
@@ -37,12 +40,12 @@ def plan_listed_copy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What the user's include and exclude lists select, and which of their lines name nothing."""
     lists = read_input(spark, sf_dir, "table_lists")
     include, exclude = (lists.where(F.col("list_name") == name) for name in ("include", "exclude"))
-    return selection.listed_copy(_source_catalog(spark, sf_dir), include, exclude)
+    return selection.listed_copy(_source_catalog(spark, sf_dir), include, exclude, MAX_STEPS)
 
 
 def plan_skip_existing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which tables the destination has already, once the staging schema is mapped to its new name."""
-    return selection.skip_existing(*_catalogs(spark, sf_dir), SCHEMA_MAP)
+    return selection.skip_existing(*_catalogs(spark, sf_dir), SCHEMA_MAP, MAX_STEPS)
 
 
 def plan_changed_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -73,7 +76,7 @@ def map_column_types(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rollup_partition_trees(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The size of every partitioned table and of each of its inner partitions."""
-    return catalog.tree_sizes(_source_catalog(spark, sf_dir))
+    return catalog.tree_sizes(_source_catalog(spark, sf_dir), MAX_STEPS)
 
 
 def order_object_creation(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -19,9 +19,6 @@ INNER_KINDS = ("root", "middle")
 TABLE_KINDS = (*DATA_KINDS, *INNER_KINDS)
 VIEW_KINDS = ("view", "matview")
 
-# No partition tree is deeper than this, so a longer chain of parents is a damaged catalog.
-MAX_DEPTH = 16
-
 
 def full_name() -> Column:
     return F.concat_ws(".", *NAME)
@@ -47,34 +44,35 @@ def live_columns(catalog_columns: DataFrame) -> DataFrame:
     return catalog_columns.where(~F.col("is_dropped"))
 
 
-def lineage(relations: DataFrame) -> DataFrame:
+def lineage(relations: DataFrame, max_steps: int | None = None) -> DataFrame:
     """For each ``parent_id``, its children's ancestors: each ``ancestor_id`` and the ``steps`` from a child up to it.
 
     Only relations that have children take part, so the many leaves are joined just once, by the caller. Each pass
     doubles the length of the known paths. In a damaged catalog with a ring, a relation is among its own ancestors.
+    A chain is followed to its end, unless ``max_steps`` says from where on it is taken for damage.
     """
     parents = relations.select(F.col("parent_id").alias("rel_id")).dropna().distinct()
     inner = relations.join(parents, "rel_id", "left_semi")
     paths = inner.select("rel_id", F.array("rel_id").alias("path"), F.col("parent_id").alias("above"))
 
-    length, unfinished = 1, F.col("above").isNotNull()
+    length, unfinished = 1, ~F.array_contains("path", F.col("above"))
     paths, longer = materialize_and_test(paths, unfinished)
-    while longer and length < MAX_DEPTH:
+    while longer and (max_steps is None or length < max_steps):
         joined = lookup(paths, paths.toDF("above", "more", "next"), ["above"])
-        path = F.coalesce(F.concat("path", "more"), "path")
+        path = F.coalesce(F.array_union("path", "more"), "path")
         paths, longer = materialize_and_test(joined.select("rel_id", path, "next").toDF(*paths.columns), unfinished)
         length *= 2
-    ancestors = F.posexplode(F.array_distinct(F.slice("path", 1, MAX_DEPTH))).alias("place", "ancestor_id")
+    ancestors = F.posexplode(F.slice("path", 1, max_steps) if max_steps else "path").alias("place", "ancestor_id")
     listed = paths.select(F.col("rel_id").alias("parent_id"), ancestors)
     return listed.select("parent_id", "ancestor_id", (F.col("place") + 1).alias("steps"))
 
 
-def tree_sizes(relations: DataFrame) -> DataFrame:
+def tree_sizes(relations: DataFrame, max_steps: int | None = None) -> DataFrame:
     """For each root and middle partition: its ``tree_level``, and its leaves' count, rows and pages at any depth.
 
     Leaves are summed up per parent first, and only those sums travel up the tree.
     """
-    ancestry = lineage(relations)
+    ancestry = lineage(relations, max_steps)
     estimate = F.col("row_estimate")
     sums = {
         "leaf_count": F.lit(1),

@@ -36,7 +36,9 @@ def full_copy(relations: DataFrame, transfer: Transfer = Transfer()) -> DataFram
     return ordered.select("rel_id", full_name().alias("full_name"), "route", codec.alias("codec"), "copy_order")
 
 
-def listed_copy(relations: DataFrame, include: DataFrame, exclude: DataFrame) -> DataFrame:
+def listed_copy(
+    relations: DataFrame, include: DataFrame, exclude: DataFrame, max_steps: int | None = None
+) -> DataFrame:
     """Resolve include and exclude lists, each a column ``line`` of full names. A name covers everything below it.
 
     The ``action`` of an included relation is copy, define_only or excluded. An include line that names nothing is
@@ -51,7 +53,7 @@ def listed_copy(relations: DataFrame, include: DataFrame, exclude: DataFrame) ->
 
     listed = named.where(F.isnotnull("included")).select(F.col("rel_id").alias("ancestor_id"), "included", "excluded")
     inherited = (
-        lookup(lineage(relations), listed.dropna(), ["ancestor_id"], "inner")
+        lookup(lineage(relations, max_steps), listed.dropna(), ["ancestor_id"], "inner")
         .groupBy("parent_id")
         .agg(F.bool_or("included").alias("included_above"), F.bool_or("excluded").alias("excluded_above"))
     )
@@ -67,7 +69,9 @@ def listed_copy(relations: DataFrame, include: DataFrame, exclude: DataFrame) ->
     )
 
 
-def skip_existing(source: DataFrame, destination: DataFrame, schemas: Mapping[str, str]) -> DataFrame:
+def skip_existing(
+    source: DataFrame, destination: DataFrame, schemas: Mapping[str, str], max_steps: int | None = None
+) -> DataFrame:
     """For each table and partition, the ``decision`` whether the destination has it under its mapped name.
 
     A root that is present settles its whole tree. A leaf that is present without its root is half built.
@@ -80,7 +84,7 @@ def skip_existing(source: DataFrame, destination: DataFrame, schemas: Mapping[st
 
     roots = found.where(has_kind("root")).select(F.col("rel_id").alias("ancestor_id"), "present")
     nearest_root = (
-        lookup(lineage(source), roots, ["ancestor_id"], "inner")
+        lookup(lineage(source, max_steps), roots, ["ancestor_id"], "inner")
         .groupBy("parent_id")
         .agg(F.min_by("present", "steps").alias("root_present"))
     )

@@ -31,9 +31,6 @@ FIXED_WIDTHS = {
     T.TimestampType: 8,
 }
 
-# Longer values are told apart by their SHA-256 digest, so that whole documents are never grouped by.
-_LONGEST_KEY = 64
-
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Each column's ``null_frac``, ``avg_width`` and exact ``distinct_count``.
@@ -41,7 +38,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
     ``n_distinct`` is that count if it is at most a tenth of the rows. Otherwise it is likely to grow with the table,
     and is given as a negated share of the rows, so that -1 means unique.
     """
-    cells = Cells(spread(rows).select(*map(_short_key, rows.schema)), rows.columns)
+    cells = Cells(spread(rows).select(*map(_with_width, rows.schema)), rows.columns)
     widths = (
         F.when(F.isnotnull(slot), FIXED_WIDTHS.get(type(kind)) or F.col(slot)["width"])
         for slot, kind in cells.slots.items()
@@ -63,14 +60,13 @@ def column_profile(rows: DataFrame) -> DataFrame:
     )
 
 
-def _short_key(field: T.StructField) -> Column:
-    """A value of fixed width as it is; any other as its ``width`` and a few bytes that stand for it."""
+def _with_width(field: T.StructField) -> Column:
+    """A value of fixed width as it is; any other as its ``width`` and its bytes."""
     value = column(field.name)
     if type(field.dataType) in FIXED_WIDTHS:
         return value
     data = value if isinstance(field.dataType, T.BinaryType) else to_text(value, field.dataType).cast("binary")
-    key = F.when(F.length(data) <= _LONGEST_KEY, data).otherwise(F.unhex(F.sha2(data, 256)))
-    return F.when(value.isNotNull(), F.struct(F.length(data).alias("width"), key.alias("key"))).alias(field.name)
+    return F.when(value.isNotNull(), F.struct(F.length(data).alias("width"), data.alias("key"))).alias(field.name)
 
 
 def common_values(rows: DataFrame, names: Sequence[str], top: int = 100) -> DataFrame:

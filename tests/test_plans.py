@@ -94,3 +94,11 @@ def test_copy_times_are_learnt_despite_stalls_and_nonsense(spark):
         assert 0 < seconds < math.inf
         if route in rates and size not in (None, -1):
             assert seconds == pytest.approx(0.5 + rates[route] * size, rel=0.1)
+
+
+def test_a_chain_of_parents_is_followed_to_its_end_unless_it_is_bounded(spark):
+    chain, ring = [(n, n - 1 if n else None) for n in range(41)], [(100 + n, 100 + (n + 1) % 5) for n in range(5)]
+    relations = local_frame(spark, chain + ring, "rel_id bigint, parent_id bigint")
+    for max_steps, longest in ((None, 40), (16, 16)):
+        found = catalog.lineage(relations, max_steps).where("parent_id IN (39, 100)").groupBy("parent_id").count()
+        assert_same_rows(found, [(39, longest), (100, 5)])
