@@ -14,6 +14,7 @@ from tablehaul.definitions import (
 )
 from tablehaul.errors import HaulError, InvalidRequest, LoadFailed, NotFound, WriteConflict
 from tablehaul.migration.audit import audit_database
+from tablehaul.migration.changes import migrate_changes
 from tablehaul.migration.lists import read_mapping, read_table_list
 from tablehaul.migration.rewrite import Rewrite
 from tablehaul.migration.run import migrate
@@ -21,15 +22,17 @@ from tablehaul.migration.scopes import Databases, Everything, Schemas, TablePair
 from tablehaul.migration.transfer import Transfer, copy_table
 from tablehaul.names import SchemaName, TableName
 from tablehaul.operators.load import load
-from tablehaul.partitioning import Months, Partition, PartitionByValue, PartitionTree, stepped
+from tablehaul.partitioning import Months, Partition, PartitionByColumns, PartitionByValue, PartitionTree, stepped
 from tablehaul.session import build_session
 from tablehaul.sources.formats import CsvFormat, FixedWidthFormat, TextFormat
 from tablehaul.sources.jdbc import Database
+from tablehaul.sources.session_catalog import CatalogWarehouse
 from tablehaul.sources.sql_warehouse import SqlWarehouse
 from tablehaul.sources.table import Table
 from tablehaul.sources.warehouse import Warehouse
 
 __all__ = [
+    "CatalogWarehouse",
     "Check",
     "ColumnDef",
     "CsvFormat",
@@ -46,6 +49,7 @@ __all__ = [
     "Months",
     "NotFound",
     "Partition",
+    "PartitionByColumns",
     "PartitionByValue",
     "PartitionTree",
     "Policy",
@@ -70,6 +74,7 @@ __all__ = [
     "copy_table",
     "load",
     "migrate",
+    "migrate_changes",
     "read_mapping",
     "read_table_list",
     "stepped",

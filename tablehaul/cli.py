@@ -15,15 +15,19 @@ from tablehaul.errors import HaulError, InvalidRequest, NotFound
 from tablehaul.jobs import constraints, copies, file_loads, planning, profiling, unloads, values, verification
 from tablehaul.migration import scopes
 from tablehaul.migration.audit import audit_database
+from tablehaul.migration.changes import migrate_changes
 from tablehaul.migration.lists import read_mapping, read_table_list
 from tablehaul.migration.rewrite import Rewrite
 from tablehaul.migration.run import ALL, CONTENTS, MODES, migrate
 from tablehaul.migration.transfer import COMPRESSION_TYPES, Transfer
 from tablehaul.plans.history import run_outcomes, run_totals
 from tablehaul.scale.concurrency import DEFAULT_JOBS
+from tablehaul.scale.scratch import use_on_one_machine
 from tablehaul.session import build_session
-from tablehaul.sources.jdbc import Database
-from tablehaul.sources.sql_warehouse import SqlWarehouse
+from tablehaul.sources.jdbc import CONNECTIONS, Database
+from tablehaul.sources.session_catalog import CatalogWarehouse
+from tablehaul.sources.sql_warehouse import READERS, SqlWarehouse
+from tablehaul.sources.stores import AnyWarehouse
 from tablehaul.sources.warehouse import Warehouse
 from tablehaul.stats.placement import table_sizes
 from tablehaul.storage import STANDARD_STORAGE, ZSTD_STORAGE
@@ -42,6 +46,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tablehaul").setLevel(logging.INFO)
+    if options.scratch:
+        use_on_one_machine(options.scratch)
     try:
         return options.command(options)
     except HaulError as error:
@@ -51,6 +57,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tablehaul", description=__doc__)
+    parser.add_argument("--scratch", metavar="FOLDER", help="on one machine, in place of spark.checkpoint.dir")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable[[argparse.Namespace], int], shows_rows: bool = True, **positional: str):
@@ -71,6 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     audit = command(_audit, **sides, database="the database's name in the source")
     audit.add_argument("--as", dest="renamed", metavar="DATABASE", help="its name in the destination, if that differs")
     _add_database_options(audit)
+    command(_refresh, **sides)
     command(_attach, shows_rows=False, **one, table="database.schema.table", path="a Parquet file or folder")
     command(_sizes, **one)
     command(_report, **one)
@@ -102,6 +110,8 @@ def _add_migration_options(parser: argparse.ArgumentParser) -> None:
     how.add_argument("--mode", choices=MODES, help="required unless only definitions are migrated")
     how.add_argument("--jobs", type=int, default=DEFAULT_JOBS, help="tables copied at once (default: %(default)s)")
     how.add_argument("--single-stream-rows", type=int, default=Transfer.single_stream_rows, metavar="ROWS")
+    how.add_argument("--no-single-stream", dest="single_stream", action="store_false", help="never make just one file")
+    how.add_argument("--no-key-checks", dest="check_keys", action="store_false", help="commit rows that break a key")
     how.add_argument("--compress", nargs="?", const="zstd", choices=COMPRESSION_TYPES, help="small tables get snappy")
     how.add_argument("--no-validate", dest="validate", action="store_false", help="commit even if counts disagree")
 
@@ -114,10 +124,14 @@ def _add_migration_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_database_options(parser: argparse.ArgumentParser) -> None:
-    sql = parser.add_argument_group("SQL databases in place of a warehouse, whose folder then gets only the logs")
+    sql = parser.add_argument_group("other systems in place of a warehouse, whose folder then gets the logs")
+    sql.add_argument("--source-catalog", action="store_true", help="read the tables of the session's catalog")
+    sql.add_argument("--destination-catalog", action="store_true", help="write tables of the session's catalog")
     sql.add_argument("--source-jdbc", metavar="DATABASE=URL", **_pairs())
     sql.add_argument("--destination-jdbc", metavar="DATABASE=URL", **_pairs())
     sql.add_argument("--shard-column", metavar="COLUMN", help="the source is read by one connection per value")
+    sql.add_argument("--readers", type=int, default=READERS, help="otherwise in so many slices (default: %(default)s)")
+    sql.add_argument("--connections", type=int, default=CONNECTIONS, help="at most, per table (default: %(default)s)")
 
 
 def _pairs() -> dict[str, object]:
@@ -135,17 +149,18 @@ def _spark() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
-def _sides(options: argparse.Namespace, locations: dict[str, str] | None = None) -> list[Warehouse | SqlWarehouse]:
+def _sides(options: argparse.Namespace, locations: dict[str, str] | None = None) -> list[AnyWarehouse]:
     spark = _spark()
 
-    def side(root: str, urls: list[tuple[str, str]], shard_column: str | None) -> Warehouse | SqlWarehouse:
+    def side(root: str, is_catalog: bool, urls: list[tuple[str, str]], shard_column: str | None) -> AnyWarehouse:
         if urls:
-            return SqlWarehouse(spark, root, {name: Database(spark, url) for name, url in urls}, shard_column)
-        return Warehouse(spark, root, locations)
+            databases = {name: Database(spark, url, connections=options.connections) for name, url in urls}
+            return SqlWarehouse(spark, root, databases, shard_column, options.readers)
+        return CatalogWarehouse(spark, root) if is_catalog else Warehouse(spark, root, locations)
 
     return [
-        side(options.source, options.source_jdbc, options.shard_column),
-        side(options.destination, options.destination_jdbc, None),
+        side(options.source, options.source_catalog, options.source_jdbc, options.shard_column),
+        side(options.destination, options.destination_catalog, options.destination_jdbc, None),
     ]
 
 
@@ -193,13 +208,26 @@ def _migrate(options: argparse.Namespace) -> int:
         content=options.content,
         exclude=exclude,
         rewrite=rewrite,
-        transfer=Transfer(options.single_stream_rows, compression_type=options.compress, validate=options.validate),
+        transfer=Transfer(
+            options.single_stream_rows,
+            compression_type=options.compress,
+            validate=options.validate,
+            single_stream=options.single_stream,
+            check_keys=options.check_keys,
+        ),
         jobs=options.jobs,
     )
     print(json.dumps({**run.summary(), "lists": run.folder}, indent=2))
     return EXIT_OK if run.ok else EXIT_PROBLEMS_FOUND
 
 
+def _refresh(options: argparse.Namespace) -> int:
+    """Copy the tables and leaves that are new or have changed since they were migrated. Exits with 1 if one failed."""
+    plan, run = migrate_changes(Warehouse(_spark(), options.source), Warehouse(_spark(), options.destination))
+    _show(plan.where("change_kind != 'unchanged'"), options)
+    return EXIT_OK if run.ok else EXIT_PROBLEMS_FOUND
+
+
 def _audit(options: argparse.Namespace) -> int:
     """Compare a migrated database with its source, table by table. Exits with 1 unless all match."""
     findings = audit_database(*_sides(options), options.database, options.renamed)

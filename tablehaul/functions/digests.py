@@ -26,12 +26,15 @@ def framed_row(schema: T.StructType | Sequence[T.StructField]) -> Column:
 def row_hash(schema: T.StructType | Sequence[T.StructField], seed: int = 0) -> Column:
     """A fast 64-bit hash of a row, comparable between tables of the same column types.
 
-    Spark's hash passes over nulls, so a null flag goes before each value and nested values are hashed as text.
+    Spark's hash passes over nulls, so a null flag goes before each value and nested values are hashed as text. It
+    also ignores the sign of zero, so the text of a zero goes after it.
     """
     parts = []
     for field in schema:
         value, is_nested = column(field.name), isinstance(field.dataType, NESTED_TYPES)
         parts += [value.isNull(), to_text(value, field.dataType) if is_nested else value]
+        if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+            parts.append(F.when(value == 0, value.cast("string")))
     return F.xxhash64(F.lit(seed), *parts)
 
 

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections import Counter, defaultdict
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablehaul.definitions import LEAF
+from tablehaul.definitions import LEAF, WHOLE
 from tablehaul.errors import NotFound
-from tablehaul.operators.verify import reconcile, row_differences
+from tablehaul.operators.verify import fingerprints, row_differences
 from tablehaul.partitioning import MAX_LEAVES
 from tablehaul.scale.concurrency import DEFAULT_JOBS, side_by_side
 from tablehaul.sources.frames import collect_at_most, local_frame
-from tablehaul.sources.sql_warehouse import SqlWarehouse
+from tablehaul.sources.stores import AnyTable, AnyWarehouse
 from tablehaul.sources.table import Table
-from tablehaul.sources.warehouse import Warehouse
+
+_SOURCE_LEAF = "_source_leaf"
 
 AUDIT_SCHEMA = (
     "schema_name string, table_name string, status string, "
@@ -22,16 +25,16 @@ AUDIT_SCHEMA = (
 
 
 def audit_database(
-    source: Warehouse | SqlWarehouse,
-    destination: Warehouse | SqlWarehouse,
+    source: AnyWarehouse,
+    destination: AnyWarehouse,
     database: str,
     renamed: str | None = None,
     jobs: int = DEFAULT_JOBS,
 ) -> DataFrame:
     """One row per stored table on either side, with a status of missing, extra, columns_differ, rows_differ or match.
 
-    Fingerprints settle the tables and leaves that match in one scan. Only the others are shuffled, to count exactly
-    the rows that the copy lost and those that it has too many.
+    Fingerprints settle the tables and leaves that match in one scan. Only the others are read again and shuffled, to
+    count exactly the rows that the copy lost and those that it has too many.
     """
     if database not in source.databases():
         raise NotFound(f"the source has no database {database}")
@@ -44,25 +47,44 @@ def audit_database(
     return local_frame(source.spark, findings, AUDIT_SCHEMA)
 
 
-def _stored_tables(warehouse: Warehouse | SqlWarehouse, database: str) -> dict[tuple[str, str], Table]:
+def _stored_tables(warehouse: AnyWarehouse, database: str) -> dict[tuple[str, str], AnyTable]:
     schemas = (schema for schema in warehouse.schemas(database) if not schema.is_system)
     tables = (table for schema in schemas for table in warehouse.tables(schema))
-    return {table.name[1:]: table for table in tables if table.definition.kind in ("table", "root")}
+    return {table.name[1:]: table for table in tables if table.definition.stores_rows}
 
 
-def _compare(source: Table | None, destination: Table | None) -> tuple:
+def _compare(source: AnyTable | None, destination: AnyTable | None) -> tuple:
     if source is None or destination is None or source.definition.schema != destination.definition.schema:
         status = "missing" if destination is None else "extra" if source is None else "columns_differ"
         return (status, *(table and table.scan().count() for table in (source, destination)), None, None)
 
-    ours, theirs = (table.scan().withColumn(LEAF, source.definition.leaf()) for table in (source, destination))
-    leaves = collect_at_most(reconcile(ours, theirs, [LEAF]), MAX_LEAVES, "leaves")
-    counts = sum(leaf.src_rows for leaf in leaves), sum(leaf.dst_rows for leaf in leaves)
-    matching = [leaf[LEAF] for leaf in leaves if leaf.status == "match"]
-    if len(matching) == len(leaves):
-        return ("match", *counts, 0, 0)
+    leaf = source.definition.leaf()
+    ours, theirs = sides = side_by_side(source.warehouse.spark, lambda table: _Side(table, leaf), (source, destination))
+    in_doubt = {name for name in ours.sums.keys() | theirs.sums.keys() if ours.sums.get(name) != theirs.sums.get(name)}
+    if not in_doubt:
+        return ("match", ours.rows, theirs.rows, 0, 0)
 
-    in_doubt, gap = ~F.col(LEAF).isin(matching).eqNullSafe(True), F.col("src_copies") - F.col("dst_copies")
-    differences = row_differences(ours.where(in_doubt).drop(LEAF), theirs.where(in_doubt).drop(LEAF))
+    differences = row_differences(*(side.rows_of(in_doubt) for side in sides))
+    gap = F.col("src_copies") - F.col("dst_copies")
     lost, surplus = differences.agg(*(F.sum(F.greatest(side, F.lit(0))) for side in (gap, -gap))).first()
-    return ("rows_differ", *counts, lost, surplus)
+    return ("rows_differ", ours.rows, theirs.rows, lost, surplus)
+
+
+class _Side:
+    """A table's fingerprint for each of the source's leaves, and in which of its own leaves it stores those rows."""
+
+    def __init__(self, table: AnyTable, leaf: Column):
+        self._table, self._leaf = table, leaf
+        self._is_stored_by_leaf = isinstance(table, Table) and table.definition.partitioning is not None
+        rows = table.scan(LEAF) if self._is_stored_by_leaf else table.scan().withColumn(LEAF, F.lit(WHOLE))
+        found = fingerprints(rows.withColumn(_SOURCE_LEAF, leaf), [_SOURCE_LEAF, LEAF])
+        self.rows, self.sums, self._homes = 0, defaultdict(Counter), defaultdict(set)
+        for name, home, count, fingerprint in collect_at_most(found, 10 * MAX_LEAVES, "pairs of leaves"):
+            self.rows += count
+            self.sums[name].update(dict(enumerate(map(int, fingerprint.split(":")))))
+            self._homes[name].add(home)
+
+    def rows_of(self, names: set[str | None]) -> DataFrame:
+        homes = {home for name in names for home in self._homes[name]} if self._is_stored_by_leaf else None
+        is_wanted = F.when(self._leaf.isNull(), None in names).otherwise(self._leaf.isin(list(names - {None})))
+        return self._table.scan(leaves=homes).where(is_wanted)

@@ -12,12 +12,16 @@ from tablehaul.sources.ledger import FAILED, SKIPPED, STATUSES, Outcome
 
 @dataclass(frozen=True)
 class Run:
-    """One outcome for each plain table and leaf of the source. The result lists lie in ``folder``."""
+    """One outcome for each plain table and leaf of the source. The result lists lie in ``folder``.
+
+    ``omitted`` names each declaration of the source that a newly created table could not be given.
+    """
 
     stamp: str
     folder: str
     outcomes: tuple[Outcome, ...]
     excluded: tuple[TableName, ...] = ()
+    omitted: tuple[tuple[TableName, str], ...] = ()
 
     def with_status(self, status: str) -> list[Outcome]:
         return [outcome for outcome in self.outcomes if outcome.status == status]
@@ -41,4 +45,5 @@ class Run:
         for outcome in self.outcomes:
             databases[outcome.source.database][outcome.status] += 1
         skips = Counter(outcome.reason for outcome in self.with_status(SKIPPED))
-        return {"run": self.stamp, "ok": self.ok, "databases": dict(databases), "skipped": dict(skips)}
+        summary = {"run": self.stamp, "ok": self.ok, "databases": dict(databases), "skipped": dict(skips)}
+        return summary | ({"omitted": len(self.omitted)} if self.omitted else {})

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import logging
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from graphlib import TopologicalSorter
 
 from tablehaul.definitions import TableDef
 from tablehaul.errors import InvalidRequest, NotFound
+from tablehaul.migration.omissions import omissions
 from tablehaul.migration.report import Run
 from tablehaul.migration.rewrite import Rewrite
 from tablehaul.migration.scopes import Directory, Item, Scope, require_distinct
@@ -20,10 +22,10 @@ from tablehaul.migration.transfer import Transfer, copy_table
 from tablehaul.names import SchemaName, TableName
 from tablehaul.operators.load import APPEND, TRUNCATE, error_text
 from tablehaul.operators.relations import refresh
-from tablehaul.scale.concurrency import DEFAULT_JOBS, side_by_side
+from tablehaul.scale.concurrency import CATALOG_JOBS, DEFAULT_JOBS, side_by_side
 from tablehaul.sources import ledger
 from tablehaul.sources.ledger import FAILED, SKIPPED, Outcome
-from tablehaul.sources.sql_warehouse import SqlWarehouse
+from tablehaul.sources.stores import AnyWarehouse
 from tablehaul.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,12 +37,13 @@ ALL, DEFINITIONS, DATA = CONTENTS = ("all", "definitions", "data")
 
 NOT_FOUND = "not_found"
 DEFINITION_ONLY = "definition_only"
+FOREIGN_VIEW = "foreign_view"
 MAX_JOBS = 512
 
 
 def migrate(
-    source: Warehouse | SqlWarehouse,
-    destination: Warehouse | SqlWarehouse,
+    source: AnyWarehouse,
+    destination: AnyWarehouse,
     scope: Scope,
     mode: str | None = None,
     *,
@@ -48,6 +51,7 @@ def migrate(
     exclude: Iterable[str | TableName] = (),
     rewrite: Rewrite = Rewrite(),
     transfer: Transfer = Transfer(),
+    redefine: bool = False,
     jobs: int = DEFAULT_JOBS,
 ) -> Run:
     """Create the scope's tables and views on the destination and copy their rows, ``jobs`` tables at a time.
@@ -55,15 +59,21 @@ def migrate(
     ``mode`` is append, truncate or skip_existing; a run for ``content="definitions"`` needs none. Exclusion wins over
     the scope, and an excluded partition takes its leaves with it. A request that is wrong is refused before anything
     changes. After that, a table that fails is rolled back and the run goes on: see `Run.ok` and the result lists.
+
+    Parents are copied before the tables that refer to them. With ``redefine``, a stored table that is truncated as a
+    whole also takes on the source's definition.
     """
     _check_request(scope, mode, content, jobs)
+    if redefine and (mode != TRUNCATE or content != ALL or not isinstance(destination, Warehouse)):
+        raise InvalidRequest("only stored tables can be redefined, and only together with replacing their rows")
     selection = scope.select(source, destination)
     items, excluded = _without(selection.items, set(map(TableName.parse, exclude)), Directory(source))
     if scope.creates_tables:
         require_distinct((item.destination for item in items), "destination tables")
     if source.root == destination.root and any(item.source.name == item.destination for item in items):
         raise InvalidRequest("a table cannot be migrated onto itself")
-    migration = _Migration(destination, TRUNCATE if mode == TRUNCATE else APPEND, transfer, ledger.new_run_stamp())
+    load_mode, rewritten = TRUNCATE if mode == TRUNCATE else APPEND, partial(rewrite.apply, rename=scope.rename)
+    migration = _Migration(destination, load_mode, transfer, rewritten, redefine, ledger.new_run_stamp())
     log.info("run %s takes %d relations", migration.stamp, len(items))
 
     not_copied = [Outcome(scope.rename(name), SKIPPED, NOT_FOUND, source=name) for name in selection.not_found]
@@ -71,9 +81,12 @@ def migrate(
         items, existing = _without_existing(items, destination)
         not_copied += existing
 
-    items = _in_creation_order(items)
+    foreign_views = [item for item in items if item.source.definition.view and not item.source.definition.view.portable]
+    not_copied += [outcome for item in foreign_views for outcome in item.outcomes(SKIPPED, FOREIGN_VIEW)]
+
+    items, omitted = _in_creation_order([item for item in items if item not in foreign_views]), []
     if content != DATA and scope.creates_tables:
-        items, not_created = migration.create_all(selection.schemas, items, partial(rewrite.apply, rename=scope.rename))
+        items, not_created, omitted = migration.create_all(selection.schemas, items)
         not_copied += not_created
 
     tables = []
@@ -88,7 +101,9 @@ def migrate(
         outcomes += migration.refresh_all(items, {outcome.source for outcome in outcomes if outcome.status == FAILED})
 
     folder = destination.ledger.write_lists(outcomes, migration.stamp)
-    run = Run(migration.stamp, folder, tuple(outcomes), tuple(excluded))
+    run = Run(migration.stamp, folder, tuple(outcomes), tuple(excluded), tuple(omitted))
+    if omitted:
+        destination.files.publish(f"{folder}/omitted.tsv", "".join(f"{name}\t{what}\n" for name, what in omitted))
     destination.files.publish(f"{folder}/summary.json", json.dumps(run.summary(), indent=2) + "\n")
     log.log(logging.INFO if run.ok else logging.WARNING, "migration finished: %s", run.summary())
     return run
@@ -96,38 +111,50 @@ def migrate(
 
 @dataclass(frozen=True)
 class _Migration:
-    destination: Warehouse | SqlWarehouse
+    destination: AnyWarehouse
     mode: str
     transfer: Transfer
+    rewritten: Callable[[TableDef], TableDef]
+    redefine: bool
     stamp: str
 
     def create_all(
-        self, schemas: list[SchemaName], items: list[Item], rewritten: Callable[[TableDef], TableDef]
-    ) -> tuple[list[Item], list[Outcome]]:
-        """The items that the destination now has, and the failures of the others."""
+        self, schemas: list[SchemaName], items: list[Item]
+    ) -> tuple[list[Item], list[Outcome], list[tuple[TableName, str]]]:
+        """The items that the destination now has, the failures of the others, and what new tables had to do without."""
         for schema in schemas:
             self.destination.create_schema(schema)
-        created, failed = [], []
-        for item in items:
+        holds_everything, failed, omitted = isinstance(self.destination, Warehouse), [], []
+
+        def create(item: Item) -> bool:
             try:
-                definition = rewritten(item.source.definition)
-                self.destination.create_table(item.destination, definition, item.source.sequences())
-                created.append(item)
+                definition = self.rewritten(item.source.definition)
+                may_omit = not holds_everything and not self.destination.has_table(item.destination)
+                table = self.destination.create_table(item.destination, definition, item.source.sequences())
+                if may_omit:
+                    omitted.extend((table.name, what) for what in omissions(definition, table.definition))
             except Exception as error:
-                failed += item.outcomes(FAILED, error=error_text(error))
-        return created, failed
+                failed.extend(item.outcomes(FAILED, error=error_text(error)))
+                return False
+            return True
+
+        # Other systems lock their catalogs against concurrent changes.
+        created = side_by_side(self.destination.spark, create, items, CATALOG_JOBS if holds_everything else 1)
+        return list(itertools.compress(items, created)), failed, omitted
 
     def copy_all(self, items: list[Item], jobs: int) -> list[Outcome]:
-        """The largest tables start first. Items that share a destination table take turns."""
-        queues = defaultdict(list)
-        for item in sorted(items, key=_size, reverse=True):
-            queues[item.destination].append(item)
+        """Within each wave the largest tables start first. Items that share a destination table take turns."""
 
         def work_off(queue: list[Item]) -> list[Outcome]:
             return [outcome for item in queue for outcome in self.copy(item)]
 
-        results = side_by_side(self.destination.spark, work_off, queues.values(), jobs)
-        return [outcome for outcomes in results for outcome in outcomes]
+        outcomes = []
+        for wave in _parents_first(items):
+            queues = defaultdict(list)
+            for item in sorted(wave, key=_size, reverse=True):
+                queues[item.destination].append(item)
+            outcomes += itertools.chain(*side_by_side(self.destination.spark, work_off, queues.values(), jobs))
+        return outcomes
 
     def copy(self, item: Item) -> Iterable[Outcome]:
         log.info("copying %s to %s", item.source.name, item.destination)
@@ -139,14 +166,18 @@ class _Migration:
 
     def _copy_unless_empty(self, item: Item) -> Iterable[Outcome]:
         try:
+            table, definition = self.destination.table(item.destination), self.rewritten(item.source.definition)
+            is_whole = item.into is None and (item.leaves is None or set(item.leaves) >= _stored_leaves(definition))
+            is_redefined = self.redefine and is_whole and definition != table.definition
             return copy_table(
                 item.source,
-                self.destination.table(item.destination),
+                table.redefined(definition) if is_redefined else table,
                 self.mode,
                 leaves=item.leaves,
                 into=item.into,
                 transfer=self.transfer,
                 run_stamp=self.stamp,
+                leaf_by_leaf=not is_redefined,
             ).outcomes
         except (NotFound, InvalidRequest):
             # An empty source is skipped whatever the destination looks like.
@@ -209,7 +240,7 @@ def _without(items: list[Item], names: set[TableName], source: Directory) -> tup
     return kept, excluded
 
 
-def _without_existing(items: list[Item], destination: Warehouse | SqlWarehouse) -> tuple[list[Item], list[Outcome]]:
+def _without_existing(items: list[Item], destination: AnyWarehouse) -> tuple[list[Item], list[Outcome]]:
     """Only names decide. A root stands for its whole tree, and a leaf that is there as a table keeps its rows."""
     schemas = {item.destination.parent for item in items}
     present = {table.name for schema in schemas for table in destination.tables(schema)}
@@ -233,6 +264,24 @@ def _in_creation_order(items: list[Item]) -> list[Item]:
     return sorted(items, key=lambda item: places[item.source.name])
 
 
+def _parents_first(items: list[Item]) -> Iterator[list[Item]]:
+    """Waves of tables whose foreign keys refer only to earlier ones. Tables that wait for each other come last."""
+
+    def parents(item: Item) -> set[TableName]:
+        return {TableName.parse(key.parent) for key in item.source.definition.foreign_keys} - {item.source.name}
+
+    while items:
+        waiting = {item.source.name for item in items}
+        later = [item for item in items if parents(item) & waiting]
+        later = later if len(later) < len(items) else []
+        yield [item for item in items if not later or not parents(item) & waiting]
+        items = later
+
+
+def _stored_leaves(definition: TableDef) -> set[str]:
+    return set(definition.tree.leaves()) - definition.tree.external_leaves()
+
+
 def _size(item: Item) -> float:
     estimate = item.source.row_estimate(item.leaves)
     return math.inf if estimate is None else estimate

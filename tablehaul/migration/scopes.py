@@ -8,10 +8,13 @@ from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
 from tablehaul.definitions import WHOLE
 from tablehaul.errors import InvalidRequest, NotFound
 from tablehaul.names import SchemaName, TableName
-from tablehaul.sources.ledger import Outcome
+from tablehaul.sources.frames import collect_at_most
+from tablehaul.sources.ledger import MAX_TABLES, Outcome
 from tablehaul.sources.table import Table
 from tablehaul.sources.warehouse import Warehouse
 
@@ -158,6 +161,14 @@ class Tables(Scope):
         self.into = SchemaName.parse(into) if into else None
         self._moved = set(self.names)
 
+    @classmethod
+    def planned(cls, plan: DataFrame, into: str | SchemaName | None = None) -> Tables:
+        """The rows of a result of `tablehaul.plans`, by their three names or else by their ``full_name``."""
+        parts = ["db_name", "schema_name", "rel_name"]
+        names = plan.select(parts if set(parts) <= set(plan.columns) else "full_name")
+        rows = collect_at_most(names, MAX_TABLES, "planned tables")
+        return cls((TableName(*row) if len(row) > 1 else row[0] for row in rows), into)
+
     def select(self, source: Warehouse, destination: Warehouse) -> Selection:
         directory, chosen, not_found = Directory(source), {}, []
         for name in self.names:

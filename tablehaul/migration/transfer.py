@@ -10,21 +10,27 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from tablehaul.definitions import LEAF, SHARD, WHOLE, TableDef
+from tablehaul.definitions import LEAF, SHARD, WHOLE, SequenceState, TableDef
 from tablehaul.errors import InvalidRequest
+from tablehaul.operators.catalog_load import load_catalog_table
+from tablehaul.operators.keys import BrokenKeys, broken_keys
 from tablehaul.operators.load import TRUNCATE, LoadResult, load, publish, require_mode
+from tablehaul.operators.sequences import further
 from tablehaul.operators.sql_load import load_sql_table
-from tablehaul.operators.staging import stage
+from tablehaul.operators.staging import StagedLoad, stage
 from tablehaul.sources.external import unload
 from tablehaul.sources.formats import CsvFormat, RecordFormat
 from tablehaul.sources.ledger import EMPTY, FAILED, SKIPPED, SUCCEEDED, Outcome, timed
 from tablehaul.sources.records import fields_of, parse_records, read_records
 from tablehaul.sources.sql_warehouse import SqlTable
-from tablehaul.sources.table import Table
+from tablehaul.sources.stores import AnyTable
+from tablehaul.sources.table import SOURCE_MARKERS, Manifest, Table
 
 SINGLE = "single"
 PARALLEL = "parallel"
 EXTERNAL = "external"
+BROKEN_KEY = "broken_key"
+OLD_ROWS_KEPT = "old_rows_kept"
 COMPRESSION_TYPES = ("gzip", "snappy", "zstd")
 
 
@@ -32,14 +38,19 @@ COMPRESSION_TYPES = ("gzip", "snappy", "zstd")
 class Transfer:
     """How rows travel.
 
-    A replicated table, or one estimated at no more than ``single_stream_rows``, goes as one stream into one file.
-    Naming a ``compression_type`` turns ``compression`` on. ``validate`` compares rows sent and rows loaded.
+    A replicated table, or one estimated at no more than ``single_stream_rows``, goes into one file, unless
+    ``single_stream`` is off. Naming a ``compression_type`` turns ``compression`` on. ``validate`` compares rows sent
+    and rows loaded, and ``check_keys`` fails a table whose rows would break a key of a stored destination. With
+    ``skip_empty`` off, truncating a stored destination also clears what gets no rows.
     """
 
     single_stream_rows: int = 1_000_000
     compression: bool = False
     compression_type: str | None = None
     validate: bool = True
+    single_stream: bool = True
+    check_keys: bool = True
+    skip_empty: bool = True
 
     def __post_init__(self) -> None:
         if self.compression_type not in (None, *COMPRESSION_TYPES):
@@ -48,7 +59,7 @@ class Transfer:
     def route(self, replicated: bool, row_estimate: int | None) -> str:
         """A table of unknown size may be huge, so it goes in parallel."""
         small = row_estimate is not None and row_estimate <= self.single_stream_rows
-        return SINGLE if replicated or small else PARALLEL
+        return SINGLE if self.single_stream and (replicated or small) else PARALLEL
 
     def codec(self, route: str) -> str:
         if not self.compression and not self.compression_type:
@@ -57,20 +68,22 @@ class Transfer:
 
 
 def copy_table(
-    source: Table | SqlTable,
-    destination: Table | SqlTable,
+    source: AnyTable,
+    destination: AnyTable,
     mode: str,
     *,
     leaves: Collection[str] | None = None,
     into: str | None = None,
     transfer: Transfer = Transfer(),
     run_stamp: str | None = None,
+    leaf_by_leaf: bool = True,
 ) -> LoadResult:
     """Copy a table's own rows, or those of some ``leaves``, and note each outcome in the destination's ledger.
 
     Where the destination has the same leaves or shards, rows go straight to their counterpart without a shuffle, and
-    each leaf commits or fails on its own. Otherwise rows are placed anew and the copy commits as a whole. External
-    leaves are not read. ``into`` names the one leaf that is to take all the rows, or `WHOLE` for a plain table.
+    each leaf commits or fails on its own, unless ``leaf_by_leaf`` is off. Otherwise rows are placed anew and the copy
+    commits as a whole. External leaves are not read. ``into`` names the one leaf that is to take all the rows, or
+    `WHOLE` for a plain table. The source's sequences and change markers commit with the rows.
     """
     require_mode(mode)
     started, tree, external = time.monotonic(), source.definition.tree, []
@@ -81,7 +94,7 @@ def copy_table(
     copy = _Copy(source, destination, mode, leaves, transfer)
 
     if tree and into is None and copy.has_counterparts():
-        outcomes = copy.leaf_by_leaf()
+        outcomes = copy.to_counterparts(leaf_by_leaf)
     elif tree and into is None and mode == TRUNCATE and set(chosen) != set(tree.leaves()):
         raise InvalidRequest(f"{destination.name} lacks these leaves, so truncating would clear the rows of others")
     else:
@@ -96,16 +109,17 @@ def copy_table(
 
 @dataclass(frozen=True)
 class _Copy:
-    source: Table | SqlTable
-    destination: Table | SqlTable
+    source: AnyTable
+    destination: AnyTable
     mode: str
     leaves: Collection[str] | None
     transfer: Transfer
 
     @cached_property
     def route(self) -> str:
-        """Leaves and shards are always written side by side."""
-        if self.destination.definition.partitioning or self.destination.definition.distribution.shards:
+        """Leaves, shards and the tables of other systems are always written side by side."""
+        theirs = self.destination.definition
+        if theirs.partitioning or theirs.distribution.shards or not isinstance(self.destination, Table):
             return PARALLEL
         replicated = self.source.definition.distribution.replicated
         return self.transfer.route(replicated, self.source.row_estimate(self.leaves))
@@ -118,41 +132,90 @@ class _Copy:
         our_extents, their_extents = ours.extents(), theirs.extents()
         return all(our_extents[leaf] == their_extents.get(leaf) for leaf in self.leaves)
 
-    def leaf_by_leaf(self) -> list[Outcome]:
-        outcomes = self._load([LEAF], leaves=self.leaves, leaf_by_leaf=True)
+    def to_counterparts(self, leaf_by_leaf: bool) -> list[Outcome]:
+        outcomes = self._load([LEAF], self.leaves, leaf_by_leaf)
         return [replace(outcome, source=self.source.leaf_name(outcome.leaf)) for outcome in outcomes]
 
     def as_a_whole(self, into: str | None) -> list[Outcome]:
         """A retry goes by the names of the source's leaves, so each gets the outcome. The first has the counts."""
-        whole = self._into_database() if isinstance(self.destination, SqlTable) else self._into_files(into)
+        whole, *kept = self._into_files(into) if isinstance(self.destination, Table) else [self._into_other_system()]
         if not self.source.definition.tree:
-            return [replace(whole, source=self.source.name)]
+            return [replace(whole, source=self.source.name), *kept]
         shares = itertools.chain([whole], itertools.repeat(replace(whole, rows_sent=0, rows_loaded=0)))
-        return [replace(next(shares), source=self.source.leaf_name(leaf), leaf=leaf) for leaf in self.leaves]
-
-    def _into_database(self) -> Outcome:
-        table = self.destination
-        count = load_sql_table(table.database, table.sql_name, self.source.scan(leaves=self.leaves), self.mode)
+        return [replace(next(shares), source=self.source.leaf_name(leaf), leaf=leaf) for leaf in self.leaves] + kept
+
+    def _into_other_system(self) -> Outcome:
+        table, rows = self.destination, self.source.scan(leaves=self.leaves)
+        if isinstance(table, SqlTable):
+            sent = self.source.count() if isinstance(self.source, SqlTable) else None
+            count = load_sql_table(table.database, table.sql_name, rows, self.mode, sent)
+        else:
+            count = load_catalog_table(table, rows, self.mode, self.transfer.codec(self.route))
         return Outcome(table.name, SUCCEEDED, None, count, count) if count else Outcome(table.name, SKIPPED, EMPTY)
 
-    def _into_files(self, into: str | None) -> Outcome:
-        outcomes = self._load([], leaves=[into] if into else None)
+    def _into_files(self, into: str | None) -> list[Outcome]:
+        """The outcome of the whole copy, and one for each leaf whose old rows a truncate did not reach."""
+        outcomes = self._load([], [into] if into else None)
         telling = min(outcomes, key=lambda outcome: (FAILED, SUCCEEDED, SKIPPED).index(outcome.status))
-        return replace(
+        whole = replace(
             telling,
             destination=self.destination.leaf_name(into or WHOLE),
             leaf=None,
             rows_sent=sum(outcome.rows_sent for outcome in outcomes),
             rows_loaded=sum(outcome.rows_loaded for outcome in outcomes),
         )
+        if self.mode != TRUNCATE or whole.status != SUCCEEDED:
+            return [whole]
+        filled = {part.leaf for part in self.destination.manifest().parts}
+        kept = (outcome for outcome in outcomes if outcome.status == SKIPPED and outcome.leaf in filled)
+        return [whole, *(replace(o, reason=OLD_ROWS_KEPT, source=self.source.name.partition(o.leaf)) for o in kept)]
 
-    def _load(self, labels: list[str], **how) -> tuple[Outcome, ...]:
+    def _load(self, labels: list[str], leaves: Collection[str] | None, leaf_by_leaf: bool = False) -> Sequence[Outcome]:
         ours, theirs = self.source.definition.distribution, self.destination.definition.distribution
-        if ours.shards and ours == theirs and self._same_columns(ours.keys):
-            labels = [*labels, SHARD]
-        rows, codec = self.source.scan(*labels, leaves=self.leaves), self.transfer.codec(self.route)
+        shard = [SHARD] if ours.shards and ours == theirs and self._same_columns(ours.keys) else []
+        # Markers are read before the rows and sequences after them, so a concurrent load can make neither too hopeful.
+        markers = self.source.manifest().markers() if isinstance(self.source, Table) else {}
+        rows, codec = self.source.scan(*labels, *shard, leaves=self.leaves), self.transfer.codec(self.route)
         staged = stage(self.destination, rows, codec=codec, single_file=self.route == SINGLE)
-        return publish(staged, self.mode, validate=self.transfer.validate, **how).outcomes
+
+        manifest = self.destination.manifest()
+        verdicts = [staged.verdict(leaf, self.transfer.validate) for leaf in leaves or staged.tallies]
+        failed = {outcome.leaf for outcome in verdicts if outcome.status == FAILED}
+        try:
+            broken = self._broken_keys(staged, manifest, set(leaves or self.destination.leaves()) - failed)
+        except BaseException:
+            staged.discard()
+            raise
+        if broken.rows:
+            staged.discard()
+            error = f"{broken.rows} rows break {', '.join(broken.names)}"
+            refused = {"status": FAILED, "reason": BROKEN_KEY, "rows_loaded": 0, "bad_rows": broken.rows}
+            return [replace(outcome, error=error, **refused) for outcome in verdicts]
+
+        copied = set(markers if self.leaves is None else self.leaves) - failed
+        noted = manifest.progress.get(SOURCE_MARKERS, {}) | {leaf: markers[leaf] for leaf in copied & markers.keys()}
+        return publish(
+            staged,
+            self.mode,
+            leaves=leaves,
+            leaf_by_leaf=leaf_by_leaf,
+            skip_empty=self.transfer.skip_empty,
+            validate=self.transfer.validate,
+            manifest=replace(manifest.with_progress(SOURCE_MARKERS, noted), sequences=self._sequences(manifest)),
+        ).outcomes
+
+    def _broken_keys(self, staged: StagedLoad, manifest: Manifest, targets: set[str]) -> BrokenKeys:
+        has_keys = manifest.definition.unique_keys or manifest.definition.foreign_keys
+        if not has_keys or not self.transfer.check_keys or not staged.parts():
+            return BrokenKeys(0, [])
+        replaced = targets & staged.tallies.keys() if self.transfer.skip_empty else targets
+        staying = [part for part in manifest.parts if self.mode != TRUNCATE or part.leaf not in replaced]
+        return broken_keys(self.destination, staged.rows(), self.destination.read_parts(staying))
+
+    def _sequences(self, manifest: Manifest) -> dict[str, SequenceState]:
+        names = dict(zip(self.source.definition.names, manifest.definition.names, strict=True))
+        theirs = {names.get(name, name): state for name, state in self.source.sequences().items()}
+        return manifest.sequences | {name: further(manifest.sequences.get(name), s) for name, s in theirs.items()}
 
     def _same_columns(self, names: Sequence[str]) -> bool:
         def described(definition: TableDef) -> list:
@@ -168,9 +231,10 @@ def copy_through_files(
     mode: str,
     file_format: RecordFormat = CsvFormat(),
     compression: str | None = None,
+    apart_by: Sequence[str] = (),
 ) -> LoadResult:
     """Unload rows to a new folder, and load the destination from those files alone with its own column types."""
-    unloaded = unload(rows, folder, file_format, compression=compression)
+    unloaded = unload(rows, folder, file_format, apart_by=apart_by, compression=compression)
     records = read_records(destination.spark, [folder], file_format)
     parsed = parse_records(records, file_format, fields_of(destination.definition.schema))
     return load(destination, parsed, mode, rows_read=unloaded.rows)

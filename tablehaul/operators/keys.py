@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +54,37 @@ def missing_parents(child: DataFrame, parent: DataFrame, key: ForeignKey) -> Dat
     return wanted.join(present, list(key.columns), "left_anti")
 
 
+class BrokenKeys(NamedTuple):
+    """How many rows break at least one key, and the names of the keys that are broken."""
+
+    rows: int
+    names: list[str]
+
+
+@temporary_steps()
+def broken_keys(table: Table, rows: DataFrame, staying: DataFrame) -> BrokenKeys:
+    """Test rows that are to join those ``staying`` in a table against its keys. Only key columns are read.
+
+    Every row that shares a unique key's value with another breaks it. Parents come from the table's warehouse.
+    """
+    definition = table.definition
+    keys = [*definition.unique_keys, *definition.foreign_keys]
+    marked = rows.select(*columns({name for key in keys for name in key.columns}))
+    for number, key in enumerate(keys):
+        if isinstance(key, ForeignKey):
+            parent = rows.union(staying) if key.parent == str(table.name) else table.warehouse.table(key.parent).scan()
+            bad_values = missing_parents(rows, parent, key)
+        else:
+            is_bad = F.when(_complete(key.columns), F.col("_rows") > 1).otherwise(key.primary)
+            claims = rows.union(staying).groupBy(*columns(key.columns))
+            bad_values = claims.agg(F.count("*").alias("_rows")).where(is_bad)
+        flags = bad_values.select(*columns(key.columns), F.lit(True).alias(f"_breaks_{number}"))
+        marked = lookup(marked, flags, key.columns, nulls_match=True)
+    breaks = [f"_breaks_{number}" for number in range(len(keys))]
+    total, *counts = marked.agg(F.count(F.coalesce(*breaks)), *map(F.count, breaks)).first()
+    return BrokenKeys(total, [key.name for key, count in zip(keys, counts, strict=True) if count])
+
+
 @temporary_steps()
 def load_constrained(
     table: Table, rows: DataFrame, parents: Mapping[str, DataFrame] | None = None, prefer: Sequence[str] = ()

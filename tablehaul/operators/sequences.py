@@ -56,3 +56,17 @@ def load_numbered(table: Table, rows: DataFrame, order: Sequence[Column | str])
     manifest = table.manifest()
     numbered, advanced = assign_sequences(rows, manifest.sequences, order)
     return load(table, fill_columns(numbered, table.definition), APPEND, manifest=replace(manifest, sequences=advanced))
+
+
+def skip_values(table: Table, name: str, count: int) -> None:
+    """Draw values from a column's sequence that no row of the table keeps."""
+    manifest = table.manifest()
+    _, advanced = draw(manifest.sequences[name], count, F.lit(0))
+    table.commit(replace(manifest, sequences=manifest.sequences | {name: advanced}))
+
+
+def further(ours: SequenceState | None, theirs: SequenceState) -> SequenceState:
+    """The state from which a table goes on once it also holds rows that another sequence has numbered."""
+    if ours is None or ours.cycle or theirs.cycle or (ours.increment > 0) != (theirs.increment > 0):
+        return theirs
+    return max(theirs, ours, key=lambda state: (state.last_value * theirs.increment, state.is_called))

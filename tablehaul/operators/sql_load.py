@@ -27,10 +27,13 @@ ATTEMPTS = 3
 _DAYS_THAT_JDBC_LACKS = ("1582-10-05", "1582-10-14")
 
 
-def load_sql_table(database: Database, table: str, rows: DataFrame, mode: str) -> int:
-    """Load rows by position into an existing table, and count them. Without any rows, nothing is cleared."""
+def load_sql_table(database: Database, table: str, rows: DataFrame, mode: str, sent: int | None = None) -> int:
+    """Load rows by position into an existing table, and count them. Without any rows, nothing is cleared.
+
+    ``sent`` is the sender's own count, which saves a pass over the rows.
+    """
     require_mode(mode)
-    sent = rows.count()
+    sent = rows.count() if sent is None else sent
     if not sent:
         return 0
     fitted = _fitted(rows, database, table)

@@ -5,6 +5,7 @@ Checksums and fingerprints are summed up within each task, so they shuffle one r
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from tablehaul.definitions import LEAF
 from tablehaul.functions.charsets import encode
 from tablehaul.functions.columns import column, columns, first_case
 from tablehaul.functions.digests import digest_halves, digest_quarters, digest_text, exact_sum, framed_row, row_hash
+from tablehaul.functions.text import to_text
 from tablehaul.scale.scratch import materialize
 from tablehaul.scale.sizing import spread
 from tablehaul.sources.formats import TextFormat
@@ -144,13 +146,17 @@ def row_differences(source: DataFrame, destination: DataFrame) -> DataFrame:
     """Each distinct row that the sides hold a different number of times, with ``src_copies`` and ``dst_copies``.
 
     One aggregation and no join: copies of a row are counted before the shuffle, so a much-repeated row is harmless.
+    Grouping would lose the sign of zero, so columns that hold floats are grouped by their text.
     """
     in_source = F.col("_in_source")
+    floats = {f.name: f.dataType for f in source.schema if re.search(r"\b(float|double)\b", f.dataType.simpleString())}
+    counts = F.count_if(in_source).alias("src_copies"), F.count_if(~in_source).alias("dst_copies")
     return (
         _both_sides(source, destination)
-        .groupBy(*columns(source.columns))
-        .agg(F.count_if(in_source).alias("src_copies"), F.count_if(~in_source).alias("dst_copies"))
+        .groupBy(*(to_text(column(name), floats[name]) if name in floats else column(name) for name in source.columns))
+        .agg(*counts, *(F.first(column(name)).alias(name) for name in floats))
         .where(F.col("src_copies") != F.col("dst_copies"))
+        .select(*columns(source.columns), "src_copies", "dst_copies")
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -9,9 +10,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tablehaul.definitions import WHOLE
 from tablehaul.partitioning import Partition
+from tablehaul.scale.concurrency import CATALOG_JOBS, side_by_side
 from tablehaul.sources.frames import local_frame
-from tablehaul.sources.table import Table
+from tablehaul.sources.table import SOURCE_MARKERS, Table
 from tablehaul.sources.warehouse import Warehouse
 
 PAGE_BYTES = 32_768
@@ -19,7 +22,7 @@ PAGE_BYTES = 32_768
 RELATIONS_SCHEMA = (
     "rel_id bigint, db_name string, schema_name string, rel_name string, kind string, parent_id bigint, "
     "row_estimate bigint, page_count bigint, dist_policy string, owner_name string, space_name string, "
-    "storage_opts string"
+    "storage_opts string, mod_count bigint, last_ddl_at timestamp_ntz"
 )
 COLUMNS_SCHEMA = (
     "rel_id bigint, col_num int, col_name string, type_name string, not_null boolean, default_expr string, "
@@ -33,11 +36,22 @@ class Catalog(NamedTuple):
     depends: DataFrame
 
 
-def export_catalog(warehouse: Warehouse, first_id: int = 1) -> Catalog:
-    """Relations are numbered from ``first_id``. Two catalogs that are to be compared need ids far apart."""
+def export_catalog(
+    warehouse: Warehouse, first_id: int = 1, *, sizes: bool = True, markers_of_source: bool = False
+) -> Catalog:
+    """Relations are numbered from ``first_id``. Two catalogs that are to be compared need ids far apart.
+
+    Without ``sizes`` no folder is listed, and all page counts are zero. With ``markers_of_source``, ``mod_count`` and
+    ``last_ddl_at`` are those that the source had when a table or leaf was last copied here.
+    """
     numbers, tables = itertools.count(first_id), warehouse.tables()
     ids = {table.name: next(numbers) for table in tables}
-    relations = [row for table in tables for row in _relations_of(table, ids[table.name], numbers)]
+    measured = side_by_side(warehouse.spark, _bytes_by_leaf if sizes else lambda _: Counter(), tables, CATALOG_JOBS)
+    relations = [
+        row
+        for table, size in zip(tables, measured, strict=True)
+        for row in _relations_of(table, ids[table.name], numbers, size, markers_of_source)
+    ]
     columns = [
         (ids[table.name], number, column.name, column.type, column.not_null, column.default, False)
         for table in tables
@@ -51,27 +65,39 @@ def export_catalog(warehouse: Warehouse, first_id: int = 1) -> Catalog:
     )
 
 
-def _relations_of(table: Table, table_id: int, numbers: Iterator[int]) -> Iterator[tuple]:
-    definition, rows, size = table.definition, Counter(), Counter()
+def _bytes_by_leaf(table: Table) -> Counter:
+    size = Counter()
     for part in table.manifest().parts:
-        rows[part.leaf] += part.rows or 0
         size[part.leaf] += table.warehouse.files.size(part.folder)
+    return size
+
+
+def _relations_of(
+    table: Table, table_id: int, numbers: Iterator[int], size: Counter, markers_of_source: bool
+) -> Iterator[tuple]:
+    manifest, rows = table.manifest(), Counter()
+    for part in manifest.parts:
+        rows[part.leaf] += part.rows or 0
+    definition = manifest.definition
+    markers = manifest.progress.get(SOURCE_MARKERS, {}) if markers_of_source else manifest.markers()
     options = ", ".join(definition.storage) or None
     settings = definition.distribution.policy, definition.owner, definition.location, options
 
-    def relation(rel_id: int, name: str, kind: str, parent_id: int | None, estimate: int, length: int) -> tuple:
-        return rel_id, *table.name.parent, name, kind, parent_id, estimate, -(-length // PAGE_BYTES), *settings
+    def relation(rel_id: int, node: str, kind: str, parent_id: int | None, estimate: int, length: int) -> tuple:
+        mod_count, defined_at = markers.get(node, (None, None))
+        name, pages = table.name if node == WHOLE else table.name.partition(node), -(-length // PAGE_BYTES)
+        last_ddl_at = defined_at and dt.datetime.fromisoformat(defined_at)
+        return rel_id, *name, kind, parent_id, estimate, pages, *settings, mod_count, last_ddl_at
 
     def below(parent_id: int, partitions: Sequence[Partition]) -> Iterator[tuple]:
         for node in partitions:
             node_id, kind = next(numbers), "middle" if node.children else "external" if node.external else "leaf"
-            name = table.name.partition(node.name).table
-            yield relation(node_id, name, kind, parent_id, rows[node.name], size[node.name])
+            yield relation(node_id, node.name, kind, parent_id, rows[node.name], size[node.name])
             yield from below(node_id, node.children)
 
     if definition.tree:
-        yield relation(table_id, table.name.table, "root", None, 0, 0)
+        yield relation(table_id, WHOLE, "root", None, 0, 0)
         yield from below(table_id, definition.tree.partitions)
     else:
         kind, estimate = "table" if definition.partitioning else definition.kind, table.row_estimate()
-        yield relation(table_id, table.name.table, kind, None, -1 if estimate is None else estimate, size.total())
+        yield relation(table_id, WHOLE, kind, None, -1 if estimate is None else estimate, size.total())

@@ -13,13 +13,14 @@ from tablehaul.errors import InvalidRequest
 from tablehaul.sources.frames import collect_at_most
 
 MAX_SHARDS = 10_000
+CONNECTIONS = 32
 _BATCHING = {"fetchsize": "10000", "batchsize": "10000"}
 
 # Spark reads char and varchar columns as plain text, and notes their type under this key.
 _LIMITED_TEXT = "__CHAR_VARCHAR_TYPE_STRING"
 
 # Some databases count in 32 bits.
-_ROW_COUNT = "SUM(CAST(1 AS BIGINT))"
+ROW_COUNT = "SUM(CAST(1 AS BIGINT))"
 
 
 def identifier(*parts: str) -> str:
@@ -34,41 +35,39 @@ def is_shard(shard_column: str, shard: int | None) -> str:
 
 @dataclass(frozen=True)
 class Database:
-    """Connection settings. ``properties`` are Spark's JDBC options, such as ``user`` and ``password``."""
+    """Connection settings. ``properties`` are Spark's JDBC options, such as ``user`` and ``password``.
+
+    No table is read or written over more than ``connections`` at once.
+    """
 
     spark: SparkSession = field(repr=False)
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connections: int = CONNECTIONS
 
-    def read(self, table: str, **partitioning) -> DataFrame:
-        """A table or bracketed query with the database's own schema. Each partition has a connection of its own."""
+    def read(self, table: str, predicates: list[str] | None = None) -> DataFrame:
+        """A table or bracketed query with the database's own schema. Each of the ``predicates`` takes one slice."""
         options = {**_BATCHING, "preferTimestampNTZ": "true", **self.properties}
-        return self.spark.read.jdbc(self.url, table, properties=options, **partitioning)
+        rows = self.spark.read.jdbc(self.url, table, properties=options, predicates=predicates)
+        return rows.coalesce(self.connections) if len(predicates or ()) > self.connections else rows
 
     def read_shards(self, table: str, shard_column: str, shards: Sequence[int | None] | None = None) -> DataFrame:
         """A table read by one task for each value of an integer column, or for the given values."""
         shards = self.shard_counts(table, shard_column) if shards is None else shards
         return self.read(table, predicates=[is_shard(shard_column, shard) for shard in shards] or ["1 = 0"])
 
-    def read_ranges(self, table: str, key: str, tasks: int) -> DataFrame:
-        """A table read by several tasks, each with an equal stretch of an integer column. Nulls are read too."""
-        column = identifier(key)
-        low, high = self.read(f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}) bounds").first()
-        if low is None or high - low < tasks:
-            return self.read(table)
-        return self.read(table, column=key, lowerBound=low, upperBound=high, numPartitions=tasks)
-
     def count(self, table: str) -> int:
-        return int(self.read(f"(SELECT {_ROW_COUNT} AS n FROM {table}) counted").first()[0] or 0)
+        return int(self.ask(f"SELECT {ROW_COUNT} FROM {table}")[0][0] or 0)
 
     def shard_counts(self, table: str, shard_column: str) -> dict[int | None, int]:
         shard = identifier(shard_column)
-        counts = self.read(f"(SELECT {shard}, {_ROW_COUNT} AS n FROM {table} GROUP BY {shard}) shards")
+        counts = self.read(f"(SELECT {shard}, {ROW_COUNT} AS n FROM {table} GROUP BY {shard}) shards")
         return {shard: int(count) for shard, count in collect_at_most(counts, MAX_SHARDS, "shards")}
 
     def append(self, rows: DataFrame, table: str, **options: str) -> None:
         """Insert rows from all tasks at once, into a table that is created if it is missing."""
-        rows.write.jdbc(self.url, table, "append", {**_BATCHING, **self.properties, **options})
+        settings = {**_BATCHING, "numPartitions": str(self.connections), **self.properties, **options}
+        rows.write.jdbc(self.url, table, "append", settings)
 
     def create_like(self, name: str, table: str) -> None:
         """Create an empty table with another's columns, for Spark to write to.
@@ -108,10 +107,20 @@ class Database:
                 raise
             connection.commit()
 
+    def ask(self, query: str) -> list[tuple]:
+        """The rows, as text, of a query with a small answer, such as counts or entries of the catalog."""
+        with self._connection() as connection:
+            answer = connection.createStatement().executeQuery(query)
+            return _fetched(answer, range(1, answer.getMetaData().getColumnCount() + 1))
+
     def describe(self, question: Callable, *fields: str) -> list[tuple]:
         """Some fields, as text, of the answer to a question put to JDBC's ``DatabaseMetaData``."""
         with self._connection() as connection:
-            answer, found = question(connection.getMetaData()), []
-            while answer.next():
-                found.append(tuple(map(answer.getString, fields)))
-            return found
+            return _fetched(question(connection.getMetaData()), fields)
+
+
+def _fetched(answer, fields: Sequence[str | int]) -> list[tuple]:
+    found = []
+    while answer.next():
+        found.append(tuple(map(answer.getString, fields)))
+    return found

@@ -51,6 +51,8 @@ class Outcome:
     leaf: str | None = None
     route: str | None = None
     elapsed_s: float | None = None
+    # The rows that would have broken a key, if that is why the load failed.
+    bad_rows: int = 0
 
 
 def timed(outcomes: Sequence[Outcome], seconds: float) -> list[Outcome]:

@@ -1,38 +1,55 @@
 """SQL databases as the source or the destination of a migration.
 
-JDBC shows only what all databases have in common, so every table is a plain one here: its columns with their types,
-lengths, not-null flags and comments, and its primary key.
+Columns, defaults and keys are discovered through JDBC. Partition trees, inheritance and distribution come from the
+database's own catalog, if `sql_layout` knows how to ask it. Partitions arrive as tables that inherit from their root.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+import logging
+import re
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import replace
-from functools import cached_property
+from functools import cache, cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tablehaul.definitions import ColumnDef, SequenceState, TableDef, UniqueKey
+from tablehaul.definitions import ColumnDef, Distribution, ForeignKey, SequenceState, TableDef, UniqueKey, View
 from tablehaul.errors import InvalidRequest, NotFound
 from tablehaul.functions.columns import quoted
 from tablehaul.functions.text import NESTED_TYPES
 from tablehaul.names import SchemaName, TableName
 from tablehaul.sources.filesystem import FileSystem
 from tablehaul.sources.frames import local_frame
-from tablehaul.sources.jdbc import Database, identifier
+from tablehaul.sources.jdbc import Database, identifier, is_shard
 from tablehaul.sources.ledger import Ledger
+from tablehaul.sources.sql_layout import POSTGRES, SHARDED_POSTGRES, Layout, LayoutSource, layouts_of
+from tablehaul.sources.sql_splits import SPLITTABLE_TYPES, even_slices
+
+log = logging.getLogger(__name__)
+
+READERS = 8
 
 # JDBC's type codes for CHAR and VARCHAR, and the length that it reports for text without a limit.
 _BOUNDED_TEXT_TYPES = ("1", "12")
 _NO_LIMIT = 2**31 - 1
 
+# The kinds of relation, as JDBC drivers name them.
+_TABLE_KINDS, _VIEW_KINDS = ("TABLE", "PARTITIONED TABLE"), ("VIEW", "MATERIALIZED VIEW", "FOREIGN TABLE")
+
+# A default that means the same in every dialect, perhaps followed by a cast.
+_CONSTANT = re.compile(r"(-?\d+(?:\.\d+)?|'[^'\\]*'|true|false|current_date)(?:::[\w ]+)?", re.IGNORECASE)
+
 
 class SqlWarehouse:
     """One connection setting per database name. The ledger and the result lists go to the folder ``root``.
 
     Tables are read by one task for each value of ``shard_column``, which may be a hidden column that names a row's
-    segment. Without one, up to ``readers`` tasks share the range of a table's first integer column.
+    segment. Without one, a table is cut into slices of at most a ``readers``-th of its rows. ``layout`` is found by
+    itself for databases of the PostgreSQL family.
     """
 
     def __init__(
@@ -41,7 +58,8 @@ class SqlWarehouse:
         root: str,
         databases: Mapping[str, Database],
         shard_column: str | None = None,
-        readers: int = 8,
+        readers: int = READERS,
+        layout: LayoutSource | None = None,
     ):
         self.spark = spark
         self.files = FileSystem(spark)
@@ -50,6 +68,8 @@ class SqlWarehouse:
         self.shard_column = shard_column
         self.readers = readers
         self._databases = dict(databases)
+        self.layout_source = cache(lambda name: layout or _known_layout(self.database(name)))
+        self.layouts = cache(self._discover)
 
     def database(self, name: str) -> Database:
         if name not in self._databases:
@@ -59,31 +79,38 @@ class SqlWarehouse:
     def databases(self) -> list[str]:
         return sorted(self._databases)
 
-    def _find(self, database: str, schema: str | None = None, table: str | None = None) -> list[TableName]:
+    def _discover(self, database: str) -> dict[tuple[str, str], Layout]:
+        source = self.layout_source(database)
+        return layouts_of(self.database(database).ask(source.query)) if source else {}
+
+    def _find(self, database: str, schema: str | None = None, table: str | None = None) -> list[SqlTable]:
         """JDBC takes the names as patterns, so the answer may hold more than was asked for."""
         if database not in self._databases:
             return []
         fields = ("TABLE_SCHEM", "TABLE_NAME", "TABLE_TYPE")
         found = self.database(database).describe(lambda catalog: catalog.getTables(None, schema, table, None), *fields)
-        return [TableName(database, *name) for *name, kind in found if kind == "TABLE"]
+        kinds = {TableName(database, *name): kind for *name, kind in found if kind in (*_TABLE_KINDS, *_VIEW_KINDS)}
+        return [SqlTable(self, name, kind in _VIEW_KINDS) for name, kind in kinds.items()]
 
     def schemas(self, database: str | None = None) -> list[SchemaName]:
-        """The schemas that hold a table."""
+        """The schemas that hold a table or a view."""
         databases = self.databases() if database is None else [database]
-        return sorted({table.parent for name in databases for table in self._find(name)})
+        return sorted({table.name.parent for name in databases for table in self._find(name)})
 
     def tables(self, schema: SchemaName | str) -> list[SqlTable]:
         schema = SchemaName.parse(schema)
-        return [SqlTable(self, name) for name in self._find(*schema) if name.parent == schema]
+        return [table for table in self._find(*schema) if table.name.parent == schema]
 
     def has_table(self, name: TableName | str) -> bool:
         name = TableName.parse(name)
-        return name in self._find(*name)
+        return any(table.name == name for table in self._find(*name))
 
     def table(self, name: TableName | str) -> SqlTable:
-        if not self.has_table(name):
-            raise NotFound(f"table {name} does not exist")
-        return SqlTable(self, TableName.parse(name))
+        name = TableName.parse(name)
+        for table in self._find(*name):
+            if table.name == name:
+                return table
+        raise NotFound(f"table {name} does not exist")
 
     def create_schema(self, schema: SchemaName) -> None:
         database = self.database(schema.database)
@@ -93,61 +120,142 @@ class SqlWarehouse:
     def create_table(
         self, name: TableName | str, definition: TableDef, sequences: Mapping[str, SequenceState] | None = None
     ) -> SqlTable:
-        """Create a plain table with the definition's columns, unless it exists. Nested values are kept as text."""
-        name = TableName.parse(name)
+        """Create a plain table unless it exists. Nested values are kept as text.
+
+        It gets the primary and unique keys, constant defaults and comments that the database accepts. A migration
+        lists whatever else the definition had among its omissions.
+        """
+        table = SqlTable(self, TableName.parse(name))
         if definition.kind not in ("table", "root") or sequences:
-            raise InvalidRequest(f"{name}: views, external tables and sequences cannot be created over JDBC")
-        if not self.has_table(name):
-            self.create_schema(name.parent)
-            schema = T.StructType()
-            for column, field in zip(definition.columns, definition.schema, strict=True):
-                is_nested = isinstance(field.dataType, NESTED_TYPES)
-                schema.add(column.name, T.StringType() if is_nested else field.dataType, not column.not_null)
-            lengths = ", ".join(f"{quoted(c.name)} VARCHAR({c.max_length})" for c in definition.columns if c.max_length)
-            options = {"createTableColumnTypes": lengths} if lengths else {}
-            self.database(name.database).append(local_frame(self.spark, [], schema), identifier(*name[1:]), **options)
-        return SqlTable(self, name)
+            raise InvalidRequest(f"{table.name}: views, external tables and sequences cannot be created over JDBC")
+        if self.has_table(table.name):
+            return table
+        self.create_schema(table.name.parent)
+        schema = T.StructType()
+        for column, field in zip(definition.columns, definition.schema, strict=True):
+            data_type = T.StringType() if isinstance(field.dataType, NESTED_TYPES) else field.dataType
+            schema.add(column.name, data_type, column.name not in definition.required)
+        lengths = ", ".join(f"{quoted(c.name)} VARCHAR({c.max_length})" for c in definition.columns if c.max_length)
+        options = {"createTableColumnTypes": lengths} if lengths else {}
+        table.database.append(local_frame(self.spark, [], schema), table.sql_name, **options)
+        for statement in _declarations(table.sql_name, definition):
+            try:
+                table.database.execute(statement)
+            except Py4JJavaError:
+                log.warning("%s: the database refused %s", table.name, statement)
+        return table
+
+
+def _known_layout(database: Database) -> LayoutSource | None:
+    if not database.url.startswith("jdbc:postgresql:"):
+        return None
+    is_sharded = database.ask("SELECT 1 FROM pg_catalog.pg_class WHERE relname = 'gp_distribution_policy'")
+    return SHARDED_POSTGRES if is_sharded else POSTGRES
+
+
+def _declarations(table: str, definition: TableDef) -> Iterator[str]:
+    def text(value: str) -> str:
+        return "'" + value.replace("'", "''") + "'"
+
+    for key in definition.unique_keys:
+        kind = "PRIMARY KEY" if key.primary else "UNIQUE"
+        yield f"ALTER TABLE {table} ADD {kind} ({', '.join(map(identifier, key.columns))})"
+    for column in definition.columns:
+        if constant := _CONSTANT.fullmatch(column.default or ""):
+            yield f"ALTER TABLE {table} ALTER COLUMN {identifier(column.name)} SET DEFAULT {constant[1]}"
+        if column.comment:
+            yield f"COMMENT ON COLUMN {table}.{identifier(column.name)} IS {text(column.comment)}"
 
 
 class SqlTable:
     """As much of a stored `Table` as a migration needs."""
 
-    def __init__(self, warehouse: SqlWarehouse, name: TableName):
+    def __init__(self, warehouse: SqlWarehouse, name: TableName, is_view: bool = False):
         self.warehouse = warehouse
         self.name = name
         self.database = warehouse.database(name.database)
         self.sql_name = identifier(name.schema, name.table)
+        self._layout = warehouse.layouts(name.database).get(name[1:], Layout())
+        self._is_view = is_view and name[1:] not in warehouse.layouts(name.database)
 
     @cached_property
     def definition(self) -> TableDef:
+        plain = TableDef.of(self.database.read(self.sql_name).schema)
+        if self._is_view:
+            return replace(plain, view=View("", {}, portable=False))
         _, schema, table = self.name
-        fields = ("TABLE_SCHEM", "TABLE_NAME", "COLUMN_NAME", "DATA_TYPE", "COLUMN_SIZE", "IS_NULLABLE", "REMARKS")
+        fields = "TABLE_SCHEM TABLE_NAME COLUMN_NAME DATA_TYPE COLUMN_SIZE REMARKS COLUMN_DEF IS_NULLABLE".split()
         found = self.database.describe(lambda catalog: catalog.getColumns(None, schema, table, None), *fields)
         details = {row[:3]: row[3:] for row in found}
 
         def detailed(column: ColumnDef) -> ColumnDef:
-            type_code, size, nullable, comment = details[schema, table, column.name]
+            type_code, size, comment, default, nullable = details[schema, table, column.name]
             limit = int(size) if type_code in _BOUNDED_TEXT_TYPES and int(size) < _NO_LIMIT else None
-            return replace(column, not_null=nullable == "NO", max_length=limit, comment=comment or None)
+            default = constant[1] if (constant := _CONSTANT.fullmatch(default or "")) else default
+            not_null = nullable == "NO"
+            return replace(column, not_null=not_null, max_length=limit, default=default, comment=comment or None)
 
-        fields = ("KEY_SEQ", "COLUMN_NAME")
-        key = self.database.describe(lambda catalog: catalog.getPrimaryKeys(None, schema, table), *fields)
-        key_columns = tuple(name for _, name in sorted(key, key=lambda part: int(part[0])))
         return TableDef(
-            tuple(map(detailed, TableDef.of(self.database.read(self.sql_name).schema).columns)),
-            unique_keys=(UniqueKey(f"{table}_pkey", key_columns, primary=True),) if key else (),
+            tuple(map(detailed, plain.columns)),
+            distribution=Distribution(self._layout.keys, replicated=self._layout.replicated),
+            unique_keys=tuple(key for key in self._unique_keys() if set(key.columns) <= set(plain.names)),
+            foreign_keys=tuple(self._foreign_keys()),
+            inherits=tuple(TableName(self.name.database, *parent) for parent in self._layout.parents),
         )
 
+    def _unique_keys(self) -> Iterator[UniqueKey]:
+        where, describe = (None, *self.name[1:]), self.database.describe
+        fields = ("PK_NAME", "KEY_SEQ", "COLUMN_NAME")
+        primary = _grouped(describe(lambda catalog: catalog.getPrimaryKeys(*where), *fields))
+        fields = ("INDEX_NAME", "ORDINAL_POSITION", "COLUMN_NAME", "FILTER_CONDITION")
+        indexes = _grouped(describe(lambda catalog: catalog.getIndexInfo(*where, True, True), *fields))
+        for (names,) in primary.values():
+            yield UniqueKey(f"{self.name.table}_pkey", names, primary=True)
+        for index, (names, conditions) in indexes.items():
+            if (names,) not in primary.values() and not any(conditions):
+                yield UniqueKey(index, names)
+
+    def _foreign_keys(self) -> Iterator[ForeignKey]:
+        fields = ("FK_NAME", "KEY_SEQ", "FKCOLUMN_NAME", "PKTABLE_SCHEM", "PKTABLE_NAME", "PKCOLUMN_NAME")
+        found = self.database.describe(lambda catalog: catalog.getImportedKeys(None, *self.name[1:]), *fields)
+        for key, (names, schemas, tables, parent_names) in _grouped(found).items():
+            yield ForeignKey(key, names, str(TableName(self.name.database, schemas[0], tables[0])), parent_names)
+
     def sequences(self) -> dict[str, SequenceState]:
         return {}
 
-    def row_estimate(self, leaves: Collection[str] | None = None) -> None:
-        return None
+    def row_estimate(self, leaves: Collection[str] | None = None) -> int | None:
+        return self._layout.row_estimate
+
+    def own_rows_sql(self) -> str:
+        """What to select from for each of the table's own rows once.
+
+        A plain name would also give the rows of its children, or every segment's copy of a replicated table.
+        """
+        own, shard_column = self.sql_name, self.warehouse.shard_column
+        if not self._layout.has_own_rows:
+            return f"(SELECT * FROM {own} WHERE 1 = 0) no_rows"
+        if self._layout.has_children:
+            own = self.warehouse.layout_source(self.name.database).own_rows.format(table=own, name=self.name.table)
+        if self._layout.replicated and shard_column in self.definition.names:
+            lowest = min(self.database.shard_counts(own, shard_column).keys() - {None}, default=None)
+            return f"(SELECT * FROM {own} WHERE {is_shard(shard_column, lowest)}) one_copy"
+        return own
+
+    def count(self) -> int:
+        return self.database.count(self.own_rows_sql())
 
     def scan(self, leaves: Collection[str] | None = None) -> DataFrame:
-        if self.warehouse.shard_column:
-            return self.database.read_shards(self.sql_name, self.warehouse.shard_column)
-        key = next((field.name for field in self.definition.schema if isinstance(field.dataType, T.IntegralType)), None)
-        if key is None:
-            return self.database.read(self.sql_name)
-        return self.database.read_ranges(self.sql_name, key, self.warehouse.readers)
+        own, shard_column = self.own_rows_sql(), self.warehouse.shard_column
+        if shard_column and self._layout.has_own_rows and not self._layout.replicated:
+            return self.database.read_shards(own, shard_column)
+        keys = [field for field in self.definition.schema if isinstance(field.dataType, SPLITTABLE_TYPES)]
+        return self.database.read(own, even_slices(self.database, own, keys, self.warehouse.readers))
+
+
+def _grouped(rows: Iterable[tuple]) -> dict[str, tuple[tuple, ...]]:
+    """From rows of a key's name, a place in the key and further fields: each key's fields, by place."""
+    keys = defaultdict(list)
+    for name, _, *fields in sorted(rows, key=lambda row: int(row[1])):
+        keys[name].append(fields)
+    return {name: tuple(zip(*parts, strict=True)) for name, parts in keys.items()}

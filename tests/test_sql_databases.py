@@ -5,11 +5,25 @@ import uuid
 
 import pytest
 
-from tablehaul import Database, Everything, LoadFailed, Schemas, SqlWarehouse, TableDef, audit_database, load, migrate
+from tablehaul import (
+    Check,
+    Database,
+    Everything,
+    LoadFailed,
+    Schemas,
+    SqlWarehouse,
+    TableDef,
+    UniqueKey,
+    audit_database,
+    load,
+    migrate,
+)
 from tablehaul.cli import main
 from tablehaul.operators.sql_load import copy_sql_table, load_sql_table
 from tablehaul.sources.frames import local_frame
-from tests.support import assert_same_rows
+from tablehaul.sources.sql_layout import SHARDED_POSTGRES, LayoutSource
+from tablehaul.sources.sql_splits import even_slices
+from tests.support import assert_same_rows, local_path, numbers
 
 ROWS = [(1, "a", 0), (20, None, 0), (300, "it's", 1), (4000, "", None)]
 
@@ -85,7 +99,7 @@ def test_a_date_that_would_not_arrive_unchanged_is_refused(spark, new_database):
 
 def test_a_database_migrates_into_a_warehouse_with_its_rules(spark, filled, warehouse, tmp_path):
     source = SqlWarehouse(spark, str(tmp_path / "logs"), {"bank": filled})
-    assert source.table("bank.core.t_1").scan().rdd.getNumPartitions() == 8
+    assert source.table("bank.core.t_1").scan().rdd.getNumPartitions() == len(ROWS)
     assert migrate(source, warehouse, Everything(), "truncate").ok
     table = warehouse.table("bank.core.t_1")
     assert_same_rows(table.scan(), ROWS)
@@ -113,3 +127,59 @@ def test_one_database_migrates_to_another_from_the_command_line(filled, new_data
     assert main(["migrate", *folders, "--everything", "--mode", "truncate", *urls]) == 0
     assert_same_rows(empty.read('"core"."t_1"'), ROWS)
     assert main(["audit", *folders, "bank", *urls]) == 0
+
+
+def test_keys_and_defaults_are_created_and_all_else_is_reported(spark, source, new_database, tmp_path):
+    keys = (UniqueKey("id", ("id",), primary=True), UniqueKey("code", ("code",)))
+    definition = TableDef.of("id int, code varchar(5), n int", unique_keys=keys, checks=(Check("small", "n < 9"),))
+    definition = definition.with_column("code", default="'x'", not_null=True).with_column("n", default="1 + 1")
+    source.create_table("d.s.t", definition)
+    destination = SqlWarehouse(spark, str(tmp_path / "logs"), {"d": new_database()})
+    run = migrate(source, destination, Everything(), "append").or_raise()
+
+    created = destination.table("d.s.t").definition
+    assert [(key.columns, key.primary) for key in created.unique_keys] == [(("id",), True), (("code",), False)]
+    assert [column.default for column in created.columns] == [None, "'x'", None]
+    assert (local_path(run.folder) / "omitted.tsv").read_text() == "d.s.t\tdefault 1 + 1 of n\nd.s.t\tcheck small\n"
+
+
+def test_views_are_listed_as_skipped_and_foreign_keys_are_discovered(spark, filled, warehouse, tmp_path):
+    filled.execute(
+        'CREATE VIEW "core"."names" AS SELECT "name" FROM "core"."t_1"',
+        'CREATE TABLE "core"."child" ("of" INT REFERENCES "core"."t_1" ("id"))',
+    )
+    source = SqlWarehouse(spark, str(tmp_path / "logs"), {"bank": filled})
+    run = migrate(source, warehouse, Schemas({"bank.core": "dw.new"}), "append").or_raise()
+    reasons = {outcome.source.table: outcome.reason for outcome in run.outcomes}
+    assert reasons == {"names": "foreign_view", "t_1": None, "tx1": "empty", "child": "empty"}
+    [key] = warehouse.table("dw.new.child").definition.foreign_keys
+    assert (key.columns, key.parent, key.parent_columns) == (("of",), "dw.new.t_1", ("id",))
+
+
+def test_catalog_rows_decide_which_rows_are_a_tables_own(spark, filled, tmp_path):
+    catalog_rows = """VALUES
+        ('core', 't_1', 'p', 'core', CAST(NULL AS VARCHAR(9)), -1, 'p', 2, 'id'),
+        ('core', 't_1', 'p', 'core', CAST(NULL AS VARCHAR(9)), -1, 'p', 1, CAST('shard' AS VARCHAR(9))),
+        ('core', 'tx1', 'r', 'core', 't_1', 7, 'r', 1, CAST(NULL AS VARCHAR(9))),
+        ('core', 'kid', 'r', 'core', 'tx1', 0, 'p', 1, CAST(NULL AS VARCHAR(9)))"""
+    layout = LayoutSource(catalog_rows, SHARDED_POSTGRES.own_rows)
+    source = SqlWarehouse(spark, str(tmp_path), {"bank": filled}, layout=layout)
+    root, parent = source.table("bank.core.t_1"), source.table("bank.core.tx1")
+    assert (root.scan().count(), root.row_estimate(), root.definition.distribution.keys) == (0, None, ("shard", "id"))
+    assert (parent.own_rows_sql(), parent.row_estimate()) == ('ONLY "core"."tx1"', 7)
+    assert parent.definition.inherits == (root.name,) and parent.definition.distribution.replicated
+
+
+def test_slices_follow_the_data_through_outliers_nulls_and_a_hot_value(spark, new_database):
+    database = new_database()
+    rows = numbers(spark, 1, 1200).selectExpr(
+        "CASE WHEN i = 1 THEN -9000000000000000000 WHEN i % 3 = 0 THEN 7 WHEN i % 3 = 1 THEN i * i END AS k",
+        "date'2024-01-01' + i % 300 AS day",
+    )
+    database.append(rows, "skewed")
+    slices = even_slices(database, "skewed", rows.schema.fields, 8)
+    sizes = [database.count(f"skewed WHERE {condition}") for condition in slices]
+    assert (sum(sizes), max(sizes) <= 150, len(sizes) < 24) == (1200, True, True)
+    limited = Database(spark, database.url, connections=3).read("skewed", slices)
+    assert limited.rdd.getNumPartitions() == 3
+    assert_same_rows(limited, rows)
