@@ -11,8 +11,9 @@ from pyspark.sql import types as T
 from tablehaul.definitions import LEAF, SHARD, Distribution, TableDef
 from tablehaul.functions.digests import delimited_line
 from tablehaul.functions.text import texts_of, to_text
-from tablehaul.jobs.inputs import SOURCE_SEGMENTS, new_table, new_warehouse, read_input
+from tablehaul.jobs.inputs import SOURCE_SEGMENTS, new_catalog_schema, new_table, new_warehouse, read_input
 from tablehaul.migration.transfer import copy_through_files
+from tablehaul.operators.catalog_load import load_catalog_table
 from tablehaul.operators.layout import one_replica, stored_order
 from tablehaul.operators.load import TRUNCATE, load
 from tablehaul.operators.verify import checksums, compare_summaries, control_totals, leaf_totals, reconcile
@@ -20,6 +21,7 @@ from tablehaul.partitioning import Months, PartitionByValue, PartitionTree, step
 from tablehaul.scale.concurrency import side_by_side
 from tablehaul.scale.scratch import scratch_folder
 from tablehaul.sources.formats import TextFormat
+from tablehaul.sources.frames import union_all
 from tablehaul.sources.table import Table
 
 
@@ -59,6 +61,20 @@ def copy_through_compressed_files(spark: SparkSession, sf_dir: str) -> DataFrame
     return reconcile(rows, table.scan(), ["segment_no"])
 
 
+def transfer_in_default_codecs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ship each segment's transactions as snappy and as zstd CSV, and load both sets. ``magic`` is how files begin."""
+    rows = read_input(spark, sf_dir, "src_transactions")
+
+    def ship(codec: str) -> DataFrame:
+        table, folder = new_table(spark, "transactions", TableDef.of(rows.schema)), scratch_folder(spark, codec)
+        copy_through_files(rows, folder, table, TRUNCATE, compression=codec, apart_by=["segment_no"])
+        files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+        magic = files.select(F.lower(F.hex(F.substring("content", 1, 4)))).limit(1).scalar()
+        return table.scan(F.lit(codec).alias("codec"), magic.alias("magic"))
+
+    return union_all(side_by_side(spark, ship, ("snappy", "zstd")))
+
+
 def copy_replicated_once(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Copy the rates, which every segment holds in full, from one segment into a replicated table."""
     rates = one_replica(read_input(spark, sf_dir, "replica_rates"), "segment_no")
@@ -118,6 +134,23 @@ def distribute_colocated(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def join_colocated_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store accounts and transactions in the catalog in 12 buckets by account, and join them bucket by bucket."""
+    catalog, schema = new_catalog_schema(spark, "colocated")
+
+    def store(name: str) -> DataFrame:
+        rows = read_input(spark, sf_dir, name)
+        definition = TableDef.of(rows.schema, distribution=Distribution(("account_id",), shards=12))
+        table = catalog.create_table(schema.child(name), definition)
+        load_catalog_table(table, rows, TRUNCATE)
+        return table.scan()
+
+    accounts, transactions = side_by_side(spark, store, ("src_accounts", "src_transactions"))
+    # Each task hashes its own bucket of the accounts, so nothing is broadcast, sorted or shuffled.
+    joined = transactions.join(accounts.hint("shuffle_hash"), "account_id")
+    return joined.select("account_id", "trans_id", "trans_date", "amount", "holder", "tier")
+
+
 def distribute_randomly(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Deal the transactions evenly onto 12 shards, and count each shard beside the whole table's totals."""
     rows, shards = read_input(spark, sf_dir, "src_transactions"), 12

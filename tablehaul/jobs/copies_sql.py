@@ -43,3 +43,12 @@ WITH halves AS (
 SELECT leaf_label, count(l_orderkey) AS dest_rows, {exact_sum("l_orderkey")} AS id_sum
 FROM labels LEFT JOIN routed USING (leaf_label) GROUP BY leaf_label
 """
+
+TRANSFER_IN_DEFAULT_CODECS = """
+SELECT 'snappy' AS codec, 'ff060000' AS magic, * FROM src_transactions
+UNION ALL SELECT 'zstd', '28b52ffd', * FROM src_transactions
+"""
+
+JOIN_COLOCATED_TABLES = """
+SELECT account_id, trans_id, trans_date, amount, holder, tier FROM src_transactions JOIN src_accounts USING (account_id)
+"""

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import itertools
+import uuid
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tablehaul.definitions import TableDef
+from tablehaul.names import SchemaName
 from tablehaul.partitioning import MAX_LEAVES, Partition, PartitionTree
 from tablehaul.scale.scratch import scratch_folder
 from tablehaul.sources.frames import collect_at_most
+from tablehaul.sources.session_catalog import CATALOG, CatalogWarehouse
 from tablehaul.sources.table import Table
 from tablehaul.sources.warehouse import Warehouse
 
@@ -33,6 +36,14 @@ def new_table(spark: SparkSession, name: str, definition: TableDef) -> Table:
     return new_warehouse(spark).create_table(f"dw.public.{name}", definition)
 
 
+def new_catalog_schema(spark: SparkSession, purpose: str) -> tuple[CatalogWarehouse, SchemaName]:
+    """An empty schema of the session's catalog, under a name of its own."""
+    catalog = CatalogWarehouse(spark, scratch_folder(spark, "catalog"))
+    schema = SchemaName(CATALOG, f"{purpose}_{uuid.uuid4().hex}")
+    catalog.create_schema(schema)
+    return catalog, schema
+
+
 def transaction_tree(spark: SparkSession, sf_dir: str) -> PartitionTree:
     """The transaction tables' partitions, by date range and then by region, from their one rule per leaf."""
     rules = collect_at_most(read_input(spark, sf_dir, "partition_rules"), MAX_LEAVES, "partition rules")
