@@ -18,6 +18,7 @@ from tablehaul.jobs import (
     verification,
     verification_sql,
 )
+from tests.jobs.results import result_of
 from tests.support import assert_matches_sql
 
 EXPECTED = {
@@ -33,6 +34,8 @@ EXPECTED = {
     copies.copy_verified_by_year: copies_sql.COPY_VERIFIED_BY_YEAR,
     copies.copy_all_types_through_csv: copies_sql.COPY_ALL_TYPES_THROUGH_CSV,
     copies.copy_through_compressed_files: copies_sql.COPY_THROUGH_COMPRESSED_FILES,
+    copies.transfer_in_default_codecs: copies_sql.TRANSFER_IN_DEFAULT_CODECS,
+    copies.join_colocated_tables: copies_sql.JOIN_COLOCATED_TABLES,
     copies.copy_replicated_once: copies_sql.COPY_REPLICATED_ONCE,
     copies.copy_shard_to_shard: copies_sql.COPY_SHARD_TO_SHARD,
     copies.route_stepped_ranges: copies_sql.ROUTE_STEPPED_RANGES,
@@ -73,4 +76,4 @@ EXPECTED = {
 
 @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
 def test_job_matches_sql(spark, sf_dir, job):
-    assert_matches_sql(job(spark, sf_dir), sf_dir, EXPECTED[job])
+    assert_matches_sql(result_of(job, spark, sf_dir), sf_dir, EXPECTED[job])

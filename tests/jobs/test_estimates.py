@@ -6,6 +6,7 @@ import statistics
 
 from tablehaul.jobs import planning, profiling
 from tablehaul.jobs.inputs_sql import with_leaf
+from tests.jobs.results import result_of
 from tests.support import assert_same_rows, query
 
 
@@ -22,7 +23,7 @@ def test_distinct_counts_are_within_five_percent(spark, sf_dir):
             f"SELECT node, count({name}), count(DISTINCT {name}) FROM {nodes('leaf_name', 'range_name')} GROUP BY node",
         )
     }
-    rows = profiling.distinct_counts_approx(spark, sf_dir).collect()
+    rows = result_of(profiling.distinct_counts_approx, spark, sf_dir).collect()
     assert_same_rows([row[:2] for row in rows], exact)
     for row in rows:
         non_null, distinct = exact[row[:2]]
@@ -33,7 +34,7 @@ def test_distinct_counts_are_within_five_percent(spark, sf_dir):
 def test_deciles_are_within_one_percent_of_their_place(spark, sf_dir):
     sql = f"SELECT node, list(amount ORDER BY amount) FROM {nodes('leaf_name')} WHERE amount IS NOT NULL GROUP BY node"
     amounts = dict(query(sf_dir, sql))
-    rows = profiling.histogram_bounds_approx(spark, sf_dir).collect()
+    rows = result_of(profiling.histogram_bounds_approx, spark, sf_dir).collect()
     assert_same_rows(
         [row[:3] for row in rows], [(node, n, len(amounts[node])) for node in amounts for n in range(1, 10)]
     )
@@ -51,7 +52,7 @@ def test_copy_times_of_the_held_out_run_are_predicted_better_than_by_the_median(
     training = [entry[3] for entry in query(sf_dir, entries.format("<")) if entry[3] is not None]
     held_out = query(sf_dir, entries.format("="))
 
-    rows = planning.predict_copy_seconds(spark, sf_dir).collect()
+    rows = result_of(planning.predict_copy_seconds, spark, sf_dir).collect()
     assert_same_rows([row[:3] for row in rows], [entry[:3] for entry in held_out])
     assert all(0 < row.predicted_s < math.inf for row in rows)
     if len(training) >= 200:

@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from tablehaul.jobs import file_loads, verification
 from tests import plain_parsers as plain
+from tests.jobs.results import result_of
 from tests.support import assert_same_rows, query
 
 
@@ -50,7 +51,7 @@ def test_validate_transfer_counts(spark, sf_dir):
         counted = {None: "unverified", len(records): "ok"}.get(file.rows_sent, "count_mismatch")
         status = "broken" if rejects(records) else counted
         expected.append((file.file_id, file.segment_no, file.rows_sent, len(records), rejects(records), status))
-    assert_same_rows(file_loads.validate_transfer_counts(spark, sf_dir), expected)
+    assert_same_rows(result_of(file_loads.validate_transfer_counts, spark, sf_dir), expected)
 
 
 def test_load_csv_transfers(spark, sf_dir):
@@ -59,7 +60,7 @@ def test_load_csv_transfers(spark, sf_dir):
         records = typed_csv(file)
         if not rejects(records) and file.rows_sent in (None, len(records)):
             expected += sound(file, records)
-    assert_same_rows(file_loads.load_csv_transfers(spark, sf_dir), expected)
+    assert_same_rows(result_of(file_loads.load_csv_transfers, spark, sf_dir), expected)
 
 
 def test_load_csv_dialect(spark, sf_dir):
@@ -68,21 +69,21 @@ def test_load_csv_dialect(spark, sf_dir):
         line_end = file.line_end.replace("CR", "\r").replace("LF", "\n")
         records = typed(plain.csv_records(file.content.decode(), "|", "'", line_end))
         expected += [(*head, region or "", memo) for *head, region, memo in sound(file, records)]
-    assert_same_rows(file_loads.load_csv_dialect(spark, sf_dir), expected)
+    assert_same_rows(result_of(file_loads.load_csv_dialect, spark, sf_dir), expected)
 
 
 def test_load_text_format(spark, sf_dir):
     expected = [
         row for file in files(sf_dir, "tabbed") for row in sound(file, typed(plain.text_records(file.content.decode())))
     ]
-    assert_same_rows(file_loads.load_text_format(spark, sf_dir), expected)
+    assert_same_rows(result_of(file_loads.load_text_format, spark, sf_dir), expected)
 
 
 def test_load_fixed_width(spark, sf_dir):
     expected = []
     for file in files(sf_dir, "fixed"):
         expected += sound(file, typed(plain.fixed_records(file.content.decode(), (20, 10, 12, 10, 40))))
-    assert_same_rows(file_loads.load_fixed_width(spark, sf_dir), expected)
+    assert_same_rows(result_of(file_loads.load_fixed_width, spark, sf_dir), expected)
 
 
 def test_load_custom_records(spark, sf_dir):
@@ -91,7 +92,7 @@ def test_load_custom_records(spark, sf_dir):
         for file in files(sf_dir, "custom")
         for number, text in enumerate(plain.cut(file.content.decode(), "~|~"), 1)
     ]
-    assert_same_rows(file_loads.load_custom_records(spark, sf_dir), expected)
+    assert_same_rows(result_of(file_loads.load_custom_records, spark, sf_dir), expected)
 
 
 def test_load_legacy_encodings(spark, sf_dir):
@@ -102,7 +103,7 @@ def test_load_legacy_encodings(spark, sf_dir):
         except (UnicodeDecodeError, KeyError):
             continue
         expected += sound(file, typed(plain.csv_records(text)))
-    assert_same_rows(file_loads.load_legacy_encodings(spark, sf_dir), expected)
+    assert_same_rows(result_of(file_loads.load_legacy_encodings, spark, sf_dir), expected)
 
 
 def test_merge_compressed_shards(spark, sf_dir):
@@ -113,7 +114,7 @@ def test_merge_compressed_shards(spark, sf_dir):
         except (OSError, EOFError, zlib.error):
             continue
         expected += [(file.segment_no % 6, *row[2:]) for row in sound(file, typed_csv(unpacked))]
-    assert_same_rows(file_loads.merge_compressed_shards(spark, sf_dir), expected)
+    assert_same_rows(result_of(file_loads.merge_compressed_shards, spark, sf_dir), expected)
 
 
 def test_load_with_error_table(spark, sf_dir):
@@ -123,7 +124,7 @@ def test_load_with_error_table(spark, sf_dir):
         for number, (raw, fields) in enumerate(plain.csv_records(file.content.decode()), 1)
         if isinstance(reason := plain.transfer_record(fields), str)
     ]
-    assert_same_rows(file_loads.load_with_error_table(spark, sf_dir), expected)
+    assert_same_rows(result_of(file_loads.load_with_error_table, spark, sf_dir), expected)
 
 
 def test_load_with_reject_limits(spark, sf_dir):
@@ -141,7 +142,7 @@ def test_load_with_reject_limits(spark, sf_dir):
         for segment, records in segments.items():
             ending = ("failed", 0) if failed else ("succeeded", len(records) - rejects(records))
             expected.append((name, segment, len(records), rejects(records), exceeds(records), *ending))
-    assert_same_rows(file_loads.load_with_reject_limits(spark, sf_dir), expected)
+    assert_same_rows(result_of(file_loads.load_with_reject_limits, spark, sf_dir), expected)
 
 
 def test_checksum_file_lines(spark, sf_dir):
@@ -154,4 +155,4 @@ def test_checksum_file_lines(spark, sf_dir):
         lines = [line.removesuffix(b"\r") for content in contents for line in plain.cut(content, b"\n")]
         checksum = reduce(int.__xor__, (int.from_bytes(hashlib.md5(line).digest()) for line in lines), 0)
         expected.append((*group, len(contents), len(lines), f"{checksum:032x}"))
-    assert_same_rows(verification.checksum_file_lines(spark, sf_dir), expected)
+    assert_same_rows(result_of(verification.checksum_file_lines, spark, sf_dir), expected)

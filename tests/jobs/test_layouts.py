@@ -5,6 +5,7 @@ import math
 from collections import Counter
 
 from tablehaul.jobs import copies
+from tests.jobs.results import result_of
 from tests.support import assert_same_rows, query
 
 
@@ -18,24 +19,24 @@ def assert_placed_by_key(placements, shards):
 
 
 def test_csv_transfer_keeps_every_bit_of_every_value(spark, sf_dir):
-    assert_same_rows(copies.copy_all_types_through_csv(spark, sf_dir), query(sf_dir, "FROM src_accounts"))
+    assert_same_rows(result_of(copies.copy_all_types_through_csv, spark, sf_dir), query(sf_dir, "FROM src_accounts"))
 
 
 def test_reshard_grow(spark, sf_dir):
-    rows = copies.reshard_grow(spark, sf_dir).collect()
+    rows = result_of(copies.reshard_grow, spark, sf_dir).collect()
     assert_same_rows([row[1:] for row in rows], query(sf_dir, "FROM src_transactions"))
     assert_placed_by_key([(row.account_id, row.dest_shard) for row in rows], 24)
 
 
 def test_reshard_shrink(spark, sf_dir):
-    rows = copies.reshard_shrink(spark, sf_dir).collect()
+    rows = result_of(copies.reshard_shrink, spark, sf_dir).collect()
     assert_same_rows([row[2:] for row in rows], query(sf_dir, "FROM src_transactions"))
     assert_placed_by_key([((row.trans_id, row.trans_date), row.dest_shard) for row in rows], 6)
     assert all(row.receiver == row.segment_no % 6 for row in rows)
 
 
 def test_distribute_colocated(spark, sf_dir):
-    rows = copies.distribute_colocated(spark, sf_dir).collect()
+    rows = result_of(copies.distribute_colocated, spark, sf_dir).collect()
     expected = """
         SELECT account_id, sum(is_account), sum(1 - is_account), 1, (SELECT count(*) FROM nation)
         FROM (SELECT account_id, 1 AS is_account FROM src_accounts UNION ALL SELECT account_id, 0 FROM src_transactions)
@@ -46,7 +47,7 @@ def test_distribute_colocated(spark, sf_dir):
 
 
 def test_distribute_randomly(spark, sf_dir):
-    rows = copies.distribute_randomly(spark, sf_dir).collect()
+    rows = result_of(copies.distribute_randomly, spark, sf_dir).collect()
     [(count, id_sum)] = query(sf_dir, "SELECT count(*), coalesce(sum(trans_id), 0) FROM src_transactions")
     assert_same_rows([(row.dest_shard, *row[2:]) for row in rows], [(shard, count, id_sum) for shard in range(12)])
     assert sum(row.shard_rows for row in rows) == count
@@ -56,7 +57,7 @@ def test_distribute_randomly(spark, sf_dir):
 
 def test_cluster_by_key(spark, sf_dir, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = sorted(copies.cluster_by_key(spark, sf_dir).collect(), key=lambda row: row[:2])
+    rows = sorted(result_of(copies.cluster_by_key, spark, sf_dir).collect(), key=lambda row: row[:2])
     assert_same_rows([row[2:] for row in rows], query(sf_dir, "FROM src_transactions"))
     keys = [(r.account_id is None, r.account_id or 0, r.trans_date is None, r.trans_date or dt.date.min) for r in rows]
     assert keys == sorted(keys)

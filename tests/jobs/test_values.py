@@ -5,6 +5,7 @@ import struct
 
 from tablehaul.jobs import values
 from tests import plain_parsers as plain
+from tests.jobs.results import result_of
 from tests.support import assert_same_rows, query
 
 
@@ -36,7 +37,7 @@ def test_values_from_text(spark, sf_dir):
     for value_id, *row in texts(sf_dir, *parsers):
         parsed = each(parsers.values(), row)
         expected.append((value_id, *parsed, parsed.count(None) - row.count(None)))
-    assert_same_rows(values.values_from_text(spark, sf_dir), expected)
+    assert_same_rows(result_of(values.values_from_text, spark, sf_dir), expected)
 
 
 def test_values_to_text(spark, sf_dir):
@@ -62,13 +63,14 @@ def test_values_to_text(spark, sf_dir):
     ]
     columns = "account_id, active, balance, opened_on, changed_at, badge, term, score, ratio"
     expected = [each(writers, row) for row in query(sf_dir, f"SELECT {columns} FROM src_accounts")]
-    actual = [(*row[:-2], *each([single, float], row[-2:])) for row in values.values_to_text(spark, sf_dir).collect()]
+    rows = result_of(values.values_to_text, spark, sf_dir).collect()
+    actual = [(*row[:-2], *each([single, float], row[-2:])) for row in rows]
     assert_same_rows(actual, expected)
 
 
 def test_decode_intervals(spark, sf_dir):
     expected = [(value_id, *with_state(text, plain.interval, 3)) for value_id, text in texts(sf_dir, "interval")]
-    assert_same_rows(values.decode_intervals(spark, sf_dir), expected)
+    assert_same_rows(result_of(values.decode_intervals, spark, sf_dir), expected)
 
 
 def test_decode_composites(spark, sf_dir):
@@ -80,7 +82,7 @@ def test_decode_composites(spark, sf_dir):
                 return street, city, int(digits)
 
     expected = [(value_id, *with_state(text, address, 3)) for value_id, text in texts(sf_dir, "composite")]
-    assert_same_rows(values.decode_composites(spark, sf_dir), expected)
+    assert_same_rows(result_of(values.decode_composites, spark, sf_dir), expected)
 
 
 def test_decode_arrays(spark, sf_dir):
@@ -91,4 +93,4 @@ def test_decode_arrays(spark, sf_dir):
             expected += [(value_id, number, element, "ok") for number, element in enumerate(elements, 1)]
         else:
             expected.append((value_id, 0, None, {None: "absent", "{}": "empty"}.get(text, "invalid")))
-    assert_same_rows(values.decode_arrays(spark, sf_dir), expected)
+    assert_same_rows(result_of(values.decode_arrays, spark, sf_dir), expected)
