@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from tablehaul.llm.html_tokens import Text, tokens_of
 from tablehaul.llm.html_wrappers import SLOT, Term, aligned, checksum, expression_of
 
-# Tags, and words in roles, classes and ids, that mark what surrounds an article, the article, and its running text.
+# Tags, and words in roles, classes and ids, that mark what surrounds an article, a layout, the article, and prose.
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav search".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary
@@ -20,6 +20,7 @@ _FURNITURE_WORDS = frozenset(
     navigation newsletter notice pagination popup promo recommended related replies reply share sharing side sidebar
     signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+_LAYOUT_WORDS = frozenset("has no with without".split())
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 _PROSE_TAGS = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 _SUBHEADINGS = frozenset(("h2", "h3"))
@@ -28,13 +29,20 @@ _SUBHEADINGS = frozenset(("h2", "h3"))
 _STOCK_SHARE = 0.7
 
 
-def article_text(page: str, wrapper: Term | None = None) -> str:
-    """The article's blocks, one per line. Without a wrapper, the page's own expression serves as one."""
+class Site:
+    """A host's wrapper, with the slots of each element's running text on any of its pages."""
+
+    def __init__(self, wrapper: Term):
+        self.wrapper, matches = wrapper, _Match(wrapper, wrapper, None).within()
+        self.prose = {id(match.known): [slot.known for slot in match.prose_slots()] for match in matches}
+
+
+def article_text(page: str, site: Site | None = None) -> str:
+    """The article's blocks, one per line. Without a site, the page's own expression serves as its wrapper."""
     tokens = tokens_of(page)
     expression = expression_of(tokens)
-    root = _Match(expression, wrapper or expression, None)
-    copies = sum(root.known.seen.get(page_sum, 1) for page_sum in expression.seen)
-    return _Reader(root, [token for token in tokens if isinstance(token, Text)], copies).article()
+    blocks = [token for token in tokens if isinstance(token, Text)]
+    return _Reader(expression, blocks, site or Site(expression)).article()
 
 
 class _Match:
@@ -64,11 +72,18 @@ class _Match:
             return True
         has_headline_and_text = "h1" in self.tags and {"p", "article"} & self.tags and not self.is_header()
         holds_article = "main" in self.tags or has_headline_and_text
-        return not _FURNITURE_WORDS.isdisjoint(self.words) and not holds_article and self.tag != "h1"
+        is_so_named = not _FURNITURE_WORDS.isdisjoint(self.words) and _LAYOUT_WORDS.isdisjoint(self.words)
+        return is_so_named and not holds_article and self.tag != "h1"
 
     def is_header(self) -> bool:
         return "header" in self.words
 
+    def is_at_headline(self) -> bool:
+        """Whether this element holds a headline among other parts, or comes right after one."""
+        siblings = self.parent.parts if self.parent else [self]
+        nearby = [*siblings[: siblings.index(self)][-1:], *(self.parts if len(self.known.parts) > 1 else ())]
+        return any("h1" in match.tags and "p" not in match.tags and len(match.known.parts) == 1 for match in nearby)
+
     def lineage(self) -> Iterator[_Match]:
         match = self
         while match:
@@ -94,8 +109,9 @@ class _Match:
 
 
 class _Reader:
-    def __init__(self, root: _Match, blocks: list[Text], copies: int):
-        self._matches, self._blocks, self._copies = list(root.within()), blocks, copies
+    def __init__(self, expression: Term, blocks: list[Text], site: Site):
+        self._matches, self._blocks, self._site = list(_Match(expression, site.wrapper, None).within()), blocks, site
+        self._copies = sum(site.wrapper.seen.get(page_sum, 1) for page_sum in expression.seen)
 
     def article(self) -> str:
         body = max((match for match in self._matches if not match.is_prose), key=self._weight)
@@ -111,11 +127,9 @@ class _Reader:
 
     def _weight(self, container: _Match) -> float:
         """The changing prose in one instance of a container, on average over the host."""
-        prose = sum(
-            (slot.known.chars - slot.known.link_chars) * (1.01 - self._stock_share(slot))
-            for slot in container.prose_slots()
-        )
-        weight = prose / container.known.uses * (3 if any(part.tag == "h1" for part in container.parts) else 1)
+        slots = self._site.prose.get(id(container.known)) or [slot.known for slot in container.prose_slots()]
+        prose = sum((slot.chars - slot.link_chars) * (1.01 - self._stock_share(slot)) for slot in slots)
+        weight = prose / container.known.uses * (3 if container.is_at_headline() else 1)
         if any(match.known.repeated for match in container.lineage()):
             weight /= 2
         return 3 * weight + 1 if _is_named_article(container) else weight
@@ -135,8 +149,8 @@ class _Reader:
         if 2 * known.link_chars > known.chars:
             return []
         least = self._copies + 2
-        if self._stock_share(slot) < _STOCK_SHARE:
-            least = max(least, _STOCK_SHARE * self._matches[0].known.uses)
+        if self._stock_share(known) < _STOCK_SHARE:
+            least = max(least, _STOCK_SHARE * self._site.wrapper.uses)
         return [number for number in slot.term.blocks if known.seen.get(checksum(self._blocks[number].text), 0) < least]
 
     def _headline_and_lead(self, first_of_body: int) -> list[int]:
@@ -154,9 +168,9 @@ class _Reader:
     def _may_name_site(self, slot: _Match) -> bool:
         return len(slot.known.seen) == 1 and any(match.is_header() for match in slot.lineage())
 
-    def _stock_share(self, slot: _Match) -> float:
+    def _stock_share(self, slot: Term) -> float:
         """Texts that only this page and its exact copies have do not count as coming back."""
-        return sum(count for count in slot.known.seen.values() if count > self._copies) / slot.known.uses
+        return sum(count for count in slot.seen.values() if count > self._copies) / slot.uses
 
 
 def _is_named_article(container: _Match) -> bool:

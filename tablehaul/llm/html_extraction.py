@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablehaul.functions.columns import column
-from tablehaul.llm.html_article import article_text
+from tablehaul.llm.html_article import Site, article_text
 from tablehaul.llm.html_tokens import tokens_of
 from tablehaul.llm.html_wrappers import Term, expression_of, from_json, generalize, to_json, trim
 from tablehaul.llm.support.steps import valid_text
@@ -110,6 +110,6 @@ def _as_batches(wrappers: Iterable[tuple[str, Term]]) -> Iterator[pa.RecordBatch
 
 
 def _articles(pages: pa.Array, wrappers: pa.Array) -> pa.Array:
-    parsed = lru_cache(_OPEN_HOSTS)(lambda wrapper: wrapper and from_json(wrapper))
+    site = lru_cache(_OPEN_HOSTS)(lambda wrapper: wrapper and Site(from_json(wrapper)))
     pairs = zip(pages, wrappers, strict=True)
-    return pa.array((article_text(page.as_py() or "", parsed(wrapper.as_py())) for page, wrapper in pairs), pa.string())
+    return pa.array((article_text(page.as_py() or "", site(wrapper.as_py())) for page, wrapper in pairs), pa.string())

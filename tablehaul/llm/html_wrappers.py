@@ -31,7 +31,7 @@ Span = tuple[int, int]
 class Term:
     """An element with its ``parts``, or a slot for text, and what has been seen there.
 
-    ``groups`` are the spans of two or more parts that repeat together. ``seen`` counts the checksums of a slot's most
+    ``groups`` are the spans of parts that repeat together. ``seen`` counts the checksums of a slot's most
     frequent texts; at the root it counts those of whole pages. In the expression of a single page, a slot also lists
     its ``blocks`` of text by number.
     """
@@ -227,8 +227,8 @@ def _united_groups(spans: list[Span], parts: Sequence[Term]) -> list[Span]:
 def _allow_any_order(element: Term) -> None:
     by_label = {}
     for part in element.parts:
-        part.optional = part.repeated = True
+        part.optional = True
         if by_label.setdefault(part.label, part) is not part:
             generalize(by_label[part.label], part)
     element.parts, element.any_order = list(by_label.values()), True
-    element.groups = [(0, len(by_label))] * (len(by_label) > 1)
+    element.groups = [(0, len(by_label))] if by_label else []

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tablehaul.llm import extract_main_text, infer_wrappers
-from tablehaul.llm.html_article import article_text
+from tablehaul.llm.html_article import Site, article_text
 from tablehaul.llm.html_tokens import CLOSE, Text, tokens_of
 from tablehaul.llm.html_wrappers import MAX_TERMS, SLOT, expression_of, from_json, generalize, to_json
 from tablehaul.sources.frames import local_frame
@@ -88,7 +88,7 @@ def test_a_wrapper_matches_every_page_that_it_was_inferred_from(pages):
     for html in pages:
         spelled = ("</>" if t is CLOSE else SLOT if isinstance(t, Text) else f"<{t}>" for t in tokens_of(html))
         assert re.fullmatch(str(wrapper), f"<page>{''.join(spelled)}</>")
-        assert set(article_text(html, wrapper)) <= set("xy\n")
+        assert set(article_text(html, Site(wrapper))) <= set("xy\n")
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
@@ -110,7 +110,7 @@ def test_the_wrapper_tells_what_a_page_alone_cannot(spark):
 @pytest.mark.parametrize("layout", ["semantic", "named"])
 def test_a_host_with_one_page_or_only_copies_of_it(layout):
     for html, article in (page(layout, seed) for seed in range(8)):
-        assert article_text(html) == article_text(html, wrapper_of(*[html] * 5)) == article
+        assert article_text(html) == article_text(html, Site(wrapper_of(*[html] * 5))) == article
 
 
 @pytest.mark.parametrize(
@@ -134,7 +134,7 @@ def test_a_wrapper_stays_small_and_loses_no_text():
     names = (f"{a}{b}{c}" for a in "qwxyzjkv" for b in "bcdfghjklmnpqrstvwxz" for c in "bcdfghjklmnpqrstvwxz")
     html = f"<article>{''.join(f'<p class={name}>{name}</p>' for name in names)}</article>"
     wrapper = wrapper_of(html, "<article><p>x</p></article>")
-    assert len(list(wrapper.terms())) <= MAX_TERMS and len(article_text(html, wrapper).split()) == 3200
+    assert len(list(wrapper.terms())) <= MAX_TERMS and len(article_text(html, Site(wrapper)).split()) == 3200
 
 
 def test_odd_rows(spark):
