@@ -10,14 +10,36 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tablehaul.llm.support.arrays import positions
+from tablehaul.llm.support.arrays import offsets_of, positions
 
 UNKNOWN = -1
+SLOTS = 1 << 13
 
 # Log odds that leave no doubt about a label.
 _CERTAIN = 100.0
 
 
+@dataclass(frozen=True)
+class Features:
+    """For each position, a row of ``dense`` features and a set of hashed ones, which is scaled to length one.
+
+    The sets lie one after the other in ``slots``, as numbers below `SLOTS`, and have the ``sizes``.
+    """
+
+    dense: np.ndarray
+    slots: np.ndarray
+    sizes: np.ndarray
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        hashed = np.add.reduceat(weights.take(self.slots), offsets_of(self.sizes)[:-1])
+        return self.dense @ weights[SLOTS:] + hashed / np.sqrt(self.sizes)
+
+    def summed(self, factors: np.ndarray) -> np.ndarray:
+        """The sum of each feature over the positions, each of which counts by its factor."""
+        hashed = np.bincount(self.slots, np.repeat(factors / np.sqrt(self.sizes), self.sizes), SLOTS)
+        return np.append(hashed, factors @ self.dense)
+
+
 @dataclass(frozen=True)
 class ChainCrf:
     """The ``weights`` of a position's features for label 1, and the scores of the ``transitions`` between labels."""
@@ -57,7 +79,7 @@ class ChainCrf:
 
 
 def fit_crf(
-    features: np.ndarray, labels: np.ndarray, offsets: np.ndarray, penalty: float = 0.1, steps: int = 80
+    features: Features, labels: np.ndarray, offsets: np.ndarray, penalty: float = 0.03, steps: int = 80
 ) -> ChainCrf:
     """Maximize the likelihood of the labels that are not `UNKNOWN`, less a penalty on the squares of the parameters.
 
@@ -65,13 +87,13 @@ def fit_crf(
     step size of its own, which grows while its gradient keeps its sign (Rprop), so features need no common scale.
     """
     clamps = np.select([labels == 1, labels == 0], [_CERTAIN, -_CERTAIN])
-    parameters = np.zeros(features.shape[1] + 4)
+    parameters = np.zeros(SLOTS + features.dense.shape[1] + 4)
     strides, last_signs = np.full(len(parameters), 0.1), np.zeros(len(parameters))
     for _ in range(steps):
         model = ChainCrf(parameters[:-4], parameters[-4:].reshape(2, 2))
-        evidence = features @ model.weights
+        evidence = features.times(model.weights)
         (ones, moves), (free_ones, free_moves) = (model.expectations(evidence + add, offsets) for add in (clamps, 0))
-        gradient = np.append((ones - free_ones) @ features, moves - free_moves) - penalty * parameters
+        gradient = np.append(features.summed(ones - free_ones), moves - free_moves) - penalty * parameters
         agreement = np.sign(gradient) * last_signs
         strides = np.minimum(strides * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1), 1)
         last_signs = np.where(agreement < 0, 0, np.sign(gradient))

@@ -1,4 +1,4 @@
-"""What the quality classifier sees of each line: its shape and its repetitions, and those of its two neighbours."""
+"""What the quality classifier sees of each line: its words, and the shape and repetitions of it and its neighbours."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+from tablehaul.llm.chain_crf import SLOTS, Features
 from tablehaul.llm.support.arrays import changes, over_windows, owners
 from tablehaul.llm.support.texts import LINE_FEED, Texts, Words
 
@@ -20,17 +21,22 @@ _KIND_OF = np.array(
     np.uint8,
 )
 
-_OWN_FEATURES = 21
+_OWN_FEATURES = 22
 FEATURES = 3 * _OWN_FEATURES
 
 
 @dataclass(frozen=True)
 class Lines:
-    """The lines that have words: their own features, their bytes, and the offsets of each text's lines among them."""
+    """The lines that have words: their own features, their bytes, and the offsets of each text's lines among them.
+
+    ``slots`` are the hashes of each line's distinct words, and ``slot_offsets`` the offsets of the lines among those.
+    """
 
     own: np.ndarray
     sizes: np.ndarray
     offsets: np.ndarray
+    slots: np.ndarray
+    slot_offsets: np.ndarray
 
     @staticmethod
     def of(column: pa.Array) -> Lines:
@@ -40,8 +46,11 @@ class Lines:
         line_words = np.append(0, after_breaks)
         line_words = line_words[changes(line_words)]
         offsets = np.searchsorted(line_words, words.offsets)
+        keys = np.sort(owners(line_words) * SLOTS + words.hashes.view(np.int64) % SLOTS)
+        keys = keys[changes(keys)]
+        word_sets = (keys % SLOTS).astype(np.int16), np.searchsorted(keys, np.arange(len(line_words)) * SLOTS)
         if len(line_words) == 1:
-            return Lines(np.empty((0, _OWN_FEATURES), np.float32), np.empty(0, np.int64), offsets)
+            return Lines(np.empty((0, _OWN_FEATURES), np.float32), np.empty(0, np.int64), offsets, *word_sets)
 
         sizes = words.ends[line_words[1:] - 1] - words.starts[line_words[:-1]]
         documents = owners(offsets)
@@ -51,22 +60,25 @@ class Lines:
             *_shape(texts, words, line_words, sizes),
             *_repetition(words, line_words, documents),
         ]
-        return Lines(np.column_stack(features).astype(np.float32), sizes, offsets)
+        return Lines(np.column_stack(features).astype(np.float32), sizes, offsets, *word_sets)
 
-    def features(self, lines: np.ndarray) -> np.ndarray:
-        """For these lines, their own features and those of the lines before and after them in their texts."""
+    def features(self, first: int, count: int) -> Features:
+        """For consecutive lines: their words, their own features, and those of the lines around them in their texts."""
+        lines = np.arange(first, min(first + count, len(self.sizes)))
+        slot_offsets = self.slot_offsets[first : first + count + 1]
         documents = np.searchsorted(self.offsets, lines, "right") - 1
         before = self.own[lines - 1] * (lines > self.offsets[documents])[:, None]
         after = self.own.take(lines + 1, axis=0, mode="clip") * (lines + 1 < self.offsets[documents + 1])[:, None]
-        return np.hstack([self.own[lines], before, after])
+        slots = self.slots[slot_offsets[0] : slot_offsets[-1]]
+        return Features(np.hstack([self.own[lines], before, after]), slots, np.diff(slot_offsets))
 
 
 def _shape(texts: Texts, words: Words, line_words: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
     kinds, firsts, counts = _KIND_OF.take(texts.data), line_words[:-1], np.diff(line_words)
     lengths, openings, endings = words.ends - words.starts, kinds[words.starts], kinds[words.ends - 1]
 
-    def of_bytes(kind: int) -> np.ndarray:
-        return np.add.reduceat(kinds == kind, words.starts[firsts], dtype=np.int32) / sizes
+    def of_bytes(chosen: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(chosen, words.starts[firsts], dtype=np.int32) / sizes
 
     def of_words(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, firsts, dtype=np.int64) / counts
@@ -80,7 +92,8 @@ def _shape(texts: Texts, words: Words, line_words: np.ndarray, sizes: np.ndarray
         of_words(openings == _SYMBOL),
         of_words(endings == _SYMBOL),
         of_words(endings == _EXCLAMATION),
-        *map(of_bytes, (_CAPITAL, _DIGIT, _STOP, _PAUSE, _SYMBOL)),
+        *(of_bytes(kinds == kind) for kind in (_CAPITAL, _DIGIT, _STOP, _PAUSE, _SYMBOL)),
+        of_bytes(texts.data > 127),
         openings[firsts] == _CAPITAL,
         endings[line_words[1:] - 1] == _STOP,
     ]

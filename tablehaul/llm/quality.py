@@ -17,20 +17,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablehaul.llm.chain_crf import UNKNOWN, ChainCrf, fit_crf
+from tablehaul.llm.chain_crf import SLOTS, UNKNOWN, ChainCrf, Features, fit_crf
 from tablehaul.llm.line_features import FEATURES, Lines
-from tablehaul.llm.support.arrays import lists, offsets_of, owners
+from tablehaul.llm.support.arrays import changes, lists, offsets_of, owners
 from tablehaul.llm.support.steps import from_text, valid_text, with_text_columns
 from tablehaul.llm.support.texts import in_chunks
 from tablehaul.scale.sizing import spread
 
 SAMPLE_SIZE = 5000
 
-# For training, documents are cut into chains of at most this many lines.
+# For training, documents are cut into chains of at most this many lines, and of at most twice `SLOTS` words.
 CHAIN_LINES = 32
 
 _BAD_SHARE = 0.6
 _LINES_AT_ONCE = 1 << 16
+_CHAINS = "key bigint, line bigint, labels array<tinyint>, dense array<float>, slots array<short>, sizes array<bigint>"
 _SCORES = "score double, line_scores array<float>"
 
 
@@ -40,8 +41,8 @@ class QualityModel:
 
     def score(self, texts: pa.Array) -> dict:
         lines = Lines.of(texts)
-        parts = np.array_split(np.arange(len(lines.sizes)), 1 + len(lines.sizes) // _LINES_AT_ONCE)
-        evidence = np.concatenate([lines.features(part) @ self.crf.weights for part in parts])
+        parts = (lines.features(first, _LINES_AT_ONCE) for first in range(0, len(lines.sizes) + 1, _LINES_AT_ONCE))
+        evidence = np.concatenate([features.times(self.crf.weights) for features in parts])
         good, documents = self.crf.marginals(evidence, lines.offsets), owners(lines.offsets)
         good_bytes, all_bytes = (np.bincount(documents, size, len(texts)) for size in (good * lines.sizes, lines.sizes))
         scores = (good_bytes / np.maximum(all_bytes, 1)).round(9)
@@ -61,11 +62,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample_size: int = SAMPLE_
     examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     examples = examples.select(F.xxhash64("doc_id", "text").alias("key"), "quality", valid_text().alias("text"))
 
-    chains = examples.mapInArrow(_chains, "key bigint, first_line bigint, labels array<tinyint>, features array<float>")
-    chains = chains.orderBy(F.xxhash64(F.lit(seed), "key", "first_line")).limit(sample_size).toArrow()
-    features = pc.list_flatten(chains["features"]).to_numpy().reshape(-1, FEATURES).astype(float)
-    offsets = offsets_of(pc.list_value_length(chains["labels"]).to_numpy())
-    return QualityModel(fit_crf(features, pc.list_flatten(chains["labels"]).to_numpy(), offsets))
+    chains = examples.mapInArrow(_chains, _CHAINS).orderBy(F.xxhash64(F.lit(seed), "key", "line"))
+    return _fitted(chains.limit(sample_size).toArrow())
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -81,6 +79,12 @@ def drop_poor_quality(docs: DataFrame, model: QualityModel, threshold: float = 0
     return spread(docs).where(from_text(model.score, _SCORES)["score"] >= threshold)
 
 
+def _fitted(chains: pa.Table) -> QualityModel:
+    labels, dense, slots, sizes = (pc.list_flatten(values).to_numpy() for values in chains.columns[2:])
+    features = Features(dense.reshape(-1, FEATURES).astype(float), slots.astype(np.int64), sizes)
+    return QualityModel(fit_crf(features, labels, offsets_of(pc.list_value_length(chains["labels"]).to_numpy())))
+
+
 def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         done = 0
@@ -88,14 +92,17 @@ def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows, lines, done = batch.slice(done, len(texts)), Lines.of(texts), done + len(texts)
             documents, numbers = owners(lines.offsets), np.arange(len(lines.sizes))
             places = numbers - lines.offsets[documents]
-            firsts = np.flatnonzero(places % CHAIN_LINES == 0)
-            offsets = np.append(firsts, len(numbers))
+            words_before = lines.slot_offsets[:-1] - lines.slot_offsets[lines.offsets[documents]]
+            firsts = np.flatnonzero((places % CHAIN_LINES == 0) | changes(words_before // SLOTS))
+            offsets, features = np.append(firsts, len(numbers)), lines.features(0, len(numbers))
             yield pa.record_batch(
                 {
                     "key": rows["key"].take(documents[firsts]),
-                    "first_line": places[firsts],
+                    "line": places[firsts],
                     "labels": lists(offsets, _line_labels(lines, rows["quality"].to_pylist())),
-                    "features": lists(offsets * FEATURES, lines.features(numbers).ravel()),
+                    "dense": lists(offsets * FEATURES, features.dense.ravel()),
+                    "slots": lists(lines.slot_offsets[offsets], features.slots),
+                    "sizes": lists(offsets, features.sizes),
                 }
             )
 

@@ -56,6 +56,16 @@ def test_unseen_documents_are_classified(spark, model):
     assert sum((score >= 0.5) == (number % 3 > 0) for number, score in scores.items()) >= 118
 
 
+def test_words_alone_can_mark_poor_quality(spark):
+    def with_words(number):
+        return text(number, True).replace(" ", " casino bonus " if number % 2 else " garden party ", 2 + number % 3)
+
+    docs = documents(spark, [with_words(number).partition("\n")[0] for number in range(400)])
+    model = learn_quality(docs, local_frame(spark, [(number, 1 - number % 2) for number in range(300)], LABELS))
+    scores = by_id(score_quality(docs.where("doc_id >= 300"), model), "score")
+    assert sum((score >= 0.5) == (number % 2 == 0) for number, score in scores.items()) >= 95
+
+
 def test_a_score_is_the_share_of_bytes_in_good_lines(spark, model):
     lines = [*(line(seed) for seed in range(6)), *(line(seed, good=False) for seed in range(6))]
     [row] = score_quality(documents(spark, ["\n\n".join(lines)]), model).collect()
