@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM never compiles a longer method, so for wide tables Spark should generate several short ones instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A table is a folder per leaf. Listing a few dozen of them is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording a Python call site for every column expression costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
