@@ -25,7 +25,9 @@ from tablehaul.llm.support.texts import LANE, Texts, flat_bytes, lanes
 # The suffixes of an anchor that occurs more often than this are dealt out one by one, by their own bytes.
 CROWDED_ANCHOR = 4096
 
-_BUCKETS_PER_BLOCK = 6
+# A bucket gets the suffixes of about this many bytes of the corpus, less those that are never shipped.
+_BUCKET_BYTES = 700_000
+
 _RESULT = "kept_bytes binary, n_bytes bigint, n_removed bigint, removed_spans array<struct<start: bigint, end: bigint>>"
 
 
@@ -49,7 +51,8 @@ def remove_repeated_bytes(
     schema = "key bigint, piece binary, crowded boolean, block int, start bigint"
     pieces = _folded(blocks.apply(suffixes.pieces, schema, repeated_anchors).withColumn("copies", F.lit(1)))
     dealt = pieces.where("NOT crowded").unionByName(_folded(_single_suffixes(pieces.where("crowded"), length)))
-    bucketed = dealt.withColumn("bucket", F.pmod("key", blocks.count * _BUCKETS_PER_BLOCK)).groupBy("bucket")
+    buckets = max(blocks.count, blocks.size // _BUCKET_BYTES)
+    bucketed = dealt.withColumn("bucket", F.pmod("key", buckets)).groupBy("bucket")
     unmatched = bucketed.applyInArrow(lambda rows: suffixes.unmatched(rows), "block int, start bigint, end bigint")
     # Both kinds of note are told apart by their nulls.
     notes = unmatched.unionByName(repeated_anchors, allowMissingColumns=True)

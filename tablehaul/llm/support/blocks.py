@@ -7,6 +7,7 @@ read the same shuffle of the texts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -50,13 +51,17 @@ class Block:
 
 
 class Blocks:
-    """A DataFrame with ``doc_id`` and ``text``, dealt evenly into ``count`` blocks."""
+    """A DataFrame with ``doc_id`` and ``text``, of ``size`` bytes, dealt evenly into ``count`` blocks.
+
+    Beyond a few terabytes, blocks grow with the square root of the corpus, to some 30 MB at 100 TB. So there are never
+    many more blocks than words in one, and the rows that all blocks make of one key stay about a block's worth.
+    """
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
         text = F.col("text").cast("string").cast("binary")
-        size = docs.agg(F.sum(F.coalesce(F.length(text), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
-        busy = min(3 * docs.sparkSession.sparkContext.defaultParallelism, 16 * size // block_bytes)
-        self.count = max(1, busy, -(-size // block_bytes))
+        self.size = docs.agg(F.sum(F.coalesce(F.length(text), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
+        busy = min(3 * docs.sparkSession.sparkContext.defaultParallelism, 16 * self.size // block_bytes)
+        self.count = max(1, busy, -(-self.size // max(block_bytes, math.isqrt(8 * self.size))))
         self._columns = docs.columns
         others = [column(name).alias(f"c{place}") for place, name in enumerate(docs.columns) if name.lower() != "text"]
         # The number is never null. Saying so spares the passes a filter that would keep them from sharing a shuffle.
