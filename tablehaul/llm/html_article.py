@@ -166,7 +166,8 @@ class _Reader:
         return [number for number, _ in above if number >= headline]
 
     def _may_name_site(self, slot: _Match) -> bool:
-        return len(slot.known.seen) == 1 and any(match.is_header() for match in slot.lineage())
+        never_changes = max(slot.known.seen.values(), default=1) == slot.known.uses
+        return never_changes and any(match.is_header() for match in slot.lineage())
 
     def _stock_share(self, slot: Term) -> float:
         """Texts that only this page and its exact copies have do not count as coming back."""

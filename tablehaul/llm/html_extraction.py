@@ -1,13 +1,13 @@
 """The main text of web pages, by a wrapper that is inferred for each host from all of its pages.
 
 Learning shuffles no page: each task aligns the pages that it reads, and the partial wrappers of a host are then aligned
-with each other in two rounds, so that a host with most of the pages is shared among tasks.
+with each other in two steps, so that a host with most of the pages is shared among tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import batched, groupby
 
 import pyarrow as pa
@@ -36,10 +36,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     """
     hosted = pages.select(_host().alias("host"), valid_text("html").alias("html")).where("host != '' AND html != ''")
     partial = spread(hosted).mapInArrow(_wrappers_of_pages, _WRAPPERS)
-    for keys in (["host", F.spark_partition_id() % _SALTS], ["host"]):
-        dealt = partial.select("host", "wrapper", F.xxhash64(*keys).alias("key")).repartition("key")
-        partial = dealt.sortWithinPartitions("host", "wrapper").mapInArrow(_united_wrappers, _WRAPPERS)
-    return partial
+    return _united(_united(partial, _SALTS), 1)
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -80,15 +77,18 @@ def _wrappers_of_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     return _as_batches(learned())
 
 
-def _united_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def united() -> Iterator[tuple[str, Term]]:
+def _united(partial: DataFrame, salts: int) -> DataFrame:
+    """At most so many wrappers per host. A host's only one is final, and can forget the texts that it saw just once."""
+
+    def united(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Term]]:
         for host, rows in groupby(_pairs(batches, "wrapper"), key=lambda row: row[0]):
-            wrapper = None
-            for _, partial in rows:
-                wrapper = _generalized(wrapper, from_json(partial))
+            wrapper = reduce(_generalized, (from_json(text) for _, text in rows))
+            for term in wrapper.terms() if salts == 1 else ():
+                term.seen = {text: count for text, count in term.seen.items() if count > 1}
             yield host, wrapper
 
-    return _as_batches(united())
+    dealt = partial.withColumn("salt", F.spark_partition_id() % salts).repartition("host", "salt")
+    return dealt.sortWithinPartitions("host", "wrapper").mapInArrow(lambda rows: _as_batches(united(rows)), _WRAPPERS)
 
 
 def _generalized(wrapper: Term | None, more: Term) -> Term:
