@@ -16,7 +16,15 @@ from tablehaul.llm.near_duplicates import Similarity, drop_near_duplicates, near
 from tablehaul.llm.quality import drop_poor_quality, learn_quality, score_quality
 from tablehaul.llm.repeated_bytes import remove_repeated_bytes
 from tablehaul.llm.repeated_passages import remove_repeated_passages
-from tablehaul.llm.sketches import Sketcher, containment, containment_in, merge_sketches, resemblance, with_fingerprints
+from tablehaul.llm.sketches import (
+    Sketcher,
+    compare_texts,
+    containment,
+    containment_in,
+    merge_sketches,
+    resemblance,
+    with_fingerprints,
+)
 
 # The functions that run in tasks travel by value, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,6 +35,7 @@ __all__ = [
     "Level",
     "Similarity",
     "Sketcher",
+    "compare_texts",
     "containment",
     "containment_in",
     "contamination_report",

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablehaul.errors import InvalidRequest
-from tablehaul.functions.columns import bind, columns
+from tablehaul.functions.columns import bind, column, columns
 from tablehaul.llm.support.steps import WORD, with_fields
 from tablehaul.scale.sizing import spread
 from tablehaul.scale.skew import lookup
@@ -79,6 +79,19 @@ def with_fingerprints(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> DataF
     return with_fields(spread(docs), bind(sketcher.fingerprint(F.col("text")), described))
 
 
+def compare_texts(docs: DataFrame, *others: str, sketcher: Sketcher = Sketcher()) -> DataFrame:
+    """Compare each ``text`` with other text columns of its row, such as an earlier crawl of the same page.
+
+    Adds the text's ``fingerprint`` and, for each other column ``x``, ``x_fingerprint`` and their resemblance
+    ``near_x``, in place of any columns of these names. Null counts as empty, and equal texts have a resemblance of one.
+    """
+    sources = {"fingerprint": "text"} | {f"{name}_fingerprint": name for name in others}
+    sketched = spread(docs).withColumns({name: sketcher.fingerprint(column(text)) for name, text in sources.items()})
+    return sketched.withColumns(
+        {f"near_{name}": resemblance(F.col("fingerprint"), column(f"{name}_fingerprint")) for name in others}
+    )
+
+
 def merge_sketches(fingerprinted: DataFrame, *by: str) -> DataFrame:
     """The sketch of all texts of each group, as one row per ``hash``, since it grows with the group."""
     hashes = fingerprinted.select(*columns(by), F.explode("fingerprint").alias("hash"))

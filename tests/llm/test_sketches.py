@@ -1,8 +1,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tablehaul.llm import Sketcher, containment, containment_in, merge_sketches, resemblance, with_fingerprints
-from tablehaul.llm.sketches import as_text
+from tablehaul.llm.sketches import (
+    Sketcher,
+    as_text,
+    compare_texts,
+    containment,
+    containment_in,
+    merge_sketches,
+    resemblance,
+    with_fingerprints,
+)
 from tablehaul.sources.frames import local_frame
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
@@ -31,6 +39,13 @@ def test_estimates_are_close_even_between_very_unequal_texts(spark):
     assert compared(spark, resemblance, None, "") == compared(spark, containment, None, short) == 0
 
 
+def test_a_text_is_compared_with_its_other_versions(spark):
+    old, new = prose(900, 6), prose(300, 7)
+    rows = [(1, f"{old} {new}", old), (2, "short", "Short"), (3, "short", "other"), (4, None, "")]
+    found = by_id(compare_texts(local_frame(spark, rows, "doc_id int, text string, old string"), "old"), "near_old")
+    assert found == {1: pytest.approx(0.75, abs=0.1), 2: 1, 3: 0, 4: 1}
+
+
 def test_merged_sketches_measure_containment_in_a_whole_corpus(spark):
     parts = [prose(400, seed) for seed in range(4)]
     corpus = with_fingerprints(documents(spark, [*parts[:3], parts[0], None]))
