@@ -27,7 +27,7 @@ from tablehaul.scale.skew import lookup
 # What an alignment earns for an equal word, and pays for a changed one and for one that either side lacks.
 MATCH, MISMATCH, GAP = 2, 1, 1
 
-# These bound all that reaches the driver: the counters that words are hashed to, and the 64-bit cells of the filter.
+# These bound all that is collected: the counters that words are hashed to, and the 64-bit cells of the filter.
 _WORD_COUNTERS, _FILTER_CELLS = 1 << 18, 1 << 22
 
 _FILTER_SHIFTS = (40, 46, 52, 58)

@@ -4,7 +4,7 @@ A node hands its budget to its children by their weights. What a child cannot fi
 none of them can fill goes to the parent's siblings. Each leaf then spends its budget on whole epochs of its documents
 and on a prefix of one more, each epoch in a seeded order of its own.
 
-Texts are never shuffled. Only the totals of the leaves reach the driver, and a large leaf is summed in slices.
+Texts are never shuffled. Only the totals of the leaves are collected, and a large leaf is summed in slices.
 """
 
 from __future__ import annotations

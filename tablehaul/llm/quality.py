@@ -52,8 +52,8 @@ class QualityModel:
 def learn_quality(docs: DataFrame, labels: DataFrame, sample_size: int = SAMPLE_SIZE, seed: int = 0) -> QualityModel:
     """Fit the model to the documents whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
-    It sees a seeded sample of at most ``sample_size`` documents, and of those at most as many chains, so the driver
-    holds no more than ``sample_size`` times `CHAIN_LINES` lines. Null ids and labels are ignored, and an id with both
+    It sees a seeded sample of at most ``sample_size`` documents, and of those at most as many chains, so no more
+    than ``sample_size`` times `CHAIN_LINES` lines are collected. Null ids and labels are ignored, and an id with both
     labels is bad. Without any example the model gives every line even odds.
     """
     known = labels.where(F.col("quality").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi")
