@@ -6,6 +6,7 @@ Every stage takes a session, the documents that the stage before it kept, and th
 
 from __future__ import annotations
 
+import argparse
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,9 @@ from tablehaul.functions.columns import column
 from tablehaul.jobs.inputs import read_input
 from tablehaul.llm import drop_contaminated, drop_near_duplicates, drop_poor_quality, remove_repeated_bytes
 from tablehaul.llm.jobs import mixed, quality_model
-from tablehaul.llm.support.steps import WORD, stored
-from tablehaul.scale.scratch import use_on_one_machine
+from tablehaul.llm.support.steps import WORD, freeing_shuffles
+from tablehaul.scale.scratch import scratch_folder, temporary_steps, use_on_one_machine
+from tablehaul.session import build_session
 
 # Stages work in spark.checkpoint.dir. This folder serves only a trial in a single process that has not set one.
 _TRIAL_FOLDER = tempfile.TemporaryDirectory(prefix="corpus-", ignore_cleanup_errors=True)
@@ -68,7 +70,17 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_input(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    docs, folder = read_input(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
+    for name, stage in STAGES:
+        with temporary_steps(), freeing_shuffles(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mixture")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
