@@ -34,6 +34,8 @@ def require_codec(codec: str | None) -> None:
 
 
 def codec_of(path: str) -> str | None:
+    if path.endswith((".lz4", ".snappy")):
+        raise OSError(f"{path} is in one of Hadoop's block formats, which only Spark's own sources read")
     return next((codec for codec, extension in EXTENSIONS.items() if path.endswith(f".{extension}")), None)
 
 

@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from tablehaul.definitions import LEAF, SHARD, WHOLE, SequenceState, TableDef
-from tablehaul.errors import InvalidRequest
+from tablehaul.errors import InvalidRequest, WriteConflict
 from tablehaul.operators.catalog_load import load_catalog_table
 from tablehaul.operators.keys import BrokenKeys, broken_keys
 from tablehaul.operators.load import TRUNCATE, LoadResult, load, publish, require_mode
@@ -171,7 +171,8 @@ class _Copy:
         return [whole, *(replace(o, reason=OLD_ROWS_KEPT, source=self.source.name.partition(o.leaf)) for o in kept)]
 
     def _load(self, labels: list[str], leaves: Collection[str] | None, leaf_by_leaf: bool = False) -> Sequence[Outcome]:
-        ours, theirs = self.source.definition.distribution, self.destination.definition.distribution
+        definition = self.destination.manifest().definition
+        ours, theirs = self.source.definition.distribution, definition.distribution
         shard = [SHARD] if ours.shards and ours == theirs and self._same_columns(ours.keys) else []
         # Markers are read before the rows and sequences after them, so a concurrent load can make neither too hopeful.
         markers = self.source.manifest().markers() if isinstance(self.source, Table) else {}
@@ -180,9 +181,11 @@ class _Copy:
 
         manifest = self.destination.manifest()
         verdicts = [staged.verdict(leaf, self.transfer.validate) for leaf in leaves or staged.tallies]
-        failed = {outcome.leaf for outcome in verdicts if outcome.status == FAILED}
+        failed = {outcome.leaf for outcome in verdicts if outcome.status == FAILED and leaf_by_leaf}
         try:
-            broken = self._broken_keys(staged, manifest, set(leaves or self.destination.leaves()) - failed)
+            if manifest.definition != definition:
+                raise WriteConflict(f"{self.destination.name} was redefined by another writer")
+            broken = self._broken_keys(staged, manifest, set(leaves or self.destination.leaves()), failed)
         except BaseException:
             staged.discard()
             raise
@@ -204,13 +207,15 @@ class _Copy:
             manifest=replace(manifest.with_progress(SOURCE_MARKERS, noted), sequences=self._sequences(manifest)),
         ).outcomes
 
-    def _broken_keys(self, staged: StagedLoad, manifest: Manifest, targets: set[str]) -> BrokenKeys:
+    def _broken_keys(self, staged: StagedLoad, manifest: Manifest, targets: set[str], failed: set[str]) -> BrokenKeys:
+        """Test the table as it would be after the commit, in which the ``failed`` leaves keep their old rows."""
+        arriving = staged.parts(staged.tallies.keys() - failed)
         has_keys = manifest.definition.unique_keys or manifest.definition.foreign_keys
-        if not has_keys or not self.transfer.check_keys or not staged.parts():
+        if not has_keys or not self.transfer.check_keys or not arriving:
             return BrokenKeys(0, [])
-        replaced = targets & staged.tallies.keys() if self.transfer.skip_empty else targets
+        replaced = {part.leaf for part in arriving} if self.transfer.skip_empty else targets - failed
         staying = [part for part in manifest.parts if self.mode != TRUNCATE or part.leaf not in replaced]
-        return broken_keys(self.destination, staged.rows(), self.destination.read_parts(staying))
+        return broken_keys(self.destination, *map(self.destination.read_parts, (arriving, staying)))
 
     def _sequences(self, manifest: Manifest) -> dict[str, SequenceState]:
         names = dict(zip(self.source.definition.names, manifest.definition.names, strict=True))

@@ -1,9 +1,9 @@
 """Reading files in parallel as runs of whole records, although quoted fields may hold line ends.
 
-Whether a line end ends a record depends on all quotes before it. So a first pass surveys each block of a file twice,
+Whether a line end ends a record depends on all quotes before it. So a first pass probes each block of a file twice,
 as if it began outside quotes and as if it began inside. Chaining these few numbers tells which case is true, and with
 that where the block's first record starts and which number it has. The second pass reads from there to the next such
-place. No byte of a file is shuffled, and files of a single block need no survey.
+place. No byte of a file is shuffled, and files of a single block need no probe.
 
 Spark's text source drops a byte order mark and does not tell whether a file ends with a line end. So Spark lists the
 files, and tasks open them through Arrow: local and mounted folders, HDFS, S3, GCS and Azure.
@@ -55,13 +55,13 @@ def _aligned_ranges(files: DataFrame, ends: _RecordEnds, block_bytes: int, tasks
     last_start = F.when(is_packed, 0).otherwise(F.greatest(F.col("length") - 1, F.lit(0)))
     blocks = files.withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(block_bytes))))
     stop = F.least("length", F.when(~is_packed, F.col("start") + block_bytes))
-    survey = F.arrow_udf(lambda *block: ends.survey(*block), f"struct<outside: {_SCAN}, inside: {_SCAN}>")
-    surveyed = blocks.repartition(tasks, "path", "start").withColumn("cases", survey("path", "length", "start", stop))
+    probe = F.arrow_udf(lambda *block: ends.probe(*block), f"struct<outside: {_SCAN}, inside: {_SCAN}>")
+    probed = blocks.repartition(tasks, "path", "start").withColumn("cases", probe("path", "length", "start", stop))
 
     in_file = Window.partitionBy("path").orderBy("start")
     before = in_file.rowsBetween(Window.unboundedPreceding, -1)
     scan = F.when(F.col("starts_inside"), F.col("cases.inside")).otherwise(F.col("cases.outside"))
-    scanned = _with_quote_state(surveyed, in_file).withColumn("scan", scan)
+    scanned = _with_quote_state(probed, in_file).withColumn("scan", scan)
     is_first = F.col("start") == 0
     aligned = scanned.withColumns(
         {
@@ -95,9 +95,9 @@ class _RecordEnds:
     without_open_quote: re.Pattern
     ordinary_byte: re.Pattern
 
-    def survey(self, *blocks: pa.Array) -> pa.Array:
+    def probe(self, *blocks: pa.Array) -> pa.Array:
         scan = pa.struct([("records", pa.int64()), ("first_end", pa.int64()), ("ends_inside", pa.bool_())])
-        found = map(self._surveyed, *(values.to_pylist() for values in blocks))
+        found = map(self._probed, *(values.to_pylist() for values in blocks))
         return pa.array(list(found), pa.struct([("outside", scan), ("inside", scan)]))
 
     def read_ranges(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +132,7 @@ class _RecordEnds:
             ends.append(place := record.end())
         return ends
 
-    def _surveyed(self, path: str, length: int, start: int, stop: int) -> tuple | None:
+    def _probed(self, path: str, length: int, start: int, stop: int) -> tuple | None:
         if stop - start == length:
             return None
         with _open(path) as file:

@@ -37,7 +37,7 @@ READERS = 8
 _BOUNDED_TEXT_TYPES = ("1", "12")
 _NO_LIMIT = 2**31 - 1
 
-# The kinds of relation, as JDBC drivers name them.
+# The kinds of relation, as JDBC reports them.
 _TABLE_KINDS, _VIEW_KINDS = ("TABLE", "PARTITIONED TABLE"), ("VIEW", "MATERIALIZED VIEW", "FOREIGN TABLE")
 
 # A default that means the same in every dialect, perhaps followed by a cast.
