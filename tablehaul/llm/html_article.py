@@ -23,7 +23,7 @@ _FURNITURE_WORDS = frozenset(
 _LAYOUT_WORDS = frozenset("has no with without".split())
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 _PROSE_TAGS = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
-_SUBHEADINGS = frozenset(("h2", "h3"))
+_SUBHEADINGS, _BYLINE_TAGS = frozenset(("h2", "h3")), frozenset(("h4", "h5", "h6"))
 
 # A text belongs to the template if such a share of its slot's texts come back on other pages.
 _STOCK_SHARE = 0.7
@@ -46,7 +46,10 @@ def article_text(page: str, site: Site | None = None) -> str:
 
 
 class _Match:
-    """A term of the page's expression, and the wrapper's term that it is aligned with as what is ``known`` of it."""
+    """A term of the page's expression, and the wrapper's term that it is aligned with as what is ``known`` of it.
+
+    It ``is_prose`` if it is running text of the element around it, such as a paragraph or a list, and not a container.
+    """
 
     __slots__ = ("term", "known", "parent", "tag", "words", "parts", "tags", "is_prose")
 
@@ -61,7 +64,7 @@ class _Match:
             pairs = aligned(known.parts, term.parts) if term.parts else []
         self.parts = [_Match(part, theirs or part, self) for theirs, part in pairs if part]
         self.tags = {self.tag}.union(*(part.tags for part in self.parts))
-        if self.tags <= {self.tag, SLOT} and all(part.tag == SLOT for part in self.parts):
+        if all(part.tag == SLOT for part in self.parts):
             self.is_prose = self.tag == SLOT or self.tag in _PROSE_TAGS or known.repeated
         else:
             self.is_prose = self.tags - {SLOT} <= _PROSE_TAGS and not {"li", "p"} <= self.tags
@@ -115,18 +118,20 @@ class _Reader:
 
     def article(self) -> str:
         body = max((match for match in self._matches if not match.is_prose), key=self._weight)
-        region = next((match for match in body.lineage() if match.tag == "article"), body)
-        kept = self._running_text(body)
+        region, kept = _region_around(body), self._running_text(body)
         last_of_body = max(kept, default=-1)
         for slot in region.within():
-            if slot.tag == SLOT and not (min(slot.term.blocks) > last_of_body and _is_in_record(slot, body)):
+            if slot.tag == SLOT and not (min(slot.term.blocks) > last_of_body and _is_in_comment(slot, body)):
                 kept.update(self._fresh_blocks(slot))
         if "h1" not in region.tags:
             kept.update(self._headline_and_lead(min(kept, default=len(self._blocks))))
         return "\n".join(self._blocks[number].text for number in sorted(kept))
 
     def _weight(self, container: _Match) -> float:
-        """The changing prose in one instance of a container, on average over the host."""
+        """The changing prose in one instance of a container, on average over the host.
+
+        A headline at hand and a name such as "article" each triple it, and being one of a list halves it.
+        """
         slots = self._site.prose.get(id(container.known)) or [slot.known for slot in container.prose_slots()]
         prose = sum((slot.chars - slot.link_chars) * (1.01 - self._stock_share(slot)) for slot in slots)
         weight = prose / container.known.uses * (3 if container.is_at_headline() else 1)
@@ -140,13 +145,13 @@ class _Reader:
         main = max(slots, key=lambda slot: slot.known.chars - slot.known.link_chars, default=None)
         if main is None or not _is_named_article(body) and not any(map(self._fresh_blocks, slots)):
             return set()
-        plain = {"p", "h1", "h2", "h3", "blockquote", "pre"} | {main.parent.term.label} - {"div", "td", "li", "page"}
+        plain = {"p", "h1", "h2", "h3", "blockquote", "pre"} | ({main.parent.term.label} - {"div", "td", "li", "page"})
         return {number for slot in slots if slot.parent.term.label in plain for number in slot.term.blocks}
 
     def _fresh_blocks(self, slot: _Match) -> list[int]:
         """A slot's blocks, unless it is a menu, less those that belong to the template."""
         known = slot.known
-        if 2 * known.link_chars > known.chars:
+        if 2 * known.link_chars > known.chars and slot.parent.tag != "h1":
             return []
         least = self._copies + 2
         if self._stock_share(known) < _STOCK_SHARE:
@@ -167,7 +172,7 @@ class _Reader:
 
     def _may_name_site(self, slot: _Match) -> bool:
         never_changes = max(slot.known.seen.values(), default=1) == slot.known.uses
-        return never_changes and any(match.is_header() for match in slot.lineage())
+        return never_changes and any(match.is_header() for match in slot.lineage()) and not _is_named_article(slot)
 
     def _stock_share(self, slot: Term) -> float:
         """Texts that only this page and its exact copies have do not count as coming back."""
@@ -178,15 +183,21 @@ def _is_named_article(container: _Match) -> bool:
     return any(not _ARTICLE_WORDS.isdisjoint(match.words) for match in container.lineage())
 
 
-def _is_in_record(slot: _Match, body: _Match) -> bool:
-    """Whether a slot lies in a list of like containers beside the body, as comments do. Sections are not such."""
+def _region_around(body: _Match) -> _Match:
+    """The element that holds the whole article: the nearest one that says so, or the body with its fellow sections."""
+    around_sections = next(match for match in body.lineage() if not (match.tag == "section" and match.known.repeated))
+    return next((match for match in body.lineage() if match.tag == "article"), around_sections)
+
+
+def _is_in_comment(slot: _Match, body: _Match) -> bool:
+    """Whether a slot lies beside the body in like containers that form a list of their own or each have a byline."""
     around_body = set(body.lineage())
-    beside = [match for match in slot.lineage() if match not in around_body]
-    return any(
-        match.known.repeated
-        and not match.parent.known.any_order
-        and not match.is_prose
-        and match.tag in ("article", "div", "li")
-        and match.tags.isdisjoint(_SUBHEADINGS)
-        for match in beside[-1].within()
-    )
+    *_, branch = (match for match in slot.lineage() if match not in around_body)
+
+    def is_comment(match: _Match) -> bool:
+        is_record = match.known.repeated and not match.is_prose and match.tag in ("article", "div", "li")
+        has_byline = any(part.label not in _PROSE_TAGS - _BYLINE_TAGS for part in match.known.parts)
+        is_listed = match is not branch and match.tag != "li"
+        return is_record and match.tags.isdisjoint(_SUBHEADINGS) and (has_byline or is_listed)
+
+    return any(map(is_comment, branch.within()))

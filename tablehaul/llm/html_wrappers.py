@@ -22,7 +22,8 @@ _WIDEST_SQUARE, _LONGEST = 4, 40
 # A wrapper forgets its rarest terms and texts beyond these numbers. A page that has such a term speaks for it itself.
 MAX_TERMS, _REMEMBERED_TEXTS = 2000, 24
 
-_COMPARED_LEVELS = 4
+# Without a class these elements say too little about their purpose, so they are compared so many levels deep.
+_BARE_LAYOUT, _COMPARED_LEVELS = ("article", "div", "table", "td", "tr"), 4
 
 Span = tuple[int, int]
 
@@ -188,7 +189,7 @@ def _fold_squares(element: Term) -> None:
 def _repeats(unit: Sequence[Term], parts: Sequence[Term], place: int) -> bool:
     """Whether the unit comes again at this place. Bare layout elements must also be alike within."""
     return place + len(unit) <= len(parts) and all(
-        term.label == again.label and (term.label not in ("div", "table", "tr", "td") or _likeness(term, again) > 0.5)
+        term.label == again.label and (term.label not in _BARE_LAYOUT or _likeness(term, again) > 0.5)
         for term, again in zip(unit, parts[place : place + len(unit)], strict=True)
     )
 

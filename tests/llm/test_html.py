@@ -123,6 +123,10 @@ def test_a_host_with_one_page_or_only_copies_of_it(layout):
         ("<p>text</p><ul><li>one<li>two</ul><table><tr><td>3<td>4</table><p>end", "text\none\ntwo\n3\n4\nend"),
         ('<p>some text</p><p><a href="/x">only a link</a></p>', "some text\nonly a link"),
         ("<h1>T</h1>" + "<section><h2>S</h2><p>body</p></section>" * 2, "T\nS\nbody\nS\nbody"),
+        ("<h1>A long headline</h1>" + "<div><p>one</p></div>" * 2, "A long headline\none\none"),
+        ("<p>a longer text</p><ul><li><p>one<li><p>two</ul>", "a longer text\none\ntwo"),
+        ('<header><h1><a href="/">Linked</a></h1><p>by someone</p></header><p>text', "Linked\ntext"),
+        ("<h1>T</h1><p>text</p></article><article><h4>reader</h4><p>no</p>", "T\ntext"),
         ("<p>cut off <a href='x", "cut off"),
     ],
 )
