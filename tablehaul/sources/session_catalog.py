@@ -20,7 +20,7 @@ CATALOG = "spark_catalog"
 
 
 class CatalogWarehouse:
-    """Names have the form ``spark_catalog.schema.table``. New tables, ledger and result lists lie under ``root``."""
+    """Names are like ``spark_catalog.schema.table``, in lower case. New tables and all logs lie under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -42,7 +42,7 @@ class CatalogWarehouse:
 
     def has_table(self, name: TableName | str) -> bool:
         name = TableName.parse(name)
-        return name.database == CATALOG and self.spark.catalog.tableExists(_sql_name(name))
+        return _is_catalog_name(name) and self.spark.catalog.tableExists(_sql_name(name))
 
     def table(self, name: TableName | str) -> CatalogTable:
         if not self.has_table(name):
@@ -51,8 +51,7 @@ class CatalogWarehouse:
 
     def create_schema(self, schema: SchemaName | str) -> None:
         schema = SchemaName.parse(schema)
-        if schema.database != CATALOG:
-            raise InvalidRequest(f"{schema} is not a schema of {CATALOG}")
+        _require_catalog_name(schema)
         folder = sql_text(f"{self.root}/data/{schema.schema}")
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_sql_name(schema)} LOCATION {folder}")
 
@@ -63,6 +62,10 @@ class CatalogWarehouse:
         table = CatalogTable(self, TableName.parse(name))
         if definition.kind not in ("table", "root") or sequences:
             raise InvalidRequest(f"{table.name}: views, external tables and sequences cannot be created in the catalog")
+        partitioned_by = definition.partitioning.keys if isinstance(definition.partitioning, PartitionByColumns) else ()
+        if partitioned_by and tuple(definition.names[-len(partitioned_by) :]) != partitioned_by:
+            raise InvalidRequest(f"{table.name}: the catalog would move the partition columns to the end")
+        _require_catalog_name(table.name)
         self.create_schema(table.name.parent)
 
         def comment(text: str | None) -> str:
@@ -70,8 +73,8 @@ class CatalogWarehouse:
 
         declared = ", ".join(f"{quoted(c.name)} {c.type}{comment(c.comment)}" for c in definition.columns)
         clauses = [f"LOCATION {sql_text(table.new_folder().path)}", comment(definition.comment)]
-        if isinstance(definition.partitioning, PartitionByColumns):
-            clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, definition.partitioning.keys))})")
+        if partitioned_by:
+            clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partitioned_by))})")
         if (placed := definition.distribution).keys and placed.shards:
             clauses.append(f"CLUSTERED BY ({', '.join(map(quoted, placed.keys))}) INTO {placed.shards} BUCKETS")
         if not self.has_table(table.name):
@@ -139,5 +142,15 @@ class CatalogTable:
         return self.spark.table(self.sql_name)
 
 
+def _is_catalog_name(name: SchemaName | TableName) -> bool:
+    """The catalog ignores case, so it could take a name with capitals for another table's."""
+    return name.database == CATALOG and str(name) == str(name).lower()
+
+
+def _require_catalog_name(name: SchemaName | TableName) -> None:
+    if not _is_catalog_name(name):
+        raise InvalidRequest(f"{name} is not a lower-case name within {CATALOG}")
+
+
 def _sql_name(name: SchemaName | TableName) -> str:
     return ".".join(map(quoted, name))

@@ -72,8 +72,12 @@ class _Splitter:
 
 def _bounds_between(low: str, high: str, is_date: bool) -> list[str]:
     """Evenly spaced whole numbers or days, as SQL, that are above the one value and at most the other."""
-    first, last = (
-        dt.date.fromisoformat(text).toordinal() if is_date else math.floor(Decimal(text)) for text in (low, high)
-    )
+    try:
+        first, last = (
+            dt.date.fromisoformat(text).toordinal() if is_date else math.floor(Decimal(text)) for text in (low, high)
+        )
+    except (ValueError, ArithmeticError):
+        # Some databases have infinite dates and numbers, between which nothing is evenly spaced.
+        return []
     points = sorted({last - (last - first) * step // _STRETCHES for step in range(_STRETCHES)} - {first})
     return [f"{{d '{dt.date.fromordinal(point)}'}}" if is_date else str(point) for point in points]

@@ -46,3 +46,21 @@ def test_jobs_are_listed_with_their_purpose_and_can_be_run(spark, sf_dir, capsys
     assert main(["jobs"]) == main(["run", "plan_changed_tables", sf_dir]) == 0
     assert "change_kind" in capsys.readouterr().out
     assert main(["run", "no_such_job", sf_dir]) == 2
+
+
+def test_a_refresh_shows_and_copies_what_has_changed(source, warehouse, capsys):
+    number_table(source, "d.s.fresh", 1, 3)
+    for is_listed in (True, False):
+        assert main(["refresh", source.root, warehouse.root]) == 0
+        assert ("fresh" in capsys.readouterr().out) == is_listed
+    assert warehouse.table("d.s.fresh").scan().count() == 3
+
+
+def test_a_migration_into_the_catalog_can_be_queried_and_audited(spark, source, tmp_path):
+    number_table(source, "d.from_cli.t", 1, 3)
+    sides = [source.root, str(tmp_path / "lake")]
+    scope = ["--databases", "d", "--as", "spark_catalog"]
+    assert main(["migrate", *sides, *scope, "--mode", "truncate", "--destination-catalog"]) == 0
+    assert spark.table("from_cli.t").count() == 3
+    main(["audit", *sides, "d", "--as", "spark_catalog", "--destination-catalog", "--output", str(tmp_path / "audit")])
+    assert spark.read.parquet(str(tmp_path / "audit")).where("schema_name = 'from_cli'").first().status == "match"

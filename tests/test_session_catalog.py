@@ -82,3 +82,12 @@ def test_a_catalog_schema_migrates_into_a_warehouse(spark, catalog, schema, ware
     assert {outcome.source.table: outcome.reason for outcome in run.outcomes} == {"t": None, "v": "foreign_view"}
     assert len(warehouse.table("d.s.t").leaves()) == 2
     assert_same_rows(warehouse.table("d.s.t").scan(), rows)
+
+
+def test_tables_that_the_catalog_would_confuse_or_reorder_fail(spark, source, catalog, schema):
+    number_table(source, "d.s.t", 1, 3)
+    number_table(source, "d.s.T", 4, 6)
+    source.create_table("d.s.u", TableDef.of("year int, i int", partitioning=PartitionByColumns(("year",))))
+    run = migrate(source, catalog, Schemas({"d.s": str(schema)}), "append")
+    assert {outcome.source.table for outcome in run.with_status("failed")} == {"T", "u"}
+    assert_same_rows(spark.table(f"{schema}.t"), zip(span(1, 3)))
