@@ -106,14 +106,13 @@ class _SetIndex:
         frequencies = shingles.frequencies.notes(blocks, shingles.of_each_document)
         self.documents = stored(blocks.apply(shingles.described, shingles.schema, frequencies))
         self._linkable = self.documents.where(F.isnotnull("digest") & F.isnotnull("doc_id"))
-        firsts = self._linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-        self._firsts = stored(firsts)
-        self.sets = self._linkable.join(self._firsts, ["doc_id", "digest"], "left_semi")
+        same_for_all = (F.first(name).alias(name) for name in self.documents.drop("digest", "doc_id").columns)
+        self.sets = stored(self._linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *same_for_all))
 
     def copies(self) -> DataFrame:
         """A link from each document to the first one with the same set."""
         members = self._linkable.select("digest", F.col("doc_id").alias("node"))
-        linked = lookup(members, self._firsts.withColumnRenamed("doc_id", "target"), ["digest"], "inner")
+        linked = lookup(members, self.sets.select("digest", F.col("doc_id").alias("target")), ["digest"], "inner")
         return linked.where("node != target").select("node", "target", F.lit(1.0).alias("jaccard"))
 
     def hub_candidates(self) -> DataFrame:
