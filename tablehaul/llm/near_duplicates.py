@@ -87,7 +87,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Keep one row of each group of near duplicates: one with the least id. Rows with a null id all stay."""
     later = near_duplicate_groups(docs, similarity).where("doc_id != component_id").select("doc_id")
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    kept = rows.where(F.isnotnull("doc_id")).join(later, "doc_id", "left_anti")
+    # The join and the window share this shuffle, whichever way Spark decides to join.
+    kept = rows.where(F.isnotnull("doc_id")).repartition("doc_id").join(later, "doc_id", "left_anti")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
     once = kept.withColumn("place", place).where("place = 1").select("row.*")
     return once.union(docs.where(F.isnull("doc_id")))
