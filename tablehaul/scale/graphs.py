@@ -6,7 +6,8 @@ target with a single link of its own is jumped over, so a chain of n links takes
 links never grows, and a node leaves the passes as soon as no link touches it.
 
 Every pass is stored in the shared folder, which keeps plans short and survives lost executors. Its rows are the
-equations' terms: a ``node``, a ``length``, and a ``target`` unless the term is the node's best value so far.
+equations' terms: a ``node``, a ``length``, and a ``target`` unless the term is the node's best value so far. The
+passes are removed once the solution is stored.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablehaul.functions.columns import stacked
-from tablehaul.scale.scratch import materialize_and_test
+from tablehaul.scale.scratch import materialize_and_test, materialize_result
 from tablehaul.scale.skew import lookup
 from tablehaul.sources.frames import union_all
 
@@ -57,14 +58,17 @@ def longest_chain(links: DataFrame, nodes: DataFrame) -> DataFrame:
 def _solve(
     links: DataFrame, values: DataFrame, unit: Column, best: Callable[[Column], Column], keep_going: Column
 ) -> DataFrame:
-    first_terms = union_all([links.select("node", "target").distinct().withColumn("length", unit), values])
-    terms, going = materialize_and_test(first_terms, F.isnotnull("target"))
-    substitute, settled = _substitution(unit, best), []
-    while going:
-        result, going = materialize_and_test(substitute(terms), keep_going)
-        settled.append(result.where(~F.col("in_use")).select(_TERM))
-        terms = result.where("in_use").select(_TERM)
-    return union_all([terms, *settled])
+    def passes() -> DataFrame:
+        first_terms = union_all([links.select("node", "target").distinct().withColumn("length", unit), values])
+        terms, going = materialize_and_test(first_terms, F.isnotnull("target"))
+        substitute, settled = _substitution(unit, best), []
+        while going:
+            result, going = materialize_and_test(substitute(terms), keep_going)
+            settled.append(result.where(~F.col("in_use")).select(_TERM))
+            terms = result.where("in_use").select(_TERM)
+        return union_all([terms, *settled])
+
+    return materialize_result(passes)
 
 
 def _substitution(unit: Column, best: Callable[[Column], Column]) -> Callable[[DataFrame], DataFrame]:

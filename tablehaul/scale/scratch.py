@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -57,11 +57,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives the loss of executors and tells the optimizer the true size of the rows.
     """
-    spark = rows.sparkSession
-    folder = FreshFolder(FileSystem(spark), shared_folder(spark), "step-")
-    _steps.get([]).append(folder)
-    rows.write.parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return _stored_among(_steps.get([]), rows)
+
+
+def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` the rows that ``compute`` returns, and remove the tables that it materialized on the way."""
+    outer = _steps.get([])
+    with temporary_steps():
+        return _stored_among(outer, compute())
 
 
 def materialize_and_test(rows: DataFrame, condition: Column) -> tuple[DataFrame, bool]:
@@ -69,3 +72,11 @@ def materialize_and_test(rows: DataFrame, condition: Column) -> tuple[DataFrame,
     observation = Observation()
     stored = materialize(rows.observe(observation, F.count_if(condition).alias("hits")))
     return stored, observation.get["hits"] > 0
+
+
+def _stored_among(steps: list[FreshFolder], rows: DataFrame) -> DataFrame:
+    spark = rows.sparkSession
+    folder = FreshFolder(FileSystem(spark), shared_folder(spark), "step-")
+    steps.append(folder)
+    rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)

@@ -59,6 +59,10 @@ def local_path(path):
     return Path(path.removeprefix("file:"))
 
 
+def scratch_tables(spark):
+    return set(local_path(spark.conf.get("spark.checkpoint.dir")).glob("step-*"))
+
+
 def data_files(table):
     return sorted(local_path(table.data_folder).rglob("*.parquet"))
 

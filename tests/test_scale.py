@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tablehaul import InvalidRequest
 from tablehaul.scale import graphs, ordering
-from tablehaul.scale.scratch import materialize, shared_folder, temporary_steps, use_on_one_machine
+from tablehaul.scale.scratch import materialize, materialize_result, shared_folder, temporary_steps, use_on_one_machine
 from tablehaul.scale.skew import lookup
 from tablehaul.sources.frames import local_frame
 from tablehaul.stats.order import histogram
-from tests.support import assert_same_rows, local_path, plan_of
+from tests.support import assert_same_rows, local_path, plan_of, scratch_tables
 
 
 def largest_share(rows):
@@ -47,6 +47,21 @@ def test_temporary_steps_remove_only_their_own_tables(spark):
     assert kept.count() == 3 and not any(local_path(path).exists() for path in files)
 
 
+def test_a_result_outlives_its_steps_but_not_the_block_around_it(spark):
+    before = scratch_tables(spark)
+    with temporary_steps():
+        result = materialize_result(lambda: materialize(materialize(spark.range(3))))
+        assert result.count() == 3 and len(scratch_tables(spark) - before) == 1
+    assert scratch_tables(spark) == before
+
+
+def test_a_search_leaves_only_its_solution(spark):
+    before = scratch_tables(spark)
+    links = spark.range(4).selectExpr("id + 1 AS node", "id AS target")
+    assert_same_rows(graphs.longest_chain(links, spark.range(5).toDF("node")), [(n, n) for n in range(5)])
+    assert len(scratch_tables(spark) - before) == 1
+
+
 def test_a_small_table_is_broadcast_and_the_rows_stay(spark, skewed):
     plan = plan_of(lookup(skewed, local_frame(spark, [(7, "hot")], "k int, v string"), ["k"]))
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
