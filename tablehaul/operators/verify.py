@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablehaul.definitions import LEAF
 from tablehaul.functions.charsets import encode
@@ -103,6 +104,15 @@ def _both_sides(source: DataFrame, destination: DataFrame) -> DataFrame:
     return source.withColumn("_in_source", F.lit(True)).union(destination.withColumn("_in_source", F.lit(False)))
 
 
+def _holds_floats(field: T.StructField) -> bool:
+    return bool(re.search(r"\b(float|double)\b", field.dataType.simpleString()))
+
+
+def _comparable(field: T.StructField) -> Column:
+    """Spark's equality ignores the sign of zero, so a column that holds floats is compared by its text."""
+    return to_text(column(field.name), field.dataType) if _holds_floats(field) else column(field.name)
+
+
 def compare_summaries(source: DataFrame, destination: DataFrame, by: Sequence[str], digest: str) -> DataFrame:
     """Pair two sides' per-group summaries, null keys too.
 
@@ -146,14 +156,14 @@ def row_differences(source: DataFrame, destination: DataFrame) -> DataFrame:
     """Each distinct row that the sides hold a different number of times, with ``src_copies`` and ``dst_copies``.
 
     One aggregation and no join: copies of a row are counted before the shuffle, so a much-repeated row is harmless.
-    Grouping would lose the sign of zero, so columns that hold floats are grouped by their text.
+    NaN equals NaN, and the sign of zero counts.
     """
     in_source = F.col("_in_source")
-    floats = {f.name: f.dataType for f in source.schema if re.search(r"\b(float|double)\b", f.dataType.simpleString())}
+    floats = [field.name for field in source.schema if _holds_floats(field)]
     counts = F.count_if(in_source).alias("src_copies"), F.count_if(~in_source).alias("dst_copies")
     return (
         _both_sides(source, destination)
-        .groupBy(*(to_text(column(name), floats[name]) if name in floats else column(name) for name in source.columns))
+        .groupBy(*map(_comparable, source.schema))
         .agg(*counts, *(F.first(column(name)).alias(name) for name in floats))
         .where(F.col("src_copies") != F.col("dst_copies"))
         .select(*columns(source.columns), "src_copies", "dst_copies")
@@ -164,9 +174,10 @@ def column_differences(source: DataFrame, destination: DataFrame, keys: Sequence
     """For each other column, how many ``pairs`` of rows with the same key differ in it, and how many by a null.
 
     A key is paired if it has exactly one distinct row on each side, that is, if its least and greatest row are equal.
+    Values are compared as in `row_differences`.
     """
-    compared = [name for name in source.columns if name not in keys]
-    row, in_source = F.struct(*columns(compared)), F.col("_in_source")
+    compared, in_source = [name for name in source.columns if name not in keys], F.col("_in_source")
+    row = F.struct(*(_comparable(source.schema[name]).alias(name) for name in compared))
 
     def only_row(side: Column) -> Column:
         least, greatest = F.min(F.when(side, row)), F.max(F.when(side, row))

@@ -52,6 +52,13 @@ def test_exact_differences_count_copies_and_treat_nan_as_equal(spark):
     assert_same_rows(verify.row_differences(left, right), [(None, 1, 2), (1.0, 2, 0), (2.0, 0, 1)])
 
 
+def test_a_column_that_lost_the_sign_of_zero_differs(spark):
+    nan, schema = float("nan"), "id int, x double, xs array<float>"
+    left = local_frame(spark, [(1, -0.0, [-0.0]), (2, nan, [nan]), (3, 1.0, None)], schema)
+    right = local_frame(spark, [(1, 0.0, [0.0]), (2, nan, [nan]), (3, None, None)], schema)
+    assert_same_rows(verify.column_differences(left, right, ["id"]), [("x", 3, 2, 1, 0), ("xs", 3, 1, 0, 0)])
+
+
 def test_a_replica_that_has_drifted_is_found(spark):
     rows = local_frame(spark, [("a", 3), ("b", 3), ("b", 4), ("a", 4), ("a", 5), ("a", 5)], "v string, shard int")
     assert_same_rows(verify.replica_drift(rows, "shard"), [(3, 2, True), (4, 2, True), (5, 2, False)])
