@@ -2,7 +2,8 @@
 
 The corpus is read twice and never shuffled. The first pass counts its words, which tells how unlikely each n-gram of
 the benchmark is to turn up by chance. The second cuts out the passages in which a Bloom filter suspects such a seed.
-Passages are joined to items on their seeds, and Smith-Waterman alignment scores each pair that meets.
+Passages are joined to items on their seeds, and Smith-Waterman alignment scores each pair that meets. Items with the
+same words are seeded and aligned once, and each only with the words within its own reach of a seed.
 
 Words are runs of letters and digits, in lower case, so changes of case, punctuation and spacing hide nothing.
 """
@@ -17,9 +18,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablehaul.llm.support.arrays import changes, lists, offsets_of, over_windows, positions
-from tablehaul.llm.support.steps import stored, valid_text, with_fields, with_text_columns
+from tablehaul.llm.support.steps import stored, stored_result, valid_text, with_fields, with_text_columns
 from tablehaul.llm.support.texts import Texts, Words, in_chunks
 from tablehaul.scale.sizing import spread
 from tablehaul.scale.skew import lookup
@@ -27,6 +29,9 @@ from tablehaul.scale.skew import lookup
 # What an alignment earns for an equal word, and pays for a changed one and for one that either side lacks.
 MATCH, MISMATCH, GAP = 2, 1, 1
 
+# An alignment that earns anything spans at most so many times the words of its item.
+_REACH = 1 + MATCH // GAP
+
 # These bound all that is collected: the counters that words are hashed to, and the 64-bit cells of the filter.
 _WORD_COUNTERS, _FILTER_CELLS = 1 << 18, 1 << 22
 
@@ -40,7 +45,8 @@ class LeakRule:
     """What seeds an alignment, and which alignments count as a leak.
 
     A seed is ``seed_words`` words of an item that have at least ``seed_bits`` of surprise, given the corpus's words and
-    the number of items that have them. An item of ``least_words`` or more also seeds with its ``least_seeds`` rarest.
+    the number of different items that have them. An item of ``least_words`` or more also seeds with its
+    ``least_seeds`` rarest.
 
     An alignment is a leak if it earns the ``share`` of a verbatim copy's score and as much as ``least_words`` equal
     words do, or if it earns as much as ``sure_words`` do. A shorter item must be copied verbatim.
@@ -65,39 +71,23 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
     ``start_word`` to before ``end_word``. Null texts, and texts shorter than a seed, match nothing. Rows with the same
     id, null included, count as one. Other columns are ignored.
     """
-    docs = spread(docs.select("doc_id", valid_text().alias("text")))
-    items = with_text_columns(items.select("item_id", "text"), _word_lists, "item array<bigint>")
-    items = stored(items.select("item_id", "item", F.monotonically_increasing_id().alias("item_no")))
-    seeds = stored(_seeds(items, _surprise(docs, items), rule))
-
-    # A copy is aligned as a whole unless it has more than twice the words of its item.
-    margin = 2 * (items.agg(F.max(F.size("item"))).first()[0] or 0)
-    passages = _passages(docs, _seed_filter(seeds), rule.seed_words, margin)
-    passages = stored(passages.withColumn("passage_no", F.monotonically_increasing_id()))
-    hits = lookup(passages.select("passage_no", F.explode("seeds").alias("seed")), seeds, ["seed"], "inner")
-    pairs = hits.select("passage_no", "item_no").distinct().join(items, "item_no")
-    pairs = pairs.join(passages.drop("seeds"), "passage_no")
-
-    align = F.arrow_udf(_alignments, "score bigint, start bigint, end bigint").asNondeterministic()
-    aligned = with_fields(pairs, align("item", "passage"))
-    leak = F.struct(
-        "score",
-        (F.col("score") / (MATCH * F.size("item"))).alias("similarity"),
-        (F.col("first_word") + F.col("start")).alias("start_word"),
-        (F.col("first_word") + F.col("end")).alias("end_word"),
-    )
-    leaks = aligned.where(F.col("score") >= rule.least_score(F.size("item")))
-    return leaks.groupBy("doc_id", "item_id").agg(F.max(leak).alias("leak")).select("doc_id", "item_id", "leak.*")
+    items = _numbered(items)
+    leaks = _leaks(docs, items, rule).join(items.select("item_no", "item_id").distinct(), "item_no")
+    return leaks.groupBy("doc_id", "item_id").agg(F.max("leak").alias("leak")).select("doc_id", "item_id", "leak.*")
 
 
 def contamination_report(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """One row per document: ``doc_id``, whether it is ``contaminated``, and by ``n_items`` how many.
 
-    ``item_id`` and ``similarity`` are those of the closest copy; a clean document has null and zero.
+    ``item_id`` and ``similarity`` are those of the closest copy, and the greatest id wins a tie; a clean document has
+    null and zero. Items with the same id and words count as one, and documents with the same id share their findings.
     """
-    closest = F.max(F.struct("similarity", "item_id")).alias("closest")
-    leaks = find_leaks(docs, items, rule)
-    found = leaks.groupBy(F.col("doc_id").alias("leaking")).agg(F.count("*").alias("n"), closest)
+    items = _numbered(items)
+    ids = items.select("item_no", "item_id").distinct().groupBy("item_no")
+    copies = ids.agg(F.count("*").alias("copies"), F.max("item_id").alias("item_id"))
+    leaks = lookup(_leaks(docs, items, rule), copies, ["item_no"], "inner")
+    closest = F.max(F.struct("leak.similarity", "item_id")).alias("closest")
+    found = leaks.groupBy(F.col("doc_id").alias("leaking")).agg(F.sum("copies").alias("n"), closest)
     joined = docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("leaking")), "left")
     return joined.select(
         "doc_id",
@@ -109,9 +99,10 @@ def contamination_report(docs: DataFrame, items: DataFrame, rule: LeakRule = Lea
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """The rows of ``docs``, unchanged, less all whose ``doc_id`` leaks an item."""
-    leaking = stored(find_leaks(docs, items, rule).select("doc_id").distinct())
-    return docs.join(leaking, docs["doc_id"].eqNullSafe(leaking["doc_id"]), "left_anti")
+    """The rows of ``docs``, unchanged, less those whose own ``text`` leaks an item. Ids may be null or repeat."""
+    identity = F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("text"))
+    leaks = _leaks(docs.select(identity.alias("doc_id"), "text"), _numbered(items), rule)
+    return docs.join(leaks, identity == leaks["doc_id"], "left_anti")
 
 
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
@@ -133,6 +124,54 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
     return *divmod(int(best[end]), unit), end
 
 
+def _numbered(items: DataFrame) -> DataFrame:
+    """Each ``item_id`` with its words as ``item``, and an ``item_no`` that items with the same words share."""
+    items = with_text_columns(items.select("item_id", "text"), _word_lists, "item array<bigint>")
+    return stored(items.select("item_id", "item", F.xxhash64("item").alias("item_no")))
+
+
+def _leaks(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
+    """The best ``leak`` for each ``doc_id`` and ``item_no``."""
+
+    def best_alignments() -> DataFrame:
+        texts = spread(docs.select("doc_id", valid_text().alias("text")))
+        pairs = _seeded_pairs(texts, stored(items.select("item_no", "item").distinct()), rule)
+        align = F.arrow_udf(_alignments, "score bigint, start bigint, end bigint").asNondeterministic()
+        aligned = with_fields(pairs, align("item", "passage"))
+        leak = F.struct(
+            "score",
+            (F.col("score") / (MATCH * F.size("item"))).alias("similarity"),
+            (F.col("first_word") + F.col("start")).alias("start_word"),
+            (F.col("first_word") + F.col("end")).alias("end_word"),
+        )
+        leaks = aligned.where(F.col("score") >= rule.least_score(F.size("item")))
+        return leaks.groupBy("doc_id", "item_no").agg(F.max(leak).alias("leak"))
+
+    return stored_result(docs.sparkSession, best_alignments)
+
+
+def _seeded_pairs(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
+    """Each ``item`` with each ``passage`` that an alignment through a cluster of its seeds can reach."""
+    seeds = stored(_seeds(items, _surprise(docs, items), rule))
+    margin = _REACH * (items.agg(F.max(F.size("item"))).first()[0] or 0)
+    passages = _passages(docs, _seed_filter(seeds), rule.seed_words, margin)
+    passages = stored(passages.withColumn("passage_no", F.monotonically_increasing_id()))
+
+    hits = lookup(passages.select("passage_no", F.inline("seeds")), seeds, ["seed"], "inner")
+    cluster = F.expr(f"place DIV greatest(reach, {_PASSAGE_WORDS})").alias("cluster")
+    spans = hits.groupBy("passage_no", "item_no", cluster).agg(
+        F.greatest(F.min(F.col("place") - F.col("reach")), F.lit(0)).alias("skipped"),
+        F.max(F.col("place") + F.col("reach")).alias("until"),
+    )
+    reached = spans.join(passages.drop("seeds"), "passage_no").select(
+        "doc_id",
+        "item_no",
+        (F.col("first_word") + F.col("skipped")).alias("first_word"),
+        F.slice("passage", F.col("skipped") + 1, F.col("until") - F.col("skipped")).alias("passage"),
+    )
+    return lookup(reached, items, ["item_no"], "inner")
+
+
 def _alignments(items: pa.Array, passages: pa.Array) -> pa.Array:
     pairs = zip(items, passages, strict=True)
     found = [smith_waterman(item.values.to_numpy(), passage.values.to_numpy()) for item, passage in pairs]
@@ -197,7 +236,8 @@ def _seeds(items: DataFrame, surprise: np.ndarray, rule: LeakRule) -> DataFrame:
     rarest_first = Window.partitionBy("item_no").orderBy(F.desc("bits"), "seed")
     ranked = grams.withColumn("rank", F.row_number().over(rarest_first))
     among_rarest = (F.col("rank") <= rule.least_seeds) & (F.col("size") >= rule.least_words)
-    return ranked.where((F.col("bits") >= rule.seed_bits) | among_rarest).select("seed", "item_no")
+    seeds = ranked.where((F.col("bits") >= rule.seed_bits) | among_rarest)
+    return seeds.select("seed", "item_no", (_REACH * F.col("size")).alias("reach"))
 
 
 def _seed_filter(seeds: DataFrame) -> np.ndarray:
@@ -210,7 +250,11 @@ def _seed_filter(seeds: DataFrame) -> np.ndarray:
 
 
 def _passages(docs: DataFrame, cells: np.ndarray, width: int, margin: int) -> DataFrame:
-    """Each stretch of a document in which a seed may start, with ``margin`` more words on either side."""
+    """Each stretch of a document in which a seed may start, with ``margin`` more words on either side.
+
+    A stretch is no shorter than the margin, so no word is in more than three passages, however long the items are.
+    """
+    stretch = max(_PASSAGE_WORDS, margin)
 
     def of_chunk(ids: pa.Array, words: Words) -> pa.RecordBatch:
         grams = over_windows(words.hashes, width).view(np.int64)
@@ -220,17 +264,19 @@ def _passages(docs: DataFrame, cells: np.ndarray, width: int, margin: int) -> Da
             hits = hits[found[hits] >> (grams[hits] >> shift & 63) & 1 == 1]
 
         documents = np.searchsorted(words.offsets, hits, "right") - 1
-        stretches = hits - (hits - words.offsets[documents]) % _PASSAGE_WORDS
+        stretches = hits - (hits - words.offsets[documents]) % stretch
         firsts = np.flatnonzero(changes(stretches))
         documents, stretches = documents[firsts], stretches[firsts]
         starts = np.maximum(stretches - margin, words.offsets[documents])
-        ends = np.minimum(stretches + _PASSAGE_WORDS + margin, words.offsets[documents + 1])
+        ends = np.minimum(stretches + stretch + margin, words.offsets[documents + 1])
+        offsets = np.append(firsts, len(hits))
+        places = (hits - np.repeat(starts, np.diff(offsets))).astype(np.int32)
         return pa.record_batch(
             {
                 "doc_id": ids.take(documents),
                 "first_word": starts - words.offsets[documents],
                 "passage": lists(offsets_of(ends - starts), words.hashes[positions(starts, ends)].view(np.int64)),
-                "seeds": lists(np.append(firsts, len(hits)), grams[hits]),
+                "seeds": lists(offsets, pa.StructArray.from_arrays([grams[hits], places], ["seed", "place"])),
             }
         )
 
@@ -241,5 +287,5 @@ def _passages(docs: DataFrame, cells: np.ndarray, width: int, margin: int) -> Da
                 yield of_chunk(batch.column(0)[done:], _words(texts))
                 done += len(texts)
 
-    schema = f"doc_id {docs.dtypes[0][1]}, first_word bigint, passage array<bigint>, seeds array<bigint>"
-    return docs.mapInArrow(cut, schema)
+    made = "first_word bigint, passage array<bigint>, seeds array<struct<seed: bigint, place: int>>"
+    return docs.mapInArrow(cut, T.StructType([docs.schema[0], *T.StructType.fromDDL(made)]))

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from tablehaul.llm.support.texts import in_chunks
-from tablehaul.scale.scratch import materialize
+from tablehaul.scale.scratch import materialize, materialize_result
 from tablehaul.scale.sizing import spread
 
 # A word as a regular expression: a run of anything but ASCII white space.
@@ -39,6 +39,12 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Keep the rows that ``compute`` returns as `stored` does, and none of the tables that it stored on the way."""
+    with freeing_shuffles(spark):
+        return materialize_result(compute)
+
+
 def valid_text(name: str = "text") -> Column:
     """A text column in which U+FFFD stands for any bytes that are not UTF-8."""
     return F.make_valid_utf8(F.col(name).cast("string"))

@@ -62,3 +62,27 @@ def test_clean_rows_stay_as_they_are(spark):
     assert_same_rows(drop_contaminated(docs, benchmark(spark)), docs.where("doc_id > 1"))
     assert_same_rows(drop_contaminated(docs, local_frame(spark, [], ITEMS)), docs)
     assert contamination_report(docs.limit(0), benchmark(spark)).collect() == []
+
+
+def test_a_clean_row_stays_although_another_with_its_id_leaks(spark):
+    leak, clean = " ".join(FIRST), prose(400, 1)
+    docs = local_frame(spark, [(1, leak), (1, clean), (None, leak), (None, clean), (None, None)], SCHEMA)
+    assert_same_rows(drop_contaminated(docs, benchmark(spark)), [(1, clean), (None, clean), (None, None)])
+
+
+def test_copies_of_an_item_do_not_make_its_seeds_common(spark):
+    parts = [" ".join([*words(30, start), *SECOND[start : start + 15]]) for start in range(0, 60, 15)]
+    docs = documents(spark, [*parts, prose(20_000, "clean")])
+    items = local_frame(spark, [(number, " ".join(SECOND)) for number in range(3000)], ITEMS)
+    expected = dict.fromkeys(range(4), (3000, 2999, 0.25)) | {4: (0, None, 0.0)}
+    assert by_id(contamination_report(docs, items), "n_items", "item_id", "similarity") == expected
+    assert find_leaks(docs, items).count() == 4 * 3000
+
+
+def test_a_very_long_item_is_aligned_whole_beside_short_ones(spark):
+    long = words(6000, "long item")
+    texts = [[*words(30_000, 1), *long, *words(500, 2), *FIRST], [*words(700, 3), *SECOND], words(900, 4)]
+    items = benchmark(spark).union(local_frame(spark, [(6, " ".join(long))], ITEMS))
+    leaks = find_leaks(documents(spark, map(" ".join, texts)), items)
+    expected = [(0, 6, 12_000, 1.0, 30_000, 36_000), (0, 1, 80, 1.0, 36_500, 36_540), (1, 2, 120, 1.0, 700, 760)]
+    assert_same_rows(leaks, expected)
