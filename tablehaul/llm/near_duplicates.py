@@ -25,12 +25,15 @@ from tablehaul.functions.columns import all_of
 from tablehaul.llm.support.arrays import changes, lists, mix, offsets_of, over_windows
 from tablehaul.llm.support.blocks import BLOCK_BYTES, Block, Blocks
 from tablehaul.llm.support.components import connected_components
-from tablehaul.llm.support.steps import stored
+from tablehaul.llm.support.steps import stored, stored_result
 from tablehaul.llm.support.tallies import Tally
 from tablehaul.llm.support.texts import Texts
 from tablehaul.scale.skew import lookup
 from tablehaul.sources.frames import union_all
 
+# The holders of a prefix token are paired in tiles of about this many, as far as there are tasks for them.
+TILE_HOLDERS = 256
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -56,19 +59,7 @@ def near_duplicate_groups(
     Ids are whole numbers. Rows with the same id count as linked. A row with a null id links with nothing, and its
     component is null. Other columns are ignored.
     """
-    index = _SetIndex(docs, similarity, block_bytes)
-    first_links = stored(index.verified(index.hub_candidates()).select("node", "target"))
-    first_components = connected_components(first_links)
-    links = [
-        first_components.withColumnRenamed("component", "target"),
-        index.verified(index.candidates_across(first_components)),
-        index.copies(),
-    ]
-    components = connected_components(stored(union_all(links).select("node", "target")))
-    labelled = index.documents.join(components, F.col("doc_id") == F.col("node"), "left")
-    return labelled.select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
-    )
+    return stored_result(docs.sparkSession, lambda: _groups(_SetIndex(docs, similarity, block_bytes)))
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -131,19 +122,18 @@ class _SetIndex:
         labelled = self.sets.join(components, F.col("doc_id") == F.col("node"), "left")
         postings = self._postings(labelled, F.coalesce("component", "doc_id").alias("component"))
         extremes = [F.min("least_size").alias("least_size"), F.max("most_reach").alias("most_reach")]
+        crowd = [F.sum("members").alias("holders"), F.max_by("component", "members").alias("largest")]
         tokens = (
             postings.withColumnsRenamed({"size": "least_size", "reach": "most_reach"})
             .groupBy("token", "component")
-            .agg(F.count("*").alias("holders"), *extremes)
+            .agg(F.count("*").alias("members"), *extremes)
             .groupBy("token")
-            .agg(F.count("*").alias("components"), F.max_by("component", "holders").alias("largest"), *extremes)
+            .agg(F.count("*").alias("components"), *crowd, *extremes)
             .where("components > 1")
         )
         hopeful = lookup(postings, tokens, ["token"], "inner").where("reach >= least_size AND size <= most_reach")
         outsider = (F.col("component") != F.col("largest")).alias("outsider")
-        hopeful = stored(hopeful.select(*postings.columns, outsider))
-        others = hopeful.withColumnsRenamed({name: f"other_{name}" for name in hopeful.columns if name != "token"})
-        met = hopeful.where("outsider").join(others, "token")
+        met = _met_in_tiles(stored(hopeful.select(*postings.columns, "holders", outsider)))
         return _pairs(met.where("NOT other_outsider OR component < other_component"))
 
     def verified(self, candidates: DataFrame) -> DataFrame:
@@ -164,6 +154,32 @@ class _SetIndex:
         return tokens.withColumn("reach", reach).drop("n_shared", "place")
 
 
+def _groups(index: _SetIndex) -> DataFrame:
+    first_links = stored(index.verified(index.hub_candidates()).select("node", "target"))
+    first_components = connected_components(first_links)
+    links = [
+        first_components.withColumnRenamed("component", "target"),
+        index.verified(index.candidates_across(first_components)),
+        index.copies(),
+    ]
+    components = connected_components(stored(union_all(links).select("node", "target")))
+    labelled = index.documents.join(components, F.col("doc_id") == F.col("node"), "left")
+    return labelled.select(
+        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
+    )
+
+
+def _met_in_tiles(postings: DataFrame) -> DataFrame:
+    """Each ``outsider`` with all ``holders`` of its token. These are dealt into tiles, which it visits one by one."""
+    tasks = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = F.least(F.ceil(F.col("holders") / TILE_HOLDERS), F.lit(tasks))
+    visitors = postings.where("outsider").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    others = postings.withColumn("tile", F.pmod(F.xxhash64("doc_id"), tiles))
+    others = others.withColumnsRenamed({name: f"other_{name}" for name in postings.columns if name != "token"})
+    # Few postings can make many pairs, so Spark must not size these tasks by their input.
+    return visitors.repartition(tasks, "token", "tile").join(others, ["token", "tile"])
+
+
 def _pairs(met: DataFrame) -> DataFrame:
     within_reach = met.where("doc_id != other_doc_id AND size <= other_reach AND other_size <= reach")
     ids = "doc_id", "other_doc_id"

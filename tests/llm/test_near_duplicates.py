@@ -1,13 +1,14 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from tablehaul.llm import Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
+from tablehaul.llm import Similarity, drop_near_duplicates, near_duplicate_groups, near_duplicates, similar_pairs
 from tablehaul.llm.support.components import connected_components
 from tablehaul.sources.frames import local_frame
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, SCHEMA, by_id, documents, prose, with_clashing_columns, words
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, scratch_tables
 
 
 def families(seed):
@@ -27,8 +28,13 @@ def families(seed):
 TEXTS = [*families(1), *ODD_TEXTS, *ODD_TEXTS, "Ab\tCd", "ab cd ", "É", "é", "a a a a", "a a a a a"]
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(words=2, percent=50, orders=4)], ids=str)
-def test_groups_and_pairs_are_those_of_brute_force(spark, similarity):
+@pytest.mark.parametrize(
+    ("similarity", "tile_holders"),
+    [(Similarity(), near_duplicates.TILE_HOLDERS), (Similarity(words=2, percent=50, orders=4), 2)],
+    ids=str,
+)
+def test_groups_and_pairs_are_those_of_brute_force(spark, monkeypatch, similarity, tile_holders):
+    monkeypatch.setattr(near_duplicates, "TILE_HOLDERS", tile_holders)
     sets = [brute_force.shingles(text, similarity.words) for text in TEXTS]
     links = brute_force.similar(sets, similarity.percent)
     components = brute_force.least_reachable(range(len(sets)), links)
@@ -45,7 +51,17 @@ def test_groups_and_pairs_are_those_of_brute_force(spark, similarity):
 def test_exactly_the_threshold_links(spark):
     first, second = words(104, 1), words(104, 2)
     texts = [" ".join(text) for text in (first, first[:79], second, second[:78])]
+    before = scratch_tables(spark)
     assert by_id(near_duplicate_groups(documents(spark, texts)), "component_id") == {0: 0, 1: 0, 2: 2, 3: 3}
+    assert len(scratch_tables(spark) - before) == 1
+
+
+def test_the_pairs_of_a_hot_token_are_shared_among_tasks(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    postings = spark.range(3000).selectExpr("id AS doc_id", "id DIV 3000 AS token", "id > 0 AS outsider")
+    met = near_duplicates._met_in_tiles(postings.withColumn("holders", F.lit(3000)))
+    sizes = [count for _, count in met.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2999 * 3000 and max(sizes) < sum(sizes) / 2
 
 
 def test_a_large_group_of_near_copies_is_found_whole(spark, configure):
