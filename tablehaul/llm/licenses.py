@@ -54,55 +54,87 @@ def read_licenses(spark: SparkSession, folder: str, category: str | None = None)
 
 
 def find_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
-    """One row for each whole text, and each whole line, that is a known text.
+    """One row for each whole text, whole paragraph and whole line that is a known text.
 
-    A row has the ``doc_id``, the ``line_no`` (from 1, or 0 for the whole text), the ``license_id`` and its
-    ``category``. Null and blank texts match nothing, on either side. A text that the catalogue lists under two
-    licences gives two rows.
+    Blank lines set paragraphs apart, so the comment that heads a source file is one. A row has the ``doc_id``, the
+    first ``line_no`` (from 1, or 0 for the whole text), the ``license_id`` and its ``category``. Null and blank texts
+    match nothing, on either side. A text that the catalogue lists under two licences gives two rows.
     """
-    catalogue = known_licenses(docs.sparkSession) if catalogue is None else catalogue
-    known = catalogue.select(_digests(F.col("text"))[0].alias("digest"), "license_id", "category")
-    known = stored(known.distinct()).where(F.isnotnull("digest"))
-    units = spread(docs.select("doc_id", "text")).select(
-        "doc_id", F.posexplode(_digests(F.col("text"))).alias("line_no", "digest")
-    )
-    return lookup(units, known, ["digest"], "inner").drop("digest")
+    return _matches(docs, catalogue).select("doc_id", "line_no", "license_id", "category")
 
 
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """One row per row of ``docs``: its ``doc_id`` and the sorted ``licenses`` that `find_licenses` finds for that id.
 
-    The lines of a text that is a licence as a whole do not count on their own. ``license_id`` and ``category`` are
-    those of the most restrictive licence, and null without any. A category that is not in `CATEGORIES` counts as the
-    most restrictive. Rows with the same id, null included, share their findings.
+    The parts of a text or paragraph that is a licence as a whole do not count on their own. ``license_id`` and
+    ``category`` are those of the most restrictive licence, and null without any. A category that is not in `CATEGORIES`
+    counts as the most restrictive. Rows with the same id, null included, share their findings.
     """
     rank = F.nullif(F.array_position(F.lit(list(CATEGORIES)), F.col("category")), F.lit(0))
     is_whole = F.col("line_no") == 0
     strictest = F.max(F.struct(is_whole, F.coalesce(rank, F.lit(len(CATEGORIES) + 1)), "license_id", "category"))
     of_whole = F.collect_set(F.when(is_whole, F.col("license_id")))
     named = F.when(F.bool_or(is_whole), of_whole).otherwise(F.collect_set("license_id"))
-    found = find_licenses(docs, catalogue).groupBy(F.col("doc_id").alias("found_in"))
+    found = _largest_in_paragraphs(_matches(docs, catalogue)).groupBy(F.col("doc_id").alias("found_in"))
     found = found.agg(F.sort_array(named).alias("licenses"), strictest.alias("strictest"))
     joined = docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("found_in")), "left")
     licenses = F.coalesce("licenses", F.array()).alias("licenses")
     return joined.select("doc_id", "strictest.license_id", "strictest.category", licenses)
 
 
-def _digests(text: Column) -> Column:
-    """The digest of a whole text, followed by those of its lines. Where nothing is left of one, it is null."""
+def _matches(docs: DataFrame, catalogue: DataFrame | None) -> DataFrame:
+    catalogue = known_licenses(docs.sparkSession) if catalogue is None else catalogue
+    wording = bind(F.flatten(_paragraphs(F.col("text"))), _joined)
+    known = catalogue.select(bind(wording, _digest).alias("digest"), "license_id", "category")
+    known = stored(known.distinct()).where(F.isnotnull("digest"))
+    starts = spread(docs.select("doc_id", "text")).select(
+        "doc_id", F.posexplode(bind(_paragraphs(F.col("text")), _units)).alias("line_no", "units")
+    )
+    digests = F.posexplode("units.digests").alias("extent", "digest")
+    return lookup(starts.select("doc_id", "line_no", "units.paragraph", digests), known, ["digest"], "inner")
+
+
+def _largest_in_paragraphs(matches: DataFrame) -> DataFrame:
+    """Leave out the lines of each paragraph that matches as a whole."""
+    match = F.struct("extent", "license_id", "category")
+    paragraphs = matches.groupBy("doc_id", "paragraph").agg(
+        F.min("line_no").alias("line_no"), F.max("extent").alias("largest"), F.collect_set(match).alias("matches")
+    )
+    largest = F.filter("matches", lambda found: found["extent"] == F.col("largest"))
+    return paragraphs.select("doc_id", "line_no", F.inline(largest))
 
-    def units(lines: Column) -> Column:
-        # Beside a licence, "all rights reserved" is a part of the copyright line. On its own it is the statement.
-        whole = F.coalesce(F.nullif(F.array_join(F.array_remove(lines, _RESERVED), ""), F.lit("")), F.array_max(lines))
-        return F.array_prepend(lines, whole)
 
-    def digest(unit: Column) -> Column:
-        return F.when(unit != "", F.unhex(F.md5(replace_all(unit, EQUIVALENT_SPELLINGS))))
+def _units(paragraphs: Column) -> Column:
+    """The whole text's digest, and then for each line its own and that of a longer paragraph that it opens."""
 
-    return F.transform(bind(_canonical_lines(text), units), digest)
+    def starting(paragraph: Column, *digests: Column) -> Column:
+        return F.struct(paragraph.alias("paragraph"), F.array(*digests).alias("digests"))
 
+    def of_paragraph(lines: Column, number: Column) -> Column:
+        is_longer = F.size(F.array_remove(F.array_remove(lines, ""), _RESERVED)) > 1
+        whole = F.when(is_longer, bind(_joined(lines), _digest))
+        return F.transform(lines, lambda line, place: starting(number, _digest(line), F.when(place == 0, whole)))
 
-def _canonical_lines(text: Column) -> Column:
+    text = starting(F.lit(-1), bind(bind(F.flatten(paragraphs), _joined), _digest))
+    return F.array_prepend(F.flatten(F.transform(paragraphs, of_paragraph)), text)
+
+
+def _joined(lines: Column) -> Column:
+    """Beside a licence, "all rights reserved" is a part of the copyright line. On its own it is the statement."""
+    stated = F.array_join(F.array_remove(lines, _RESERVED), "")
+    return F.coalesce(F.nullif(stated, F.lit("")), F.array_max(lines))
+
+
+def _digest(unit: Column) -> Column:
+    return F.when(unit != "", F.unhex(F.md5(replace_all(unit, EQUIVALENT_SPELLINGS))))
+
+
+def _paragraphs(text: Column) -> Column:
+    """The canonical lines of each paragraph. The blank line that ends one is its last."""
     plain = replace_all(F.lower(text), {"\r\n": "\n", "\r": "\n", "&": "and"})
-    plain = F.regexp_replace(plain, rf"(?md)^{_NOT_WORD}*+(?:{_COPYRIGHT}|{_LIST_NUMBER})", "")
+    return F.transform(F.split(plain, r"(?md)^\h*+\n"), _canonical_lines)
+
+
+def _canonical_lines(paragraph: Column) -> Column:
+    plain = F.regexp_replace(paragraph, rf"(?md)^{_NOT_WORD}*+(?:{_COPYRIGHT}|{_LIST_NUMBER})", "")
     return F.split(F.regexp_replace(plain, rf"{_VERSION}|[^\p{{L}}\p{{N}}\n]", ""), "\n")

@@ -51,6 +51,21 @@ def test_notices_are_found_on_any_line_and_the_strictest_is_named(spark):
     assert_same_rows(scan_licenses(docs), [(0, "CC-BY-NC-4.0", "restricted", ["CC-BY-NC-4.0", "MIT"])])
 
 
+def test_headers_and_wrapped_notices_are_found_within_other_text(spark):
+    lines = ["Copyright 2020 Example Org. All Rights Reserved.", "", *textwrap.wrap(full_text("Apache-2.0"), 70)]
+    header = "\n".join(f"# {line}" for line in lines)
+    texts = [
+        f"{header}\n\nimport sys\n",
+        f"\n{prose(30, 1)}\r\n \r\n\r\nThis work is licensed under\r\nCC BY-SA 4.0.\r\n\r\n{prose(30, 2)}",
+        f"{header}\n\nimport sys\n# All rights reserved.",
+        f"{header}\n# Not for commercial use.\n\nimport sys\n",
+    ]
+    docs = documents(spark, texts)
+    expected = [["Apache-2.0"], ["CC-BY-SA-4.0"], ["Apache-2.0", RESERVED], [RESERVED]]
+    assert by_id(scan_licenses(docs), "licenses") == dict(enumerate(expected))
+    assert_same_rows(find_licenses(docs.where("doc_id = 1")), [(1, 5, "CC-BY-SA-4.0", "copyleft")])
+
+
 def test_a_folder_of_texts_extends_the_catalogue(spark, tmp_path):
     (tmp_path / "House-1.0.txt").write_text("Use it in the house,\nand nowhere else.\n")
     (tmp_path / "Blank.txt").write_text("...")
