@@ -37,8 +37,10 @@ EQUIVALENT_SPELLINGS = {
 _RESERVED = "allrightsreserved"
 _NOT_WORD = r"[^\p{L}\p{N}\n©(]"
 _COPYRIGHT = r"(?:copyright\h*+(?:\(c\)|©|\d{4}|[<\[])|©|\(c\)\h*+\d{4}).*?(?=all rights reserved|$)"
-_LIST_NUMBER = r"\(?(?:\d{1,2}|[a-h])[.)](?=\h)"
-_VERSION = r"(?:version|v\.?)\h?(?=\d)|\.0\b"
+_LIST_NUMBER = r"\(?(?:\d{1,2}|[a-h])[.)]"
+_RUN_IN_NUMBER = rf"[.:;](?<!\bv\.)\h++{_LIST_NUMBER}(?!\S)"
+_MINOR_ZERO = r"\.0\b"
+_VERSION_WORD = r"v(?:ersion)?(?=\d)"
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -126,7 +128,9 @@ def _joined(lines: Column) -> Column:
 
 
 def _digest(unit: Column) -> Column:
-    return F.when(unit != "", F.unhex(F.md5(replace_all(unit, EQUIVALENT_SPELLINGS))))
+    """Spellings of several words, such as "version 2", are settled only here, since a line may end within them."""
+    spelled = F.regexp_replace(replace_all(unit, EQUIVALENT_SPELLINGS), _VERSION_WORD, "")
+    return F.when(unit != "", F.unhex(F.md5(spelled)))
 
 
 def _paragraphs(text: Column) -> Column:
@@ -136,5 +140,5 @@ def _paragraphs(text: Column) -> Column:
 
 
 def _canonical_lines(paragraph: Column) -> Column:
-    plain = F.regexp_replace(paragraph, rf"(?md)^{_NOT_WORD}*+(?:{_COPYRIGHT}|{_LIST_NUMBER})", "")
-    return F.split(F.regexp_replace(plain, rf"{_VERSION}|[^\p{{L}}\p{{N}}\n]", ""), "\n")
+    plain = F.regexp_replace(paragraph, rf"(?md)^{_NOT_WORD}*+(?:{_COPYRIGHT}|{_LIST_NUMBER}(?=\h))", "")
+    return F.split(F.regexp_replace(plain, rf"{_RUN_IN_NUMBER}|{_MINOR_ZERO}|[^\p{{L}}\p{{N}}\n]", ""), "\n")

@@ -10,6 +10,8 @@ from tablehaul.sources.frames import local_frame
 from tests.llm.corpus import ODD_TEXTS, SCHEMA, by_id, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows
 
+WHOLE_WORDS = {"break_long_words": False, "break_on_hyphens": False}
+
 
 def full_text(wanted):
     return next(text for license_id, _, text in wordings() if license_id == wanted and "\n" in text)
@@ -45,6 +47,15 @@ def test_every_known_text_names_its_own_licence_alone(spark):
     assert found == {number: [license_id] for number, (license_id, *_) in enumerate(known)}
 
 
+def test_it_does_not_matter_where_lines_are_wrapped(spark):
+    cases = {
+        "\n".join(f" * {line}" for line in textwrap.wrap(full_text(license_id), width, **WHOLE_WORDS)): [license_id]
+        for license_id in sorted({license_id for license_id, _, text in wordings() if "\n" in text})
+        for width in range(20, 100)
+    }
+    assert by_id(scan_licenses(documents(spark, cases)), "licenses") == dict(enumerate(cases.values()))
+
+
 def test_notices_are_found_on_any_line_and_the_strictest_is_named(spark):
     docs = documents(spark, [f"Licensed under CC BY-NC 4.0.\n\n{prose(100_000, 1)}\nReleased under the MIT License."])
     assert_same_rows(find_licenses(docs), [(0, 1, "CC-BY-NC-4.0", "restricted"), (0, 4, "MIT", "permissive")])
