@@ -61,15 +61,41 @@ language governing permissions and limitations under the License."""
 _MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
 MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
 
+_ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be
+held liable for any damages arising from the use of this software.
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it
+and redistribute it freely, subject to the following restrictions:
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software. If
+you use this software in a product, an acknowledgment in the product documentation would be appreciated but is not
+required.
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original
+software.
+3. This notice may not be removed or altered from any source distribution."""
+
 _TEXTS = {
     "MIT": _MIT,
     "ISC": _ISC,
     "BSD-2-Clause": _BSD.format(""),
     "BSD-3-Clause": _BSD.format(_NO_ENDORSEMENT),
+    "Zlib": _ZLIB,
     "Apache-2.0": _APACHE_HEADER,
     "MPL-2.0": _MPL_HEADER,
 }
 
+# The three paragraphs of the GNU header, and the addresses with which the last has ended over the years.
+_GNU_HEADER = (
+    """This {work} is free software: you can redistribute it and/or modify it under the terms of the {name} as published
+    by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.""",
+    """This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+    warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details.""",
+    "You should have received a copy of the {name} along with this {work}. If not, {address}.",
+)
+_GNU_ADDRESSES = (
+    "see <https://www.gnu.org/licenses/>",
+    "write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+    "write to the Free Software Foundation, Inc., 59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+)
+
 # The GNU licences with their versions, and the terms of which the Creative Commons licences are made.
 _GNU = {"GPL": ("General", "2.0", "3.0"), "LGPL": ("Lesser General", "2.1", "3.0"), "AGPL": ("Affero General", "3.0")}
 _COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
@@ -88,18 +114,29 @@ def wordings() -> Iterator[tuple[str, str, str]]:
         if license_id in _TEXTS:
             texts += [f"{title}\n{_TEXTS[license_id]}" for title in ("", names[0], f"The {names[0]} ({license_id})")]
         yield from ((license_id, category, text) for text in texts)
+    for (license_id, name, version), work in product(_gnu_licenses(), ("program", "library")):
+        headers = (
+            "\n".join(_GNU_HEADER[:paragraphs]).format(work=work, name=name, version=version, address=address)
+            for paragraphs, address in product((3, 2, 1), _GNU_ADDRESSES)
+        )
+        yield from ((f"{license_id}-or-later", "copyleft", text) for text in dict.fromkeys(headers))
+
+
+def _gnu_licenses() -> Iterator[tuple[str, str, str]]:
+    for family, (kind, *versions) in _GNU.items():
+        yield from ((f"{family}-{version}", f"GNU {kind} Public License", version) for version in versions)
 
 
 def _licenses() -> Iterator[tuple[str, str, list[str]]]:
-    for license_id in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause"):
+    for license_id in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Zlib"):
         yield license_id, "permissive", [f"{license_id} License"]
     yield "Apache-2.0", "permissive", ["Apache License, Version 2.0"]
     yield "MPL-2.0", "copyleft", ["Mozilla Public License, Version 2.0"]
     yield "Unlicense", "public_domain", []
     yield "CC0-1.0", "public_domain", ["CC0", "CC0 1.0 Universal"]
-    for family, (kind, *versions) in _GNU.items():
-        for version in versions:
-            yield f"{family}-{version}", "copyleft", [f"GNU {kind} Public License, version {version}"]
+    for license_id, name, version in _gnu_licenses():
+        for suffix, words in {"": "", "-only": " only", "-or-later": " or later"}.items():
+            yield license_id + suffix, "copyleft", [f"{name}, version {version}{words}"]
     for (terms, category), version in product(_COMMONS.items(), ("3.0", "4.0")):
         name = f"Creative Commons {'-'.join(map(_COMMONS_TERMS.get, terms.split('-')))} {version}"
         yield f"CC-{terms}-{version}", category, [name, f"{name} International License"]

@@ -77,6 +77,21 @@ def test_headers_and_wrapped_notices_are_found_within_other_text(spark):
     assert_same_rows(find_licenses(docs.where("doc_id = 1")), [(1, 5, "CC-BY-SA-4.0", "copyleft")])
 
 
+def test_gnu_headers_and_identifiers_are_copyleft(spark):
+    grant = (
+        "# This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser\n"
+        "# General Public License as published by the Free Software Foundation; either version\n"
+        "# 2.1 of the License, or (at your option) any later version."
+    )
+    cases = {
+        f"# Copyright (C) 2004 Example Org\n{grant}\n\nimport sys\n": ("LGPL-2.1-or-later", "copyleft"),
+        grant.replace("you can", "you cannot"): (None, None),
+        "/* SPDX-License-Identifier: GPL-2.0-only */": ("GPL-2.0-only", "copyleft"),
+        "# SPDX-License-Identifier: AGPL-3.0-or-later": ("AGPL-3.0-or-later", "copyleft"),
+    }
+    assert by_id(scan_licenses(documents(spark, cases)), "license_id", "category") == dict(enumerate(cases.values()))
+
+
 def test_a_folder_of_texts_extends_the_catalogue(spark, tmp_path):
     (tmp_path / "House-1.0.txt").write_text("Use it in the house,\nand nowhere else.\n")
     (tmp_path / "Blank.txt").write_text("...")
