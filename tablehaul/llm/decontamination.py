@@ -1,7 +1,8 @@
 """Finding copies of benchmark items in training text, edited ones too: seed with rare n-grams, then align.
 
-The corpus is read twice and never shuffled. The first pass counts its words, which tells how unlikely each n-gram of
-the benchmark is to turn up by chance. The second cuts out the passages in which a Bloom filter suspects such a seed.
+The corpus is read twice and never shuffled. The first pass counts its words, less those that may be copied from an
+item, which tells how unlikely each n-gram of the benchmark is to turn up by chance. Rare n-grams are seeds, and so is
+the rarest in each stretch of an item. The second pass cuts out the passages in which a Bloom filter suspects a seed.
 Passages are joined to items on their seeds, and Smith-Waterman alignment scores each pair that meets. Items with the
 same words are seeded and aligned once, and each only with the words within its own reach of a seed.
 
@@ -45,8 +46,11 @@ class LeakRule:
     """What seeds an alignment, and which alignments count as a leak.
 
     A seed is ``seed_words`` words of an item that have at least ``seed_bits`` of surprise, given the corpus's words and
-    the number of different items that have them. An item of ``least_words`` or more also seeds with its
-    ``least_seeds`` rarest.
+    the number of different items that have them. Copies of an item do not make its words any less surprising.
+
+    An item of ``least_words`` or more also seeds, whatever their bits, with its ``least_seeds`` rarest, with as many
+    that do not overlap, and with the rarest of every stretch that is long enough to be a leak. So a verbatim leak is
+    always found, and an edited one if it leaves any seed intact.
 
     An alignment is a leak if it earns the ``share`` of a verbatim copy's score and as much as ``least_words`` equal
     words do, or if it earns as much as ``sure_words`` do. A shorter item must be copied verbatim.
@@ -152,7 +156,7 @@ def _leaks(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
 
 def _seeded_pairs(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
     """Each ``item`` with each ``passage`` that an alignment through a cluster of its seeds can reach."""
-    seeds = stored(_seeds(items, _surprise(docs, items), rule))
+    seeds = stored(_seeds(items, _surprise(docs, items, rule.seed_words), rule))
     margin = _REACH * (items.agg(F.max(F.size("item"))).first()[0] or 0)
     passages = _passages(docs, _seed_filter(seeds), rule.seed_words, margin)
     passages = stored(passages.withColumn("passage_no", F.monotonically_increasing_id()))
@@ -193,17 +197,25 @@ def _word_lists(column: pa.Array) -> dict:
     return {"item": lists(words.offsets, words.hashes.view(np.int64))}
 
 
-def _surprise(docs: DataFrame, items: DataFrame) -> np.ndarray:
-    """For each word counter that the items use, the bits of surprise of meeting one of its words in the corpus."""
+def _surprise(docs: DataFrame, items: DataFrame, width: int) -> np.ndarray:
+    """For each word counter that the items use, the bits of surprise of meeting one of its words in the corpus.
+
+    Words within an n-gram of an item add only to the total, or an item would lose seeds the more it is leaked.
+    """
+    cells = _seed_filter(stored(_n_grams(items, np.zeros(_WORD_COUNTERS, np.float16), width).select("seed")))
     counters = items.select(F.explode("item").alias("word")).select(F.pmod("word", _WORD_COUNTERS)).distinct()
     used = counters.toArrow().column(0).to_numpy()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_WORD_COUNTERS, np.int64)
+        counts, total = np.zeros(_WORD_COUNTERS, np.int64), 0
         for batch in batches:
             for texts in in_chunks(batch["text"]):
-                counts += np.bincount(_words(texts).hashes.view(np.int64) % _WORD_COUNTERS, minlength=_WORD_COUNTERS)
-        yield pa.record_batch({"counter": np.append(used, -1), "words": np.append(counts[used], counts.sum())})
+                words = _words(texts)
+                _, hits = _suspects(words, cells, width)
+                uncopied = np.delete(words.hashes, positions(hits, hits + width))
+                counts += np.bincount(uncopied.view(np.int64) % _WORD_COUNTERS, minlength=_WORD_COUNTERS)
+                total += len(words.hashes)
+        yield pa.record_batch({"counter": np.append(used, -1), "words": np.append(counts[used], total)})
 
     partial = docs.select("text").mapInArrow(count, "counter bigint, words bigint")
     sums = partial.groupBy("counter").agg(F.sum("words").alias("words")).toArrow()
@@ -212,8 +224,8 @@ def _surprise(docs: DataFrame, items: DataFrame) -> np.ndarray:
     return np.log2((counts[-1] + len(used)) / counts[:-1]).astype(np.float16)
 
 
-def _seeds(items: DataFrame, surprise: np.ndarray, rule: LeakRule) -> DataFrame:
-    width = rule.seed_words
+def _n_grams(items: DataFrame, surprise: np.ndarray, width: int) -> DataFrame:
+    """The n-gram at each ``place`` of each item as a possible ``seed``, with its ``bits`` of surprise."""
 
     def n_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -224,20 +236,38 @@ def _seeds(items: DataFrame, surprise: np.ndarray, rule: LeakRule) -> DataFrame:
                 {
                     "item_no": np.repeat(batch["item_no"].to_numpy(), counts),
                     "size": np.repeat(sizes, counts),
+                    "place": starts - np.repeat(offsets[:-1], counts),
                     "seed": over_windows(words.view(np.uint64), width)[starts].view(np.int64),
                     "bits": surprise[words[starts[:, None] + np.arange(width)] % _WORD_COUNTERS].sum(1, dtype=float),
                 }
             )
 
-    schema = "item_no bigint, size int, seed bigint, bits double"
-    grams = items.select("item_no", "item").mapInArrow(n_grams, schema).distinct()
-    holders = grams.groupBy("seed").agg(F.count("*").alias("holders"))
+    schema = "item_no bigint, size int, place bigint, seed bigint, bits double"
+    return items.select("item_no", "item").mapInArrow(n_grams, schema)
+
+
+def _seeds(items: DataFrame, surprise: np.ndarray, rule: LeakRule) -> DataFrame:
+    width, place, size = rule.seed_words, F.col("place"), F.col("size")
+    grams = _n_grams(items, surprise, width)
+    holders = grams.groupBy("seed").agg(F.count_distinct("item_no").alias("holders"))
     grams = lookup(grams, holders, ["seed"], "inner").withColumn("bits", F.col("bits") - F.log2("holders"))
-    rarest_first = Window.partitionBy("item_no").orderBy(F.desc("bits"), "seed")
-    ranked = grams.withColumn("rank", F.row_number().over(rarest_first))
-    among_rarest = (F.col("rank") <= rule.least_seeds) & (F.col("size") >= rule.least_words)
-    seeds = ranked.where((F.col("bits") >= rule.seed_bits) | among_rarest)
-    return seeds.select("seed", "item_no", (_REACH * F.col("size")).alias("reach"))
+
+    item, rarest = Window.partitionBy("item_no"), F.max_by("seed", F.struct("bits", "seed"))
+    rank = F.dense_rank().over(item.orderBy(F.desc("bits"), "seed"))
+    rare = F.when((F.col("bits") >= rule.seed_bits) | (rank <= rule.least_seeds), F.col("seed"))
+
+    stretch = max(min(rule.least_words, rule.sure_words), width)
+    of_stretch = F.when(place + stretch <= size, rarest.over(item.orderBy("place").rowsBetween(0, stretch - width)))
+
+    # Seeds that lie within different parts of an item share no word, so one edit spoils at most one of them.
+    parts = F.least(F.floor(size / width), F.lit(max(rule.least_seeds, 1)))
+    first_part, last_part = (F.floor(word * parts / size) for word in (place, place + width - 1))
+    grams = grams.withColumn("part", F.when(first_part == last_part, first_part))
+    of_part = F.when(F.isnotnull("part"), rarest.over(Window.partitionBy("item_no", "part")))
+
+    chosen = grams.withColumn("seeds", F.array_compact(F.array(rare, of_stretch, of_part)))
+    chosen = chosen.where((F.col("bits") >= rule.seed_bits) | (size >= rule.least_words))
+    return chosen.select(F.explode("seeds").alias("seed"), "item_no", (_REACH * size).alias("reach")).distinct()
 
 
 def _seed_filter(seeds: DataFrame) -> np.ndarray:
@@ -249,6 +279,16 @@ def _seed_filter(seeds: DataFrame) -> np.ndarray:
     return cells
 
 
+def _suspects(words: Words, cells: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all n-grams, and the places of those that the filter lets through."""
+    grams = over_windows(words.hashes, width).view(np.int64)
+    found = cells[grams & len(cells) - 1]
+    hits = np.flatnonzero((found != 0) & words.window_mask(width)[: len(grams)])
+    for shift in _FILTER_SHIFTS:
+        hits = hits[found[hits] >> (grams[hits] >> shift & 63) & 1 == 1]
+    return grams, hits
+
+
 def _passages(docs: DataFrame, cells: np.ndarray, width: int, margin: int) -> DataFrame:
     """Each stretch of a document in which a seed may start, with ``margin`` more words on either side.
 
@@ -257,12 +297,7 @@ def _passages(docs: DataFrame, cells: np.ndarray, width: int, margin: int) -> Da
     stretch = max(_PASSAGE_WORDS, margin)
 
     def of_chunk(ids: pa.Array, words: Words) -> pa.RecordBatch:
-        grams = over_windows(words.hashes, width).view(np.int64)
-        found = cells[grams & len(cells) - 1]
-        hits = np.flatnonzero((found != 0) & words.window_mask(width)[: len(grams)])
-        for shift in _FILTER_SHIFTS:
-            hits = hits[found[hits] >> (grams[hits] >> shift & 63) & 1 == 1]
-
+        grams, hits = _suspects(words, cells, width)
         documents = np.searchsorted(words.offsets, hits, "right") - 1
         stretches = hits - (hits - words.offsets[documents]) % stretch
         firsts = np.flatnonzero(changes(stretches))

@@ -55,6 +55,24 @@ def test_an_item_that_many_documents_leak_is_found_in_all(spark, configure):
     assert by_id(report, "contaminated", "n_items") == expected
 
 
+def test_edited_and_partial_copies_of_a_widely_leaked_item_are_found(spark):
+    # The edits are made up for the test.
+    edited = [["other" if place % 4 == gap else word for place, word in enumerate(FIRST)] for gap in range(4)]
+    copies = [*edited, *(FIRST[start : start + 13] for start in range(28))]
+    others = [[*words(10, number), *(FIRST if number % 3 == 0 else [])] for number in range(600)]
+    leaks = find_leaks(documents(spark, map(" ".join, [*copies, *others])), benchmark(spark))
+    expected = {number: local_alignment_score(FIRST, copy) for number, copy in enumerate(copies)}
+    assert by_id(leaks, "score") == expected | {len(copies) + number: 80 for number in range(0, 600, 3)}
+
+
+def test_every_stretch_of_an_item_of_common_words_is_found(spark):
+    long, short = words(50, "long", vocabulary=100), words(16, "short", vocabulary=100)
+    texts = [*(long[start : start + 13] for start in range(38)), *(short[start : start + 8] for start in range(9))]
+    docs = documents(spark, map(" ".join, [*texts, words(20_000, "clean", vocabulary=100)]))
+    leaks = find_leaks(docs, local_frame(spark, [(1, " ".join(long)), (2, " ".join(short))], ITEMS))
+    assert by_id(leaks, "item_id", "score") == {number: (1, 26) if number < 38 else (2, 16) for number in range(47)}
+
+
 def test_clean_rows_stay_as_they_are(spark):
     leak, clean = " ".join(FIRST), prose(400, 1)
     rows = [(1, leak), (1, leak), (None, leak), (2, clean), (2, clean), (3, None)]
