@@ -48,9 +48,9 @@ class LeakRule:
     A seed is ``seed_words`` words of an item that have at least ``seed_bits`` of surprise, given the corpus's words and
     the number of different items that have them. Copies of an item do not make its words any less surprising.
 
-    An item of ``least_words`` or more also seeds, whatever their bits, with its ``least_seeds`` rarest, with as many
-    that do not overlap, and with the rarest of every stretch that is long enough to be a leak. So a verbatim leak is
-    always found, and an edited one if it leaves any seed intact.
+    An item of ``seed_words`` or more also seeds, whatever their bits, with its ``least_seeds`` rarest, with up to as
+    many that do not overlap, and with the rarest of every stretch that is long enough to be a leak. So a verbatim leak
+    is always found, and an edited one if it leaves any seed intact.
 
     An alignment is a leak if it earns the ``share`` of a verbatim copy's score and as much as ``least_words`` equal
     words do, or if it earns as much as ``sure_words`` do. A shorter item must be copied verbatim.
@@ -266,7 +266,6 @@ def _seeds(items: DataFrame, surprise: np.ndarray, rule: LeakRule) -> DataFrame:
     of_part = F.when(F.isnotnull("part"), rarest.over(Window.partitionBy("item_no", "part")))
 
     chosen = grams.withColumn("seeds", F.array_compact(F.array(rare, of_stretch, of_part)))
-    chosen = chosen.where((F.col("bits") >= rule.seed_bits) | (size >= rule.least_words))
     return chosen.select(F.explode("seeds").alias("seed"), "item_no", (_REACH * size).alias("reach")).distinct()
 
 

@@ -1,3 +1,5 @@
+from unittest.mock import ANY
+
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
@@ -43,6 +45,7 @@ def test_verbatim_edited_and_partial_copies_are_found(spark):
         2: (1, local_alignment_score(FIRST, edited), 240, 279),
         3: (1, 68, 240, 280),
         4: (2, 30, 240, 255),
+        len(texts) + ODD_TEXTS.index("a " * 3000): (5, 8, ANY, ANY),
     }
 
 
@@ -73,6 +76,14 @@ def test_every_stretch_of_an_item_of_common_words_is_found(spark):
     assert by_id(leaks, "item_id", "score") == {number: (1, 26) if number < 38 else (2, 16) for number in range(47)}
 
 
+def test_a_short_item_of_common_words_is_found_only_if_copied_verbatim(spark):
+    short = {size: words(size, size, vocabulary=100) for size in range(3, 8)}
+    common = [f"w{number}" for number in range(100)] * 200
+    docs = documents(spark, map(" ".join, [*short.values(), *(item[:-1] for item in short.values()), common]))
+    leaks = find_leaks(docs, local_frame(spark, [(size, " ".join(item)) for size, item in short.items()], ITEMS))
+    assert by_id(leaks, "item_id", "similarity") == {number: (size, 1.0) for number, size in enumerate(short)}
+
+
 def test_clean_rows_stay_as_they_are(spark):
     leak, clean = " ".join(FIRST), prose(400, 1)
     rows = [(1, leak), (1, leak), (None, leak), (2, clean), (2, clean), (3, None)]
