@@ -7,7 +7,9 @@ gives its elements settle the rest.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cached_property
 
 from tablehaul.llm.html_tokens import Text, tokens_of
 from tablehaul.llm.html_wrappers import SLOT, Term, aligned, checksum, expression_of
@@ -30,19 +32,60 @@ _STOCK_SHARE = 0.7
 
 
 class Site:
-    """A host's wrapper, with the slots of each element's running text on any of its pages."""
+    """A host's wrapper, whose terms are numbered in order. The root counts as the slot of whole pages.
 
-    def __init__(self, wrapper: Term):
-        self.wrapper, matches = wrapper, _Match(wrapper, wrapper, None).within()
-        self.prose = {id(match.known): [slot.known for slot in match.prose_slots()] for match in matches}
+    Each of the ``tallies`` has a slot's number, a count, and how many different texts occur there so often. Without
+    them, the wrapper's own counts are used.
+    """
+
+    def __init__(self, wrapper: Term, tallies: Iterable[Sequence[int]] = ()):
+        self.wrapper, terms = wrapper, list(wrapper.terms())
+        self._numbers, self._tallies = {id(term): number for number, term in enumerate(terms)}, {}
+        for slot, times, texts in tallies:
+            self._tallies.setdefault(id(terms[slot]), {})[times] = texts
+
+    @cached_property
+    def prose(self) -> dict[int, list[Term]]:
+        """The slots of each element's running text on any of the host's pages."""
+        matches = _Match(self.wrapper, self.wrapper, None).within()
+        return {id(match.known): [slot.known for slot in match.prose_slots()] for match in matches}
+
+    def number(self, slot: Term) -> int | None:
+        return self._numbers.get(id(slot))
+
+    def tally(self, slot: Term) -> dict[int, int]:
+        """For each count, how many different texts occur so often in a slot."""
+        return self._tallies.get(id(slot)) or Counter(slot.seen.values())
+
+    def texts_of(self, expression: Term) -> list[tuple[int, int, int]]:
+        """The slot's number, the checksum and the count of each text of a page, always in the same order."""
+        texts, waiting = [], [(expression, self.wrapper)]
+        while waiting:
+            term, known = waiting.pop()
+            texts += [(self.number(known), text, times) for text, times in term.seen.items()]
+            waiting += [(part, theirs) for part, theirs in _counterparts(term, known) if theirs]
+        return texts
 
 
-def article_text(page: str, site: Site | None = None) -> str:
-    """The article's blocks, one per line. Without a site, the page's own expression serves as its wrapper."""
+def article_text(page: str, site: Site | None = None, counts: Iterable[Sequence[int]] = ()) -> str:
+    """The article's blocks, one per line. Without a site, the page's own expression serves as its wrapper.
+
+    A site with tallies needs ``counts``: the place in `Site.texts_of` of each text that recurs, and the host's count.
+    """
     tokens = tokens_of(page)
     expression = expression_of(tokens)
     blocks = [token for token in tokens if isinstance(token, Text)]
-    return _Reader(expression, blocks, site or Site(expression)).article()
+    return _Reader(expression, blocks, site or Site(expression), counts).article()
+
+
+def _counterparts(term: Term, known: Term) -> list[tuple[Term, Term | None]]:
+    """Each part of a term, with the part of the wrapper's term that it is aligned with."""
+    if not term.parts:
+        return []
+    if known.any_order:
+        by_label = {part.label: part for part in known.parts}
+        return [(part, by_label.get(part.label)) for part in term.parts]
+    return [(part, theirs) for theirs, part in aligned(known.parts, term.parts) if part]
 
 
 class _Match:
@@ -57,12 +100,7 @@ class _Match:
         self.term, self.known, self.parent = term, known, parent
         self.words = term.label.split()
         self.tag = self.words[0]
-        if known.any_order:
-            by_label = {part.label: part for part in known.parts}
-            pairs = [(by_label.get(part.label), part) for part in term.parts]
-        else:
-            pairs = aligned(known.parts, term.parts) if term.parts else []
-        self.parts = [_Match(part, theirs or part, self) for theirs, part in pairs if part]
+        self.parts = [_Match(part, theirs or part, self) for part, theirs in _counterparts(term, known)]
         self.tags = {self.tag}.union(*(part.tags for part in self.parts))
         if all(part.tag == SLOT for part in self.parts):
             self.is_prose = self.tag == SLOT or self.tag in _PROSE_TAGS or known.repeated
@@ -112,9 +150,11 @@ class _Match:
 
 
 class _Reader:
-    def __init__(self, expression: Term, blocks: list[Text], site: Site):
+    def __init__(self, expression: Term, blocks: list[Text], site: Site, counts: Iterable[Sequence[int]]):
         self._matches, self._blocks, self._site = list(_Match(expression, site.wrapper, None).within()), blocks, site
-        self._copies = sum(site.wrapper.seen.get(page_sum, 1) for page_sum in expression.seen)
+        texts = site.texts_of(expression) if counts else []
+        self._counts = {texts[place][:2]: times for place, times in counts}
+        self._copies = sum(self._times(site.wrapper, page_sum) for page_sum in expression.seen)
 
     def article(self) -> str:
         body = max((match for match in self._matches if not match.is_prose), key=self._weight)
@@ -150,13 +190,13 @@ class _Reader:
 
     def _fresh_blocks(self, slot: _Match) -> list[int]:
         """A slot's blocks, unless it is a menu, less those that belong to the template."""
-        known = slot.known
+        known, blocks = slot.known, self._blocks
         if 2 * known.link_chars > known.chars and slot.parent.tag != "h1":
             return []
         least = self._copies + 2
         if self._stock_share(known) < _STOCK_SHARE:
             least = max(least, _STOCK_SHARE * self._site.wrapper.uses)
-        return [number for number in slot.term.blocks if known.seen.get(checksum(self._blocks[number].text), 0) < least]
+        return [number for number in slot.term.blocks if self._times(known, checksum(blocks[number].text)) < least]
 
     def _headline_and_lead(self, first_of_body: int) -> list[int]:
         """The last headline above the body, and the paragraphs between the two."""
@@ -171,12 +211,17 @@ class _Reader:
         return [number for number, _ in above if number >= headline]
 
     def _may_name_site(self, slot: _Match) -> bool:
-        never_changes = max(slot.known.seen.values(), default=1) == slot.known.uses
+        never_changes = sum(self._site.tally(slot.known).values()) == 1
         return never_changes and any(match.is_header() for match in slot.lineage()) and not _is_named_article(slot)
 
     def _stock_share(self, slot: Term) -> float:
         """Texts that only this page and its exact copies have do not count as coming back."""
-        return sum(count for count in slot.seen.values() if count > self._copies) / slot.uses
+        uses = {times: times * texts for times, texts in self._site.tally(slot).items()}
+        return sum(count for times, count in uses.items() if times > self._copies) / max(sum(uses.values()), 1)
+
+    def _times(self, slot: Term, text: int) -> int:
+        """How often the host has one of this page's texts in this slot."""
+        return self._counts.get((self._site.number(slot), text)) or slot.seen.get(text, 1)
 
 
 def _is_named_article(container: _Match) -> bool:

@@ -2,10 +2,14 @@
 
 Learning shuffles no page: each task aligns the pages that it reads, and the partial wrappers of a host are then aligned
 with each other in two steps, so that a host with most of the pages is shared among tasks.
+
+A wrapper holds only structure and totals. A second pass fits each page into it, Spark counts the texts of every slot,
+and each page is read with the counts of its own texts. So no task has to hold all the texts of a host.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
 from itertools import batched, groupby
@@ -17,12 +21,13 @@ from pyspark.sql import functions as F
 from tablehaul.functions.columns import column
 from tablehaul.llm.html_article import Site, article_text
 from tablehaul.llm.html_tokens import tokens_of
-from tablehaul.llm.html_wrappers import Term, expression_of, from_json, generalize, to_json, trim
-from tablehaul.llm.support.steps import valid_text
+from tablehaul.llm.html_wrappers import Term, expression_of, from_json, generalize, to_json, trim, without_texts
+from tablehaul.llm.support.steps import stored, stored_result, valid_text
 from tablehaul.scale.sizing import spread
 from tablehaul.scale.skew import lookup
 
 _WRAPPERS = "host string, wrapper string"
+_TEXT_KEY = ["host", "slot", "checksum"]
 
 # A task holds the wrappers of so many hosts at a time, and trims one after so many alignments.
 _OPEN_HOSTS, _TRIM_EVERY = 256, 64
@@ -30,13 +35,19 @@ _SALTS = 32
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """From ``url`` and ``html``, one row per ``host`` with its ``wrapper`` as JSON. Store it to use it on later crawls.
+    """From ``url`` and ``html``, what is known of each ``host``. Store it to use it on later crawls.
 
-    Pages without a host or without html teach nothing.
+    One row per host has its ``wrapper`` and the ``tallies`` of its slots as JSON. Each of the other rows says how many
+    ``times`` a ``slot`` holds the text with a ``checksum``, if more than once; slot 0 holds whole pages. Pages without
+    a host or without html teach nothing.
     """
-    hosted = pages.select(_host().alias("host"), valid_text("html").alias("html")).where("host != '' AND html != ''")
-    partial = spread(hosted).mapInArrow(_wrappers_of_pages, _WRAPPERS)
-    return _united(_united(partial, _SALTS), 1)
+
+    def learn() -> DataFrame:
+        structures = _structures(pages)
+        sites, recurring = _counted(structures, _slot_texts(pages, structures))
+        return sites.unionByName(recurring, allowMissingColumns=True)
+
+    return stored_result(pages.sparkSession, learn)
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -47,16 +58,19 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     these pages. A page whose ``url`` is null or has no known host is read on its own. Null ``html``, or html without
     an article, gives empty text. Every row is kept, repeated ones too.
     """
-    wrappers = infer_wrappers(pages) if wrappers is None else wrappers
+    known = stored_result(pages.sparkSession, lambda: _sites_and_page_counts(pages, wrappers))
+    sites = known.where("page IS NULL").select("host", "wrapper", "tallies")
+    counts = known.where("page IS NOT NULL").select("page", "counts")
     others = [name for name in pages.columns if name.lower() not in ("html", "text")]
     rows = spread(pages).select(_host().alias("host"), "html", F.struct(*map(column, others)).alias("others"))
-    joined = lookup(rows, wrappers.select("host", "wrapper"), ["host"])
+    joined = lookup(lookup(rows.withColumn("page", _page_key()), counts, ["page"]), sites, ["host"])
     kept = [
         (F.col("others")[name] if name in others else F.col("html")).alias(name)
         for name in pages.columns
         if name.lower() != "text"
     ]
-    return joined.select(*kept, F.arrow_udf(_articles, "string")(valid_text("html"), "wrapper").alias("text"))
+    article = F.arrow_udf(_articles, "string")(valid_text("html"), "wrapper", "tallies", "counts")
+    return joined.select(*kept, article.alias("text"))
 
 
 def _host() -> Column:
@@ -64,11 +78,60 @@ def _host() -> Column:
     return F.lower(F.regexp_extract(F.col("url").cast("string"), authority, 1))
 
 
+def _page_key() -> Column:
+    return F.unhex(F.sha2(F.concat_ws("/", "host", valid_text("html")), 256)).substr(1, 16)
+
+
+def _hosted(pages: DataFrame) -> DataFrame:
+    hosted = pages.select(_host().alias("host"), valid_text("html").alias("html")).where("host != '' AND html != ''")
+    return spread(hosted)
+
+
+def _sites_and_page_counts(pages: DataFrame, wrappers: DataFrame | None) -> DataFrame:
+    """A row for each host with a wrapper, and one with the ``counts`` of each ``page`` that has recurring texts."""
+    if wrappers is None:
+        structures = _structures(pages)
+        texts = _slot_texts(pages, structures)
+        sites, recurring = _counted(structures, texts)
+    else:
+        sites = wrappers.where("wrapper IS NOT NULL").select("host", "wrapper", "tallies")
+        texts, recurring = _slot_texts(pages, sites), wrappers.where("wrapper IS NULL").select(*_TEXT_KEY, "times")
+    by_page = lookup(texts.drop("times"), recurring, _TEXT_KEY, "inner").groupBy("page")
+    counts = by_page.agg(F.to_json(F.collect_set(F.array("place", "times"))).alias("counts"))
+    return sites.unionByName(counts, allowMissingColumns=True)
+
+
+def _structures(pages: DataFrame) -> DataFrame:
+    """Each ``host`` with its ``wrapper``. It is stored, so that all later steps number its slots alike."""
+    partial = _hosted(pages).mapInArrow(_wrappers_of_pages, _WRAPPERS)
+    return stored(_united(_united(partial, _SALTS), 1))
+
+
+def _slot_texts(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """How many ``times`` each ``page`` has a ``checksum`` in a ``slot``, with its ``place`` among the page's texts."""
+    joined = lookup(_hosted(pages), wrappers.select("host", "wrapper"), ["host"], "inner")
+    fit = F.arrow_udf(_texts_of_pages, "array<struct<slot: int, checksum: bigint, times: bigint>>")
+    fitted = stored(joined.select("host", _page_key().alias("page"), fit("html", "wrapper").alias("texts")))
+    texts = fitted.select("host", "page", F.posexplode("texts").alias("place", "text"))
+    return texts.select("host", "page", "place", "text.*")
+
+
+def _counted(structures: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The wrappers with their ``tallies``, and the counts of the texts that recur.
+
+    A slot's tally has one entry for each different count, so it grows only with the square root of the slot's uses.
+    """
+    counts = stored(texts.groupBy(*_TEXT_KEY).agg(F.sum("times").alias("times")))
+    entries = F.to_json(F.sort_array(F.collect_list(F.array("slot", "times", "count"))))
+    tallies = counts.groupBy("host", "slot", "times").count().groupBy("host").agg(entries.alias("tallies"))
+    return stored(structures.join(tallies, "host")), counts.where("times > 1")
+
+
 def _wrappers_of_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def learned() -> Iterator[tuple[str, Term]]:
         wrappers = {}
         for host, page in _pairs(batches, "html"):
-            wrappers[host] = _generalized(wrappers.pop(host, None), expression_of(tokens_of(page)))
+            wrappers[host] = _generalized(wrappers.pop(host, None), without_texts(expression_of(tokens_of(page))))
             if len(wrappers) > _OPEN_HOSTS:
                 longest_unused = next(iter(wrappers))
                 yield longest_unused, wrappers.pop(longest_unused)
@@ -78,14 +141,11 @@ def _wrappers_of_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _united(partial: DataFrame, salts: int) -> DataFrame:
-    """At most so many wrappers per host. A host's only one is final, and can forget the texts that it saw just once."""
+    """At most so many wrappers per host."""
 
     def united(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Term]]:
         for host, rows in groupby(_pairs(batches, "wrapper"), key=lambda row: row[0]):
-            wrapper = reduce(_generalized, (from_json(text) for _, text in rows))
-            for term in wrapper.terms() if salts == 1 else ():
-                term.seen = {text: count for text, count in term.seen.items() if count > 1}
-            yield host, wrapper
+            yield host, reduce(_generalized, (from_json(text) for _, text in rows))
 
     dealt = partial.withColumn("salt", F.spark_partition_id() % salts).repartition("host", "salt")
     return dealt.sortWithinPartitions("host", "wrapper").mapInArrow(lambda rows: _as_batches(united(rows)), _WRAPPERS)
@@ -109,7 +169,18 @@ def _as_batches(wrappers: Iterable[tuple[str, Term]]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_pylist(list(rows))
 
 
-def _articles(pages: pa.Array, wrappers: pa.Array) -> pa.Array:
-    site = lru_cache(_OPEN_HOSTS)(lambda wrapper: wrapper and Site(from_json(wrapper)))
+def _texts_of_pages(pages: pa.Array, wrappers: pa.Array) -> pa.Array:
+    site = lru_cache(_OPEN_HOSTS)(lambda wrapper: Site(from_json(wrapper)))
     pairs = zip(pages, wrappers, strict=True)
-    return pa.array((article_text(page.as_py() or "", site(wrapper.as_py())) for page, wrapper in pairs), pa.string())
+    texts = (site(wrapper.as_py()).texts_of(expression_of(tokens_of(page.as_py()))) for page, wrapper in pairs)
+    return pa.array(texts, pa.list_(pa.struct({"slot": pa.int32(), "checksum": pa.int64(), "times": pa.int64()})))
+
+
+def _articles(pages: pa.Array, wrappers: pa.Array, tallies: pa.Array, counts: pa.Array) -> pa.Array:
+    site = lru_cache(_OPEN_HOSTS)(lambda wrapper, tally: wrapper and Site(from_json(wrapper), json.loads(tally)))
+
+    def article(page: str | None, wrapper: str | None, tally: str | None, recurring: str | None) -> str:
+        return article_text(page or "", site(wrapper, tally), json.loads(recurring or "[]"))
+
+    rows = zip(pages, wrappers, tallies, counts, strict=True)
+    return pa.array((article(*(value.as_py() for value in row)) for row in rows), pa.string())

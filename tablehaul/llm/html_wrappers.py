@@ -8,10 +8,11 @@ them has becomes optional. Since wrappers align with wrappers, tasks can learn p
 from __future__ import annotations
 
 import json
-import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
+import xxhash
+
 from tablehaul.llm.html_tokens import CLOSE, Text, Token
 
 SLOT = "#text"
@@ -19,8 +20,8 @@ SLOT = "#text"
 # A square repeats at most so many terms. A longer sequence than _LONGEST becomes (a? b? …)+, which allows any order.
 _WIDEST_SQUARE, _LONGEST = 4, 40
 
-# A wrapper forgets its rarest terms and texts beyond these numbers. A page that has such a term speaks for it itself.
-MAX_TERMS, _REMEMBERED_TEXTS = 2000, 24
+# A wrapper forgets its rarest terms beyond this number. A page that has such a term speaks for it itself.
+MAX_TERMS = 2000
 
 # Without a class these elements say too little about their purpose, so they are compared so many levels deep.
 _BARE_LAYOUT, _COMPARED_LEVELS = ("article", "div", "table", "td", "tr"), 4
@@ -32,9 +33,9 @@ Span = tuple[int, int]
 class Term:
     """An element with its ``parts``, or a slot for text, and what has been seen there.
 
-    ``groups`` are the spans of parts that repeat together. ``seen`` counts the checksums of a slot's most
-    frequent texts; at the root it counts those of whole pages. In the expression of a single page, a slot also lists
-    its ``blocks`` of text by number.
+    ``groups`` are the spans of parts that repeat together. ``seen`` counts the checksums of a slot's texts; at the
+    root it counts those of whole pages. It is empty in a wrapper whose texts are counted apart from it. In the
+    expression of a single page, a slot also lists its ``blocks`` of text by number.
     """
 
     label: str
@@ -65,7 +66,8 @@ class Term:
 
 
 def checksum(text: str) -> int:
-    return zlib.crc32(text.encode(errors="replace"))
+    """63 bits fit a bigint, and keep apart the texts of a host with millions of pages."""
+    return xxhash.xxh3_64_intdigest(text.encode(errors="replace")) >> 1
 
 
 def expression_of(tokens: Sequence[Token]) -> Term:
@@ -87,6 +89,13 @@ def expression_of(tokens: Sequence[Token]) -> Term:
     return stack[0]
 
 
+def without_texts(expression: Term) -> Term:
+    """Leave only the structure and its totals, which do not grow with the number of pages."""
+    for term in expression.terms():
+        term.seen, term.blocks = {}, []
+    return expression
+
+
 def generalize(ours: Term, theirs: Term) -> None:
     """Make ``ours`` cover all that ``theirs`` does, which is used up by it."""
     ours.optional |= theirs.optional
@@ -124,12 +133,11 @@ def aligned(ours: Sequence[Term], theirs: Sequence[Term]) -> list[tuple[Term | N
 
 
 def trim(wrapper: Term) -> Term:
-    """Bound a wrapper's size."""
+    """Bound the number of a wrapper's terms."""
     uses = sorted((term.uses for term in wrapper.terms()), reverse=True)
     too_rare = uses[MAX_TERMS] if len(uses) > MAX_TERMS else 0
     for term in wrapper.terms():
         term.blocks = []
-        term.seen = dict(sorted(term.seen.items(), key=lambda entry: (-entry[1], entry[0]))[:_REMEMBERED_TEXTS])
         if any(part.uses <= too_rare for part in term.parts):
             term.parts = [part for part in term.parts if part.uses > too_rare]
             _allow_any_order(term)

@@ -107,6 +107,20 @@ def test_the_wrapper_tells_what_a_page_alone_cannot(spark):
     assert extract_main_text(later, infer_wrappers(crawl)).first().text == article != article_text(html)
 
 
+def test_copies_and_recurring_texts_are_counted_however_many_there_are(spark):
+    made = []
+    for n in range(100):
+        title, text, teaser = prose(4, f"title {n}"), prose(30, n), prose(6, f"teaser {n % 33}")
+        html = f'<article><h1 class="title">{title}</h1><p>{text}</p>'
+        made += [("http://copies.example/", html, f"{title}\n{text}")] * (3 if n < 30 else 0)
+        teasers = f'<div class="qa">{teaser}<br>{teaser} again</div>'
+        made.append(("http://teasers.example/", html + teasers, f"{title}\n{text}"))
+    pages = local_frame(spark, [(number, url, html) for number, (url, html, _) in enumerate(made)], PAGES)
+    for found in (extract_main_text(pages.repartition(5)), extract_main_text(pages, infer_wrappers(pages.coalesce(1)))):
+        texts = dict(found.select("page_id", "text").collect())
+        assert [number for number, (*_, article) in enumerate(made) if texts[number] != article] == []
+
+
 @pytest.mark.parametrize("layout", ["semantic", "named"])
 def test_a_host_with_one_page_or_only_copies_of_it(layout):
     for html, article in (page(layout, seed) for seed in range(8)):
