@@ -11,18 +11,10 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 
-from tablehaul.llm.html_tokens import Text, tokens_of
+from tablehaul.llm.html_tokens import Text, is_furniture, tokens_of
 from tablehaul.llm.html_wrappers import SLOT, Term, aligned, checksum, expression_of
 
-# Tags, and words in roles, classes and ids, that mark what surrounds an article, a layout, the article, and prose.
-_FURNITURE_TAGS = frozenset("aside dialog footer menu nav search".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies discussion disqus foot footer form header masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo recommended related replies reply share sharing side sidebar
-    signup social sponsor sponsored subscribe toolbar widget""".split()
-)
-_LAYOUT_WORDS = frozenset("has no with without".split())
+# Tags, and words in roles, classes and ids, that mark the article, and prose.
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 _PROSE_TAGS = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 _SUBHEADINGS, _BYLINE_TAGS = frozenset(("h2", "h3")), frozenset(("h4", "h5", "h6"))
@@ -108,13 +100,7 @@ class _Match:
             self.is_prose = self.tags - {SLOT} <= _PROSE_TAGS and not {"li", "p"} <= self.tags
 
     def is_furniture(self) -> bool:
-        """A name such as "has-sidebar" may also stand on an element that holds the whole article."""
-        if self.tag in _FURNITURE_TAGS:
-            return True
-        has_headline_and_text = "h1" in self.tags and {"p", "article"} & self.tags and not self.is_header()
-        holds_article = "main" in self.tags or has_headline_and_text
-        is_so_named = not _FURNITURE_WORDS.isdisjoint(self.words) and _LAYOUT_WORDS.isdisjoint(self.words)
-        return is_so_named and not holds_article and self.tag != "h1"
+        return is_furniture(self.words, self.tags)
 
     def is_header(self) -> bool:
         return "header" in self.words

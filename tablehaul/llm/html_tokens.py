@@ -9,10 +9,22 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Sequence
 from typing import NamedTuple
 
-# Elements that nest deeper than this still end a block of text, but get no tokens.
-MAX_DEPTH = 60
+# All block elements get tokens down to MAX_DEPTH, and in the innermost levels of a page that nests deeper. Between the
+# two, one gets none if it lies in another of its tag there, unless only one of them is furniture.
+MAX_DEPTH, _INNER_LEVELS = 60, 20
+
+# Tags, and words in roles, classes and ids, that mark what surrounds an article, and a layout.
+_FURNITURE_TAGS = frozenset("aside dialog footer menu nav search".split())
+_FURNITURE_WORDS = frozenset(
+    """ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary
+    consent contentinfo cookie cookies discussion disqus foot footer form header masthead menu modal nav navbar
+    navigation newsletter notice pagination popup promo recommended related replies reply share sharing side sidebar
+    signup social sponsor sponsored subscribe toolbar widget""".split()
+)
+_LAYOUT_WORDS = frozenset("has no with without".split())
 
 # The kinds of HTML element.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -73,7 +85,44 @@ def tokens_of(page: str) -> list[Token]:
         elif tag:
             stream.start(tag.lower(), attributes)
     stream.text(page[done:])
-    return stream.finish()
+    tokens = stream.finish()
+    return _flattened(tokens) if stream.deepest > MAX_DEPTH + _INNER_LEVELS else tokens
+
+
+def is_furniture(words: Sequence[str], tags: set[str]) -> bool:
+    """Whether an element surrounds the article, by the ``words`` of its label and the ``tags`` in it, its own included.
+
+    A name such as "has-sidebar" may also stand on an element that holds the whole article.
+    """
+    if words[0] in _FURNITURE_TAGS:
+        return True
+    has_headline_and_text = "h1" in tags and {"p", "article"} & tags and "header" not in words
+    holds_article = "main" in tags or has_headline_and_text
+    is_so_named = not _FURNITURE_WORDS.isdisjoint(words) and _LAYOUT_WORDS.isdisjoint(words)
+    return is_so_named and not holds_article and words[0] != "h1"
+
+
+def _flattened(tokens: list[Token]) -> list[Token]:
+    """Bound the depth for the recursive steps. Every text stays, within the same tags and the same furniture."""
+    kinds, opened = {}, [[None, 0, set()]]
+    for place, token in enumerate(tokens):
+        if isinstance(token, str):
+            opened.append([place, 1, {token.partition(" ")[0]}])
+        elif token is CLOSE:
+            start, levels, tags = opened.pop()
+            if len(opened) > MAX_DEPTH and levels > _INNER_LEVELS:
+                words = tokens[start].split()
+                kinds[start] = kinds[place] = words[0], is_furniture(words, tags)
+            opened[-1][1:] = max(opened[-1][1], levels + 1), opened[-1][2] | tags
+
+    kept, around = [], Counter()
+    for place, token in enumerate(tokens):
+        kind = kinds.get(place)
+        around[kind] -= token is CLOSE
+        if not kind or not around[kind]:
+            kept.append(token)
+        around[kind] += token is not CLOSE
+    return kept
 
 
 class _Stream:
@@ -82,6 +131,7 @@ class _Stream:
     def __init__(self):
         self._tokens, self._pieces, self._link_chars = [], [], 0
         self._stack, self._open_tags = [_Open("", 0, 0, False, False, False)], Counter()
+        self.deepest = 0
 
     def text(self, raw: str) -> None:
         if not self._stack[-1].unread:
@@ -120,9 +170,10 @@ class _Stream:
         outer, is_block = self._stack[-1], tag in _BLOCKS
         values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
         unread = outer.unread or tag in _UNREAD or bool(values) and _is_hidden(values)
-        has_tokens = is_block and not unread and outer.depth < MAX_DEPTH
+        has_tokens = is_block and not unread
         if has_tokens:
             self._tokens.append(_label(tag, values) if values else tag)
+            self.deepest = max(self.deepest, outer.depth + 1)
         block, in_link = len(self._stack) if is_block else outer.block, outer.in_link or tag == "a" and "href" in values
         self._stack.append(_Open(tag, block, outer.depth + has_tokens, unread, in_link, has_tokens))
         self._open_tags[tag] += 1

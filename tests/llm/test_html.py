@@ -148,6 +148,18 @@ def test_text_within_an_article(html, expected):
     assert article_text(f"<nav>menu</nav><article>{html}") == expected
 
 
+@pytest.mark.parametrize(("outer", "inner"), [(60, 0), (5000, 0), (100, 100)])
+def test_furniture_is_left_out_at_any_depth(outer, inner):
+    def nested(text):
+        return "<div>" * inner + text + "</div>" * inner
+
+    names = ("nav", "aside", "footer", 'div class="advert"', 'div id="comments"')
+    furniture = "".join(f"<{name}>{nested(prose(20, name))}</{name.split()[0]}>" for name in names)
+    article = f"<article><h1>Title</h1><p>one</p>{furniture}<p>two</p></article>"
+    html = "<div>" * outer + f'{furniture}<div class="sidebar-layout">{nested(article)}</div>'
+    assert article_text(html) == article_text(html, Site(wrapper_of(html, html))) == "Title\none\ntwo"
+
+
 def test_a_wrapper_stays_small_and_loses_no_text():
     names = (f"{a}{b}{c}" for a in "qwxyzjkv" for b in "bcdfghjklmnpqrstvwxz" for c in "bcdfghjklmnpqrstvwxz")
     html = f"<article>{''.join(f'<p class={name}>{name}</p>' for name in names)}</article>"
